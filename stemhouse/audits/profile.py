@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stemhouse.functions.sketches import distinct_sketch
-from stemhouse.operators.shape import named, stack
+from stemhouse.operators.shape import quoted, stack
 from stemhouse.sources.tables import Sources
 
 LARGE_TABLES = ("movements", "daily_estimates", "budget_results")
@@ -14,18 +14,19 @@ LARGE_TABLES = ("movements", "daily_estimates", "budget_results")
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column: exact rows and nulls, and estimated distinct values, all from a single scan."""
-    profiles = (
-        F.struct(
+
+    def profile(name: str) -> Column:
+        column = F.col(quoted(name))
+        distinct = F.hll_sketch_estimate(distinct_sketch(column))
+        return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
             (F.count("*") - F.count(column)).alias("null_count"),
-            F.least(F.hll_sketch_estimate(distinct_sketch(column)), F.count(column)).alias(
-                "distinct_count"
-            ),
+            F.least(distinct, F.count(column)).alias("distinct_count"),
         )
-        for name, column in zip(rows.columns, map(named, rows.columns))
-    )
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+    profiles = F.array(*map(profile, rows.columns)).alias("profiles")
+    return rows.agg(profiles).select(F.inline("profiles"))
 
 
 def source_column_profile(

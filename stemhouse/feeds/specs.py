@@ -117,7 +117,13 @@ def parse_specs(entries: Iterable[Mapping]) -> list[FeedSpec]:
 def read_specs(path: str | None = None) -> list[FeedSpec]:
     """The specs in a JSON file; by default the six standard feeds."""
     file = Path(path) if path else resources.files(__package__) / "feeds.json"
-    return parse_specs(json.loads(file.read_text(encoding="utf-8")))
+    try:
+        entries = json.loads(file.read_text(encoding="utf-8"))
+    except json.JSONDecodeError as error:
+        raise SpecError(f"{file} is not JSON: {error}") from error
+    if not entries or not isinstance(entries, list):
+        raise SpecError(f"{file} must hold a list of at least one spec")
+    return parse_specs(entries)
 
 
 def standard_feed(name: str) -> FeedSpec:

@@ -20,19 +20,22 @@ def parse_whole(text: Column) -> Column:
     significant = F.length(F.rtrim(F.concat(integer, fraction), F.lit("0")))
     before_point = F.length(integer) + F.coalesce(exponent.try_cast("int"), F.lit(0))
     # Digits are counted, not compared after a cast, which would swallow a very small fraction.
-    is_whole = number.rlike(NUMBER) & (significant <= F.greatest(before_point, F.lit(0)))
+    is_whole = significant <= F.greatest(before_point, F.lit(0))
     return F.when(number.rlike(PLAIN_INTEGER), number.try_cast("bigint")).when(
-        is_whole, number.try_cast("decimal(38,0)").try_cast("bigint")
+        is_whole, parse_number(number, T.DecimalType(38, 0)).try_cast("bigint")
     )
 
 
 def parse_number(text: Column, data_type: T.FractionalType) -> Column:
     """A finite double, or a decimal with halves taken away from zero."""
     number = F.trim(text)
-    value = F.when(number.rlike(NUMBER), number.try_cast(data_type))
+    value = number.try_cast(data_type)
     if isinstance(data_type, T.DecimalType):
-        return value
-    return F.when(F.abs(value) <= sys.float_info.max, value)
+        # Spark takes a zero with a large exponent for an overflow.
+        value = F.coalesce(value, F.when(number.try_cast("double") == 0, 0).cast(data_type))
+    else:
+        value = F.when(F.abs(value) <= sys.float_info.max, value)
+    return F.when(number.rlike(NUMBER), value)
 
 
 def parse_text(text: Column, data_type: T.DataType) -> Column:

@@ -36,21 +36,22 @@ def season_profiles(movements: DataFrame) -> DataFrame:
     )
 
 
-def with_cluster(profiles: Held, clusters: int) -> DataFrame:
+def with_cluster(profiles: Held, most_clusters: int) -> DataFrame:
     """Add a k-means `cluster_id`, trying other seeds if a cluster comes out empty.
 
     K-means draws its start from each partition, so partitions and their order are made to depend
     on the profiles alone. The same varieties then give the same grouping on any cluster.
     """
-    if not profiles.count:
+    clusters = min(most_clusters, profiles.rows.select("profile").distinct().count())
+    if clusters < 2:
         return profiles.rows.withColumn("cluster_id", F.lit(0))
     tasks = ceil(profiles.count / PROFILES_PER_TASK)
     points = profiles.rows.withColumn("features", array_to_vector("profile"))
     training = points.repartition(tasks, "variety_id").sortWithinPartitions("variety_id")
-    k_means = KMeans(k=clusters, predictionCol="cluster_id", maxIter=100)
+    k_means = KMeans(k=clusters, initSteps=clusters, maxIter=100, predictionCol="cluster_id")
     for seed in SEEDS:
         model = k_means.setSeed(seed).fit(training)
-        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+        if all(model.summary.clusterSizes):
             break
     return model.transform(points).drop("features")
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stemhouse.operators.joins import anti_join, lookup_join
-from stemhouse.operators.shape import named
+from stemhouse.operators.shape import quoted
 
 
 def all_of(conditions: Sequence[Column]) -> Column:
@@ -23,11 +23,6 @@ def delete_where(rows: DataFrame, conditions: Sequence[Column]) -> DataFrame:
     return rows.where(~all_of(conditions).eqNullSafe(True))
 
 
-def replace_where(stored: DataFrame, batch: DataFrame, conditions: Sequence[Column]) -> DataFrame:
-    """Put the batch in place of the rows that meet all conditions."""
-    return delete_where(stored, conditions).unionByName(batch)
-
-
 def replace_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put the batch in place of the rows whose key it holds. A key names a group of rows."""
     return anti_join(stored, batch, keys).unionByName(batch)
@@ -39,5 +34,5 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     The winner comes from an aggregate, not a window, so a hot key never lands in one task.
     """
     stamp = F.struct(*version)
-    newest = rows.groupBy(*map(named, keys)).agg(F.max(stamp).alias("_newest"))
+    newest = rows.groupBy(*map(quoted, keys)).agg(F.max(stamp).alias("_newest"))
     return lookup_join(rows, newest, keys).where(stamp >= F.col("_newest")).drop("_newest")

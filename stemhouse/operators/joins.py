@@ -7,8 +7,9 @@ otherwise shuffles, where adaptive execution splits a hot key of the left side o
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stemhouse.operators.shape import named
+from stemhouse.operators.shape import quoted
 
 # Key columns that both sides name alike, or a mapping from left names to right names.
 Keys = Sequence[str] | Mapping[str, str]
@@ -35,11 +36,12 @@ def _pairs(on: Keys) -> Mapping[str, str]:
 
 def _distinct_keys(rows: DataFrame, on: Keys) -> DataFrame:
     """Spark cannot split the right side of these joins, so a hot key is collapsed beforehand."""
-    return rows.select(*map(named, _pairs(on).values())).distinct()
+    return rows.selectExpr(*map(quoted, _pairs(on).values())).distinct()
 
 
 def _join(left: DataFrame, right: DataFrame, on: Keys, how: str) -> DataFrame:
     pairs = _pairs(on)
     aliases = {name: f"_right_key_{position}" for position, name in enumerate(pairs.values())}
-    matches = [named(mine).eqNullSafe(named(aliases[theirs])) for mine, theirs in pairs.items()]
-    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+    matches = " AND ".join(f"{quoted(mine)} <=> {aliases[theirs]}" for mine, theirs in pairs.items())
+    joined = left.join(right.withColumnsRenamed(aliases), F.expr(matches), how)
+    return joined.drop(*aliases.values())

@@ -4,16 +4,16 @@ from collections.abc import Iterable
 from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stemhouse.functions.dates import wall_clock
 
 
-def named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column name made safe to use, since those from workbooks hold spaces, dots and worse."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def as_schema(schema: StructType | str) -> StructType:
@@ -23,15 +23,15 @@ def as_schema(schema: StructType | str) -> StructType:
 
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """Force a schema by name: cast and order, drop extra columns, fill missing ones with null."""
-    present = {name.lower() for name in rows.columns}
-    return rows.select(
-        *(
-            (named(field.name) if field.name.lower() in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in as_schema(schema)
-        )
+    wanted = [(field.name, field.dataType.simpleString()) for field in as_schema(schema)]
+    if rows.dtypes == wanted:
+        return rows
+    present = {name.lower(): quoted(name) for name in rows.columns}
+    casts = (
+        f"CAST({present.get(name.lower(), 'NULL')} AS {data_type}) AS {quoted(name)}"
+        for name, data_type in wanted
     )
+    return rows.selectExpr(*casts)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

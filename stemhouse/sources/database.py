@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stemhouse.operators.shape import conform, named, no_rows
+from stemhouse.operators.shape import conform, no_rows, quoted
 from stemhouse.storage.scratch import Held, Scratch
 
 INSERT_BATCH_ROWS = 10_000
@@ -58,7 +58,7 @@ class Database:
         """
         reader = self._reader().option("dbtable", table)
         if split_on:
-            key = self._quoted(split_on)
+            key = self._identifier(split_on)
             bounds = self.query(f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}")
             low, high = bounds.select(*(F.col(c).cast("string") for c in bounds.columns)).first()
             if low is not None:
@@ -67,8 +67,8 @@ class Database:
         for predicate in where:
             rows = rows.where(predicate)
         if group_by:
-            rows = rows.select(*map(named, group_by)).distinct()
-        return rows.select(*map(named, columns)) if columns else rows
+            rows = rows.select(*map(quoted, group_by)).distinct()
+        return rows.select(*map(quoted, columns)) if columns else rows
 
     def create(self, table: str, schema: StructType | str) -> None:
         """Create the table unless it exists."""
@@ -89,11 +89,10 @@ class Database:
 
     def replace_by_key(self, table: str, batch: DataFrame, keys: Sequence[str]) -> int:
         """Replace the rows of every key in the batch. Null equals null; text follows the collation."""
-        text_keys = {name for name, kind in batch.dtypes if kind == "string"}
 
         def same(key: str) -> str:
-            old, new = (f"{side}.{self._quoted(key)}" for side in (table, "incoming"))
-            if key in text_keys and self.url.startswith("jdbc:derby:"):
+            old, new = (f"{side}.{self._identifier(key)}" for side in (table, "incoming"))
+            if self.url.startswith("jdbc:derby:") and (key, "string") in self.scan(table).dtypes:
                 # Spark stores text as CLOB there, which that database cannot compare.
                 old, new = (f"CAST({side} AS VARCHAR(32672))" for side in (old, new))
             return f"({old} = {new} OR {old} IS NULL AND {new} IS NULL)"
@@ -110,7 +109,7 @@ class Database:
 
     def equals(self, column: str, number: int) -> str:
         """The predicate `column = number` in the database's dialect."""
-        return f"{self._quoted(column)} = {int(number)}"
+        return f"{self._identifier(column)} = {int(number)}"
 
     def execute(self, *statements: str) -> list[int]:
         """Run statements as one transaction; return the rows that each changed."""
@@ -143,7 +142,7 @@ class Database:
             rows = conform(held.rows, self.scan(table).schema)
             schema, dot, _ = table.rpartition(".")
             staging = f"{schema}{dot}staging_{uuid4().hex[:16]}"
-            columns = ", ".join(map(self._quoted, rows.columns))
+            columns = ", ".join(map(self._identifier, rows.columns))
             insert = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
             try:
                 self._stage(staging, Held(rows, held.count))
@@ -164,7 +163,7 @@ class Database:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self.options, url=self.url)
 
-    def _quoted(self, column: str) -> str:
+    def _identifier(self, column: str) -> str:
         dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
         return dialects.get(self.url).quoteIdentifier(column)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stemhouse.functions.parsing import parse_text
-from stemhouse.operators.shape import as_schema, named
+from stemhouse.operators.shape import as_schema, quoted
 
 SEPARATOR = ";"
 DIALECT = {
@@ -19,6 +19,7 @@ DIALECT = {
     "encoding": "UTF-8",
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
@@ -31,6 +32,8 @@ RECORDS_PER_FILE = 1_000_000
 
 def write_delimited(rows: DataFrame, folder: str) -> None:
     """Export the rows, replacing the folder's content. Null is an empty field, empty text `""`."""
+    if len(rows.columns) == 1 and not rows.where(F.isnull(quoted(rows.columns[0]))).isEmpty():
+        raise ValueError("a null in a single-column export is an empty line, which readers skip")
     rows.write.options(**DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder, mode="overwrite")
 
 
@@ -44,14 +47,19 @@ def read_delimited(
     # Spark reads a bare empty field as the null marker. With one that no data can hold, `""` and
     # the word NULL stay text.
     reader = spark.read.options(**DIALECT | {"nullValue": uuid4().hex} | options)
-    return reader.schema(schema).csv(path) if schema else reader.csv(path, inferSchema=True)
+    if schema is None:
+        schema = ", ".join(
+            f"{quoted(name)} {'timestamp_ntz' if kind == 'timestamp' else kind}"
+            for name, kind in reader.csv(path, inferSchema=True).dtypes
+        )
+    return reader.schema(schema).csv(path)
 
 
 def delimited_line(fields: Column) -> Column:
     """One record from an array of texts, for output whose width varies from file to file."""
     quote = F.lit('"')
-    quoted = F.transform(fields, lambda f: F.concat(quote, F.replace(f, quote, F.lit('""')), quote))
-    return F.array_join(quoted, SEPARATOR, null_replacement="")
+    texts = F.transform(fields, lambda f: F.concat(quote, F.replace(f, quote, F.lit('""')), quote))
+    return F.array_join(texts, SEPARATOR, null_replacement="")
 
 
 def read_records(spark: SparkSession, folder: str, glob: str, schema: StructType | str) -> DataFrame:
@@ -79,14 +87,14 @@ def read_records(spark: SparkSession, folder: str, glob: str, schema: StructType
 
     misfits = (
         F.when(
-            F.col(text).isNotNull() & named(field.name).isNull(),
+            F.col(text).isNotNull() & F.isnull(quoted(field.name)),
             f"{field.name} is no {field.dataType.simpleString()}",
         )
         for text, field in zip(texts, schema)
     )
     miscounted = F.when(F.col("miscounted").isNotNull(), f"not exactly {len(schema)} fields")
     return records.select(
-        *map(named, schema.names),
+        *map(quoted, schema.names),
         "file_name",
         F.coalesce("miscounted", delimited_line(F.array(*texts))).alias("record"),
         F.coalesce(miscounted, *misfits).alias("problem"),

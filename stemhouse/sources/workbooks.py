@@ -91,8 +91,8 @@ def read_workbooks(
 ) -> Workbooks:
     """Unpack the given `sheets` of each feed's `files`. No bad file fails the read.
 
-    Files are opened in `folder` or, without one, taken from their `file_bytes` column. Turn
-    `with_rows` off to only validate them.
+    Files are opened in `folder` or, without one, taken from their `file_bytes` column. A delivery
+    that is listed twice is read once. Turn `with_rows` off to only validate the files.
     """
     spark = scratch.spark
     size = F.coalesce(F.sum("size_bytes"), F.lit(0))
@@ -122,6 +122,7 @@ def read_workbooks(
         files.withColumn("shares", shares if with_rows else F.lit(1))
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
         .repartition(tasks, "file_path", "delivery_id", "share")
+        .dropDuplicates(["file_path", "delivery_id", "share", "feed"])
         .mapInArrow(unpack, schema)
     )
     held = scratch.hold(unpacked, rows=F.count("row_no"), bad=F.count("reason"))

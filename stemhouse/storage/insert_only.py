@@ -8,6 +8,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from stemhouse.operators.numbering import highest, number_rows
 from stemhouse.operators.shape import as_schema, conform, no_rows
 from stemhouse.storage.locations import Location
+from stemhouse.storage.partitions import STAGING
 from stemhouse.storage.scratch import Scratch
 
 LOAD_NO = "load_no"
@@ -61,7 +62,7 @@ class InsertOnlyTable:
             self._add(batch, load_no, keep_empty=True)
 
     def _add(self, batch: DataFrame, load_no: int, keep_empty: bool) -> int:
-        with Scratch(self.spark, f"{self.location.uri}/_staging") as staging:
+        with Scratch(self.spark, f"{self.location.uri}/{STAGING}") as staging:
             count = staging.hold(conform(batch, self.schema), "rows").count
             if count or keep_empty:
                 (staging / "rows").rename(self._folder(load_no))

@@ -1,5 +1,6 @@
 """Folder listings and marker files, on any file system that Spark itself can reach."""
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -8,7 +9,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
-        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(uri))
+        path = self._java("org.apache.hadoop.fs.Path")(str(uri))
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(path)
         self.uri: str = self._path.toString()
@@ -27,7 +28,11 @@ class Location:
         """The names directly inside this folder; none if it is missing."""
         if not self.exists():
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        # Joined inside the JVM: fetching thousands of entries one by one takes seconds.
+        entries = self._files.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
     def numbered(self, column: str) -> set[int]:
         """The numbers of the partition folders `column=<number>` inside this folder."""
@@ -60,3 +65,6 @@ class Location:
         self._files.mkdirs(target._path.getParent())
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.uri} to {target.uri}")
+
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)

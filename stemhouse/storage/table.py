@@ -1,62 +1,44 @@
-"""A folder of plain, partitioned Parquet in which slices and keys can be replaced.
+"""Parquet tables in which slices and keys can be replaced, by rewriting the partitions concerned."""
 
-Parquet has no DELETE, so a change rewrites the partitions it touches with Spark's dynamic
-partition overwrite. That overwrite drops a partition before moving the new one in, and a stop in
-between would lose the rows that were meant to stay. So the new content is staged in full first,
-and the next change finishes one that was interrupted. A table has one writer at a time.
-"""
+from collections.abc import Callable, Sequence
 
-import json
-from collections.abc import Callable, Collection, Sequence
-
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stemhouse.operators import changes
-from stemhouse.operators.joins import semi_join
-from stemhouse.operators.shape import as_schema, conform, no_rows
-from stemhouse.session import run_concurrently
+from stemhouse.operators.changes import all_of, delete_where
+from stemhouse.operators.joins import anti_join, semi_join
+from stemhouse.operators.shape import as_schema, conform
 from stemhouse.storage.layouts import NULL_PARTITION, WHOLE, Layout
-from stemhouse.storage.locations import Location
-from stemhouse.storage.scratch import Held, Scratch
-
-STAGING = "_staging"
-READY = "ready.json"
-DONE = "done.json"
-IS_NEW = "_is_new"
+from stemhouse.storage.partitions import STAGING, Change, Partitions
+from stemhouse.storage.scratch import Scratch
 
 
 class Table:
-    """A refreshable table. Batches are written by column name, and create the table if missing.
+    """A refreshable table, with one writer at a time.
 
-    Every method that takes a batch returns its row count, and does nothing if it is empty: an
-    empty extract more often means a broken source than a slice that is really gone.
+    Batches are written by column name and create the table if it is missing. Every method that
+    takes one returns its row count, and does nothing if it is empty: an empty extract more often
+    means a broken source than a slice that is really gone.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, layout: Layout = WHOLE
     ):
         self.spark = spark
-        self.location = Location(spark, path)
         self.schema = as_schema(schema)
         self.layout = layout
-
-    def partitions(self) -> set[int]:
-        """The numbers of the stored partitions. Data filed in any other way is refused."""
-        visible = [name for name in self.location.names() if not name.startswith(("_", "."))]
-        prefix = f"{self.layout.name}="
-        if strays := [name for name in visible if not name.startswith(prefix)]:
-            raise ValueError(f"{self.location.uri} holds {strays[0]}, not only {prefix}* folders")
-        return {int(name.removeprefix(prefix)) for name in visible}
+        self.partitions = Partitions(spark, path, self.schema, layout)
+        self.location = self.partitions.location
 
     def read(self) -> DataFrame:
-        """The stored rows. An interrupted change shows as if it had been finished."""
-        stored = self.partitions()
-        if change := self._interrupted_change():
-            staged, replaced = self._open(change)
-            return self._scan(stored - replaced).unionByName(staged)
-        return self._read([self.location.uri] if stored else [])
+        """The stored rows; none if the table is missing."""
+        return self.partitions.read_all()
+
+    def neighbours(self, batch: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that the batch falls into."""
+        stored = self.partitions.settle()
+        return self.partitions.read(stored and stored & set(self.partitions.count_rows(batch)))
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Start a missing table with the given rows, all of them or none. Keep an existing one."""
@@ -66,17 +48,22 @@ class Table:
         with Scratch(self.spark, f"{parent}/{STAGING}") as scratch:
             draft = Table(self.spark, f"{scratch.uri}/table", self.schema, self.layout)
             if rows is None or not draft.append(rows):
-                draft._empty_partition(NULL_PARTITION)
+                draft.partitions.empty(NULL_PARTITION)
             draft.location.rename(self.location)
 
     def append(self, batch: DataFrame) -> int:
         """Add the batch. Unlike the other changes, repeating this one repeats its rows."""
-        self._settle()
-        return self._write(batch, "append")[0]
+        self.partitions.settle()
+        return self.partitions.write(batch, "append")[0]
 
     def reload(self, batch: DataFrame) -> int:
         """Put the batch in place of everything the table holds."""
-        return self._replace(self._settle(), no_rows(self.spark, self.schema), batch)
+        with Change(self.partitions) as change:
+            if not change.stored:
+                return self.append(batch)
+            if count := change.stage(batch).count:
+                change.commit(change.stored)
+            return count
 
     def replace_range(self, batch: DataFrame, low: Column, high: Column | None = None) -> int:
         """Replace the rows whose layout column is from `low` through `high`, or onwards.
@@ -87,150 +74,68 @@ class Table:
         inside = column >= low if high is None else column.between(low, high)
         bounds = [low] if high is None else [low, high]
         ends = self.spark.sql("VALUES (0)").select(*map(self.layout.partition_of, bounds)).first()
-        touched = {n for n in self._settle() if n >= ends[0] and (high is None or n <= ends[1])}
-        kept = changes.delete_where(self._scan(touched & set(ends)), [inside])
-        return self._replace(touched, kept, batch)
+        with Change(self.partitions) as change:
+            replaced = {n for n in change.stored if n >= ends[0] and (high is None or n <= ends[1])}
+            if not replaced:
+                return self.append(batch)
+            if count := change.stage(batch).count:
+                change.stage(delete_where(self.partitions.read(replaced & set(ends)), [inside]))
+                change.commit(replaced)
+            return count
 
     def replace_where(self, batch: DataFrame, conditions: Sequence[Column]) -> int:
         """Replace the rows that meet all conditions."""
-        self._settle()
-        touched = self._count_by_partition(self.read().where(changes.all_of(conditions)))
-        return self._replace(touched, changes.delete_where(self._scan(touched), conditions), batch)
+        with Change(self.partitions) as change:
+            replaced = self.partitions.count_rows(self.read().where(all_of(conditions)))
+            if not replaced:
+                return self.append(batch)
+            if count := change.stage(batch).count:
+                change.stage(delete_where(self.partitions.read(replaced), conditions))
+                change.commit(replaced)
+            return count
+
+    def replace_by_key(self, batch: DataFrame, keys: Sequence[str]) -> int:
+        """Replace all the rows of every key that the batch holds; null equals null.
+
+        If the key includes the layout's columns, only the batch's own partitions are searched.
+        """
+        with Change(self.partitions) as change:
+            if not change.stored:
+                return self.append(batch)
+            new = change.stage(batch)
+            if new.count:
+                replaced = set(change.touched)
+                if not set(self.layout.columns) <= set(keys):
+                    replaced |= set(self.partitions.count_rows(semi_join(self.read(), new.rows, keys)))
+                change.stage(anti_join(self.partitions.read(replaced), new.rows, keys))
+                change.commit(replaced)
+            return new.count
 
     def update_where(
         self, conditions: Sequence[Column], update: Callable[[DataFrame], DataFrame]
     ) -> int:
         """Pass the rows that meet all conditions through `update`; return how many there were."""
-        self._settle()
-        matches = changes.all_of(conditions)
-        touched = self._count_by_partition(self.read().where(matches))
-        if touched:
-            stored = self._scan(touched)
-            updated = conform(update(stored.where(matches)), self.schema)
-            self._rewrite(touched, changes.replace_where(stored, updated, conditions))
-        return sum(touched.values())
+        with Change(self.partitions) as change:
+            if matches := self.partitions.count_rows(self.read().where(all_of(conditions))):
+                stored = self.partitions.read(matches)
+                updated = conform(update(stored.where(all_of(conditions))), self.schema)
+                change.stage(delete_where(stored, conditions).unionByName(updated))
+                change.commit(matches)
+            return sum(matches.values())
 
     def delete_where(self, conditions: Sequence[Column]) -> int:
         """Delete the rows that meet all conditions; return how many there were."""
         return self.update_where(conditions, lambda doomed: doomed.limit(0))
 
-    def replace_by_key(self, batch: DataFrame, keys: Sequence[str]) -> int:
-        """Replace all the rows of every key that the batch holds; null equals null."""
-        if not self._settle():
-            return self.append(batch)
-        with Scratch(self.spark) as scratch:
-            held, touched = self._hold(conform(batch, self.schema), scratch)
-            if held.count:
-                if not set(self.layout.columns) <= set(keys):
-                    touched = self._count_by_partition(semi_join(self.read(), held.rows, keys))
-                self._rewrite(touched, changes.replace_by_key(self._scan(touched), held.rows, keys))
-            return held.count
-
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
-        """Rewrite the partitions that the batch falls into as `combine(their rows, batch)`."""
-        with Scratch(self.spark) as scratch:
-            held, touched = self._hold(batch, scratch)
-            if held.count:
-                merged = combine(self._scan(touched), held.rows)
-                self._rewrite(touched, conform(merged, self.schema))
-            return held.count
+        """Rewrite the partitions that the batch falls into as `combine(their rows, batch)`.
 
-    def neighbours(self, batch: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that the batch falls into."""
-        stored = self._settle()
-        return self._scan(stored and stored & set(self._count_by_partition(batch)))
-
-    def _read(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths).drop(self.layout.name)
-
-    def _scan(self, partitions: Collection[int]) -> DataFrame:
-        return self._read([self._folder(number) for number in sorted(partitions)])
-
-    def _folder(self, partition: int) -> str:
-        return f"{self.location.uri}/{self.layout.name}={partition}"
-
-    def _count_by_partition(self, rows: DataFrame) -> dict[int, int]:
-        return dict(rows.groupBy(self.layout.partition_of().alias("number")).count().collect())
-
-    def _hold(self, batch: DataFrame, scratch: Scratch) -> tuple[Held, set[int]]:
-        """Compute a batch once, and name the stored partitions that it falls into."""
-        held = scratch.hold(batch, partitions=F.collect_set(self.layout.partition_of()))
-        return held, self._settle() & set(held.metrics["partitions"])
-
-    def _write(self, rows: DataFrame, mode: str) -> tuple[int, set[int]]:
-        """Write evenly sized files, a hot partition by many tasks; return count and partitions."""
-        name, seen = self.layout.name, Observation()
-        (
-            conform(rows, self.schema)
-            .withColumn(name, self.layout.partition_of())
-            .hint("rebalance", *([name] if self.layout.columns else []))
-            .observe(seen, F.count("*").alias("count"), F.collect_set(name).alias("partitions"))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.location.uri, mode=mode, partitionBy=name)
-        )
-        return seen.get["count"], set(seen.get["partitions"])
-
-    def _replace(self, partitions: Collection[int], kept: DataFrame, batch: DataFrame) -> int:
-        """Rewrite partitions as their kept rows plus the batch, computing the batch only once."""
-        new = conform(batch, self.schema).withColumn(IS_NEW, F.lit(True))
-        rows = kept.withColumn(IS_NEW, F.lit(False)).unionByName(new)
-        return self._rewrite(partitions, rows, only_if=F.col(IS_NEW))
-
-    def _rewrite(
-        self, partitions: Collection[int], rows: DataFrame, only_if: Column | None = None
-    ) -> int:
-        """Put `rows` in place of the given partitions; any other partition they fall into grows.
-
-        With `only_if`, return how many rows meet it, and change nothing if none does.
+        The batch needs the layout's columns, but otherwise may have any shape.
         """
-        stored = self.partitions()
-        if not stored:
-            return self._write(rows, "append")[0]
-
-        change = Scratch(self.spark, f"{self.location.uri}/{STAGING}")
-        try:
-            staged = change.hold(
-                rows,
-                "rows",
-                partitions=F.collect_set(self.layout.partition_of()),
-                wanted=F.count("*") if only_if is None else F.count_if(only_if),
-            ).metrics
-            if only_if is None or staged["wanted"]:
-                grown = stored & set(staged["partitions"]) - set(partitions)
-                if grown:
-                    change.hold(self._scan(grown), "rows-of-grown-partitions")
-                (change / READY).write_text(json.dumps(sorted({*partitions, *grown})))
-                self._publish(change)
-            return staged["wanted"]
-        finally:
-            if not (change / READY).exists():
-                change.discard()
-
-    def _open(self, change: Location) -> tuple[DataFrame, set[int]]:
-        """The rows of a staged change, and the partitions they take the place of."""
-        folders = [f"{change.uri}/{name}" for name in change.names() if name.startswith("rows")]
-        return self._read(folders), set(json.loads((change / READY).read_text()))
-
-    def _publish(self, change: Location) -> None:
-        """Copy a staged change into the table. Doing so twice does no harm."""
-        staged, replaced = self._open(change)
-        _, written = self._write(staged, "overwrite")
-        run_concurrently(self.spark, self._empty_partition, replaced - written)
-        (change / READY).rename(change / DONE)
-
-    def _empty_partition(self, partition: int) -> None:
-        """Dynamic overwrite skips a partition that has no rows left, so it is emptied here."""
-        no_rows(self.spark, self.schema).write.parquet(self._folder(partition), mode="overwrite")
-
-    def _interrupted_change(self) -> Location | None:
-        staging = self.location / STAGING
-        staged = (staging / name for name in staging.names())
-        return next((change for change in staged if (change / READY).exists()), None)
-
-    def _settle(self) -> set[int]:
-        """Finish an interrupted change, if there is one; return the stored partitions."""
-        if change := self._interrupted_change():
-            self._publish(change)
-        return self.partitions()
+        with Scratch(self.spark) as scratch, Change(self.partitions) as change:
+            held = scratch.hold(batch, partitions=F.collect_set(self.layout.partition_of()))
+            if held.count:
+                replaced = change.stored & set(held.metrics["partitions"])
+                change.stage(combine(self.partitions.read(replaced), held.rows))
+                change.commit(replaced)
+            return held.count

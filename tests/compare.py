@@ -1,8 +1,10 @@
 """Comparing a query's result with its SQL definition, as DuckDB evaluates it."""
 
+import io
 import os
 from collections import Counter
 from collections.abc import Callable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -55,3 +57,10 @@ def assert_matches_sql(query: Callable, spark: SparkSession, data_dir: str, **op
     expected = run_sql(sql_definition(query), data_dir)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(actual, expected)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as adaptive execution left it if the DataFrame has been collected."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
