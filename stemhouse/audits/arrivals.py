@@ -29,10 +29,11 @@ def arrived_by_catch_up() -> Column:
 
 def lookback_missed_stems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the stems that the lookback loads in time, catches up after midnight, or misses."""
-    timely, missed, stems = arrived_in_time(), ~arrived_by_catch_up(), F.col("stems")
+    timely, missed, stems = F.col("timely"), F.col("missed"), F.col("stems")
     return (
         production_of(Sources(spark, data_dir)["movements"], "system_ts")
         .withColumn("system_date", F.col("system_ts").cast("date"))
+        .withColumns({"timely": arrived_in_time(), "missed": ~arrived_by_catch_up()})
         .groupBy("system_date")
         .agg(
             F.count("*").alias("row_count"),

@@ -18,9 +18,14 @@ MIN_TYPO_LENGTH = 6
 
 def _spellings(sources: Sources, scratch: Scratch) -> DataFrame:
     """Each exact brand with its movements and its plain form; the only pass over the movements."""
-    counted = having(sources["movements"], "brand").groupBy("brand")
-    spellings = counted.agg(F.count("*").alias("row_count"))
-    return scratch.hold(spellings.withColumn("brand_key", plain_form(F.col("brand")))).rows
+    spellings = (
+        having(sources["movements"], "brand")
+        .groupBy("brand")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("brand_key", plain_form(F.col("brand")))
+        .withColumn("spelling_id", F.monotonically_increasing_id())
+    )
+    return scratch.hold(spellings).rows
 
 
 def _with_favourite(spellings: DataFrame, group: str) -> DataFrame:
@@ -49,9 +54,9 @@ def brand_merge_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose the brand to merge each brand into, following chains of one-letter differences."""
     scratch = Scratch.for_session(spark)
     spellings = _spellings(Sources(spark, data_dir), scratch)
-    links = one_edit_links(spellings.where(F.length("brand_key") >= MIN_TYPO_LENGTH), "brand_key")
+    links = one_edit_links(spellings.select("spelling_id", "brand_key"), MIN_TYPO_LENGTH)
     return (
-        with_component(spellings, "brand_key", connected_components(links, scratch))
+        with_component(spellings, "spelling_id", connected_components(links, scratch))
         .transform(_with_favourite, "component")
         .withColumnsRenamed({"favourite": "merged_brand", "spellings": "group_size"})
         .select("brand", "row_count", "merged_brand", "group_size")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stemhouse.functions.sketches import distinct_sketch
+from stemhouse.functions.sketches import distinct_sketch, fingerprint
 from stemhouse.operators.shape import quoted, stack
 from stemhouse.sources.tables import Sources
 
@@ -16,7 +16,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column: exact rows and nulls, and estimated distinct values, all from a single scan."""
 
     def profile(name: str) -> Column:
-        column = F.col(quoted(name))
+        column = quoted(name)
         distinct = F.hll_sketch_estimate(distinct_sketch(column))
         return F.struct(
             F.lit(name).alias("column_name"),
@@ -26,7 +26,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         )
 
     profiles = F.array(*map(profile, rows.columns)).alias("profiles")
-    return rows.agg(profiles).select(F.inline("profiles"))
+    hashed = rows.select(*(fingerprint(quoted(name)).alias(name) for name in rows.columns))
+    return hashed.agg(profiles).select(F.inline("profiles"))
 
 
 def source_column_profile(

@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import os
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from importlib import import_module
@@ -12,7 +13,9 @@ from stemhouse.feeds.loader import load_feeds
 from stemhouse.feeds.specs import SpecError, read_specs
 from stemhouse.plans.production import rebuild_production, refresh_production, visible_at
 from stemhouse.plans.refresh import ALL_JOBS, control_totals, refresh_warehouse
+from stemhouse.plans.relational import publish_table
 from stemhouse.session import build_session
+from stemhouse.sources.database import Database
 from stemhouse.sources.folders import DropFolder
 from stemhouse.sources.tables import Sources
 from stemhouse.streaming.attainment import start_attainment
@@ -59,9 +62,10 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Load the workbook feeds from their drop folders."""
+    """Load the workbook feeds from their drop folders, into the warehouse or a --database."""
     folder, warehouse = DropFolder(spark, args.drop), Warehouse(spark, args.warehouse)
-    reports = load_feeds(args.specs or read_specs(), folder, warehouse, args.as_of)
+    database = args.database and Database.from_environment(spark, args.database)
+    reports = load_feeds(args.specs or read_specs(), folder, warehouse, args.as_of, database)
     for report in reports:
         print(
             f"{report.feed}: {report.outcome}; {report.good_files} good and {report.bad_files} bad "
@@ -70,6 +74,15 @@ def load(spark: SparkSession, args: argparse.Namespace) -> int:
     return int(any(report.outcome == "failed" for report in reports))
 
 
+def publish(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Copy warehouse tables to a relational database, whole or --since a time."""
+    warehouse = Warehouse(spark, args.warehouse)
+    database = Database.from_environment(spark, args.database)
+    for name in args.tables:
+        print(f"{name}: {publish_table(warehouse, name, database, args.since)} rows published")
+    return 0
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a streaming job on the Parquet files that turn up in an inbox."""
     job, table = STREAMS[args.job]
@@ -98,6 +111,11 @@ def build_parser() -> argparse.ArgumentParser:
         "--warehouse": {"required": True, "help": "folder of the target tables"},
         "--as-of": {"type": _time, "default": datetime.now(), "help": "run time; by default now"},
     }
+    connection = {
+        "type": _connection,
+        "metavar": "PREFIX",
+        "help": "connect with the variables PREFIX_URL, PREFIX_USER and PREFIX_PASSWORD",
+    }
 
     def command(run: Callable, *options: str) -> argparse.ArgumentParser:
         added = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
@@ -117,6 +135,12 @@ def build_parser() -> argparse.ArgumentParser:
     add = command(load, "--warehouse", "--as-of").add_argument
     add("--drop", required=True, help="root of the drop folders")
     add("--specs", type=_specs, help="JSON file of load specs; by default the standard feeds")
+    add("--database", **connection)
+
+    add = command(publish, "--warehouse").add_argument
+    add("tables", nargs="+", choices=ALL_JOBS)
+    add("--database", required=True, **connection)
+    add("--since", type=_time)
 
     add = command(stream, "--sources", "--warehouse").add_argument
     add("job", choices=STREAMS)
@@ -139,6 +163,12 @@ def _time(text: str) -> datetime:
     return moment
 
 
+def _connection(prefix: str) -> str:
+    if f"{prefix}_URL" not in os.environ:
+        raise argparse.ArgumentTypeError(f"the environment variable {prefix}_URL is not set")
+    return prefix
+
+
 def _specs(path: str) -> list:
     try:
         return read_specs(path)

@@ -36,7 +36,7 @@ def lookback_movements(
 ) -> DataFrame:
     """The production movements that a refresh at `as_of` reads."""
     visible = production.visible_at(production_movements(spark, data_dir), as_of)
-    return visible.where(F.col("system_ts") >= wall_clock(production.lookback_start(as_of)))
+    return production.keyed_in_since(visible, production.lookback_start(as_of))
 
 
 LATE_SHIFT_MOVEMENTS_SQL = """

@@ -19,15 +19,18 @@ from stemhouse.functions.cells import other_cells
 from stemhouse.operators.changes import newest_per_key
 from stemhouse.operators.numbering import highest, number_rows
 from stemhouse.session import run_concurrently
+from stemhouse.sources.database import Database, DatabaseTable
 from stemhouse.sources.folders import DropFolder
 from stemhouse.sources.workbooks import Counts, Workbooks
-from stemhouse.storage.insert_only import InsertOnlyTable
+from stemhouse.storage.insert_only import LOAD_NO, InsertOnlyTable
 from stemhouse.storage.scratch import Scratch
 from stemhouse.storage.table import Table
 from stemhouse.warehouse import Warehouse
 
 log = getLogger(__name__)
 
+Target = Table | InsertOnlyTable | DatabaseTable
+
 # Which of two files is newer, and the order in which rows are numbered.
 FILE_AGE = ("modified_ts", "delivery_id", "source")
 ROW_ORDER = ("source", "sheet", "row_no")
@@ -56,9 +59,15 @@ def target_schema(spec: FeedSpec) -> StructType:
     return schema.add("origin", "string").add("run_date", "date").add("source", "string")
 
 
-def feed_table(spec: FeedSpec, warehouse: Warehouse) -> Table | InsertOnlyTable:
-    """The feed's table. One keyed by week is partitioned by it, so a load rewrites only its weeks."""
+def feed_table(spec: FeedSpec, warehouse: Warehouse, database: Database | None = None) -> Target:
+    """The feed's table: in the database if one is given, otherwise in the warehouse.
+
+    There, a table keyed by week is partitioned by it, so that a load rewrites only its own weeks.
+    """
     schema = target_schema(replace(spec, fields=settled_fields(spec, warehouse)))
+    if database:
+        columns = schema.add(LOAD_NO, "integer") if spec.mode == "append" else schema
+        return DatabaseTable(database, spec.target, columns)
     if spec.mode == "append":
         return warehouse.insert_only(spec.target, schema)
     if {"iso_year", "iso_week"} <= set(spec.keys):
@@ -76,10 +85,17 @@ def stamped_rows(books: Workbooks, spec: FeedSpec, run_date: Column) -> DataFram
     return typed_rows(books, spec, *added)
 
 
-def load_feed(spec: FeedSpec, folder: DropFolder, warehouse: Warehouse, as_of: datetime) -> Counts:
+def load_feed(
+    spec: FeedSpec,
+    folder: DropFolder,
+    warehouse: Warehouse,
+    as_of: datetime,
+    database: Database | None = None,
+) -> Counts:
     """Load one feed's good files and record its bad ones. Running it again changes no row count.
 
     A reload or a keyed replacement is repeatable by nature. An append is made so by a ledger.
+    With a `database` the rows go there, while ledger and rejects stay in the warehouse.
     """
     ledger = Ledger(warehouse, spec.target)
     keeps_ledger = spec.take_once or spec.mode == "append"
@@ -90,15 +106,14 @@ def load_feed(spec: FeedSpec, folder: DropFolder, warehouse: Warehouse, as_of: d
         if books.counts.rows_read:
             spec = replace(spec, fields=settled_fields(spec, warehouse, books))
             rows = stamped_rows(books, spec, F.lit(as_of.date()))
-            _write(rows, spec, feed_table(spec, warehouse), ledger.next_load_no(), scratch)
+            table = feed_table(spec, warehouse, database)
+            _write(rows, spec, table, ledger.next_load_no(), scratch)
         if keeps_ledger and books.counts.files:
             ledger.record(books, as_of)
         return books.counts
 
 
-def _write(
-    rows: DataFrame, spec: FeedSpec, table: Table | InsertOnlyTable, load_no: int, scratch: Scratch
-) -> None:
+def _write(rows: DataFrame, spec: FeedSpec, table: Target, load_no: int, scratch: Scratch) -> None:
     def numbered(batch: DataFrame, after: Column | int) -> DataFrame:
         return number_rows(batch, "row_id", ROW_ORDER, scratch, after).rows if spec.row_ids else batch
 
@@ -112,19 +127,24 @@ def _write(
             newest = newest_per_key(rows, spec.keys, FILE_AGE)
             table.replace_by_key(numbered(newest, last_id(table.read())), spec.keys)
         case "append":
-            committed = table.read().where(F.col("load_no") < load_no)
+            committed = table.read().where(F.col(LOAD_NO) < load_no)
             table.put(numbered(rows, last_id(committed)), load_no)
 
 
 def load_feeds(
-    specs: Sequence[FeedSpec], folder: DropFolder, warehouse: Warehouse, as_of: datetime
+    specs: Sequence[FeedSpec],
+    folder: DropFolder,
+    warehouse: Warehouse,
+    as_of: datetime,
+    database: Database | None = None,
 ) -> list[LoadReport]:
     """Load several feeds side by side. One that fails is logged and does not stop the others."""
 
     def load(spec: FeedSpec) -> LoadReport:
         try:
-            counts = load_feed(spec, folder, warehouse, as_of)
-            stored = feed_table(spec, warehouse).read().count()
+            counts = load_feed(spec, folder, warehouse, as_of, database)
+            has_columns = bool(settled_fields(spec, warehouse))
+            stored = feed_table(spec, warehouse, database).read().count() if has_columns else 0
         except Exception:
             log.exception("feed %s failed", spec.name)
             return LoadReport(spec.name)

@@ -17,7 +17,7 @@ from stemhouse.sources.workbooks import Sheet
 
 MODES = ("append", "reload", "replace_by_key")
 FIELD_TYPE = re.compile(r"string|int|bigint|double|boolean|date|timestamp_ntz|decimal\(\d+, ?\d+\)")
-TABLE_NAME = re.compile(r"[^\W_][\w-]*")
+TABLE_NAME = re.compile(r"[^\W\d_]\w*(\.\w+)?")
 
 # Columns that a load adds or works with, which no field may be named after.
 RESERVED_NAMES = frozenset(

@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 REGISTER_BITS = 15
 
 
-def distinct_sketch(value: Column) -> Column:
-    """A mergeable HyperLogLog sketch of the non-null values.
+def fingerprint(value: Column | str) -> Column:
+    """A 64-bit hash that is null for null. A sketch takes few types and would skip empty text.
 
-    Values are hashed first, since the sketch takes few types and would skip empty text.
+    Select it before aggregating: inside the aggregate it would run without code generation.
     """
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), REGISTER_BITS)
+    return F.when(F.isnotnull(value), F.xxhash64(value))
+
+
+def distinct_sketch(fingerprints: Column | str) -> Column:
+    """A mergeable HyperLogLog sketch of the non-null fingerprints."""
+    return F.hll_sketch_agg(fingerprints, REGISTER_BITS)

@@ -6,24 +6,28 @@ from pyspark.sql import functions as F
 from stemhouse.operators.joins import lookup_join
 
 
-def one_edit_links(words: DataFrame, column: str) -> DataFrame:
-    """Links that connect all words one inserted, deleted or replaced code point apart.
+def one_edit_links(words: DataFrame, min_length: int = 0) -> DataFrame:
+    """Links between ids that connect equal words, and long enough words one edit apart.
 
-    Each word is filed under its patterns: the word with a wildcard on one of its letters or in one
-    of its gaps. Two words share a pattern exactly if they are one edit apart, so linking each word
-    to the first of its pattern is enough, and the links grow with the text rather than with the
-    square of a pattern's words. Patterns travel as digests, whatever the length of the word.
+    `words` has two columns, a numeric id and a word. Each word is filed under itself and under its
+    patterns: the word with a wildcard on one of its letters or in one of its gaps. Two words share a
+    pattern exactly if one inserted, deleted or replaced code point turns one into the other. So
+    linking each word to the first of its pattern is enough, and the links grow with the text rather
+    than with the square of a pattern's words. Only ids and digests are shuffled.
     """
     word, slot = F.col("word"), F.col("slot")
-    before = F.left(word, F.shiftright(slot, 1))
-    after = F.substr(word, F.shiftright(slot + 1, 1) + 1)
-    pattern = F.unhex(F.md5(F.concat(F.length(before), F.lit(":"), before, after)))
+    # Slot -1 is the word itself, even slots are its gaps, and odd slots are its letters.
+    last_slot = F.when(F.length(word) >= min_length, 2 * F.length(word)).otherwise(-1)
+    kept = F.shiftright(slot, 1)
+    rest = F.substr(word, F.shiftright(slot + 1, 1) + 1)
+    pattern = F.unhex(F.md5(F.concat(kept, F.lit(":"), F.left(word, kept), rest)))
     filed = (
-        words.select(F.col(column).alias("word"))
-        .distinct()
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * F.length(word))))
-        .select(word, pattern.alias("pattern"))
+        words.toDF("id", "word")
+        .repartition(words.sparkSession.sparkContext.defaultParallelism, "id")
+        .withColumn("slot", F.explode(F.sequence(F.lit(-1), last_slot)))
+        .select("id", pattern.alias("pattern"))
     )
-    shared = filed.groupBy("pattern").agg(F.min(word).alias("first"), F.count("*").alias("words"))
-    firsts = shared.where(F.col("words") > 1).select("pattern", "first")
-    return lookup_join(filed, firsts, ["pattern"]).where(word != F.col("first")).drop("pattern")
+    shared = filed.groupBy("pattern").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    firsts = shared.where(F.col("first") < F.col("last")).drop("last")
+    links = lookup_join(filed, firsts, ["pattern"]).select("id", "first")
+    return links.where(F.col("id") != F.col("first"))

@@ -14,6 +14,7 @@ from stemhouse.plans.lookups import latest_geography, production_of, with_compan
 from stemhouse.plans.movements import arrival_batches
 from stemhouse.session import run_concurrently
 from stemhouse.sources.tables import Sources
+from stemhouse.storage.scratch import Scratch
 from stemhouse.warehouse import Warehouse
 
 LOOKBACK = timedelta(minutes=10)
@@ -39,6 +40,17 @@ def visible_at(movements: DataFrame, as_of: datetime) -> DataFrame:
     return movements.where((F.col("system_ts") <= now) & (F.col("arrived_ts") <= now))
 
 
+def keyed_in_since(movements: DataFrame, start: datetime) -> DataFrame:
+    """The movements keyed in at or after `start`.
+
+    Spark cannot skip Parquet row groups by a `timestamp_ntz`. A large source should therefore be
+    partitioned by `system_date`, the date of `system_ts`; then only the window's folders are read.
+    """
+    if "system_date" in movements.columns:
+        movements = movements.where(F.col("system_date") >= start.date())
+    return movements.where(F.col("system_ts") >= wall_clock(start))
+
+
 def hourly_production(movements: DataFrame) -> DataFrame:
     """Production movements, each with the `system_hour` in which it was keyed in."""
     timed = production_of(movements, "system_ts")
@@ -108,10 +120,15 @@ def refresh_production(
     Rows are replaced by the hour they were keyed in, the same hour they are selected by. Replacing
     by work date would lose or double every movement keyed in on a later day.
     """
-    first_hour = floor_hour(wall_clock(start or lookback_start(as_of)))
-    recent = visible_at(sources["movements"], as_of).where(F.col("system_ts") >= first_hour)
-    batch = production_batch(recent, sources, warehouse, as_of)
-    return warehouse.fact_production.replace_range(batch, first_hour)
+    first_hour = (start or lookback_start(as_of)).replace(minute=0, second=0, microsecond=0)
+    window = keyed_in_since(visible_at(sources["movements"], as_of), first_hour)
+    with Scratch(sources.spark) as scratch:
+        # The window is a sliver of the source, which is searched once for all three tables.
+        recent = scratch.hold(production_of(window).drop("movement_id", "arrived_ts"))
+        if not recent.count:
+            return 0
+        batch = production_batch(recent.rows, sources, warehouse, as_of)
+        return warehouse.fact_production.replace_range(batch, wall_clock(first_hour))
 
 
 def production_fact_backfill(

@@ -8,7 +8,7 @@ from stemhouse.feeds.reading import VERSION, read_deliveries, typed_rows
 from stemhouse.feeds.specs import standard_feed
 from stemhouse.functions.dates import iso_year
 from stemhouse.functions.measures import ratio, total
-from stemhouse.operators.joins import anti_join
+from stemhouse.operators.joins import anti_join, lookup_join
 from stemhouse.operators.shape import stack
 from stemhouse.operators.totals import totals_side_by_side
 from stemhouse.plans.lookups import having, weekly_farm_stems
@@ -69,26 +69,43 @@ def budget_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Replacing by key erases this history from the staging table, so it is read from the archive.
     """
-    spec = standard_feed("ppt_")
-    books = read_deliveries(Sources(spark, data_dir)["drop_files"], spec, Scratch.for_session(spark))
+    spec, scratch = standard_feed("ppt_"), Scratch.for_session(spark)
+    books = read_deliveries(Sources(spark, data_dir)["drop_files"], spec, scratch)
     good = books.files.where(F.col("reason").isNull())
     last_copies = good.groupBy(*VERSION).agg(F.max("delivery_id").alias("delivery_id"))
     redelivered = anti_join(good, last_copies, ["delivery_id"])
-
-    revisions = Window.partitionBy(*FARM_WEEK).orderBy("modified_ts", "delivery_id")
-    return (
+    revisions = (
         typed_rows(books, spec)
         .transform(anti_join, redelivered, ["delivery_id"])
         .groupBy(*FARM_WEEK, "modified_ts", "delivery_id", "source")
         .agg(F.count("*").alias("line_count"), total("stems").alias("stems"))
-        .select(
-            *FARM_WEEK,
-            F.row_number().over(revisions).alias("revision_no"),
-            "delivery_id",
-            "source",
-            "line_count",
-            "stems",
-            (F.col("stems") - F.lag("stems").over(revisions)).alias("stems_change"),
-            F.lead("delivery_id").over(revisions).isNull().alias("is_latest"),
-        )
+    )
+    return _in_sequence(scratch.hold(revisions).rows)
+
+
+def _in_sequence(revisions: DataFrame) -> DataFrame:
+    """Number each key's revisions and set each against the one before.
+
+    Revisions are ordered within their day and the days among themselves, so that a key which most
+    workbooks hold is never sorted in one task.
+    """
+    revisions = revisions.withColumn("day", F.col("modified_ts").cast("date"))
+    across_days = Window.partitionBy(*FARM_WEEK).orderBy("day")
+    within_day = Window.partitionBy(*FARM_WEEK, "day").orderBy("modified_ts", "delivery_id")
+    sent, closing_stems = F.count("*"), F.max_by("stems", F.struct("modified_ts", "delivery_id"))
+    days = revisions.groupBy(*FARM_WEEK, "day").agg(
+        (F.sum(sent).over(across_days) - sent).alias("sent_earlier"),
+        F.lag(closing_stems).over(across_days).alias("opening_stems"),
+        F.lead("day").over(across_days).isNull().alias("is_last_day"),
+    )
+    previous_stems = F.coalesce(F.lag("stems").over(within_day), "opening_stems")
+    return lookup_join(revisions, days, [*FARM_WEEK, "day"]).select(
+        *FARM_WEEK,
+        (F.col("sent_earlier") + F.row_number().over(within_day)).cast("int").alias("revision_no"),
+        "delivery_id",
+        "source",
+        "line_count",
+        "stems",
+        (F.col("stems") - previous_stems).alias("stems_change"),
+        (F.col("is_last_day") & F.lead("delivery_id").over(within_day).isNull()).alias("is_latest"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stemhouse.functions.dates import month_start, week_start
 from stemhouse.functions.measures import ratio, total
-from stemhouse.functions.sketches import distinct_sketch
+from stemhouse.functions.sketches import distinct_sketch, fingerprint
 from stemhouse.operators.joins import lookup_join, semi_join
 from stemhouse.plans import products
 from stemhouse.plans.lookups import production_of, with_company, with_variety_name
@@ -157,11 +157,9 @@ def weekly_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = {"variety_count": "variety_id", "block_count": "block_id", "brand_count": "brand"}
     weeks = (
         production_of(Sources(spark, data_dir)["movements"], "work_date")
+        .withColumns({name: fingerprint(column) for name, column in counted.items()})
         .groupBy(week_start(F.col("work_date")).alias("own_week"))
-        .agg(
-            F.count("*").alias("row_count"),
-            *(distinct_sketch(F.col(column)).alias(name) for name, column in counted.items()),
-        )
+        .agg(F.count("*").alias("row_count"), *(distinct_sketch(n).alias(n) for n in counted))
     )
     is_own_week = F.col("age") == 0
     return (

@@ -4,6 +4,7 @@ import os
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
+from datetime import datetime
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -17,6 +18,13 @@ from stemhouse.storage.scratch import Held, Scratch
 
 INSERT_BATCH_ROWS = 10_000
 STAGING_ATTEMPTS = 3
+# No log file in the working folder, and large pages and rare checkpoints for faster bulk inserts.
+STAND_IN_SETTINGS = {
+    "derby.stream.error.method": "java.io.Writer.nullWriter",
+    "derby.storage.pageSize": "32768",
+    "derby.storage.logSwitchInterval": "134217728",
+    "derby.storage.checkpointInterval": "134217728",
+}
 
 
 @dataclass(frozen=True)
@@ -107,9 +115,13 @@ class Database:
         """Delete the rows that meet all predicates; return how many there were."""
         return self.execute(_delete_statement(table, predicates))[0]
 
-    def equals(self, column: str, number: int) -> str:
-        """The predicate `column = number` in the database's dialect."""
-        return f"{self._identifier(column)} = {int(number)}"
+    def equals(self, column: str, value: int | datetime) -> str:
+        """The predicate `column = value` in the database's dialect."""
+        return f"{self._identifier(column)} = {_literal(value)}"
+
+    def at_least(self, column: str, value: int | datetime) -> str:
+        """The predicate `column >= value` in the database's dialect."""
+        return f"{self._identifier(column)} >= {_literal(value)}"
 
     def execute(self, *statements: str) -> list[int]:
         """Run statements as one transaction; return the rows that each changed."""
@@ -180,12 +192,42 @@ class Database:
             connection.close()
 
 
+def _literal(value: int | datetime) -> str:
+    return f"{{ts '{value}'}}" if isinstance(value, datetime) else str(int(value))
+
+
 def _delete_statement(table: str, predicates: Sequence[str]) -> str:
     if not predicates:
         raise ValueError("at least one predicate is needed")
     return f"DELETE FROM {table} WHERE " + " AND ".join(f"({sql})" for sql in predicates)
 
 
+@dataclass(frozen=True)
+class DatabaseTable:
+    """One table of a database, with the same load methods as the warehouse's Parquet tables."""
+
+    database: Database
+    name: str
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        """The stored rows. A missing table is created first, empty."""
+        self.database.create(self.name, self.schema)
+        return conform(self.database.scan(self.name), self.schema)
+
+    def reload(self, batch: DataFrame) -> int:
+        return self.database.reload(self.name, conform(batch, self.schema))
+
+    def replace_by_key(self, batch: DataFrame, keys: Sequence[str]) -> int:
+        return self.database.replace_by_key(self.name, conform(batch, self.schema), keys)
+
+    def put(self, batch: DataFrame, load_no: int) -> int:
+        """Make the batch the rows of load `load_no`, in a table that has such a column."""
+        rows = conform(batch.withColumn("load_no", F.lit(load_no)), self.schema)
+        same_load = self.database.equals("load_no", load_no)
+        return self.database.replace_where(self.name, rows, [same_load])
+
+
 @contextmanager
 def database_or_stand_in(spark: SparkSession, database: Database | None = None) -> Iterator[Database]:
     """The given database or, for the length of the block, an empty in-memory Derby one.
@@ -198,7 +240,8 @@ def database_or_stand_in(spark: SparkSession, database: Database | None = None)
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("executors in other processes cannot see the stand-in: pass a Database")
     java = spark._jvm.java
-    java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    for setting, value in STAND_IN_SETTINGS.items():
+        java.lang.System.setProperty(setting, value)
     url = f"jdbc:derby:memory:{uuid4().hex}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:

@@ -5,6 +5,7 @@ joins. Spark's `binaryFile` source would read every file before a join with a le
 it, and would hide a workbook whose name starts with an underscore.
 """
 
+import posixpath
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -39,11 +40,16 @@ class FileSet:
     extension: str = ".xlsx"
     name: str | None = None
 
+    @property
+    def place(self) -> str:
+        """The path to look at, relative to the drop root: the named file, or else the folder."""
+        return posixpath.join(self.folder, self.name) if self.name else self.folder
+
     def holds(self, file_path: Column) -> Column:
         """Whether a path, relative to the drop root, belongs to this set."""
-        prefix = f"{self.folder}/" if self.folder else ""
         if self.name:
-            return file_path == prefix + self.name
+            return file_path == self.place
+        prefix = posixpath.join(self.folder, "")
         name = F.substring_index(file_path, "/", -1)
         return (
             file_path.startswith(prefix)
@@ -79,8 +85,9 @@ class DropFolder:
 
     def files(self, feeds: Mapping[str, FileSet]) -> DataFrame:
         """One row per feed and file, whatever its content. A missing folder holds no files."""
-        listing = self._list(sorted({files.folder for files in feeds.values()}))
-        files = assign_feeds(listing, feeds)
+        folders = {files.folder for files in feeds.values() if not files.name}
+        named = {files.place for files in feeds.values() if files.folder not in folders}
+        files = assign_feeds(self._list(sorted(folders), sorted(named)), feeds)
         if self.deliveries is None:
             return files.withColumn("delivery_id", F.lit(0).cast("bigint")).select(*FILE_COLUMNS)
         logged = self.deliveries.withColumnRenamed("modified_ts", "logged_ts")
@@ -89,26 +96,26 @@ class DropFolder:
             files = files.withColumn("modified_ts", F.coalesce("logged_ts", "modified_ts"))
         return files.select(*FILE_COLUMNS)
 
-    def _list(self, folders: list[str]) -> DataFrame:
-        """List each folder in a task of its own."""
-        uri = self.location.escaped_uri()
+    def _list(self, folders: list[str], named_files: list[str]) -> DataFrame:
+        """List each folder, and look up each named file, in a task of its own."""
+        uri, places = self.location.escaped_uri(), folders + named_files
 
-        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for position in batch["id"].to_pylist():
-                    yield from _list_folder(uri, folders[position])
+                    yield from _files_at(uri, places[position], is_folder=position < len(folders))
 
-        return self.spark.range(0, len(folders), 1, len(folders)).mapInArrow(list_folders, LISTING)
+        return self.spark.range(0, len(places), 1, len(places)).mapInArrow(look, LISTING)
 
 
-def _list_folder(uri: str, folder: str) -> Iterator[pa.RecordBatch]:
+def _files_at(uri: str, place: str, is_folder: bool) -> Iterator[pa.RecordBatch]:
     store, root = open_root(uri)
-    prefix = f"{folder}/" if folder else ""
-    entries = store.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True))
-    for files in batched((entry for entry in entries if entry.is_file), NAMES_PER_BATCH):
+    path, folder = f"{root}/{place}", place if is_folder else posixpath.dirname(place)
+    found = store.get_file_info(fs.FileSelector(path, allow_not_found=True) if is_folder else [path])
+    for files in batched((entry for entry in found if entry.is_file), NAMES_PER_BATCH):
         yield pa.record_batch(
             {
-                "file_path": [prefix + file.base_name for file in files],
+                "file_path": [posixpath.join(folder, file.base_name) for file in files],
                 "size_bytes": [file.size for file in files],
                 "modified_ts": pa.array([file.mtime_ns // 1000 for file in files], "timestamp[us]"),
             }

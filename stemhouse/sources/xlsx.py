@@ -5,6 +5,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from functools import lru_cache
 from xml.etree.ElementTree import Element, fromstring
 from xml.parsers import expat
 
@@ -34,6 +35,8 @@ class Workbook:
     def __init__(self, content: bytes):
         try:
             self._archive = zipfile.ZipFile(io.BytesIO(content))
+            # A sheet is checked, searched for headers and then read: unpack it once for all three.
+            self._read, self._tree = lru_cache(1)(self._archive.read), lru_cache(1)(fromstring)
             self._load()
         except MemoryError:
             raise
@@ -42,9 +45,8 @@ class Workbook:
 
     def rows(self, sheet: str, share: int = 0, shares: int = 1) -> Iterator[tuple[int, dict]]:
         """Yield (row number, cells by column number) for one share of the non-blank rows."""
-        xml = self._archive.read(self.sheets[sheet])
-        for piece in _pieces(xml, share, shares):
-            root = fromstring(piece)
+        for piece in _pieces(self._read(self.sheets[sheet]), share, shares):
+            root = self._tree(piece)
             namespace = root.tag[: root.tag.find("}") + 1]
             row_no = 0
             for row in root.iter(f"{namespace}row"):
@@ -74,17 +76,17 @@ class Workbook:
         settings = book.find("{*}workbookPr")
         self.date1904 = settings is not None and settings.get("date1904") in ("1", "true")
 
-        self.sheets = {}
-        for sheet in book.iterfind("{*}sheets/{*}sheet"):
-            link = next(value for name, value in sheet.items() if name.endswith("}id"))
-            self.sheets[sheet.get("name")] = path = links[link][1]
-            expat.ParserCreate(namespace_separator="}").ParseFile(self._archive.open(path))
-
         parts = dict(links.values())
         shared = self._parse(parts["sharedStrings"]) if "sharedStrings" in parts else ()
         self._strings = [_joined_runs(item) for item in shared]
         self._date_styles = _date_styles(self._parse(parts["styles"])) if "styles" in parts else ()
 
+        self.sheets = {}
+        for sheet in book.iterfind("{*}sheets/{*}sheet"):
+            link = next(value for name, value in sheet.items() if name.endswith("}id"))
+            self.sheets[sheet.get("name")] = path = links[link][1]
+            expat.ParserCreate(namespace_separator="}").Parse(self._read(path), True)
+
     def _parse(self, path: str) -> Element:
         return fromstring(self._archive.read(path))
 

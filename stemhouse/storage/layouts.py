@@ -1,7 +1,7 @@
 """How the rows of a table are filed into partitions, the unit that a change rewrites."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
 from pyspark.sql import Column
@@ -33,12 +33,13 @@ class Layout:
     """A partition column `name`, whose number `rule` derives from the table's `columns`.
 
     A rule over one column never decreases as the column grows, so a range of values is a range
-    of partitions.
+    of partitions. A `coarse` layout has a few dozen partitions at most.
     """
 
     name: str
     columns: tuple[str, ...]
     rule: Callable[..., Column]
+    coarse: bool = False
 
     def partition_of(self, *values: Column) -> Column:
         """The partition of the given values, or of the current row if none are given."""
@@ -46,31 +47,31 @@ class Layout:
         return F.coalesce(number.cast("bigint"), F.lit(NULL_PARTITION))
 
 
-WHOLE = Layout("by_nothing", (), lambda: F.lit(0))
+WHOLE = Layout("by_nothing", (), lambda: F.lit(0), coarse=True)
 
 
 def by_time(column: str, grain: Grain) -> Layout:
     """Partition on a timestamp column."""
     if grain is Grain.HOUR:
-        return Layout("by_hour", (column,), lambda at: date_key(at).cast("bigint") * 100 + F.hour(at))
+        return Layout("by_hour", (column,), lambda at: date_key(at).cast("long") * 100 + F.hour(at))
     return by_date(column, grain)
 
 
 def by_date(column: str, grain: Grain) -> Layout:
     """Partition on a date column, by day at the finest."""
     keyed = by_date_key(column, grain)
-    return Layout(keyed.name, (column,), lambda day: keyed.rule(date_key(day)))
+    return replace(keyed, rule=lambda day: keyed.rule(date_key(day)))
 
 
 def by_date_key(column: str, grain: Grain) -> Layout:
     """Partition on a `yyyyMMdd` column, by day at the finest."""
     if grain is Grain.MONTH:
-        return Layout("by_month", (column,), lambda key: F.floor(key / 100))
+        return Layout("by_month", (column,), lambda key: F.floor(key / 100), coarse=True)
     return Layout("by_day", (column,), lambda key: key)
 
 
 def by_week(year: str, week: str, grain: Grain) -> Layout:
     """Partition weekly lines: by year where facts go by month, otherwise by week."""
     if grain is Grain.MONTH:
-        return Layout("by_year", (year,), lambda number: number)
+        return Layout("by_year", (year,), lambda number: number, coarse=True)
     return Layout("by_week", (year, week), lambda y, w: y.cast("bigint") * 100 + w)

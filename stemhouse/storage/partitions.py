@@ -47,13 +47,16 @@ class Partitions:
             self.publish(change)
         return self.stored()
 
-    def read_all(self) -> DataFrame:
-        """All rows. Reading never writes: an interrupted change only shows as if it had finished."""
-        stored = self.stored()
+    def read_all(self, first: int | None = None) -> DataFrame:
+        """All rows, or at least those from partition `first` on.
+
+        Reading never writes: an interrupted change only shows as if it had been finished.
+        """
+        stored = {number for number in self.stored() if first is None or number >= first}
         if change := self._interrupted_change():
             staged, replaced = self._open(change)
             return self.read(stored - replaced).unionByName(staged)
-        return self._parquet([self.location.uri] if stored else []).drop(self.layout.name)
+        return self.read(stored)
 
     def read(self, numbers: Collection[int]) -> DataFrame:
         """The rows of some stored partitions, without listing the files of the others."""
@@ -64,18 +67,20 @@ class Partitions:
         return dict(rows.groupBy(self.layout.partition_of().alias("number")).count().collect())
 
     def write(self, rows: DataFrame, mode: str) -> tuple[int, set[int]]:
-        """Write evenly sized files, a hot partition by many tasks; return count and partitions."""
+        """Write rows into their partitions, and return their count and those partitions.
+
+        With few partitions every task writes into each, which needs no shuffle. With many that would
+        give tiny files, so rows are rebalanced first; a hot partition still gets many tasks.
+        """
         name, seen = self.layout.name, Observation()
-        (
-            conform(rows, self.schema)
-            .withColumn(name, self.layout.partition_of())
-            .hint("rebalance", *([name] if self.layout.columns else []))
-            .observe(seen, F.count("*").alias("count"), F.collect_set(name).alias("partitions"))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.location.uri, mode=mode, partitionBy=name)
-        )
+        rows = conform(rows, self.schema).withColumn(name, self.layout.partition_of())
+        if not self.layout.coarse:
+            rows = rows.hint("rebalance", name)
+        rows = rows.observe(seen, F.count("*").alias("count"), F.collect_set(name).alias("numbers"))
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.location.uri, mode=mode, partitionBy=name)
         figures = seen.get
-        return figures["count"], set(figures["partitions"])
+        return figures["count"], set(figures["numbers"])
 
     def empty(self, number: int) -> None:
         """Make a partition hold no rows. Dynamic overwrite cannot, as it skips such a partition."""

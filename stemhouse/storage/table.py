@@ -35,6 +35,12 @@ class Table:
         """The stored rows; none if the table is missing."""
         return self.partitions.read_all()
 
+    def read_from(self, column: str, low: Column) -> DataFrame:
+        """The rows whose `column` is at least `low`; if it is the layout's, from their partitions."""
+        is_layout = self.layout.columns == (column,)
+        first = self._partitions_of([low])[0] if is_layout else None
+        return self.partitions.read_all(first).where(F.col(column) >= low)
+
     def neighbours(self, batch: DataFrame) -> DataFrame:
         """The stored rows of the partitions that the batch falls into."""
         stored = self.partitions.settle()
@@ -72,8 +78,7 @@ class Table:
         """
         (column,) = map(F.col, self.layout.columns)
         inside = column >= low if high is None else column.between(low, high)
-        bounds = [low] if high is None else [low, high]
-        ends = self.spark.sql("VALUES (0)").select(*map(self.layout.partition_of, bounds)).first()
+        ends = self._partitions_of([low] if high is None else [low, high])
         with Change(self.partitions) as change:
             replaced = {n for n in change.stored if n >= ends[0] and (high is None or n <= ends[1])}
             if not replaced:
@@ -139,3 +144,7 @@ class Table:
                 change.stage(combine(self.partitions.read(replaced), held.rows))
                 change.commit(replaced)
             return held.count
+
+    def _partitions_of(self, constants: Sequence[Column]) -> tuple[int, ...]:
+        """The partitions of constant values, which the optimizer works out without running a job."""
+        return self.spark.sql("VALUES (0)").select(*map(self.layout.partition_of, constants)).first()

@@ -7,10 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from stemhouse.functions.dates import as_instant
 from stemhouse.functions.measures import ratio, total
 from stemhouse.operators.joins import anti_join, lookup_join
+from stemhouse.operators.shape import stack
 from stemhouse.operators.totals import running_totals
-from stemhouse.plans.lookups import production_of
+from stemhouse.plans.lookups import having, production_of
 from stemhouse.sources.tables import Sources
 from stemhouse.storage.layouts import by_date
+from stemhouse.storage.scratch import Scratch
 from stemhouse.storage.table import Table
 from stemhouse.streaming.runner import StreamContext, replay
 from stemhouse.warehouse import Warehouse
@@ -27,40 +29,54 @@ def attainment_table(warehouse: Warehouse) -> Table:
     return warehouse.table("estimate_attainment", ATTAINMENT, by_date("work_date", warehouse.grain))
 
 
-def advance(stored: DataFrame, arrivals: DataFrame, forecasts: DataFrame, batch_id: int) -> DataFrame:
+def advance(stored: DataFrame, arrivals: DataFrame, forecasts: DataFrame, scratch: Scratch) -> DataFrame:
     """Carry the stored farm days on through a batch's `stems` per farm, day and `arrived_ts`.
 
     A stored total re-enters as one arrival at its last moment. So a goal reached at that very
-    moment is judged again, in case the batch brings more rows of the same moment.
+    moment is judged again, in case the batch brings more rows of the same moment. Arrivals are put
+    in order only for the farm days whose gains could have taken them to their goal.
     """
-    fresh = anti_join(arrivals, stored.where(F.col("batch_id") >= batch_id), FARM_DAY)
     carried = stored.select(
-        *FARM_DAY, F.col("last_arrival").alias("arrived_ts"), F.col("produced_stems").alias("stems")
+        *FARM_DAY,
+        F.col("last_arrival").alias("arrived_ts"),
+        F.col("produced_stems").alias("stems"),
+        F.when(F.col("reached_ts") < F.col("last_arrival"), F.col("reached_ts")).alias("settled_ts"),
+    )
+    events = stack([arrivals, carried])
+    days = scratch.hold(
+        events.groupBy(*FARM_DAY).agg(
+            F.sum("stems").alias("produced_stems"),
+            F.sum(F.greatest("stems", F.lit(0))).alias("gains"),
+            F.max("arrived_ts").alias("last_arrival"),
+            F.max("settled_ts").alias("settled_ts"),
+        ),
+        first=F.min("work_date").cast("string"),
+        last=F.max("work_date").cast("string"),
     )
-    events = fresh.unionByName(carried)
-    minute = F.floor(F.unix_seconds(as_instant(F.col("arrived_ts"))) / 60)
-    progress = running_totals(events, FARM_DAY, "arrived_ts", "stems", stretch=minute)
-
-    first_day, last_day = events.agg(F.min("work_date"), F.max("work_date")).first()
     goals = (
-        forecasts.where(F.col("production_date").between(first_day, last_day))
+        forecasts.where(F.col("production_date").between(days.metrics["first"], days.metrics["last"]))
         .groupBy("farm_id", F.col("production_date").alias("work_date"))
         .agg(F.sum("estimate").alias("estimated_stems"))
     )
-    has_reached = F.col("running_total") >= F.col("estimated_stems")
-    settled = stored.where(F.col("reached_ts") < F.col("last_arrival"))
+    standing = lookup_join(days.rows, goals, FARM_DAY)
+    hopeful = standing.where(F.isnull("settled_ts") & (F.col("gains") >= F.col("estimated_stems")))
     return (
-        lookup_join(progress, goals, FARM_DAY)
-        .groupBy(*FARM_DAY, "estimated_stems")
-        .agg(
-            F.max_by("running_total", "arrived_ts").alias("produced_stems"),
-            F.min(F.when(has_reached, F.col("arrived_ts"))).alias("reached_now"),
-            F.max("arrived_ts").alias("last_arrival"),
-        )
-        .transform(lookup_join, settled.select(*FARM_DAY, "reached_ts"), FARM_DAY)
-        .withColumn("reached_ts", F.coalesce("reached_ts", "reached_now"))
+        lookup_join(standing, _first_reached(events, hopeful), FARM_DAY)
+        .withColumn("reached_ts", F.coalesce("settled_ts", "reached_ts"))
         .withColumn("attainment", ratio(F.col("produced_stems"), F.col("estimated_stems")))
-        .withColumn("batch_id", F.lit(batch_id))
+    )
+
+
+def _first_reached(events: DataFrame, goals: DataFrame) -> DataFrame:
+    """For the farm days in `goals`, the first arrival by which their `estimated_stems` were in."""
+    keys = [*FARM_DAY, "estimated_stems"]
+    towards_goal = having(lookup_join(events, goals.select(*keys), FARM_DAY), "estimated_stems")
+    minute = F.floor(F.unix_seconds(as_instant(F.col("arrived_ts"))) / 60)
+    return (
+        running_totals(towards_goal, keys, "arrived_ts", "stems", stretch=minute)
+        .where(F.col("running_total") >= F.col("estimated_stems"))
+        .groupBy(*FARM_DAY)
+        .agg(F.min("arrived_ts").alias("reached_ts"))
     )
 
 
@@ -72,9 +88,13 @@ def apply_arrivals(movements: DataFrame, batch_id: int, context: StreamContext)
         .agg(total("stems").alias("stems"))
     )
     forecasts = context.sources.reopened()["daily_estimates"]
-    attainment_table(context.warehouse).merge(
-        arrivals, lambda stored, batch: advance(stored, batch, forecasts, batch_id)
-    )
+    with Scratch(context.warehouse.spark) as scratch:
+
+        def add_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
+            unseen = anti_join(batch, stored.where(F.col("batch_id") >= batch_id), FARM_DAY)
+            return advance(stored, unseen, forecasts, scratch).withColumn("batch_id", F.lit(batch_id))
+
+        attainment_table(context.warehouse).merge(arrivals, add_batch)
 
 
 def start_attainment(movements: DataFrame, context: StreamContext) -> list[StreamingQuery]:

@@ -8,9 +8,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from stemhouse.cli import main
+from stemhouse.feeds.loader import load_feeds
+from stemhouse.feeds.specs import parse_specs
 from stemhouse.plans.relational import daily_farm_production
 from stemhouse.sources.database import Database, database_or_stand_in
-from tests.builders import frame, movement
+from stemhouse.sources.folders import DropFolder
+from tests.builders import at, drop_file, frame, movement, workbook
 from tests.compare import assert_same_rows, plan_of
 
 LINES = "year int, `farm name` string, stems int"
@@ -81,6 +85,40 @@ def test_totals_from_the_database_are_enriched_outside_it(database, sources):
     assert_same_rows(totals, [(date(2021, 2, 4), 1, 2, 10, "La Loma", None)])
 
 
+@pytest.mark.parametrize(
+    ("settings", "expected"),
+    [
+        ({"mode": "append"}, [(1, "A", 1), (2, "B", 2), (3, "A", 3)]),
+        ({"mode": "reload"}, [(1, "A", 3)]),
+        ({"mode": "replace_by_key", "keys": ["Finca"]}, [(2, "B", 2), (3, "A", 3)]),
+    ],
+)
+def test_workbooks_load_into_a_table_that_is_created_for_them(
+    spark, database, warehouse, tmp_path, settings, expected
+):
+    feed = {"name": "f", "files": {"folder": "in"}, "target": "tmp.sent", "row_ids": True}
+    for day, lines in ((1, [["A", 1], ["B", 2]]), (2, [["A", 3]])):
+        content = workbook({"Base": [["Finca", "Tamaño cm"], *lines]})
+        drop_file(tmp_path, "in/a.xlsx", content, f"2021-01-0{day}")
+        folder = DropFolder(spark, tmp_path)
+        load_feeds(parse_specs([feed | settings]), folder, warehouse, at("2021-02-04"), database)
+    assert_same_rows(database.scan("tmp.sent", ["row_id", "Finca", "Tamaño cm"]), expected)
+
+
+def test_a_fact_is_published_whole_and_then_from_an_hour_on(spark, database, warehouse, monkeypatch):
+    monkeypatch.setenv("BI_URL", database.url)
+    hours = [at("2021-02-03T23:00"), at("2021-02-04T12:00"), at("2021-02-04T13:00")]
+    command = ["publish", "fact_production", "--warehouse", warehouse.root, "--database", "BI"]
+    for stems, options in ((1, []), (2, ["--since", "2021-02-04 13:30"])):
+        rows = frame(spark, "system_hour timestamp_ntz, stems int", *((h, stems) for h in hours))
+        warehouse.fact_production.reload(rows)
+        main(command + options)
+    published = database.query('SELECT CHAR("system_hour") AS h, "stems" FROM fact_production')
+    assert_same_rows(
+        published.select(F.trim("h"), "stems"), [(f"{h}.0", n) for h, n in zip(hours, (1, 1, 2))]
+    )
+
+
 def test_credentials_come_from_the_environment_and_are_never_shown(spark, monkeypatch):
     # Address and password are made up for the test.
     monkeypatch.setenv("SALES_URL", "jdbc:example://db.invalid/sales")

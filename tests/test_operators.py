@@ -90,6 +90,7 @@ def test_components_of_a_chain_a_star_and_scattered_links(spark, scratch, links_
 def test_typo_links_connect_exactly_the_words_one_edit_apart(spark):
     spellings = ["".join(letters) for size in range(7) for letters in product("1:🌹", repeat=size)]
     words = Random(3).sample(spellings, 150)
-    links = one_edit_links(frame(spark, "w string", *((word,) for word in words)), "w").collect()
+    linked_ids = one_edit_links(frame(spark, "n int, w string", *enumerate(words))).collect()
+    links = [(words[first], words[second]) for first, second in linked_ids]
     assert all(one_edit_apart(*link) for link in links)
     assert groups_of(links) == groups_of(p for p in combinations(words, 2) if one_edit_apart(*p))
