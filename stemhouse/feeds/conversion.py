@@ -11,6 +11,7 @@ from stemhouse.sources.delimited import (
     RECORDS_PER_FILE,
     delimited_line,
     read_delimited,
+    require_export_folder,
     write_delimited,
 )
 from stemhouse.sources.tables import Sources
@@ -18,50 +19,53 @@ from stemhouse.storage.scratch import Scratch
 from stemhouse.warehouse import Warehouse
 
 CELLS = "source string, row_no int, header string, cell_text string"
+# The folder levels that together name one text file.
+FILE = ("layout", "shard")
+MIN_ROWS_PER_FILE = 10_000
 
 
-def write_sheets_as_text(rows: DataFrame, folder: str) -> int:
+def write_sheets_as_text(rows: DataFrame, folder: str, rows_per_file: int) -> int:
     """Write one record per data row, and return the most headers that any sheet has.
 
     Sheets with the same set of headers share a `layout=` folder, in which every file starts with
     `source`, `row_no` and those headers. A common layout is cut into as many shards as it needs.
     """
+    require_export_folder(rows.sparkSession, folder, prefix="layout=")
     headers = F.sort_array(F.map_keys("cells"))
     rows = rows.withColumn("headers", headers).withColumn("layout", F.md5(F.to_json("headers")))
+    shards = F.ceil(F.count("*") / rows_per_file).alias("shards")
     with Scratch(rows.sparkSession) as scratch:
-        shards = F.ceil(F.count("*") / RECORDS_PER_FILE).alias("shards")
         layouts = scratch.hold(
             rows.groupBy("layout", "headers").agg(shards), width=F.max(F.size("headers"))
         )
-        titles = F.concat(F.array(F.lit("source"), F.lit("row_no")), "headers")
-        header_lines = layouts.rows.select(
-            "layout",
-            F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
-            F.lit(False).alias("is_data"),
-            delimited_line(titles).alias("line"),
-        )
-        texts = F.transform("headers", lambda header: F.col("cells")[header]["text"])
-        fields = F.concat(F.array("file_path", F.col("row_no").cast("string")), texts)
-        data_lines = rows.join(layouts.rows.drop("headers"), "layout").select(
-            "layout",
-            F.pmod(F.xxhash64("file_path", "row_no"), "shards").alias("shard"),
-            F.lit(True).alias("is_data"),
-            delimited_line(fields).alias("line"),
-        )
-        (
-            header_lines.unionByName(data_lines)
-            .repartition("layout", "shard")
-            .sortWithinPartitions("layout", "shard", "is_data")
-            .drop("is_data")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .option("maxRecordsPerFile", 0)
-            .partitionBy("layout", "shard")
-            .text(folder)
-        )
+        lines = _header_lines(layouts.rows).unionByName(_data_lines(rows, layouts.rows))
+        in_files = lines.repartition(*FILE).sortWithinPartitions(*FILE, "is_data").drop("is_data")
+        writer = in_files.write.options(partitionOverwriteMode="static", maxRecordsPerFile=0)
+        writer.mode("overwrite").partitionBy(*FILE).text(folder)
         return layouts.metrics["width"] or 0
 
 
+def _header_lines(layouts: DataFrame) -> DataFrame:
+    titles = F.concat(F.lit(["source", "row_no"]), "headers")
+    return layouts.select(
+        "layout",
+        F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
+        F.lit(False).alias("is_data"),
+        delimited_line(titles).alias("line"),
+    )
+
+
+def _data_lines(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    texts = F.transform("headers", lambda header: F.col("cells")[header]["text"])
+    fields = F.concat(F.array("file_path", F.col("row_no").cast("string")), texts)
+    return rows.join(layouts.drop("headers"), "layout").select(
+        "layout",
+        F.pmod(F.xxhash64("file_path", "row_no"), "shards").alias("shard"),
+        F.lit(True).alias("is_data"),
+        delimited_line(fields).alias("line"),
+    )
+
+
 def read_text_as_cells(spark: SparkSession, folder: str, width: int) -> DataFrame:
     """Read converted sheets back as one row per non-empty cell, named by its file's header line."""
     if not width:
@@ -87,7 +91,9 @@ def workbooks_to_csv(spark: SparkSession, data_dir: str, root: str | None = None
     warehouse = Warehouse.for_sources(sources, root)
     books = read_good_files(sources, read_specs(), warehouse, "conversion")
     folder = warehouse.path("exports/workbooks")
-    width = write_sheets_as_text(rows_once_per_file(books, unanimous=False), folder)
+    rows_per_core = books.counts.rows_read // spark.sparkContext.defaultParallelism
+    rows_per_file = min(max(rows_per_core, MIN_ROWS_PER_FILE), RECORDS_PER_FILE)
+    width = write_sheets_as_text(rows_once_per_file(books, unanimous=False), folder, rows_per_file)
     return read_text_as_cells(spark, folder, width)
 
 

@@ -82,7 +82,8 @@ def record_rejects(books: Workbooks, warehouse: Warehouse, job: str) -> None:
     """Record each bad file once, with its reason, however often it is met."""
     if bad_files := books.counts.bad_files:
         table = rejects_table(warehouse, job)
-        table.replace_by_key(books.rejects.drop("delivery_id").distinct(), ["feed", *VERSION])
+        unrecorded = books.rejects.join(table.read(), ["feed", *VERSION], "left_anti")
+        table.append(unrecorded.drop("delivery_id").distinct())
         log.warning("%s skipped %d bad files; see %s", job, bad_files, table.location.uri)
 
 

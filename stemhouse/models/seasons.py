@@ -14,7 +14,7 @@ from stemhouse.storage.scratch import Held, Scratch
 from stemhouse.warehouse import Warehouse
 
 MONTHS = range(1, 13)
-PROFILES_PER_TASK = 200_000
+PROFILES_PER_TASK = 20_000
 SEEDS = (1, 2, 3, 4, 5)
 CLUSTERS = "cluster_id int, varieties bigint, mean_profile array<double>"
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from stemhouse.functions.parsing import parse_text
 from stemhouse.operators.shape import as_schema, quoted
+from stemhouse.storage.locations import Location
 
 SEPARATOR = ";"
 DIALECT = {
@@ -28,10 +29,19 @@ DIALECT = {
 }
 # A file with line breaks inside fields cannot be split on reading, so files are kept short.
 RECORDS_PER_FILE = 1_000_000
+MARKERS = ("_SUCCESS", "_temporary")
+
+
+def require_export_folder(spark: SparkSession, folder: str, prefix: str = "part-") -> None:
+    """Refuse a folder that holds anything but an earlier export, which Spark would overwrite too."""
+    names = Location(spark, folder).names()
+    if foreign := [name for name in names if not name.lstrip(".").startswith((prefix, *MARKERS))]:
+        raise FileExistsError(f"{folder} holds {foreign[0]}, which is no part of an export")
 
 
 def write_delimited(rows: DataFrame, folder: str) -> None:
-    """Export the rows, replacing the folder's content. Null is an empty field, empty text `""`."""
+    """Export the rows in place of an earlier export. Null is an empty field, empty text `""`."""
+    require_export_folder(rows.sparkSession, folder)
     if len(rows.columns) == 1 and not rows.where(F.isnull(quoted(rows.columns[0]))).isEmpty():
         raise ValueError("a null in a single-column export is an empty line, which readers skip")
     rows.write.options(**DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder, mode="overwrite")

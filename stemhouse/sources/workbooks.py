@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stemhouse.functions.measures import total
+from stemhouse.operators.shape import no_rows
 from stemhouse.session import send_with_tasks
 from stemhouse.sources.folders import FILE_COLUMNS, DropFolder, open_root
 from stemhouse.sources.xlsx import UnreadableWorkbook, Workbook
@@ -94,42 +96,50 @@ def read_workbooks(
     Files are opened in `folder` or, without one, taken from their `file_bytes` column. A delivery
     that is listed twice is read once. Turn `with_rows` off to only validate the files.
     """
-    spark = scratch.spark
-    size = F.coalesce(F.sum("size_bytes"), F.lit(0))
+    size = total("size_bytes")
     if folder:
         # Pinned, so that a retried task works from the same listing even if the folder changes.
         listing = scratch.hold(files.select(*FILE_COLUMNS), size=size)
-        files, total_size, uri = listing.rows, listing.metrics["size"], folder.location.escaped_uri()
+        files, count, total_size = listing.rows, listing.count, listing.metrics["size"]
     else:
         files = files.select(*FILE_COLUMNS, "file_bytes")
-        total_size, uri = files.agg(size).first()[0], None
+        count, total_size = files.agg(F.count("*"), size).first()
 
     schema = StructType([*files.select(*FILE_COLUMNS).schema, *StructType.fromDDL(RECORD)])
-    arrow_schema = to_arrow_schema(schema)
+    if not count:
+        return Workbooks(no_rows(scratch.spark, schema), Counts(0, 0, 0))
+    arrow_schema, uri = to_arrow_schema(schema), folder and folder.location.escaped_uri()
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (
             file | record
             for file, content in _contents(batches, uri)
-            for record in _records(content, sheets[file["feed"]], file, with_rows)
+            for record in _records(file, content, sheets[file["feed"]], with_rows)
         )
         for some in batched(records, RECORDS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    shares = F.least(F.floor(F.col("size_bytes") / BYTES_PER_SHARE) + 1, F.lit(MAX_SHARES))
-    tasks = max(spark.sparkContext.defaultParallelism, ceil(total_size / BYTES_PER_TASK))
-    unpacked = (
-        files.withColumn("shares", shares if with_rows else F.lit(1))
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .repartition(tasks, "file_path", "delivery_id", "share")
-        .dropDuplicates(["file_path", "delivery_id", "share", "feed"])
-        .mapInArrow(unpack, schema)
+    work = _shared_out(files, total_size, MAX_SHARES if with_rows else 1)
+    held = scratch.hold(
+        work.mapInArrow(unpack, schema), rows=F.count("row_no"), bad=F.count("reason")
     )
-    held = scratch.hold(unpacked, rows=F.count("row_no"), bad=F.count("reason"))
     rows, bad = held.metrics["rows"], held.metrics["bad"]
     return Workbooks(held.rows, Counts(held.count - rows - bad, bad, rows))
 
 
+def _shared_out(files: DataFrame, total_size: int, most_shares: int) -> DataFrame:
+    """One row per file and `share` of its rows, spread over enough tasks to use the cluster."""
+    shares = F.least(F.floor(F.col("size_bytes") / BYTES_PER_SHARE) + 1, F.lit(most_shares))
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    unit = ["file_path", "delivery_id", "share"]
+    return (
+        files.withColumn("shares", shares)
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        .repartition(max(cores, ceil(total_size / BYTES_PER_TASK)), *unit)
+        .dropDuplicates([*unit, "feed"])
+    )
+
+
 def _contents(batches: Iterator[pa.RecordBatch], uri: str | None) -> Iterator[tuple[dict, bytes]]:
     """Each file with its bytes. One that went or grew since the listing waits for the next run."""
     store, root = open_root(uri) if uri else (None, None)
@@ -146,7 +156,9 @@ def _contents(batches: Iterator[pa.RecordBatch], uri: str | None) -> Iterator[tu
             yield file, content
 
 
-def _records(content: bytes, sheets: Sequence[Sheet], file: dict, with_rows: bool) -> Iterator[dict]:
+def _records(
+    file: dict, content: bytes, sheets: Sequence[Sheet], with_rows: bool
+) -> Iterator[dict]:
     """One share of a file's data rows. The first share also reports the verdict."""
     try:
         book = Workbook(content)

@@ -141,8 +141,12 @@ class Table:
             held = scratch.hold(batch, partitions=F.collect_set(self.layout.partition_of()))
             if held.count:
                 replaced = change.stored & set(held.metrics["partitions"])
-                change.stage(combine(self.partitions.read(replaced), held.rows))
-                change.commit(replaced)
+                merged = combine(self.partitions.read(replaced), held.rows)
+                if replaced:
+                    change.stage(merged)
+                    change.commit(replaced)
+                else:
+                    self.append(merged)
             return held.count
 
     def _partitions_of(self, constants: Sequence[Column]) -> tuple[int, ...]:

@@ -22,8 +22,10 @@ def land_movements(movements: DataFrame, table: Table) -> int:
     Copies are identical and so share a partition. Only those partitions' ids are read, which
     catches a copy however late it comes without keeping every id ever seen in a state store.
     """
-    landed = table.neighbours(movements)
-    return table.append(movements.join(landed, "movement_id", "left_anti").distinct())
+    landed = table.neighbours(movements).select("movement_id", F.lit(True).alias("is_landed"))
+    once_each = movements.dropDuplicates(["movement_id"])
+    # An anti join would be moved below the de-duplication, and take all copies of a row to one task.
+    return table.append(once_each.join(landed, "movement_id", "left").where(F.isnull("is_landed")))
 
 
 def start_landing(movements: DataFrame, context: StreamContext) -> list[StreamingQuery]:

@@ -1,13 +1,14 @@
 """Starting streams, and replaying a table's history through them."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stemhouse.functions.dates import as_instant
+from stemhouse.session import overridden
 from stemhouse.sources.tables import SCHEMAS, Sources
 from stemhouse.storage.scratch import Scratch
 from stemhouse.warehouse import Warehouse
@@ -15,6 +16,7 @@ from stemhouse.warehouse import Warehouse
 # The column that tells when a row of each streamable table became readable.
 ARRIVAL_COLUMNS = {"movements": "arrived_ts", "drop_files": "modified_ts"}
 REPLAY_BATCHES = 3
+BYTES_PER_STATE_STORE = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -22,12 +24,14 @@ class StreamContext:
     """What a streaming job works with.
 
     With an `interval`, such as `"1 minute"`, it keeps running; without, it takes what has arrived
-    and stops. Checkpoints lie in the warehouse, because tables and checkpoints only fit together.
+    and stops. `settings` are Spark settings for this job alone. Checkpoints lie in the warehouse,
+    because tables and checkpoints only fit together.
     """
 
     sources: Sources
     warehouse: Warehouse
     interval: str | None = None
+    settings: Mapping[str, object] = field(default_factory=dict)
 
     def writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
         """A stream writer with this job's trigger and the checkpoint `name`."""
@@ -46,7 +50,9 @@ def read_inbox(spark: SparkSession, table: str, folder: str) -> DataFrame:
 
 def run_stream(job: StreamJob, rows: DataFrame, context: StreamContext) -> None:
     """Start a job and wait for it. If one of its queries fails, the others are stopped too."""
-    queries = job(rows, context)
+    # A streaming query copies the session's settings when it starts.
+    with overridden(rows.sparkSession, context.settings):
+        queries = job(rows, context)
     try:
         while not all([query.awaitTermination(1) for query in queries]):
             continue
@@ -55,14 +61,17 @@ def run_stream(job: StreamJob, rows: DataFrame, context: StreamContext) -> None:
             query.stop()
 
 
-def replay(job: StreamJob, sources: Sources, table: str, batches: int = REPLAY_BATCHES) -> Warehouse:
+def replay(
+    job: StreamJob, sources: Sources, table: str, batches: int = REPLAY_BATCHES
+) -> Warehouse:
     """Run a table through a job in arrival order, into a warehouse that lasts for the session.
 
     The batches are about equal in size. The job stops after each one and restarts from its
     checkpoint for the next, as it would under a scheduler.
     """
     spark, rows = sources.spark, sources[table]
-    context = StreamContext(sources, Warehouse.for_sources(sources))
+    settings = _replay_settings(spark, sources.size(table))
+    context = StreamContext(sources, Warehouse.for_sources(sources), settings=settings)
     arrival = F.unix_seconds(as_instant(F.col(ARRIVAL_COLUMNS[table])))
     shares = [batch / batches for batch in range(1, batches)]
     cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
@@ -75,3 +84,13 @@ def replay(job: StreamJob, sources: Sources, table: str, batches: int = REPLAY_B
             (pending / f"batch={batch}").rename(inbox / str(batch))
             run_stream(job, read_inbox(spark, table, inbox.uri), context)
     return context.warehouse
+
+
+def _replay_settings(spark: SparkSession, table_bytes: int) -> dict[str, object]:
+    """Every shuffle partition is a state store that each batch commits, so size them to the data."""
+    stores = max(spark.sparkContext.defaultParallelism, table_bytes // BYTES_PER_STATE_STORE)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return {
+        "spark.sql.shuffle.partitions": min(stores, configured),
+        "spark.sql.streaming.noDataMicroBatches.enabled": False,
+    }

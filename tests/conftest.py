@@ -1,12 +1,13 @@
 """Fixtures shared by all tests."""
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from hypothesis import Phase, settings
 from pyspark.sql import SparkSession
 
-from stemhouse.session import build_session
+from stemhouse.session import build_session, overridden
 from stemhouse.sources.tables import Sources
 from stemhouse.storage.layouts import Grain
 from stemhouse.storage.scratch import Scratch
@@ -34,15 +35,8 @@ def spark() -> SparkSession:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
-    before = {}
-
-    def change(key: str, value: object) -> None:
-        before.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, str(value))
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(overridden(spark, {key: value}))
 
 
 @pytest.fixture(scope="session")

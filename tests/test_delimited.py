@@ -34,6 +34,13 @@ def test_an_export_replaces_the_last_one_and_types_can_be_inferred(spark, tmp_pa
     assert_same_rows(inferred, rows)
 
 
+def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_delimited(frame(spark, "a int, b int", (1, 2)), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_null_that_would_be_an_empty_line_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="single-column"):
         write_delimited(frame(spark, "a string", ("x",), (None,)), str(tmp_path))
