@@ -19,12 +19,14 @@ QUANTILE_ACCURACY = 10_000
 
 def arrived_in_time() -> Column:
     """True for a movement that a refresh of its own hour loads."""
-    return F.col("arrived_ts") <= floor_hour(F.col("system_ts")) + (timedelta(hours=1) + LAST_REREAD)
+    deadline = floor_hour(F.col("system_ts")) + (timedelta(hours=1) + LAST_REREAD)
+    return F.col("arrived_ts") <= deadline
 
 
 def arrived_by_catch_up() -> Column:
     """True for a movement that is loaded at the latest by the whole-day refresh after midnight."""
-    return F.col("arrived_ts") <= floor_day(F.col("system_ts")) + (timedelta(days=1) + LAST_REREAD)
+    deadline = floor_day(F.col("system_ts")) + (timedelta(days=1) + LAST_REREAD)
+    return F.col("arrived_ts") <= deadline
 
 
 def lookback_missed_stems(spark: SparkSession, data_dir: str) -> DataFrame:

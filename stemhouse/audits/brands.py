@@ -46,7 +46,8 @@ def brand_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         .transform(_with_favourite, "brand_key")
         .where(F.col("spellings") > 1)
         .transform(with_member_id, sources.code_list("brand"), "brand")
-        .select("brand", "brand_key", "row_count", F.col("favourite").alias("preferred"), "brand_id")
+        .withColumnRenamed("favourite", "preferred")
+        .select("brand", "brand_key", "row_count", "preferred", "brand_id")
     )
 
 

@@ -29,7 +29,7 @@ def _affected() -> list[Column]:
 def unknown_budget_farms(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the farm names in budgets that no farm has, with the name that was probably meant.
 
-    A name is suggested if it is the only one that differs just in case, outer spaces or Unicode form.
+    A name is suggested if it alone differs just in case, outer spaces or Unicode form.
     """
     sources = Sources(spark, data_dir)
     names = having(sources["farms"], "farm_name").select("farm_name").distinct()
@@ -50,7 +50,7 @@ def unknown_budget_farms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impossible_budget_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the years and weeks in budgets that no ISO calendar has, so that they can get no date."""
+    """List the years and weeks in budgets that no ISO calendar has, and so get no date."""
     year, week = F.col("iso_year"), F.col("iso_week")
     # 28 December always lies in its year's last ISO week.
     last_week = F.weekofyear(F.make_date(year, F.lit(12), F.lit(28)))

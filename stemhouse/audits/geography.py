@@ -64,4 +64,5 @@ def farm_lineage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("blocks").alias("group_blocks"),
         F.sum("stems").alias("group_stems"),
     )
-    return lookup_join(farms.select("farm_id", "component"), groups, ["component"]).drop("component")
+    members = farms.select("farm_id", "component")
+    return lookup_join(members, groups, ["component"]).drop("component")

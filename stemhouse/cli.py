@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from stemhouse.feeds.loader import load_feeds
 from stemhouse.feeds.specs import SpecError, read_specs
 from stemhouse.plans.production import rebuild_production, refresh_production, visible_at
-from stemhouse.plans.refresh import ALL_JOBS, control_totals, refresh_warehouse
+from stemhouse.plans.refresh import ALL_JOBS, PROJECTION_START, control_totals, refresh_warehouse
 from stemhouse.plans.relational import publish_table
 from stemhouse.session import build_session
 from stemhouse.sources.database import Database
 from stemhouse.sources.folders import DropFolder
 from stemhouse.sources.tables import Sources
+from stemhouse.storage.locations import Location
 from stemhouse.streaming.attainment import start_attainment
 from stemhouse.streaming.hourly import start_hourly_rollup
 from stemhouse.streaming.landing import start_landing
@@ -38,9 +39,10 @@ STREAMS = {
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Refresh the facts and dimensions. Repeat with the same --as-of to resume a stopped run."""
-    sources = Sources(spark, args.sources)
-    warehouse = Warehouse.for_sources(sources, args.warehouse)
-    written = refresh_warehouse(sources, warehouse, args.as_of, args.jobs, resume=not args.redo)
+    sources, warehouse = _open(spark, args)
+    written = refresh_warehouse(
+        sources, warehouse, args.as_of, args.jobs, not args.redo, args.projections_from.date()
+    )
     for job in args.jobs:
         print(f"{job}: {written[job]} rows written" if job in written else f"{job}: already done")
     if args.totals:
@@ -50,8 +52,7 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     """Rebuild the production fact from all movements, or from those keyed in --since a time."""
-    sources = Sources(spark, args.sources)
-    warehouse = Warehouse.for_sources(sources, args.warehouse)
+    sources, warehouse = _open(spark, args)
     if args.since:
         written = refresh_production(sources, warehouse, args.as_of, args.since)
     else:
@@ -63,7 +64,8 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load the workbook feeds from their drop folders, into the warehouse or a --database."""
-    folder, warehouse = DropFolder(spark, args.drop), Warehouse(spark, args.warehouse)
+    folder = DropFolder(spark, _existing(spark, args.drop))
+    warehouse = Warehouse(spark, args.warehouse)
     database = args.database and Database.from_environment(spark, args.database)
     reports = load_feeds(args.specs or read_specs(), folder, warehouse, args.as_of, database)
     for report in reports:
@@ -76,7 +78,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> int:
     """Copy warehouse tables to a relational database, whole or --since a time."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse(spark, _existing(spark, args.warehouse))
     database = Database.from_environment(spark, args.database)
     for name in args.tables:
         print(f"{name}: {publish_table(warehouse, name, database, args.since)} rows published")
@@ -86,15 +88,14 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> int:
 def stream(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a streaming job on the Parquet files that turn up in an inbox."""
     job, table = STREAMS[args.job]
-    sources = Sources(spark, args.sources)
-    context = StreamContext(sources, Warehouse.for_sources(sources, args.warehouse), args.every)
+    context = StreamContext(*_open(spark, args), interval=args.every)
     run_stream(job, read_inbox(spark, table, args.inbox), context)
     return 0
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a report, audit, model or extract, and show its first rows or save them all."""
-    result = args.name(spark, args.sources)
+    result = args.name(spark, _existing(spark, args.sources))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -126,6 +127,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add = command(refresh, *shared).add_argument
     add("--jobs", nargs="+", choices=ALL_JOBS, default=ALL_JOBS)
+    add("--projections-from", type=_time, default=str(PROJECTION_START), help="first day to reload")
     add("--redo", action="store_true", help="also run the jobs that have finished for this time")
     add("--totals", action="store_true", help="show a control total per target; reads them whole")
 
@@ -153,6 +155,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[Sources, Warehouse]:
+    sources = Sources(spark, _existing(spark, args.sources))
+    return sources, Warehouse.for_sources(sources, args.warehouse)
+
+
+def _existing(spark: SparkSession, folder: str) -> str:
+    """A mistyped folder must not pass for one with nothing in it."""
+    if not Location(spark, folder).exists():
+        raise SystemExit(f"stemhouse: error: there is no folder {folder}")
+    return folder
+
+
 def _time(text: str) -> datetime:
     try:
         moment = datetime.fromisoformat(text)

@@ -46,7 +46,8 @@ def lines_beside_their_week(
 
 
 RESOLUTION_PREVIEW_SQL = f"""
-    SELECT * EXCLUDE (week_mid, week_month) REPLACE (week_month AS month_id, week_mid AS projected_date)
+    SELECT * EXCLUDE (week_mid, week_month)
+             REPLACE (week_month AS month_id, week_mid AS projected_date)
     FROM ({LINES_BESIDE_THEIR_WEEK_SQL}) lines
     WHERE lines.projected_date = DATE '1990-01-01'
 """
@@ -98,7 +99,7 @@ STAGED_LINES_AS_FACT_SQL = """
 
 
 def staged_lines_as_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged lines in the columns of the budget fact; no run has loaded them, so no `run_ts`."""
+    """The staged lines in the columns of the budget fact, with a null `run_ts`."""
     return conform(Sources(spark, data_dir)["budget_staging"], FACT_BUDGET)
 
 
@@ -106,8 +107,9 @@ UNDATED_EXTRACT_SQL = "SELECT * REPLACE (DATE '1990-01-01' AS projected_date) FR
 
 
 def undated_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The planning system's lines with the placeholder date, to be dated by the calendar instead."""
-    return with_constants(Sources(spark, data_dir)["budget_results"], projected_date=PLACEHOLDER_DATE)
+    """The planning system's lines with the placeholder date, to be dated by the calendar."""
+    extract = Sources(spark, data_dir)["budget_results"]
+    return with_constants(extract, projected_date=PLACEHOLDER_DATE)
 
 
 STAMPED_EXTRACT_SQL = """
@@ -130,7 +132,7 @@ EXTRACT_DATE_READINGS_SQL = r"""
         GROUP BY ALL
     )
     SELECT projected_date, line_count,
-           if(regexp_full_match(text, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,6})?)?')
+           if(text SIMILAR TO '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,6})?)?'
               AND text >= '0001', try_cast(text AS TIMESTAMP), NULL) AS read_as,
            coalesce(text <> '' AND read_as IS NULL, false) AS is_quarantined
     FROM texts
@@ -149,7 +151,8 @@ def extract_date_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MONTHLY_BUDGET_SQL = """
-    SELECT origin, strftime(projected_date, '%Y-%m') AS month, coalesce(sum(stems), 0)::BIGINT AS stems
+    SELECT origin, strftime(projected_date, '%Y-%m') AS month,
+           coalesce(sum(stems), 0)::BIGINT AS stems
     FROM budget_staging
     WHERE projected_date <> DATE '1990-01-01'
     GROUP BY ALL

@@ -33,7 +33,9 @@ def current_block_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HARVESTED_VARIETIES_SQL = """
     SELECT * FROM varieties
-    WHERE variety_id IN (SELECT variety_id FROM movements WHERE movement_type_id IN ('EP', 'RI', 'AP'))
+    WHERE variety_id IN (
+        SELECT variety_id FROM movements WHERE movement_type_id IN ('EP', 'RI', 'AP')
+    )
 """
 
 

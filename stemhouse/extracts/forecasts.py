@@ -16,7 +16,8 @@ from stemhouse.plans.lookups import farm_places, having
 from stemhouse.sources.tables import Sources
 
 FORECASTS_OF_PERIOD_SQL = """
-    SELECT * FROM daily_estimates WHERE production_date BETWEEN DATE '2020-01-01' AND DATE '2021-04-04'
+    SELECT * FROM daily_estimates
+    WHERE production_date BETWEEN DATE '2020-01-01' AND DATE '2021-04-04'
 """
 
 
@@ -50,7 +51,8 @@ def forecasts_in_horizon(
 
 FORECASTS_WITH_PLACE_SQL = """
     SELECT e.*, company_id,
-           (SELECT max(geo_id) FROM geography g WHERE g.farm_id IS NOT DISTINCT FROM e.farm_id) AS geo_id
+           (SELECT max(geo_id) FROM geography g
+            WHERE g.farm_id IS NOT DISTINCT FROM e.farm_id) AS geo_id
     FROM daily_estimates e
     LEFT JOIN (
         FROM farms WHERE company_id IN (SELECT entry_id FROM code_lists WHERE list_name = 'company')
@@ -106,7 +108,7 @@ FORECAST_CALENDAR_SQL = """
 
 
 def forecast_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A generated ISO calendar for every day that has a forecast, whatever the supplied one lacks."""
+    """A generated ISO calendar for every day that has a forecast, with no day missing."""
     dated = having(Sources(spark, data_dir)["daily_estimates"], "production_date")
     return with_iso_week(dated.select(F.col("production_date").alias("calendar_date")).distinct())
 

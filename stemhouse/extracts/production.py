@@ -76,7 +76,8 @@ def hourly_stems_without_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STEMS_BY_DATE_KEY_SQL = f"""
-    SELECT strftime(work_date, '%Y%m%d')::INTEGER AS date_key, coalesce(sum(stems), 0)::BIGINT AS stems
+    SELECT strftime(work_date, '%Y%m%d')::INTEGER AS date_key,
+           coalesce(sum(stems), 0)::BIGINT AS stems
     FROM ({PRODUCTION_MOVEMENTS_SQL})
     GROUP BY ALL
 """
@@ -84,12 +85,13 @@ STEMS_BY_DATE_KEY_SQL = f"""
 
 def stems_by_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source's stems per `date_key`, to tick the production fact against day by day."""
-    days = production_movements(spark, data_dir).groupBy(date_key(F.col("work_date")).alias("date_key"))
-    return days.agg(total("stems").alias("stems"))
+    day = date_key(F.col("work_date")).alias("date_key")
+    return production_movements(spark, data_dir).groupBy(day).agg(total("stems").alias("stems"))
 
 
 STEMS_BY_HOUR_OF_DAY_SQL = f"""
-    SELECT postharvest_id, hour(system_ts)::INTEGER AS hour, coalesce(sum(stems), 0)::BIGINT AS stems
+    SELECT postharvest_id, hour(system_ts)::INTEGER AS hour,
+           coalesce(sum(stems), 0)::BIGINT AS stems
     FROM ({PRODUCTION_MOVEMENTS_SQL})
     GROUP BY ALL
 """
@@ -122,7 +124,8 @@ def hour_completion_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SITE_FRESHNESS_SQL = """
-    SELECT postharvest_id, max(arrived_ts) AS last_arrival, TIMESTAMP '2021-02-04 14:05:00' AS run_ts,
+    SELECT postharvest_id, max(arrived_ts) AS last_arrival,
+           TIMESTAMP '2021-02-04 14:05:00' AS run_ts,
            date_sub('second', last_arrival, run_ts) AS silent_seconds
     FROM movements
     WHERE arrived_ts <= TIMESTAMP '2021-02-04 14:05:00'
@@ -170,9 +173,11 @@ def unlisted_brands(spark: SparkSession, data_dir: str) -> DataFrame:
 MOVEMENTS_WITH_LISTED_IDS_SQL = f"""
     SELECT * EXCLUDE (cut_type, brand),
            (SELECT min(entry_id) FROM code_lists
-            WHERE list_name = 'cut_type' AND entry_text IS NOT DISTINCT FROM cut_type) AS cut_type_id,
+            WHERE list_name = 'cut_type'
+              AND entry_text IS NOT DISTINCT FROM cut_type) AS cut_type_id,
            (SELECT min(entry_id) FROM code_lists
-            WHERE list_name = 'brand' AND entry_text IS NOT DISTINCT FROM brand) AS brand_id
+            WHERE list_name = 'brand'
+              AND entry_text IS NOT DISTINCT FROM brand) AS brand_id
     FROM ({PRODUCTION_MOVEMENTS_SQL})
 """
 

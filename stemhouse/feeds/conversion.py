@@ -1,5 +1,7 @@
 """Converting workbooks, and tables, to delimited text in bulk."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,24 +26,28 @@ FILE = ("layout", "shard")
 MIN_ROWS_PER_FILE = 10_000
 
 
-def write_sheets_as_text(rows: DataFrame, folder: str, rows_per_file: int) -> int:
+def write_sheets_as_text(rows: DataFrame, folder: str, row_count: int) -> int:
     """Write one record per data row, and return the most headers that any sheet has.
 
     Sheets with the same set of headers share a `layout=` folder, in which every file starts with
-    `source`, `row_no` and those headers. A common layout is cut into as many shards as it needs.
+    `source`, `row_no` and those headers. A common layout is cut into shards, whose size follows
+    from the approximate `row_count`.
     """
-    require_export_folder(rows.sparkSession, folder, prefix="layout=")
+    spark = rows.sparkSession
+    require_export_folder(spark, folder, prefix="layout=")
+    tasks = max(spark.sparkContext.defaultParallelism, ceil(row_count / RECORDS_PER_FILE))
+    rows_per_file = max(row_count / tasks, MIN_ROWS_PER_FILE)
     headers = F.sort_array(F.map_keys("cells"))
     rows = rows.withColumn("headers", headers).withColumn("layout", F.md5(F.to_json("headers")))
     shards = F.ceil(F.count("*") / rows_per_file).alias("shards")
-    with Scratch(rows.sparkSession) as scratch:
+    with Scratch(spark) as scratch:
         layouts = scratch.hold(
             rows.groupBy("layout", "headers").agg(shards), width=F.max(F.size("headers"))
         )
         lines = _header_lines(layouts.rows).unionByName(_data_lines(rows, layouts.rows))
-        in_files = lines.repartition(*FILE).sortWithinPartitions(*FILE, "is_data").drop("is_data")
-        writer = in_files.write.options(partitionOverwriteMode="static", maxRecordsPerFile=0)
-        writer.mode("overwrite").partitionBy(*FILE).text(folder)
+        in_files = lines.repartition(tasks, *FILE).sortWithinPartitions(*FILE, "is_data")
+        writer = in_files.drop("is_data").write.mode("overwrite").partitionBy(*FILE)
+        writer.options(partitionOverwriteMode="static", maxRecordsPerFile=0).text(folder)
         return layouts.metrics["width"] or 0
 
 
@@ -91,9 +97,8 @@ def workbooks_to_csv(spark: SparkSession, data_dir: str, root: str | None = None
     warehouse = Warehouse.for_sources(sources, root)
     books = read_good_files(sources, read_specs(), warehouse, "conversion")
     folder = warehouse.path("exports/workbooks")
-    rows_per_core = books.counts.rows_read // spark.sparkContext.defaultParallelism
-    rows_per_file = min(max(rows_per_core, MIN_ROWS_PER_FILE), RECORDS_PER_FILE)
-    width = write_sheets_as_text(rows_once_per_file(books, unanimous=False), folder, rows_per_file)
+    rows = rows_once_per_file(books, unanimous=False)
+    width = write_sheets_as_text(rows, folder, books.counts.rows_read)
     return read_text_as_cells(spark, folder, width)
 
 

@@ -68,7 +68,7 @@ def inferred_fields(profile: DataFrame, feed: str) -> tuple[Field, ...]:
 def settled_fields(
     spec: FeedSpec, warehouse: Warehouse, books: Workbooks | None = None
 ) -> tuple[Field, ...]:
-    """The declared fields, or else those inferred from the first load's `books`.
+    """The declared fields, or else those inferred from the first `books` that have rows.
 
     Inferred fields are kept in the warehouse, so that a table's types never drift between loads.
     """
@@ -76,7 +76,7 @@ def settled_fields(
         return spec.fields
     memo = Location(warehouse.spark, warehouse.path(f"inferred_fields/{spec.target}.json"))
     if not memo.exists():
-        if books is None:
+        if books is None or not books.counts.rows_read:
             return ()
         fields = inferred_fields(profile_headers(books), spec.name)
         memo.write_text(json.dumps([asdict(field) for field in fields], indent=2))

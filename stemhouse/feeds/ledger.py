@@ -27,8 +27,8 @@ LANDING = (
 class Ledger:
     """The versions of files that a job has taken. It is written last, and so commits a poll.
 
-    Rows that a poll appends elsewhere go under the ledger's `next_load_no`. If the poll stops before
-    it is recorded, the next one gets the same number and overwrites them instead of doubling them.
+    Rows that a poll appends elsewhere go under the ledger's `next_load_no`. If the poll stops
+    before it is recorded, the next one gets the same number, and so overwrites them.
     """
 
     def __init__(self, warehouse: Warehouse, job: str):

@@ -103,8 +103,8 @@ def load_feed(
     with Scratch(warehouse.spark) as scratch:
         books = read_feeds(folder, [spec], scratch, ledger.unseen(files) if keeps_ledger else files)
         record_rejects(books, warehouse, spec.target)
-        if books.counts.rows_read:
-            spec = replace(spec, fields=settled_fields(spec, warehouse, books))
+        spec = replace(spec, fields=settled_fields(spec, warehouse, books))
+        if spec.fields and books.counts.files:
             rows = stamped_rows(books, spec, F.lit(as_of.date()))
             table = feed_table(spec, warehouse, database)
             _write(rows, spec, table, ledger.next_load_no(), scratch)
@@ -115,7 +115,9 @@ def load_feed(
 
 def _write(rows: DataFrame, spec: FeedSpec, table: Target, load_no: int, scratch: Scratch) -> None:
     def numbered(batch: DataFrame, after: Column | int) -> DataFrame:
-        return number_rows(batch, "row_id", ROW_ORDER, scratch, after).rows if spec.row_ids else batch
+        if not spec.row_ids:
+            return batch
+        return number_rows(batch, "row_id", ROW_ORDER, scratch, after).rows
 
     def last_id(stored: DataFrame) -> Column | int:
         return highest(stored, "row_id") if spec.row_ids else 0

@@ -32,6 +32,8 @@ REWEIGHTING_PASSES = 3
 CASES_FOR_HALF_TRUST = 10
 # Errors below this many stems weigh alike, so that an exact fit cannot take all the weight.
 ERROR_FLOOR = 10.0
+# A week whose harvest is further than this from the blend is a failed crop or a typing slip.
+MISS_RANGE = (0.5, 1.5)
 SCORES = "cases bigint, model_error double, estimate_error double"
 
 
@@ -79,7 +81,8 @@ def train(cases: DataFrame) -> HarvestModel:
 
     miss = ratio(F.col("actual_stems"), _blend(weights))
     trust = F.count(miss) / (F.count(miss) + CASES_FOR_HALF_TRUST)
-    typical_miss = F.avg(F.when(miss.isNotNull(), F.least(F.greatest(miss, F.lit(0.5)), F.lit(1.5))))
+    low, high = MISS_RANGE
+    typical_miss = F.avg(F.when(miss < low, low).when(miss > high, high).otherwise(miss))
     factors = cases.groupBy("farm_id").agg((1 + trust * (typical_miss - 1)).alias("farm_factor"))
     return HarvestModel(weights.tolist(), factors)
 
@@ -127,7 +130,8 @@ def learned_weekly_harvest(
     predictions = (
         train(cases.where(week < first_week))
         .predict(cases.where(week >= first_week))
-        .select(*CASE, F.col("estimate").alias("estimated_stems"), "actual_stems", "predicted_stems")
+        .withColumnRenamed("estimate", "estimated_stems")
+        .select(*CASE, "estimated_stems", "actual_stems", "predicted_stems")
     )
     scores = Warehouse.for_sources(sources, root).table("harvest_model_scores", SCORES)
     scores.reload(score(predictions))

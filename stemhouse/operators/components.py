@@ -1,9 +1,9 @@
 """Connected components by repeated contraction.
 
 Each pass merges every node into the neighbour with the lowest pseudo-random priority, which shrinks
-any graph by a constant share, chains included (Łącki, Mirrokni and Włodarczyk, "Connected Components
-at Scale via Local Contractions", 2018). Neighbours are only ever aggregated, never listed, so a
-node that touches most of the links is harmless.
+any graph by a constant share, chains included (Łącki, Mirrokni and Włodarczyk, "Connected
+Components at Scale via Local Contractions", 2018). Neighbours are only ever aggregated, never
+listed, so a node that touches most of the links is harmless.
 """
 
 from collections.abc import Iterator

@@ -42,6 +42,6 @@ def _distinct_keys(rows: DataFrame, on: Keys) -> DataFrame:
 def _join(left: DataFrame, right: DataFrame, on: Keys, how: str) -> DataFrame:
     pairs = _pairs(on)
     aliases = {name: f"_right_key_{position}" for position, name in enumerate(pairs.values())}
-    matches = " AND ".join(f"{quoted(mine)} <=> {aliases[theirs]}" for mine, theirs in pairs.items())
-    joined = left.join(right.withColumnsRenamed(aliases), F.expr(matches), how)
+    matches = (f"{quoted(mine)} <=> {aliases[theirs]}" for mine, theirs in pairs.items())
+    joined = left.join(right.withColumnsRenamed(aliases), F.expr(" AND ".join(matches)), how)
     return joined.drop(*aliases.values())

@@ -31,7 +31,8 @@ def running_totals(
     steps = (
         rows.groupBy(*keys, order).agg(total(value).alias("_step")).withColumn("_stretch", stretch)
     )
-    earlier = Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = Window.partitionBy(*keys).orderBy("_stretch")
+    earlier = stretches.rowsBetween(Window.unboundedPreceding, -1)
     openings = (
         steps.groupBy(*keys, "_stretch")
         .agg(F.sum("_step").alias("_step"))

@@ -10,8 +10,8 @@ def one_edit_links(words: DataFrame, min_length: int = 0) -> DataFrame:
     """Links between ids that connect equal words, and long enough words one edit apart.
 
     `words` has two columns, a numeric id and a word. Each word is filed under itself and under its
-    patterns: the word with a wildcard on one of its letters or in one of its gaps. Two words share a
-    pattern exactly if one inserted, deleted or replaced code point turns one into the other. So
+    patterns: the word with a wildcard on one of its letters or in one of its gaps. Two words share
+    a pattern exactly if one inserted, deleted or replaced code point turns one into the other. So
     linking each word to the first of its pattern is enough, and the links grow with the text rather
     than with the square of a pattern's words. Only ids and digests are shuffled.
     """

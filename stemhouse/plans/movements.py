@@ -52,7 +52,8 @@ def delete_movement_slice(
     """
     sources = Sources(spark, data_dir)
     warehouse = Warehouse.for_sources(sources, root)
-    table = warehouse.table("movements", SCHEMAS["movements"], by_date("work_date", warehouse.grain))
+    layout = by_date("work_date", warehouse.grain)
+    table = warehouse.table("movements", SCHEMAS["movements"], layout)
     table.reload(sources["movements"])
     if deletes is None:
         deletes = [

@@ -116,7 +116,7 @@ def load_products(
 
 
 def stored_varieties(sources: Sources, warehouse: Warehouse) -> DataFrame:
-    """One row per variety in the dimension: which load stored it, and if the source still has it."""
+    """One row per stored variety: which load stored it, and whether the source still has it."""
     listed = sources["varieties"].select("variety_id", F.lit(True).alias("listed"))
     return (
         warehouse.dim_product.read()

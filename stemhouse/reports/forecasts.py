@@ -67,6 +67,7 @@ def projection_vs_production(
         forecasts.select("variety_id", week, F.col("projection").alias("projected_stems")),
         produced.select("variety_id", week, F.col("stems").alias("produced_stems")),
     )
+    so_far = Window.partitionBy("variety_id").orderBy("week_start")
     return with_variety_name(weeks, sources).select(
         "variety_id",
         "week_start",
@@ -74,7 +75,7 @@ def projection_vs_production(
         "projected_stems",
         "produced_stems",
         gap.alias("gap"),
-        F.sum(gap).over(Window.partitionBy("variety_id").orderBy("week_start")).alias("running_gap"),
+        F.sum(gap).over(so_far).alias("running_gap"),
         ratio(F.col("produced_stems"), F.col("projected_stems")).alias("attainment"),
     )
 
@@ -100,13 +101,14 @@ def supply_outlook(
 ) -> DataFrame:
     """Stems projected for this and the next eight weeks, split into home market and export.
 
-    A domestic share outside 0 to 1 was mistyped. Like a missing one, it counts as 0 and is reported.
+    A domestic share outside 0 to 1 is a slip. Like a missing one, it counts as 0 and is reported.
     """
     sources = Sources(spark, data_dir)
     first_day = monday_of(as_of)
     last_day = first_day + PROJECTION_HORIZON + timedelta(days=6)
     share = F.when(F.col("domestic_pct").between(0, 1), F.col("domestic_pct"))
     projected, domestic = total("projected"), total("domestic").cast("decimal(28,4)")
+    products = sources["varieties"].select("variety_id", "product_id")
     week_no = F.datediff("week_start", F.lit(first_day)) / 7
     return (
         sources["daily_estimates"]
@@ -117,7 +119,7 @@ def supply_outlook(
             F.sum(F.col("projection") * share).alias("domestic"),
             F.count_if(share.isNull()).alias("without_share"),
         )
-        .transform(lookup_join, sources["varieties"].select("variety_id", "product_id"), ["variety_id"])
+        .transform(lookup_join, products, ["variety_id"])
         .transform(with_company, sources)
         .groupBy("week_start", "company_id", "product_id")
         .agg(
@@ -131,7 +133,7 @@ def supply_outlook(
 
 
 def stems_by_year_and_iso_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Projected stems by calendar year and ISO week, flagging what pairing the two would misplace."""
+    """Projected stems by calendar year and ISO week, flagging weeks that the pair misplaces."""
     day = F.col("production_date")
     return (
         having(Sources(spark, data_dir)["daily_estimates"], "production_date")

@@ -152,7 +152,7 @@ def farm_variety_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the varieties, blocks and brands in production per week, and varieties over eight.
 
-    Movements are read once into a fixed-size sketch per week; the eight-week figure merges sketches.
+    Movements are read once, into fixed-size sketches per week, which the eight-week figure merges.
     """
     counted = {"variety_count": "variety_id", "block_count": "block_id", "brand_count": "brand"}
     weeks = (

@@ -48,7 +48,7 @@ class Database:
         return cls(spark, os.environ[f"{prefix}_URL"], options)
 
     def query(self, sql: str) -> DataFrame:
-        """Have the database run a query in its own dialect; the result comes over one connection."""
+        """Have the database run a query in its own dialect, and fetch it over one connection."""
         return self._reader().option("query", sql).load()
 
     def scan(
@@ -96,7 +96,7 @@ class Database:
         return self._load(table, batch, lambda staging: [delete])
 
     def replace_by_key(self, table: str, batch: DataFrame, keys: Sequence[str]) -> int:
-        """Replace the rows of every key in the batch. Null equals null; text follows the collation."""
+        """Replace the rows of the batch's keys. Null equals null; text follows the collation."""
 
         def same(key: str) -> str:
             old, new = (f"{side}.{self._identifier(key)}" for side in (table, "incoming"))
@@ -221,15 +221,19 @@ class DatabaseTable:
     def replace_by_key(self, batch: DataFrame, keys: Sequence[str]) -> int:
         return self.database.replace_by_key(self.name, conform(batch, self.schema), keys)
 
-    def put(self, batch: DataFrame, load_no: int) -> int:
-        """Make the batch the rows of load `load_no`, in a table that has such a column."""
+    def put(self, batch: DataFrame, load_no: int) -> None:
+        """Make the batch, even an empty one, load `load_no` of a table that has such a column."""
         rows = conform(batch.withColumn("load_no", F.lit(load_no)), self.schema)
-        same_load = self.database.equals("load_no", load_no)
-        return self.database.replace_where(self.name, rows, [same_load])
+        same_load = [self.database.equals("load_no", load_no)]
+        if not self.database.replace_where(self.name, rows, same_load):
+            self.database.create(self.name, self.schema)
+            self.database.delete_where(self.name, same_load)
 
 
 @contextmanager
-def database_or_stand_in(spark: SparkSession, database: Database | None = None) -> Iterator[Database]:
+def database_or_stand_in(
+    spark: SparkSession, database: Database | None = None
+) -> Iterator[Database]:
     """The given database or, for the length of the block, an empty in-memory Derby one.
 
     The stand-in lives inside Spark's own JVM and opens no port, so only a local session can use it.

@@ -33,7 +33,7 @@ MARKERS = ("_SUCCESS", "_temporary")
 
 
 def require_export_folder(spark: SparkSession, folder: str, prefix: str = "part-") -> None:
-    """Refuse a folder that holds anything but an earlier export, which Spark would overwrite too."""
+    """Refuse a folder that holds anything but an earlier export, as Spark would wipe it."""
     names = Location(spark, folder).names()
     if foreign := [name for name in names if not name.lstrip(".").startswith((prefix, *MARKERS))]:
         raise FileExistsError(f"{folder} holds {foreign[0]}, which is no part of an export")
@@ -72,7 +72,9 @@ def delimited_line(fields: Column) -> Column:
     return F.array_join(texts, SEPARATOR, null_replacement="")
 
 
-def read_records(spark: SparkSession, folder: str, glob: str, schema: StructType | str) -> DataFrame:
+def read_records(
+    spark: SparkSession, folder: str, glob: str, schema: StructType | str
+) -> DataFrame:
     """Read hand-made files, with LF or CRLF line ends, losing no record however malformed.
 
     Fields are typed by position, and an empty one is null. Each record gets its `file_name`, its

@@ -60,8 +60,9 @@ def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     store, root = open_root(uri)
     draft = f"{root}/.draft-{os.urandom(16).hex()}"
     for batch in batches:
+        names = batch["file_path"].to_pylist()
         times = batch["modified_ts"].cast("int64").to_pylist()
-        for name, content, micros in zip(batch["file_path"].to_pylist(), batch["file_bytes"], times):
+        for name, content, micros in zip(names, batch["file_bytes"], times):
             with store.open_output_stream(draft, compression=None) as stream:
                 stream.write(content.as_buffer())
             if isinstance(store, fs.LocalFileSystem):

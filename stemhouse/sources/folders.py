@@ -75,7 +75,7 @@ class DropFolder:
     """A folder tree that every executor can reach.
 
     `deliveries` is an optional log with one row per `file_path`. Its `delivery_id` orders files of
-    equal time, and its `modified_ts`, if it has one, stands in for a store that keeps no file times.
+    equal time, and its `modified_ts`, if it has one, serves where the store keeps no file times.
     """
 
     def __init__(self, spark: SparkSession, root: str, deliveries: DataFrame | None = None):
@@ -111,7 +111,8 @@ class DropFolder:
 def _files_at(uri: str, place: str, is_folder: bool) -> Iterator[pa.RecordBatch]:
     store, root = open_root(uri)
     path, folder = f"{root}/{place}", place if is_folder else posixpath.dirname(place)
-    found = store.get_file_info(fs.FileSelector(path, allow_not_found=True) if is_folder else [path])
+    wanted = fs.FileSelector(path, allow_not_found=True) if is_folder else [path]
+    found = store.get_file_info(wanted)
     for files in batched((entry for entry in found if entry.is_file), NAMES_PER_BATCH):
         yield pa.record_batch(
             {

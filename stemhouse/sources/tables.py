@@ -69,7 +69,7 @@ class Sources:
         return self._tables[name]
 
     def reopened(self) -> "Sources":
-        """The same sources with their files listed anew, for the next batch of a long-running job."""
+        """The same sources with their files listed anew, for a stream's next batch."""
         return Sources(self.spark, self.folder, **self._given)
 
     def code_list(self, name: str, key: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ files are spread over the tasks, and the rows of a large file are shared out amo
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import batched
+from logging import getLogger
 from math import ceil
 from typing import NamedTuple
 
@@ -23,6 +24,7 @@ from stemhouse.sources.folders import FILE_COLUMNS, DropFolder, open_root
 from stemhouse.sources.xlsx import UnreadableWorkbook, Workbook
 from stemhouse.storage.scratch import Scratch
 
+log = getLogger(__name__)
 send_with_tasks(__name__)
 
 # A data row has a `row_no`. Each file also gives one record without: its verdict and its headers.
@@ -124,7 +126,10 @@ def read_workbooks(
         work.mapInArrow(unpack, schema), rows=F.count("row_no"), bad=F.count("reason")
     )
     rows, bad = held.metrics["rows"], held.metrics["bad"]
-    return Workbooks(held.rows, Counts(held.count - rows - bad, bad, rows))
+    counts = Counts(held.count - rows - bad, bad, rows)
+    if folder and counts.files < count:
+        log.warning("%d files changed while being read and were skipped", count - counts.files)
+    return Workbooks(held.rows, counts)
 
 
 def _shared_out(files: DataFrame, total_size: int, most_shares: int) -> DataFrame:

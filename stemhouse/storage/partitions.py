@@ -7,6 +7,7 @@ marked ready; if publishing it is interrupted, the next change starts by publish
 
 import json
 from collections.abc import Collection, Sequence
+from secrets import randbits
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -69,8 +70,8 @@ class Partitions:
     def write(self, rows: DataFrame, mode: str) -> tuple[int, set[int]]:
         """Write rows into their partitions, and return their count and those partitions.
 
-        With few partitions every task writes into each, which needs no shuffle. With many that would
-        give tiny files, so rows are rebalanced first; a hot partition still gets many tasks.
+        With few partitions every task writes into each, which needs no shuffle. With many that
+        would give tiny files, so rows are rebalanced first; a hot partition still gets many tasks.
         """
         name, seen = self.layout.name, Observation()
         rows = conform(rows, self.schema).withColumn(name, self.layout.partition_of())
@@ -78,6 +79,8 @@ class Partitions:
             rows = rows.hint("rebalance", name)
         rows = rows.observe(seen, F.count("*").alias("count"), F.collect_set(name).alias("numbers"))
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        # Under the default attempt id, this job would also commit the tasks of a killed one.
+        writer = writer.option("mapreduce.job.application.attempt.id", randbits(31))
         writer.parquet(self.location.uri, mode=mode, partitionBy=name)
         figures = seen.get
         return figures["count"], set(figures["numbers"])
@@ -138,7 +141,7 @@ class Change:
         return held
 
     def commit(self, replaced: Collection[int]) -> None:
-        """Put the staged rows in place of these partitions; any other that they touch only grows."""
+        """Put the staged rows in place of these partitions; others that they touch only grow."""
         if grown := self.touched - set(replaced):
             self.stage(self.partitions.read(grown))
         (self._folder / READY).write_text(json.dumps(sorted({*replaced, *grown})))

@@ -66,5 +66,5 @@ class Scratch(Location):
         seen = Observation()
         measures = (metric.alias(key) for key, metric in metrics.items())
         rows.observe(seen, F.count("*").alias("count"), *measures).write.parquet(path)
-        figures = seen.get
-        return Held(self.spark.read.schema(rows.schema).parquet(path), figures.pop("count"), figures)
+        stored, figures = self.spark.read.schema(rows.schema).parquet(path), seen.get
+        return Held(stored, figures.pop("count"), figures)

@@ -1,4 +1,4 @@
-"""Parquet tables in which slices and keys can be replaced, by rewriting the partitions concerned."""
+"""Parquet tables in which slices and keys are replaced by rewriting their partitions."""
 
 from collections.abc import Callable, Sequence
 
@@ -36,7 +36,7 @@ class Table:
         return self.partitions.read_all()
 
     def read_from(self, column: str, low: Column) -> DataFrame:
-        """The rows whose `column` is at least `low`; if it is the layout's, from their partitions."""
+        """The rows whose `column` is at least `low`. The layout's own column prunes partitions."""
         is_layout = self.layout.columns == (column,)
         first = self._partitions_of([low])[0] if is_layout else None
         return self.partitions.read_all(first).where(F.col(column) >= low)
@@ -111,7 +111,8 @@ class Table:
             if new.count:
                 replaced = set(change.touched)
                 if not set(self.layout.columns) <= set(keys):
-                    replaced |= set(self.partitions.count_rows(semi_join(self.read(), new.rows, keys)))
+                    superseded = semi_join(self.read(), new.rows, keys)
+                    replaced |= set(self.partitions.count_rows(superseded))
                 change.stage(anti_join(self.partitions.read(replaced), new.rows, keys))
                 change.commit(replaced)
             return new.count
@@ -150,5 +151,6 @@ class Table:
             return held.count
 
     def _partitions_of(self, constants: Sequence[Column]) -> tuple[int, ...]:
-        """The partitions of constant values, which the optimizer works out without running a job."""
-        return self.spark.sql("VALUES (0)").select(*map(self.layout.partition_of, constants)).first()
+        """The partitions of constant values, which the optimizer works out without a job."""
+        one_row = self.spark.sql("VALUES (0)")
+        return one_row.select(*map(self.layout.partition_of, constants)).first()

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stemhouse.functions.dates import as_instant
 from stemhouse.functions.measures import ratio, total
 from stemhouse.operators.joins import anti_join, lookup_join
-from stemhouse.operators.shape import stack
+from stemhouse.operators.shape import stack, with_constants
 from stemhouse.operators.totals import running_totals
 from stemhouse.plans.lookups import having, production_of
 from stemhouse.sources.tables import Sources
@@ -29,36 +29,24 @@ def attainment_table(warehouse: Warehouse) -> Table:
     return warehouse.table("estimate_attainment", ATTAINMENT, by_date("work_date", warehouse.grain))
 
 
-def advance(stored: DataFrame, arrivals: DataFrame, forecasts: DataFrame, scratch: Scratch) -> DataFrame:
+def advance(
+    stored: DataFrame, arrivals: DataFrame, forecasts: DataFrame, scratch: Scratch
+) -> DataFrame:
     """Carry the stored farm days on through a batch's `stems` per farm, day and `arrived_ts`.
 
     A stored total re-enters as one arrival at its last moment. So a goal reached at that very
     moment is judged again, in case the batch brings more rows of the same moment. Arrivals are put
     in order only for the farm days whose gains could have taken them to their goal.
     """
+    is_settled = F.col("reached_ts") < F.col("last_arrival")
     carried = stored.select(
         *FARM_DAY,
         F.col("last_arrival").alias("arrived_ts"),
         F.col("produced_stems").alias("stems"),
-        F.when(F.col("reached_ts") < F.col("last_arrival"), F.col("reached_ts")).alias("settled_ts"),
+        F.when(is_settled, F.col("reached_ts")).alias("settled_ts"),
     )
     events = stack([arrivals, carried])
-    days = scratch.hold(
-        events.groupBy(*FARM_DAY).agg(
-            F.sum("stems").alias("produced_stems"),
-            F.sum(F.greatest("stems", F.lit(0))).alias("gains"),
-            F.max("arrived_ts").alias("last_arrival"),
-            F.max("settled_ts").alias("settled_ts"),
-        ),
-        first=F.min("work_date").cast("string"),
-        last=F.max("work_date").cast("string"),
-    )
-    goals = (
-        forecasts.where(F.col("production_date").between(days.metrics["first"], days.metrics["last"]))
-        .groupBy("farm_id", F.col("production_date").alias("work_date"))
-        .agg(F.sum("estimate").alias("estimated_stems"))
-    )
-    standing = lookup_join(days.rows, goals, FARM_DAY)
+    standing = scratch.hold(_standing(events, forecasts)).rows
     hopeful = standing.where(F.isnull("settled_ts") & (F.col("gains") >= F.col("estimated_stems")))
     return (
         lookup_join(standing, _first_reached(events, hopeful), FARM_DAY)
@@ -67,6 +55,24 @@ def advance(stored: DataFrame, arrivals: DataFrame, forecasts: DataFrame, scratc
     )
 
 
+def _standing(events: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """The totals of each farm day that has events, beside its estimate."""
+    first_day, last_day = events.agg(F.min("work_date"), F.max("work_date")).first()
+    estimates = forecasts.select("farm_id", F.col("production_date").alias("work_date"), "estimate")
+    return (
+        stack([events, estimates.where(F.col("work_date").between(first_day, last_day))])
+        .groupBy(*FARM_DAY)
+        .agg(
+            F.sum("stems").alias("produced_stems"),
+            F.sum(F.greatest("stems", F.lit(0))).alias("gains"),
+            F.sum("estimate").alias("estimated_stems"),
+            F.max("arrived_ts").alias("last_arrival"),
+            F.max("settled_ts").alias("settled_ts"),
+        )
+        .transform(having, "last_arrival")
+    )
+
+
 def _first_reached(events: DataFrame, goals: DataFrame) -> DataFrame:
     """For the farm days in `goals`, the first arrival by which their `estimated_stems` were in."""
     keys = [*FARM_DAY, "estimated_stems"]
@@ -92,7 +98,7 @@ def apply_arrivals(movements: DataFrame, batch_id: int, context: StreamContext)
 
         def add_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
             unseen = anti_join(batch, stored.where(F.col("batch_id") >= batch_id), FARM_DAY)
-            return advance(stored, unseen, forecasts, scratch).withColumn("batch_id", F.lit(batch_id))
+            return with_constants(advance(stored, unseen, forecasts, scratch), batch_id=batch_id)
 
         attainment_table(context.warehouse).merge(arrivals, add_batch)
 

@@ -24,7 +24,7 @@ def land_movements(movements: DataFrame, table: Table) -> int:
     """
     landed = table.neighbours(movements).select("movement_id", F.lit(True).alias("is_landed"))
     once_each = movements.dropDuplicates(["movement_id"])
-    # An anti join would be moved below the de-duplication, and take all copies of a row to one task.
+    # Spark would run an anti join before the de-duplication, with all copies of a row in one task.
     return table.append(once_each.join(landed, "movement_id", "left").where(F.isnull("is_landed")))
 
 

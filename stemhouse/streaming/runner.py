@@ -87,7 +87,7 @@ def replay(
 
 
 def _replay_settings(spark: SparkSession, table_bytes: int) -> dict[str, object]:
-    """Every shuffle partition is a state store that each batch commits, so size them to the data."""
+    """Each shuffle partition is a state store that every batch commits, so fit them to the data."""
     stores = max(spark.sparkContext.defaultParallelism, table_bytes // BYTES_PER_STATE_STORE)
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return {

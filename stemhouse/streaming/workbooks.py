@@ -33,7 +33,8 @@ def apply_deliveries(deliveries: DataFrame, spec: FeedSpec, warehouse: Warehouse
     table = live_table(spec, warehouse)
 
     def keep_newest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return newest_per_key(replace_by_key(stored, batch, ["delivery_id"]), spec.keys, DELIVERY_AGE)
+        each_delivery_once = replace_by_key(stored, batch, ["delivery_id"])
+        return newest_per_key(each_delivery_once, spec.keys, DELIVERY_AGE)
 
     with Scratch(warehouse.spark) as scratch:
         books = read_deliveries(deliveries, spec, scratch)

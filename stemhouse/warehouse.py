@@ -53,7 +53,7 @@ class Warehouse:
 
     @classmethod
     def for_sources(cls, sources: Sources, root: str | None = None) -> "Warehouse":
-        """A warehouse at a grain that suits the sources. Without `root`, it lasts for the session."""
+        """A warehouse whose grain suits the sources. Without `root`, it lasts for the session."""
         root = root or Scratch.for_session(sources.spark).uri
         return cls(sources.spark, root, Grain.fitting(sources.size("movements")))
 

@@ -45,6 +45,9 @@ NUMBER_CELLS = [
     Xml("><f>2*11</f><v>22</v>"),
 ]
 DATE_CELLS = [None, date(2021, 1, 25), date(2021, 2, 3), 44200.75, "2020-12-31", "44200", "soon"]
+STRAYS = ["~$ppt_1.xlsx", "PPT_1.xlsx", "a/ppt_.xlsx"]
+BULK_WITH_LF = b'h\n2021;1; A ;;NULL;3.0;1.005;"a;""b""\r\n\\"\n\n1;2;3\n;;;;;;;'
+BULK_WITH_CRLF = b'h\r\n1;2;"x\r\ny";4;;1e3;;\r\n\r\n1;S2;;;;;;\r\n1;;;;;;;;\r\n'
 
 
 def write_odd_sources(folder: Path, seed: int = 0) -> str:
@@ -117,6 +120,7 @@ def write_odd_sources(folder: Path, seed: int = 0) -> str:
         tinted=[None, True, False],
         owner_date=[None, date(2018, 12, 31), date(2019, 1, 1)],
     )
+    places = rows(22, block_id=[*ids, 5, 6, 7, 8], farm_id=[*ids, 5, 6, 7])
     names = ["ROSES SPRAY", "ROSES SPRAY ", None, "PLANTA MADRE ENRAIZAMIENTO", "ENRAIZAMIENTO"]
     return write_sources(
         folder,
@@ -125,7 +129,7 @@ def write_odd_sources(folder: Path, seed: int = 0) -> str:
         budget_staging=with_repeats(staged),
         budget_results=with_repeats(rows(150, **budget, projected_date=DATE_TEXTS)),
         farms=[(1, "La Loma", 1), (2, "La Loma", 2), (3, None, 77), (4, "El Ñandú", None)],
-        geography=numbered("geo_id", rows(22, block_id=[*ids, 5, 6, 7, 8], farm_id=[*ids, 5, 6, 7])),
+        geography=numbered("geo_id", places),
         varieties=[*numbered("variety_id", varieties), {"variety_id": 70_000}],
         products=[(n, name, "rosa", n % 5 or None) for n, name in enumerate([*names, "A", "B"], 1)],
         product_masters=[(1, "POTTED", "", "", 1), (2, "POTTED PROPAG", "", "", 9), (3, None)],
@@ -174,7 +178,12 @@ def _deliveries(random: Random) -> list[tuple]:
         | {"CAUSA-DAÑO": texts, "Obs": texts, "obs": [1, 2], "Obs 2": [True], "a.`b": [0.5]},
         "reports/TENSIOMETRIA": {"Fecha": DATE_CELLS, "Finca": FARMS, "Lectura kPa": NUMBER_CELLS},
     }
-    lengths = {"Fecha": DATE_CELLS[1:3], "Finca": FARMS, "Tamaño cm": [None, 50, 60.5], "Vacía": [None]}
+    lengths = {
+        "Fecha": DATE_CELLS[1:3],
+        "Finca": FARMS,
+        "Tamaño cm": [None, 50, 60.5],
+        "Vacía": [None],
+    }
 
     def sheet(columns: dict[str, list]) -> list[list]:
         headers = random.sample(list(columns), len(columns) - (random.random() < 0.3))
@@ -200,9 +209,9 @@ def _deliveries(random: Random) -> list[tuple]:
         ("planning/ppt_torn.xlsx", workbook({"Base": '<row r="1"><c>'})),
         ("planning/nof_no_book.xlsx", zipped({"readme.txt": "hello"})),
         ("planning/cor_empty.xlsx", b""),
-        *((f"planning/{name}", files[0][1]) for name in ("~$ppt_1.xlsx", "PPT_1.xlsx", "a/ppt_.xlsx")),
-        ("bulk/ts_budget_1.txt", b'h\n2021;1; A ;;NULL;3.0;1.005;"a;""b""\r\n\\"\n\n1;2;3\n;;;;;;;'),
-        ("bulk/ts_budget_ñ +2.txt", b'h\r\n1;2;"x\r\ny";4;;1e3;;\r\n\r\n1;S2;;;;;;\r\n1;;;;;;;;\r\n'),
+        *((f"planning/{name}", files[0][1]) for name in STRAYS),
+        ("bulk/ts_budget_1.txt", BULK_WITH_LF),
+        ("bulk/ts_budget_ñ +2.txt", BULK_WITH_CRLF),
         ("bulk/old/ts_budget_3.txt", b"h\n1;2;3;4;5;6;7;8\n"),
         ("bulk/ts_budget_4.txt", b""),
     ]

@@ -15,13 +15,14 @@ from xml.parsers.expat import ExpatError
 import pyarrow.parquet as pq
 
 LENGTHS = {"Fecha": "date", "Finca": "string", "Producto": "string", "Tamaño cm": "double"}
+READINGS = {"Fecha": "date", "Finca": "string", "Bloque": "string", "Lectura kPa": "double"}
 WEEKLY = {"IDWEEK": "int", "FINCA": "string", "PRODUCTO": "string", "TALLOS": "bigint"}
 HEADERS = {
     "ppt_": {"idYear": "int", "idSemana": "int", "idMes": "int", "Finca": "string"}
     | {"Producto": "string", "Tallos": "bigint", "Valor": "decimal", "Nota": "string"},
     "cor_": {"IYEAR": "int", **WEEKLY, "APROBADO": "boolean"},
     "nof_": {"IDYEAR": "int", **WEEKLY, "CAUSA-DAÑO": "string"},
-    "TENSIOMETRIA": {"Fecha": "date", "Finca": "string", "Bloque": "string", "Lectura kPa": "double"},
+    "TENSIOMETRIA": READINGS,
     "metodo_1": LENGTHS,
     "metodo_2": LENGTHS,
 }
@@ -121,7 +122,8 @@ def _read_sheets(archive: zipfile.ZipFile) -> dict:
         return "".join(node.data for one in found for node in one.childNodes)
 
     strings = "xl/sharedStrings.xml"
-    shared = [text(s, "t") for s in elements(strings, "si")] if strings in archive.namelist() else []
+    items = elements(strings, "si") if strings in archive.namelist() else []
+    shared = [text(item, "t") for item in items]
     targets = {
         link.getAttribute("Id"): link.getAttribute("Target").removeprefix("/xl/")
         for link in elements("xl/_rels/workbook.xml.rels", "Relationship")
@@ -141,7 +143,8 @@ def _read_sheets(archive: zipfile.ZipFile) -> dict:
             elif stored_as:
                 cell = Cell("" if stored_as == "e" else value)
             else:
-                cell = Cell(value, "date" if element.getAttribute("s") == "1" else "number", day_zero)
+                kind = "date" if element.getAttribute("s") == "1" else "number"
+                cell = Cell(value, kind, day_zero)
             letters, number = re.fullmatch(r"([A-Z]+)(\d+)", element.getAttribute("r")).groups()
             if cell.text:
                 rows.setdefault(int(number), {})[letters] = cell

@@ -105,7 +105,7 @@ def test_workbooks_load_into_a_table_that_is_created_for_them(
     assert_same_rows(database.scan("tmp.sent", ["row_id", "Finca", "Tamaño cm"]), expected)
 
 
-def test_a_fact_is_published_whole_and_then_from_an_hour_on(spark, database, warehouse, monkeypatch):
+def test_a_fact_is_published_whole_or_from_an_hour_on(spark, database, warehouse, monkeypatch):
     monkeypatch.setenv("BI_URL", database.url)
     hours = [at("2021-02-03T23:00"), at("2021-02-04T12:00"), at("2021-02-04T13:00")]
     command = ["publish", "fact_production", "--warehouse", warehouse.root, "--database", "BI"]

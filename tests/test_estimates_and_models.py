@@ -16,6 +16,7 @@ from stemhouse.audits.profile import LARGE_TABLES, profile_columns, source_colum
 from stemhouse.models import harvest
 from stemhouse.models.seasons import variety_season_clusters
 from stemhouse.reports.production import weekly_distinct_counts
+from stemhouse.sources.tables import Sources
 from tests.builders import movement
 from tests.compare import assert_same_rows, data_folder
 from tests.plain_feeds import table
@@ -23,8 +24,8 @@ from tests.plain_groups import groups_of, one_edit_apart
 
 
 def produced(data_dir: str) -> list[dict]:
-    rows = table(data_dir, "movements")
-    return [row for row in rows if row["movement_type_id"] in ("EP", "RI", "AP") and row["work_date"]]
+    dated = (row for row in table(data_dir, "movements") if row["work_date"])
+    return [row for row in dated if row["movement_type_id"] in ("EP", "RI", "AP")]
 
 
 def about_distinct(rows: list[dict], column: str):
@@ -55,17 +56,19 @@ def test_weekly_distinct_counts_are_close(spark, data_dir):
         trailing = [row for age in range(8) for row in weeks.get(week - timedelta(weeks=age), [])]
         own = (about_distinct(rows, column) for column in ("variety_id", "block_id", "brand"))
         expected[week] = (len(rows), *own, about_distinct(trailing, "variety_id"))
-    assert {row[0]: row[1:] for row in weekly_distinct_counts(spark, data_dir).collect()} == expected
+    found = weekly_distinct_counts(spark, data_dir).collect()
+    assert {row[0]: row[1:] for row in found} == expected
 
 
 def test_every_source_column_is_profiled(spark, data_dir):
-    expected = {
-        (name, column): (len(rows), sum(r[column] is None for r in rows), about_distinct(rows, column))
-        for name in LARGE_TABLES
-        for rows in [table(data_dir, name)]
-        for column in rows[0]
-    }
-    assert {row[:2]: row[2:] for row in source_column_profile(spark, data_dir).collect()} == expected
+    expected = {}
+    for name in LARGE_TABLES:
+        rows = table(data_dir, name)
+        for column in rows[0]:
+            nulls = sum(row[column] is None for row in rows)
+            expected[name, column] = (len(rows), nulls, about_distinct(rows, column))
+    found = source_column_profile(spark, data_dir).collect()
+    assert {row[:2]: row[2:] for row in found} == expected
 
 
 def test_the_profile_holds_for_many_values_and_for_none(spark):
@@ -75,7 +78,8 @@ def test_the_profile_holds_for_many_values_and_for_none(spark):
 
 
 def test_brand_groups_are_those_of_comparing_all_pairs(spark, data_dir):
-    counts = Counter(row["brand"] for row in table(data_dir, "movements") if row["brand"] is not None)
+    counts = Counter(row["brand"] for row in table(data_dir, "movements"))
+    del counts[None]
     forms = {brand: normalize("NFC", brand.strip(" ").upper()) for brand in counts}
 
     def are_linked(a: str, b: str) -> bool:
@@ -93,13 +97,14 @@ def test_brand_groups_are_those_of_comparing_all_pairs(spark, data_dir):
 def test_the_harvest_model_beats_every_estimate_on_held_out_weeks(spark, warehouse):
     data_dir = data_folder("sf0.01")
     predictions = harvest.learned_weekly_harvest(spark, data_dir, warehouse.root)
-    cases = harvest.weekly_cases(harvest.Sources(spark, data_dir)).drop("actual_stems")
+    cases = harvest.weekly_cases(Sources(spark, data_dir)).drop("actual_stems")
     names = ("predicted_stems", *harvest.FORECASTS)
     errors = (F.sum(F.abs(F.col(name) - F.col("actual_stems"))) for name in names)
     model_error, *others = predictions.join(cases, list(harvest.CASE)).agg(*errors).first()
     assert model_error < 0.9 * min(others)
     reported = spark.read.parquet(warehouse.path("harvest_model_scores")).first()
-    assert (reported.model_error, reported.estimate_error) == pytest.approx((model_error, others[0]))
+    assert reported.model_error == pytest.approx(model_error)
+    assert reported.estimate_error == others[0]
 
 
 def test_harvests_of_the_predicted_weeks_do_not_reach_the_model(spark, odd_dir, sources):
@@ -118,7 +123,8 @@ def test_harvests_of_the_predicted_weeks_do_not_reach_the_model(spark, odd_dir,
     for row in produced(odd_dir):
         actual[case(row, "work_date")] += row["stems"] or 0
     expected = [(*key, stems, actual[key]) for key, stems in estimated.items() if None not in key]
-    assert_same_rows(full.where("predicted_stems BETWEEN 0 AND 1e9").drop("predicted_stems"), expected)
+    plausible = full.where("predicted_stems BETWEEN 0 AND 1e9")
+    assert_same_rows(plausible.drop("predicted_stems"), expected)
 
 
 def test_varieties_lie_nearest_to_their_own_season(spark, warehouse, configure):
@@ -127,7 +133,8 @@ def test_varieties_lie_nearest_to_their_own_season(spark, warehouse, configure):
         if row["variety_id"] is not None and (row["stems"] or 0) > 0:
             months[row["variety_id"]][row["work_date"].month - 1] += row["stems"]
     found = sorted(variety_season_clusters(spark, data_dir, warehouse.root).collect())
-    assert [row[:3] for row in found] == sorted((v, m.sum(), m.argmax() + 1) for v, m in months.items())
+    peaks = sorted((variety, stems.sum(), stems.argmax() + 1) for variety, stems in months.items())
+    assert [row[:3] for row in found] == peaks
 
     profiles = np.array([months[row.variety_id] / row.stems for row in found])
     labels = np.array([row.cluster_id for row in found])
@@ -147,4 +154,5 @@ def test_varieties_lie_nearest_to_their_own_season(spark, warehouse, configure):
 def test_equal_profiles_share_a_cluster_when_there_are_few(spark, sources):
     rows = [movement(f"2020-0{1 + n % 2}-15", n, variety_id=n) for n in range(1, 6)]
     found = variety_season_clusters(spark, sources(movements=rows).folder)
-    assert_same_rows(found.groupBy("cluster_id").agg(F.sum("variety_id")).drop("cluster_id"), [(6,), (9,)])
+    members = found.groupBy("cluster_id").agg(F.sort_array(F.collect_list("variety_id")))
+    assert sorted(row[1] for row in members.collect()) == [[1, 3, 5], [2, 4]]

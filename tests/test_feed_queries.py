@@ -201,14 +201,16 @@ def test_schemas_are_inferred_from_all_files(spark, data_dir, warehouse):
             cells = [row[header] for row in rows if header in row]
             kinds = Counter(cell.kind for cell in cells)
             is_whole = all(plain.typed(cell, "bigint") is not None for cell in cells)
-            types = {"number": "bigint" if is_whole else "double", "date": "date", "boolean": "boolean"}
+            number = "bigint" if is_whole else "double"
+            types = {"number": number, "date": "date", "boolean": "boolean"}
             counts = (kinds[kind] for kind in ("date", "number", "boolean", "text"))
             expected.append((feed, header, having, *counts, types.get("+".join(kinds), "string")))
     assert_same_rows(inference.infer_feed_schemas(spark, data_dir, warehouse.root), expected)
 
     created = spark.read.parquet(warehouse.path("inferred/expected_losses")).drop("by_nothing")
     assert created.count() == 0
-    assert [kind for _, kind in created.dtypes] == [e[-1] for e in sorted(expected) if e[0] == "nof_"]
+    inferred = [column[-1] for column in sorted(expected) if column[0] == "nof_"]
+    assert [kind for _, kind in created.dtypes] == inferred
 
 
 def test_conversion_to_text_loses_no_cell(spark, data_dir, warehouse, tmp_path):
@@ -278,7 +280,8 @@ def test_soil_tension_stands_beside_two_weeks_of_production(spark, data_dir):
         if row["movement_type_id"] in ("EP", "RI", "AP") and row["work_date"]:
             stems[names.get(row["farm_id"]), monday(row["work_date"])] += row["stems"] or 0
     for file in plain.good(plain.current(data_dir), "TENSIOMETRIA"):
-        for day, farm, _, tension in (plain.values(c, "TENSIOMETRIA") for c in file.rows().values()):
+        for cells in file.rows().values():
+            day, farm, _, tension = plain.values(cells, "TENSIOMETRIA")
             if None not in (day, farm, tension):
                 readings[farm, monday(day)].append(tension)
     expected = [

@@ -37,7 +37,8 @@ PARSED = {
     "double": {" 1.5e-3": 0.0015, "5": 5.0} | nulls("1e999", "Infinity", "NaN", "1d", "1f"),
     "boolean": {"TRUE": True, "FALSE": False} | nulls("true", "1", "TRUE "),
     "date": {"2020-02-29": date(2020, 2, 29)} | nulls("2021-02-29", "2021-2-4", "2021-02-04 10:00"),
-    "timestamp_ntz": {" 2021-02-04 ": at("2021-02-04"), "2021-02-04T06:30:00.5": at("20210204T063000.5")}
+    "timestamp_ntz": {" 2021-02-04 ": at("2021-02-04")}
+    | {"2021-02-04T06:30:00.5": at("2021-02-04 06:30:00.500")}
     | nulls("2021", "2021-02-04 06:30", "2021-02-04 06:30:60", "2021-02-04 06:30:00Z", "0000-01-01")
     | nulls("2021-02-04 06:30:00.", "2021-02-04 06:30:00.1234567"),
     "string": {" a ": " a ", "": ""},
@@ -46,7 +47,8 @@ PARSED = {
 
 @pytest.mark.parametrize("kind", PARSED)
 def test_text_is_typed_or_null(spark, kind):
-    assert_maps(spark, lambda text: parse_text(text, DataType.fromDDL(kind)), "string", PARSED[kind])
+    data_type = DataType.fromDDL(kind)
+    assert_maps(spark, lambda text: parse_text(text, data_type), "string", PARSED[kind])
 
 
 @pytest.mark.parametrize("kind", ["int", "bigint", "decimal(18,2)", "double"])

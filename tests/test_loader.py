@@ -87,6 +87,16 @@ def test_an_append_stopped_before_the_ledger_is_not_doubled(folder, warehouse, t
     assert_same_rows(stored, [(1, 10), (2, 20), (3, 30)])
 
 
+def test_rows_that_the_ledger_never_recorded_do_not_stay(folder, warehouse, tmp_path):
+    (spec,) = parse_specs([MINIMAL | {"fields": STEMS}])
+    drop_file(tmp_path, "in/a.xlsx", budget_book((0, 0, "", 10)))
+    with stopped_at(Ledger, "record"):
+        load_feed(spec, folder, warehouse, NOW)
+    drop_file(tmp_path, "in/a.xlsx", budget_book(), "2021-01-02")
+    load_feed(spec, folder, warehouse, NOW)
+    assert feed_table(spec, warehouse).read().isEmpty()
+
+
 def test_a_feed_without_fields_keeps_those_inferred_at_first(folder, warehouse, tmp_path):
     (spec,) = parse_specs([MINIMAL | {"mode": "replace_by_key", "keys": ["Año.n"]}])
     headers = ["Año.n", "ok", "OK", "source"]
@@ -95,7 +105,8 @@ def test_a_feed_without_fields_keeps_those_inferred_at_first(folder, warehouse,
     drop_file(tmp_path, "in/a.xlsx", workbook({"Base": [headers, [2, "maybe", 3]]}), "2021-01-02")
     load_feed(spec, folder, warehouse, NOW)
     stored = feed_table(spec, warehouse).read().drop("origin", "run_date", "source")
-    assert dict(stored.dtypes) == {"Año.n": "bigint", "OK": "double", "ok_2": "boolean", "source_2": "string"}
+    types = {"Año.n": "bigint", "OK": "double", "ok_2": "boolean", "source_2": "string"}
+    assert dict(stored.dtypes) == types
     assert_same_rows(stored, [(1, 0.5, True, "x"), (2, 3.0, None, None)])
 
 

@@ -53,7 +53,7 @@ def test_each_key_keeps_all_rows_of_its_newest_version(spark):
     assert_same_rows(newest, [(1, 2), (1, 2), (None, 3), (2, None), (2, None)])
 
 
-def test_numbering_is_dense_and_ordered_with_a_hot_value_split_over_tasks(spark, scratch, configure):
+def test_numbering_is_dense_and_ordered_and_splits_a_hot_value(spark, scratch, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = spark.range(0, 6000, 1, 12).select(F.expr("if(id % 2 = 0, 3000, id) AS key"))
     numbered = number_rows(rows, "n", ["key"], scratch, after=10).rows
@@ -64,7 +64,7 @@ def test_numbering_is_dense_and_ordered_with_a_hot_value_split_over_tasks(spark,
 
 def test_running_totals_carry_over_from_stretch_to_stretch(spark):
     random = Random(1)
-    rows = [(random.choice([None, 1]), random.randrange(60), random.randint(-5, 9)) for _ in range(200)]
+    rows = [(key, random.randrange(60), random.randint(-5, 9)) for key in [None, 1] * 100]
     expected = []
     for key in (None, 1):
         times = sorted({time for k, time, _ in rows if k == key})

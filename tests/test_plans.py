@@ -99,7 +99,8 @@ def test_a_refresh_opens_only_the_recent_folders_of_a_partitioned_source(
     spark, sources, warehouse, tmp_path
 ):
     folder = tmp_path / "movements.parquet"
-    write_table(folder / "system_date=2021-02-04/a.parquet", "movements", [movement("2021-02-04T14")])
+    recent = [movement("2021-02-04T14:00")]
+    write_table(folder / "system_date=2021-02-04/a.parquet", "movements", recent)
     (folder / "system_date=2021-02-03").mkdir()
     # Not Parquet, on purpose: opening it would fail the refresh.
     (folder / "system_date=2021-02-03/a.parquet").write_text("not to be read")

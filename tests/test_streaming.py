@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from stemhouse.definitions import sql_definition
 from stemhouse.extracts.production import hourly_stems
+from stemhouse.feeds.specs import standard_feed
 from stemhouse.plans.production import GROWING_COLUMNS, HOURLY_GROUP, production_fact_backfill
 from stemhouse.sources.tables import SCHEMAS, Sources
 from stemhouse.storage.table import Table
@@ -21,7 +22,7 @@ from tests.compare import assert_same_rows, run_sql
 
 @pytest.fixture
 def deliver(spark, sources, warehouse, tmp_path) -> Callable:
-    """Puts rows into the inbox as one batch, and runs a job from its checkpoint until it is done."""
+    """Puts rows into the inbox as one batch, and runs a job from its checkpoint to the end."""
     goal = {"production_date": date(2021, 2, 1), "farm_id": 1, "estimate": 10}
     context, numbers = StreamContext(sources(daily_estimates=[goal]), warehouse), count()
 
@@ -49,7 +50,8 @@ def deliver_twice(deliver: Callable, write: str, job: Callable, *rows, **options
 def test_hourly_totals_take_rows_up_to_the_limit_despite_a_fast_clock(spark, deliver, warehouse):
     job, limit = hourly.start_hourly_rollup, hourly.ALLOWED_LATENESS
     from_the_future = movement("2021-03-01T10:00", 100, late=timedelta(days=-28))
-    deliver(job, movement("2021-02-01T10:00"), movement("2021-02-01T10:00", 2, farm_id=2), from_the_future)
+    other_farm = movement("2021-02-01T10:00", 2, farm_id=2)
+    deliver(job, movement("2021-02-01T10:00"), other_farm, from_the_future)
     deliver(job, movement("2021-02-02T11:59:59", 4))
     on_the_limit = movement("2021-02-01T10:59:59", 8, late=limit)
     too_late = movement("2021-02-01T10:59:59", 16, late=limit + timedelta(microseconds=1))
@@ -62,7 +64,8 @@ def test_hourly_totals_take_rows_up_to_the_limit_despite_a_fast_clock(spark, del
 
 def test_a_replayed_batch_changes_neither_totals_nor_ids(deliver, warehouse):
     job = production.start_production_fact
-    deliver(job, movement("2021-02-01T10:00", brand="B"), movement("2021-02-01T11:00", None, brand="B"))
+    uncounted = movement("2021-02-01T11:00", None, brand="B")
+    deliver(job, movement("2021-02-01T10:00", brand="B"), uncounted)
     year_late = movement("2021-02-01T10:30", 2, late=timedelta(days=365), brand="B")
     deliver_twice(deliver, "merge", job, year_late, movement("2021-02-01T10:30", 4, brand="A"))
     fact = production.live_fact_table(warehouse).read().select("brand", "brand_id", "stems")
@@ -71,7 +74,8 @@ def test_a_replayed_batch_changes_neither_totals_nor_ids(deliver, warehouse):
 
 def test_the_streamed_fact_equals_the_batch_fact_up_to_new_ids(spark, data_dir):
     fact = production.stream_production_fact(spark, data_dir)
-    assert_same_rows(fact.select(*HOURLY_GROUP, "stems"), run_sql(sql_definition(hourly_stems), data_dir))
+    totals = run_sql(sql_definition(hourly_stems), data_dir)
+    assert_same_rows(fact.select(*HOURLY_GROUP, "stems"), totals)
     looked_up = ["system_hour", "variety_id", "stems", "company_id", "geo_id"]
     in_batch = run_sql(sql_definition(production_fact_backfill), data_dir)
     assert_same_rows(fact.select(looked_up), in_batch.select(looked_up))
@@ -91,13 +95,15 @@ def test_copies_in_other_batches_land_once(deliver, warehouse):
     only_nulls = {"movement_id": 3, "arrived_ts": at("2022-06-01")}
     deliver(landing.start_landing, first, first, only_nulls)
     deliver_twice(deliver, "append", landing.start_landing, first, second, only_nulls)
-    assert_same_rows(landing.landed_table(warehouse).read().select("movement_id"), [(1,), (2,), (3,)])
+    landed = landing.landed_table(warehouse).read()
+    assert_same_rows(landed.select("movement_id"), [(1,), (2,), (3,)])
 
 
 def test_a_goal_is_reached_by_all_rows_of_a_moment_together_and_then_stays(deliver, warehouse):
     job, table = attainment.start_attainment, attainment.attainment_table(warehouse)
     deliver(job, movement("2021-02-01T10:00", 12), movement("2021-02-01T10:00", 3, farm_id=2))
-    deliver_twice(deliver, "merge", job, movement("2021-02-01T10:00", -5), movement("2021-02-01T11:00", 3))
+    same_moment = movement("2021-02-01T10:00", -5)
+    deliver_twice(deliver, "merge", job, same_moment, movement("2021-02-01T11:00", 3))
     deliver(job, movement("2021-02-01T12:00", -6))
     standing = table.read().select("farm_id", "produced_stems", "reached_ts", "attainment")
     assert_same_rows(standing, [(1, 4, at("2021-02-01T11:00"), 0.4), (2, 3, None, None)])
@@ -105,10 +111,11 @@ def test_a_goal_is_reached_by_all_rows_of_a_moment_together_and_then_stays(deliv
 
 def test_an_older_delivery_that_comes_later_does_not_win(spark, deliver, warehouse):
     newer = (1, "planning/ppt_a.xlsx", at("2021-01-02"), budget_book((2021, 5, "A", 20)))
-    older = (2, "planning/ppt_a.xlsx", at("2021-01-01"), budget_book((2021, 5, "A", 10), (2021, 6, "A", 11)))
+    two_weeks = budget_book((2021, 5, "A", 10), (2021, 6, "A", 11))
+    older = (2, "planning/ppt_a.xlsx", at("2021-01-01"), two_weeks)
     deliver(workbooks.start_workbook_ingest, newer, table="drop_files")
     deliver_twice(deliver, "merge", workbooks.start_workbook_ingest, older, table="drop_files")
-    spec = workbooks.standard_feed("ppt_")
+    spec = standard_feed("ppt_")
     workbooks.apply_deliveries(frame(spark, SCHEMAS["drop_files"], newer, newer), spec, warehouse)
     stored = workbooks.live_table(spec, warehouse).read()
     assert_same_rows(stored.select("iso_week", "stems"), [(5, 20), (6, 11)])

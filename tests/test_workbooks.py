@@ -45,14 +45,16 @@ def test_errors_blanks_and_dangling_strings_are_empty():
 
 
 def test_rows_and_cells_without_an_address_follow_their_predecessor():
-    found = cells_of('<row><c><v>1</v></c></row><row r="4"/><row><c r="C5"/><c t="b"><v>0</v></c></row>')
+    found = cells_of(
+        '<row><c><v>1</v></c></row><row r="4"/><row><c r="C5"/><c t="b"><v>0</v></c></row>'
+    )
     assert found == {1: {1: ("1", "number")}, 5: {4: ("FALSE", "boolean")}}
 
 
 def test_custom_formats_tell_dates_from_numbers():
     codes = ["dd/mm/yyyy", "0.0 &quot;days&quot;;[Red]0", "h:mm", "[$-240A]mmmm"]
-    formats = "".join(f'<numFmt numFmtId="{164 + n}" formatCode="{c}"/>' for n, c in enumerate(codes))
-    styles = "".join(f'<xf numFmtId="{164 + n}"/>' for n in range(4))
+    formats = "".join(f'<numFmt numFmtId="17{n}" formatCode="{c}"/>' for n, c in enumerate(codes))
+    styles = "".join(f'<xf numFmtId="17{n}"/>' for n in range(4))
     row = "<row>" + "".join(f'<c s="{n}"><v>1</v></c>' for n in range(4)) + "</row>"
     found = cells_of(row, styles=f"<numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs>")
     assert [kind for _, kind in found[1].values()] == ["date", "number", "number", "date"]
@@ -76,7 +78,8 @@ def test_a_broken_file_is_unreadable_before_any_row_is_read(fault):
 
 @pytest.mark.parametrize("opening", ["", '<!-- <row r="0"> -->', "<row><c><v>0</v></c></row>"])
 def test_shares_of_a_sheet_add_up_to_the_whole(monkeypatch, opening):
-    rows = "".join(f'<row r="{n}"><c><v>{n}</v></c></row><row><c><v>0</v></c></row>' for n in range(2, 90, 3))
+    two_rows = '<row r="{0}"><c><v>{0}</v></c></row><row><c><v>0</v></c></row>'
+    rows = "".join(map(two_rows.format, range(2, 90, 3)))
     book = xlsx.Workbook(workbook({"Base": opening + rows}))
     whole = list(book.rows("Base"))
     monkeypatch.setattr(xlsx, "PIECE_BYTES", 100)
@@ -96,7 +99,8 @@ def test_a_large_file_is_read_whole_by_several_tasks(spark, tmp_path, scratch):
 
 def test_dates_and_times_are_read_in_both_date_systems(spark, tmp_path, scratch):
     iso_cell = Xml('t="d"><v>2024-01-01T18:00:00</v>')
-    drop_file(tmp_path, "a.xlsx", workbook({"Base": [["d"], [45292.75], [iso_cell], ["45292"], [1e30]]}))
+    rows = [["d"], [45292.75], [iso_cell], ["45292"], [1e30]]
+    drop_file(tmp_path, "a.xlsx", workbook({"Base": rows}))
     drop_file(tmp_path, "b.xlsx", workbook({"Base": [["d"], [43830.75]]}, date1904=True))
     values = read_folder(spark, tmp_path, scratch).rows.select(
         Field("d", "day", "date").value(), Field("d", "time", "timestamp_ntz").value()
