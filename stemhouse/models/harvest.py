@@ -32,6 +32,8 @@ REWEIGHTING_PASSES = 3
 CASES_FOR_HALF_TRUST = 10
 # Errors below this many stems weigh alike, so that an exact fit cannot take all the weight.
 ERROR_FLOOR = 10.0
+# No case counts for more than this many typical ones, however often its rows were repeated.
+MAX_INFLUENCE = 10
 # A week whose harvest is further than this from the blend is a failed crop or a typing slip.
 MISS_RANGE = (0.5, 1.5)
 SCORES = "cases bigint, model_error double, estimate_error double"
@@ -72,12 +74,16 @@ def weekly_cases(sources: Sources) -> DataFrame:
 
 def train(cases: DataFrame) -> HarvestModel:
     """Fit the blend by iteratively reweighted least squares, then each farm's typical miss."""
-    weights = np.array([1.0, 0.0, 0.0, 0.0])
-    # The first pass takes an error to grow with the harvest; later ones use the errors just made.
-    error_size = F.greatest(*(F.abs(name) for name in (*FORECASTS, "actual_stems")))
+    floor = F.lit(ERROR_FLOOR)
+    size = F.greatest(floor, *(F.abs(name) for name in (*FORECASTS, "actual_stems")))
+    typical_size = cases.agg(F.exp(F.avg(F.log(size)))).first()[0] or ERROR_FLOOR
+    influence = F.least(MAX_INFLUENCE * typical_size / size, F.lit(1.0))
+
+    # The first pass takes an error to grow with the case; later ones use the errors just made.
+    weights, error_size = np.array([1.0, 0.0, 0.0, 0.0]), size
     for _ in range(REWEIGHTING_PASSES):
-        weights = _least_squares(cases, 1 / F.greatest(error_size, F.lit(ERROR_FLOOR)), weights)
-        error_size = F.abs(F.col("actual_stems") - _blend(weights))
+        weights = _least_squares(cases, influence / error_size, weights)
+        error_size = F.greatest(floor, F.abs(F.col("actual_stems") - _blend(weights)))
 
     miss = ratio(F.col("actual_stems"), _blend(weights))
     trust = F.count(miss) / (F.count(miss) + CASES_FOR_HALF_TRUST)
