@@ -1,8 +1,8 @@
 """Predicting a week's harvest from the forecasts that farms make for it.
 
 Each forecast is biased in its own way, and each farm has a bias of its own. The model is a blend of
-the four forecasts with the least absolute error, times a correction per farm. Training is a few
-aggregations, and only a 4 x 4 matrix ever leaves the cluster.
+the four forecasts with the least absolute error, times a correction per farm and another per farm
+and variety. Training is a few aggregations, and only a 4 x 4 matrix ever leaves the cluster.
 """
 
 from collections.abc import Sequence
@@ -28,32 +28,33 @@ log = getLogger(__name__)
 CASE = ("farm_id", "variety_id", "week_start")
 FORECASTS = ("estimate", "estimate_1", "estimate_2", "projection")
 REWEIGHTING_PASSES = 3
-# A farm with this many cases gets half of its own correction; one with none gets no correction.
+CORRECTION_LEVELS = (("farm_id",), ("farm_id", "variety_id"))
+# A farm or crop with this many cases gets half of its own correction; a new one gets none.
 CASES_FOR_HALF_TRUST = 10
 # Errors below this many stems weigh alike, so that an exact fit cannot take all the weight.
 ERROR_FLOOR = 10.0
 # No case counts for more than this many typical ones, however often its rows were repeated.
 MAX_INFLUENCE = 10
-# A week whose harvest is further than this from the blend is a failed crop or a typing slip.
-MISS_RANGE = (0.5, 1.5)
+# A harvest of more than this many times the prediction is taken for a typing slip.
+MAX_MISS = 2.0
 SCORES = "cases bigint, model_error double, estimate_error double"
 
 
 @dataclass(frozen=True)
 class HarvestModel:
-    """One weight per forecast, and a table of `farm_factor` by `farm_id`."""
+    """One weight per forecast, and tables of a correcting `factor` by their other columns."""
 
     weights: Sequence[float]
-    farm_factors: DataFrame
+    corrections: Sequence[DataFrame] = ()
 
     def predict(self, cases: DataFrame) -> DataFrame:
         """Add `predicted_stems`, which is never negative."""
-        corrected = _blend(self.weights) * F.coalesce("farm_factor", F.lit(1.0))
-        return (
-            lookup_join(cases, self.farm_factors, ["farm_id"])
-            .withColumn("predicted_stems", F.greatest(corrected, F.lit(0.0)))
-            .drop("farm_factor")
-        )
+        cases = cases.withColumn("predicted_stems", F.greatest(_blend(self.weights), F.lit(0.0)))
+        corrected = F.col("predicted_stems") * F.coalesce("factor", F.lit(1.0))
+        for factors in self.corrections:
+            cases = lookup_join(cases, factors, factors.drop("factor").columns)
+            cases = cases.withColumn("predicted_stems", corrected).drop("factor")
+        return cases
 
 
 def weekly_cases(sources: Sources) -> DataFrame:
@@ -72,8 +73,8 @@ def weekly_cases(sources: Sources) -> DataFrame:
     ).where(F.col("forecast_rows") > 0)
 
 
-def train(cases: DataFrame) -> HarvestModel:
-    """Fit the blend by iteratively reweighted least squares, then each farm's typical miss."""
+def train(cases: DataFrame, scratch: Scratch) -> HarvestModel:
+    """Fit the blend by iteratively reweighted least squares, then the corrections in turn."""
     floor = F.lit(ERROR_FLOOR)
     size = F.greatest(floor, *(F.abs(name) for name in (*FORECASTS, "actual_stems")))
     typical_size = cases.agg(F.exp(F.avg(F.log(size)))).first()[0] or ERROR_FLOOR
@@ -85,12 +86,19 @@ def train(cases: DataFrame) -> HarvestModel:
         weights = _least_squares(cases, influence / error_size, weights)
         error_size = F.greatest(floor, F.abs(F.col("actual_stems") - _blend(weights)))
 
-    miss = ratio(F.col("actual_stems"), _blend(weights))
+    model = HarvestModel(weights.tolist())
+    for keys in CORRECTION_LEVELS:
+        factors = scratch.hold(_typical_miss(model.predict(cases), keys)).rows
+        model = HarvestModel(model.weights, [*model.corrections, factors])
+    return model
+
+
+def _typical_miss(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the `factor` from prediction to harvest, drawn towards 1 where cases are few."""
+    miss = ratio(F.col("actual_stems"), F.col("predicted_stems"))
+    bounded = F.when(miss < 0, 0.0).when(miss > MAX_MISS, MAX_MISS).otherwise(miss)
     trust = F.count(miss) / (F.count(miss) + CASES_FOR_HALF_TRUST)
-    low, high = MISS_RANGE
-    typical_miss = F.avg(F.when(miss < low, low).when(miss > high, high).otherwise(miss))
-    factors = cases.groupBy("farm_id").agg((1 + trust * (typical_miss - 1)).alias("farm_factor"))
-    return HarvestModel(weights.tolist(), factors)
+    return predictions.groupBy(*keys).agg((1 + trust * (F.avg(bounded) - 1)).alias("factor"))
 
 
 def _blend(weights: Sequence[float]) -> Column:
@@ -129,12 +137,12 @@ def learned_weekly_harvest(
 
     How the model did against the main estimate is logged and stored in `harvest_model_scores`.
     """
-    sources = Sources(spark, data_dir)
+    sources, scratch = Sources(spark, data_dir), Scratch.for_session(spark)
     week = F.col("week_start")
     cases = weekly_cases(sources).where(week < first_week + timedelta(weeks=weeks))
-    cases = Scratch.for_session(spark).hold(cases).rows
+    cases = scratch.hold(cases).rows
     predictions = (
-        train(cases.where(week < first_week))
+        train(cases.where(week < first_week), scratch)
         .predict(cases.where(week >= first_week))
         .withColumnRenamed("estimate", "estimated_stems")
         .select(*CASE, "estimated_stems", "actual_stems", "predicted_stems")

@@ -18,8 +18,9 @@ class Location:
         return Location(self.spark, f"{self.uri}/{name}")
 
     def escaped_uri(self) -> str:
-        """The address with spaces and accents percent-encoded, as other libraries expect it."""
-        return self._path.toUri().toASCIIString()
+        """The address as other libraries need it: percent-encoded, and behind any Hadoop mount."""
+        path = self._files.resolvePath(self._path) if self.exists() else self._path
+        return path.toUri().toASCIIString()
 
     def exists(self) -> bool:
         return self._files.exists(self._path)

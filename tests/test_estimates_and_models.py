@@ -107,6 +107,15 @@ def test_the_harvest_model_beats_every_estimate_on_held_out_weeks(spark, warehou
     assert reported.estimate_error == others[0]
 
 
+def test_one_forecast_repeated_endlessly_does_not_mislead_the_model(spark, scratch):
+    cases = harvest.weekly_cases(Sources(spark, data_folder("sf0.01")))
+    cases = scratch.hold(cases.where("week_start <= '2021-01-25'")).rows
+    swollen = cases.orderBy(*harvest.CASE).limit(1)
+    swollen = swollen.withColumns({name: F.col(name) * 100_000 for name in harvest.FORECASTS})
+    sound, misled = (harvest.train(rows, scratch) for rows in (cases, cases.unionByName(swollen)))
+    assert misled.weights == pytest.approx(sound.weights, abs=0.05)
+
+
 def test_harvests_of_the_predicted_weeks_do_not_reach_the_model(spark, odd_dir, sources):
     earlier = [row for row in produced(odd_dir) if row["work_date"] < date(2020, 12, 7)]
     blind = sources(movements=earlier[::-1], daily_estimates=table(odd_dir, "daily_estimates"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date, timedelta
-from itertools import count
+from itertools import batched, count
 from unittest.mock import patch
 
 import pytest
@@ -18,6 +18,7 @@ from stemhouse.streaming import attainment, hourly, landing, production, workboo
 from stemhouse.streaming.runner import StreamContext, read_inbox, run_stream
 from tests.builders import at, budget_book, frame, movement, write_table
 from tests.compare import assert_same_rows, run_sql
+from tests.plain_feeds import table as source_table
 
 
 @pytest.fixture
@@ -109,6 +110,16 @@ def test_a_goal_is_reached_by_all_rows_of_a_moment_together_and_then_stays(deliv
     assert_same_rows(standing, [(1, 4, at("2021-02-01T11:00"), 0.4), (2, 3, None, None)])
 
 
+def test_attainment_is_the_same_when_batches_end_amid_equal_arrivals(spark, odd_dir, warehouse):
+    rows = sorted(source_table(odd_dir, "movements"), key=lambda row: row["arrived_ts"])
+    context = StreamContext(Sources(spark, odd_dir), warehouse)
+    for batch_id, batch in enumerate(batched(rows, 157)):
+        attainment.apply_arrivals(frame(spark, SCHEMAS["movements"], *batch), batch_id, context)
+    expected = run_sql(sql_definition(attainment.stream_estimate_attainment), odd_dir)
+    stored = attainment.attainment_table(warehouse).read()
+    assert_same_rows(stored.select(expected.column_names), expected)
+
+
 def test_an_older_delivery_that_comes_later_does_not_win(spark, deliver, warehouse):
     newer = (1, "planning/ppt_a.xlsx", at("2021-01-02"), budget_book((2021, 5, "A", 20)))
     two_weeks = budget_book((2021, 5, "A", 10), (2021, 6, "A", 11))
