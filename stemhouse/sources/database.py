@@ -48,7 +48,10 @@ class Database:
         return cls(spark, os.environ[f"{prefix}_URL"], options)
 
     def query(self, sql: str) -> DataFrame:
-        """Have the database run a query in its own dialect, and fetch it over one connection."""
+        """Have the database run a query in its own dialect, and fetch it over one connection.
+
+        For a large result, `scan` the query as `(<sql>) alias` with a `split_on` column instead.
+        """
         return self._reader().option("query", sql).load()
 
     def scan(
@@ -144,7 +147,8 @@ class Database:
     def _load(self, table: str, batch: DataFrame, deletes: Callable[[str], list[str]]) -> int:
         """Create the table if it is missing, stage the batch, then swap it in with one transaction.
 
-        A failure at any point leaves the old rows in place, and so does an empty batch.
+        A failure at any point leaves the old rows in place, and so does an empty batch. Columns
+        that the batch lacks get the table's defaults.
         """
         with Scratch(self.spark) as scratch:
             held = scratch.hold(batch)
@@ -154,7 +158,8 @@ class Database:
             rows = conform(held.rows, self.scan(table).schema)
             schema, dot, _ = table.rpartition(".")
             staging = f"{schema}{dot}staging_{uuid4().hex[:16]}"
-            columns = ", ".join(map(self._identifier, rows.columns))
+            given = {name.lower() for name in batch.columns}
+            columns = ", ".join(self._identifier(c) for c in rows.columns if c.lower() in given)
             insert = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
             try:
                 self._stage(staging, Held(rows, held.count))

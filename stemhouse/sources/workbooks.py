@@ -32,8 +32,9 @@ RECORD = (
     "sheet string, row_no int, cells map<string, struct<text: string, kind: string>>, "
     "date1904 boolean, reason string, message string"
 )
-BYTES_PER_SHARE = 1 << 19
+# Every task that shares a file has to unpack all of it, so more shares than this gain nothing.
 MAX_SHARES = 16
+BYTES_PER_SHARE = 1 << 19
 BYTES_PER_TASK = 32 << 20
 RECORDS_PER_BATCH = 10_000
 
@@ -74,16 +75,13 @@ class Workbooks:
 
     @property
     def files(self) -> DataFrame:
-        """One row per feed and file, with its `headers`, or the `reason` why it is bad."""
-        verdicts = self.records.where(F.col("row_no").isNull())
-        return verdicts.select(
-            *FILE_COLUMNS, F.map_keys("cells").alias("headers"), "reason", "message"
-        )
+        """One row per feed and file, with a `reason` and a `message` if it is bad."""
+        return self.records.where(F.isnull("row_no")).select(*FILE_COLUMNS, "reason", "message")
 
     @property
     def rejects(self) -> DataFrame:
         """The bad files."""
-        return self.files.where(F.col("reason").isNotNull()).drop("headers")
+        return self.files.where(F.col("reason").isNotNull())
 
 
 def read_workbooks(
@@ -156,9 +154,12 @@ def _contents(batches: Iterator[pa.RecordBatch], uri: str | None) -> Iterator[tu
             with store.open_input_file(f"{root}/{file['file_path']}") as stream:
                 content = stream.read()
         except FileNotFoundError:
-            continue
-        if len(content) == file["size_bytes"]:
+            content = None
+        if content is not None and len(content) == file["size_bytes"]:
             yield file, content
+        elif file["shares"] > 1:
+            # Other tasks may already have their shares, and half a file must never be loaded.
+            raise OSError(f"{file['file_path']} changed while it was being read")
 
 
 def _records(

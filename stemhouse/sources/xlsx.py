@@ -22,6 +22,7 @@ FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 DATE_FIELDS = re.compile(r"d|y|mmm", re.IGNORECASE)
 
 NUMBERED_ROW = re.compile(rb'<(?:\w+:)?row r="')
+END_OF_ROWS = re.compile(rb"</(?:\w+:)?sheetData>")
 PIECE_BYTES = 1 << 20
 
 
@@ -83,9 +84,10 @@ class Workbook:
 
         self.sheets = {}
         for sheet in book.iterfind("{*}sheets/{*}sheet"):
-            link = next(value for name, value in sheet.items() if name.endswith("}id"))
-            self.sheets[sheet.get("name")] = path = links[link][1]
-            expat.ParserCreate(namespace_separator="}").Parse(self._read(path), True)
+            # Macro modules are listed as sheets too, without a link.
+            if link := next((value for key, value in sheet.items() if key.endswith("}id")), ""):
+                self.sheets[sheet.get("name")] = path = links[link][1]
+                expat.ParserCreate(namespace_separator="}").Parse(self._read(path), True)
 
     def _parse(self, path: str) -> Element:
         return fromstring(self._archive.read(path))
@@ -121,8 +123,8 @@ class Workbook:
 
 def _pieces(xml: bytes, share: int, shares: int) -> Iterator[bytes]:
     """Cut a long sheet at row starts into small documents, which bounds the memory of a parse."""
-    end = xml.rfind(b"</", 0, xml.rfind(b"sheetData"))
-    starts, position = [], 0
+    closing = END_OF_ROWS.search(xml) if len(xml) > PIECE_BYTES else None
+    starts, position, end = [], 0, closing.start() if closing else 0
     while row := NUMBERED_ROW.search(xml, position, end):
         starts.append(row.start())
         position = row.start() + PIECE_BYTES

@@ -85,15 +85,19 @@ class Partitions:
         figures = seen.get
         return figures["count"], set(figures["numbers"])
 
-    def empty(self, number: int) -> None:
-        """Make a partition hold no rows. Dynamic overwrite cannot, as it skips such a partition."""
-        no_rows(self.spark, self.schema).write.parquet(self._folder(number), mode="overwrite")
+    def empty(self, numbers: Collection[int]) -> None:
+        """Make partitions hold no rows. Dynamic overwrite cannot, as it skips such a partition."""
+
+        def write_nothing(number: int) -> None:
+            no_rows(self.spark, self.schema).write.parquet(self._folder(number), mode="overwrite")
+
+        run_concurrently(self.spark, write_nothing, numbers)
 
     def publish(self, change: Location) -> None:
         """Copy a ready change into the table. Doing so twice does no harm."""
         staged, replaced = self._open(change)
         _, written = self.write(staged, "overwrite")
-        run_concurrently(self.spark, self.empty, replaced - written)
+        self.empty(replaced - written)
         (change / READY).rename(change / DONE)
 
     def _folder(self, number: int) -> str:

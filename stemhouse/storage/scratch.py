@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from stemhouse.storage.locations import Location
 
+# Repetitive rows compress so well that a default row group, and so one task, could hold millions.
+SPLITTABLE = {"parquet.block.row.count.limit": 250_000}
+MAX_BROADCAST_ROWS = 250_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a one-machine session may leave it unset."""
@@ -30,6 +34,10 @@ class Held:
     count: int
     metrics: dict[str, Any] = field(default_factory=dict)
 
+    def as_join_side(self) -> DataFrame:
+        """The rows, barred from a broadcast if they are many, however small their files look."""
+        return self.rows if self.count <= MAX_BROADCAST_ROWS else self.rows.hint("merge")
+
 
 class Scratch(Location):
     """A new, uniquely named folder: the only kind of path this library ever removes.
@@ -65,6 +73,7 @@ class Scratch(Location):
         path = f"{self.uri}/{name or uuid4().hex}"
         seen = Observation()
         measures = (metric.alias(key) for key, metric in metrics.items())
-        rows.observe(seen, F.count("*").alias("count"), *measures).write.parquet(path)
+        observed = rows.observe(seen, F.count("*").alias("count"), *measures)
+        observed.write.options(**SPLITTABLE).parquet(path)
         stored, figures = self.spark.read.schema(rows.schema).parquet(path), seen.get
         return Held(stored, figures.pop("count"), figures)

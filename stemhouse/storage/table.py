@@ -54,7 +54,7 @@ class Table:
         with Scratch(self.spark, f"{parent}/{STAGING}") as scratch:
             draft = Table(self.spark, f"{scratch.uri}/table", self.schema, self.layout)
             if rows is None or not draft.append(rows):
-                draft.partitions.empty(NULL_PARTITION)
+                draft.partitions.empty([NULL_PARTITION])
             draft.location.rename(self.location)
 
     def append(self, batch: DataFrame) -> int:
@@ -63,13 +63,15 @@ class Table:
         return self.partitions.write(batch, "append")[0]
 
     def reload(self, batch: DataFrame) -> int:
-        """Put the batch in place of everything the table holds."""
-        with Change(self.partitions) as change:
-            if not change.stored:
-                return self.append(batch)
-            if count := change.stage(batch).count:
-                change.commit(change.stored)
-            return count
+        """Put a batch from elsewhere in place of everything the table holds.
+
+        No stored row is meant to stay, so nothing is staged: after a stop, reload again.
+        """
+        stored = self.partitions.settle()
+        count, written = self.partitions.write(batch, "overwrite")
+        if count:
+            self.partitions.empty(stored - written)
+        return count
 
     def replace_range(self, batch: DataFrame, low: Column, high: Column | None = None) -> int:
         """Replace the rows whose layout column is from `low` through `high`, or onwards.
@@ -111,9 +113,9 @@ class Table:
             if new.count:
                 replaced = set(change.touched)
                 if not set(self.layout.columns) <= set(keys):
-                    superseded = semi_join(self.read(), new.rows, keys)
+                    superseded = semi_join(self.read(), new.as_join_side(), keys)
                     replaced |= set(self.partitions.count_rows(superseded))
-                change.stage(anti_join(self.partitions.read(replaced), new.rows, keys))
+                change.stage(anti_join(self.partitions.read(replaced), new.as_join_side(), keys))
                 change.commit(replaced)
             return new.count
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from stemhouse.functions.dates import as_instant
 from stemhouse.session import overridden
 from stemhouse.sources.tables import SCHEMAS, Sources
-from stemhouse.storage.scratch import Scratch
+from stemhouse.storage.scratch import SPLITTABLE, Scratch
 from stemhouse.warehouse import Warehouse
 
 # The column that tells when a row of each streamable table became readable.
@@ -79,7 +79,8 @@ def replay(
 
     with Scratch(spark) as scratch:
         pending, inbox = scratch / "pending", scratch / "inbox"
-        rows.withColumn("batch", batch_no).write.partitionBy("batch").parquet(pending.uri)
+        batched = rows.withColumn("batch", batch_no)
+        batched.write.options(**SPLITTABLE).partitionBy("batch").parquet(pending.uri)
         for batch in sorted(pending.numbered("batch")):
             (pending / f"batch={batch}").rename(inbox / str(batch))
             run_stream(job, read_inbox(spark, table, inbox.uri), context)

@@ -12,6 +12,7 @@ from stemhouse.feeds.loader import stamped_rows, target_schema
 from stemhouse.feeds.reading import read_deliveries, record_rejects
 from stemhouse.feeds.specs import FeedSpec, standard_feed
 from stemhouse.operators.changes import newest_per_key, replace_by_key
+from stemhouse.operators.joins import anti_join, semi_join
 from stemhouse.operators.shape import conform
 from stemhouse.sources.tables import Sources
 from stemhouse.storage.scratch import Scratch
@@ -33,8 +34,9 @@ def apply_deliveries(deliveries: DataFrame, spec: FeedSpec, warehouse: Warehouse
     table = live_table(spec, warehouse)
 
     def keep_newest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        each_delivery_once = replace_by_key(stored, batch, ["delivery_id"])
-        return newest_per_key(each_delivery_once, spec.keys, DELIVERY_AGE)
+        rivals = replace_by_key(semi_join(stored, batch, spec.keys), batch, ["delivery_id"])
+        winners = newest_per_key(rivals, spec.keys, DELIVERY_AGE)
+        return anti_join(stored, batch, spec.keys).unionByName(winners)
 
     with Scratch(warehouse.spark) as scratch:
         books = read_deliveries(deliveries, spec, scratch)

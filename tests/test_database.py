@@ -51,6 +51,12 @@ def test_loads_write_by_column_name_and_leave_no_staging_table(spark, database):
     assert_same_rows(tables, [("LINES",)])
 
 
+def test_an_identity_column_is_left_to_the_database(spark, database):
+    database.execute('CREATE TABLE t ("id" INT GENERATED ALWAYS AS IDENTITY, "stems" INT)')
+    database.append("t", frame(spark, "stems int", (7,), (7,)))
+    assert_same_rows(database.scan("(SELECT * FROM t) query", split_on="id"), [(1, 7), (2, 7)])
+
+
 def test_a_failed_replacement_leaves_the_old_slice(spark, database):
     database.execute('ALTER TABLE lines ADD CONSTRAINT positive CHECK ("stems" > 0)')
     with pytest.raises(Py4JJavaError, match="POSITIVE"):

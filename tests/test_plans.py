@@ -61,6 +61,13 @@ def test_nothing_is_broadcast_without_a_size_check(spark, configure, query):
     assert "Broadcast" not in plan_of(query(spark, data_folder("sf0.001")))
 
 
+def test_a_large_batch_is_not_broadcast_for_compressing_well(spark, scratch):
+    stored = spark.range(10**9)
+    for size, is_broadcast in ((1_000, True), (1_000_000, False)):
+        batch = scratch.hold(spark.range(size).selectExpr("id % 10 AS id")).as_join_side()
+        assert ("Broadcast" in plan_of(anti_join(stored, batch, ["id"]))) == is_broadcast
+
+
 def test_the_ranking_is_cut_before_its_shuffle_and_shares_its_totals(spark):
     top = production.top_varieties_per_company(spark, data_folder("sf0.001"))
     top.collect()

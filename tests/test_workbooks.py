@@ -116,6 +116,14 @@ def test_a_file_that_grows_after_the_listing_waits_for_the_next_run(spark, tmp_p
     assert read_folder(spark, tmp_path, scratch, listing).counts == (0, 0, 0)
 
 
+def test_a_shared_file_that_changes_fails_the_read(spark, tmp_path, scratch):
+    drop_file(tmp_path, "large.xlsx", bytes(1 << 20))
+    listing = scratch.hold(DropFolder(spark, tmp_path).files({"all": FileSet("")})).rows
+    drop_file(tmp_path, "large.xlsx", b"")
+    with pytest.raises(Exception, match="changed while it was being read"):
+        read_folder(spark, tmp_path, scratch, listing)
+
+
 def test_names_match_literally_and_only_directly_in_the_folder(spark, tmp_path):
     wanted = ["in/p.t_a.xlsx", "in/z p.t_ñ.xlsx", "in/_p.t_.xlsx"]
     others = ["in/ppt_a.xlsx", "in/P.T_a.xlsx", "in/p.t_a.csv", "in/~$p.t_a.xlsx", "in/p.t_.xlsx/a"]
