@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stemhouse.conventions import DEFAULT_RUN_TIME
-from stemhouse.functions.dates import wall_clock
 from stemhouse.functions.measures import total
 from stemhouse.operators.shape import stack, with_constants
 from stemhouse.plans.budget import open_staging, refresh_budget, resolve_staged_dates
@@ -67,17 +66,19 @@ class Jobs:
 
 
 class RunLog:
-    """The outcome of every job that ended, kept in the table `run_log`."""
+    """The outcome of every job that ended, kept in the table `run_log`.
+
+    Each run has a partition of its own, so resuming costs the same however long the log has grown.
+    """
 
     def __init__(self, warehouse: Warehouse, as_of: datetime):
-        self.table = warehouse.insert_only("run_log", RUN_LOG)
+        self.table = warehouse.insert_only(f"run_log/run={as_of:%Y%m%dT%H%M%S.%f}", RUN_LOG)
         self.as_of = as_of
         self._writing = Lock()
 
     def finished(self) -> set[str]:
         """The jobs that have already succeeded for this run time."""
-        entries = self.table.read().where(F.col("run_ts") == wall_clock(self.as_of))
-        done = entries.where(F.col("outcome") == "succeeded").select("job").distinct()
+        done = self.table.read().where(F.col("outcome") == "succeeded").select("job").distinct()
         return {row.job for row in done.collect()}
 
     def run(self, name: str, job: Callable[[], int]) -> int:
