@@ -2,7 +2,7 @@
 
 Each forecast is biased in its own way, and each farm has a bias of its own. The model is a blend of
 the four forecasts with the least absolute error, times a correction per farm and another per farm
-and variety. Training is a few aggregations, and only a 4 x 4 matrix ever leaves the cluster.
+and variety. Training is a few aggregations, and only some twenty sums at a time are collected.
 """
 
 from collections.abc import Sequence
