@@ -6,43 +6,31 @@ Components at Scale via Local Contractions", 2018). Neighbours are only ever agg
 listed, so a node that touches most of the links is harmless.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stemhouse.operators.joins import lookup_join
-from stemhouse.session import send_with_tasks
 from stemhouse.storage.scratch import Scratch
 
-send_with_tasks(__name__)
-
-LINKS_FOR_ONE_TASK = 100_000
 
-
-def connected_components(
-    links: DataFrame, scratch: Scratch, links_for_one_task: int = LINKS_FOR_ONE_TASK
-) -> DataFrame:
+def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Give each `node` that is linked to another one a `component`: some node of its group.
 
-    `links` has two non-null columns of one type. Once contraction has left no more than
-    `links_for_one_task` of them, as counted, one task finishes what would take many tiny passes.
+    `links` has two non-null columns of one type. The graph is contracted until no link is left.
     """
     remaining = scratch.hold(_distinct_links(links.toDF("a", "b")))
     passes: list[DataFrame] = []
-    while remaining.count > links_for_one_task:
-        merged = scratch.hold(_merge_neighbours(remaining.rows, seed=len(passes))).rows
+    while remaining.count:
+        merged = scratch.hold(_merge_neighbours(remaining.rows, seed=len(passes))).as_join_side()
         remaining = scratch.hold(
             _distinct_links(_relabel(_relabel(remaining.rows, "a", merged), "b", merged))
         )
         passes.append(merged)
 
-    rest = remaining.rows.toDF("node", "component")
-    labels = scratch.hold(rest.coalesce(1).mapInArrow(_union_find, rest.schema)).rows
+    labels = passes.pop() if passes else remaining.rows.toDF("node", "component")
     for merged in reversed(passes):
-        labels = scratch.hold(_relabel(merged, "component", labels)).rows
-    return labels
+        labels = _relabel(merged, "component", labels)
+    return scratch.hold(labels).as_join_side() if passes else labels
 
 
 def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
@@ -64,20 +52,3 @@ def _merge_neighbours(links: DataFrame, seed: int) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     labelled = lookup_join(rows, labels.withColumnRenamed("component", "_label"), {column: "node"})
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict = {}
-
-    def root(node: object) -> object:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(*batch.to_pydict().values()):
-            low, high = sorted((root(a), root(b)))
-            parent[high] = low
-    if parent:
-        yield pa.record_batch([list(parent), [root(node) for node in parent]], batch.schema)

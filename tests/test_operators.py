@@ -74,13 +74,12 @@ def test_running_totals_carry_over_from_stretch_to_stretch(spark):
     assert_same_rows(running_totals(events, ["k"], "t", "v", F.floor(F.col("t") / 7)), expected)
 
 
-@pytest.mark.parametrize("links_for_one_task", [0, 40, 1000])
-def test_components_of_a_chain_a_star_and_scattered_links(spark, scratch, links_for_one_task):
+def test_components_of_a_chain_a_star_and_scattered_links(spark, scratch):
     random = Random(2)
     links = [(n, n + 1) for n in range(100)] + [(200, n) for n in range(201, 260)]
     links += [tuple(random.sample(range(300, 400), 2)) for _ in range(50)]
     edges = frame(spark, "x bigint, y bigint", *links, *links[:9], (7, 7))
-    found = connected_components(edges, scratch, links_for_one_task).collect()
+    found = connected_components(edges, scratch).collect()
     labels = dict(found)
     assert len(labels) == len(found)
     by_label = {frozenset(n for n in labels if labels[n] == label) for label in labels.values()}
