@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stemhouse.operators.shape import unused_name
 from stemhouse.storage.scratch import Held, Scratch
 
 # monotonically_increasing_id keeps the partition above these bits and the position within them.
@@ -26,16 +27,21 @@ def number_rows(
 ) -> Held:
     """Add column `name`, counting from `after + 1` without gaps in the given order.
 
-    The rows are sorted into ranges and written once, so that a retried task cannot renumber them.
-    A row's id is its position in its range plus the size of the ranges before. Rows that tie are
-    spread over ranges by their input partition, so a hot value does not fill one task.
+    Rows that tie are spread over ranges by their input partition, so a hot value does not fill
+    one task.
     """
-    ranked = (
-        rows.withColumn("_tie", F.spark_partition_id())
-        .orderBy(*order, "_tie")
-        .drop("_tie")
-        .withColumn(name, F.monotonically_increasing_id())
-    )
+    tie = unused_name(rows, "tie")
+    ranges = rows.withColumn(tie, F.spark_partition_id()).orderBy(*order, tie).drop(tie)
+    return number_ranges(ranges, name, scratch, after)
+
+
+def number_ranges(rows: DataFrame, name: str, scratch: Scratch, after: Column | int = 0) -> Held:
+    """Add column `name`, counting from `after + 1` through partitions that are already in order.
+
+    The rows are written once, so that a retried task cannot renumber them. A row's id is its
+    position in its range plus the size of the ranges before.
+    """
+    ranked = rows.withColumn(name, F.monotonically_increasing_id())
     range_no = F.shiftright(name, POSITION_BITS).cast("int")
     position = F.col(name).bitwiseAND((1 << POSITION_BITS) - 1)
     held = scratch.hold(ranked, last_range=F.max(range_no))

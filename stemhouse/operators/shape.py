@@ -57,3 +57,11 @@ def with_constants(rows: DataFrame, **values: str | float | date | None) -> Data
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name, keeping repeats; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the rows' own columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name

@@ -16,11 +16,11 @@ MAX_BROADCAST_ROWS = 250_000
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a one-machine session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`. Only a one-process session may leave it unset."""
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="stemhouse-"))
     return context.getCheckpointDir()
