@@ -1,9 +1,11 @@
 """Grading the toxicity of documents by ordinal regression on their terms.
 
 A *term* is a lower-cased run of letters, or a stem of one, so that unseen forms of a word count
-too. A feature is how often a text uses a term for its length. Spark samples the labelled documents,
-finds the terms that go with toxicity and extracts their features; only that sparse matrix is fitted
-locally. Scoring is one pass without a shuffle.
+too. A term's *rate* is its count over the square root of the text's length: an abusive passage still
+shows in a long text, while stray words do not add up.
+
+Spark samples the labelled documents, finds the terms that go with toxicity and extracts their
+rates; only that sparse matrix is fitted locally. Scoring is one pass without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -23,8 +25,8 @@ from stemhouse.storage.scratch import Held, Scratch
 
 send_with_tasks(__name__)
 
-STEM_LENGTHS = (4, 5, 6, 7)
-# Rates are per hundred words, as if each text had this many more, so that one word is no verdict.
+STEM_LENGTHS = (3, 4, 5, 6, 7)
+# Every text counts as this much longer, so that one word in a short text is no verdict.
 SMOOTHING_WORDS = 100
 # A term must be this many times as common in toxic texts, with a G statistic of at least this.
 MIN_LIFT = 4
@@ -44,7 +46,7 @@ def train_toxicity(
     top_grade: int = 3,
     sample_size: int = 20_000,
     max_terms: int = 5_000,
-    penalty: float = 0.1,
+    penalty: float = 0.5,
 ) -> ToxicityModel:
     """Fit grades from 0, clean, to `top_grade` on at most `sample_size` labelled documents.
 
@@ -193,8 +195,8 @@ def _term_rates(texts: pa.Array, known: pa.Array) -> SparseRows:
     hit = hits[(np.cumsum(hits_of_word) - hits_of_word)[word_no[use]] + nth]
     cells, counts = np.unique(row[use] * len(known) + column[hit], return_counts=True)
     text_no, term_no = np.divmod(cells, max(len(known), 1))
-    lengths = np.bincount(row, minlength=len(texts)) + SMOOTHING_WORDS
-    return SparseRows(len(texts), text_no, term_no, 100 * counts / lengths[text_no])
+    lengths = 1 + np.bincount(row, minlength=len(texts)) / SMOOTHING_WORDS
+    return SparseRows(len(texts), text_no, term_no, counts / np.sqrt(lengths[text_no]))
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
