@@ -19,7 +19,8 @@ from stemhouse.llm.substrings import remove_repeated_passages
 from stemhouse.llm.tables import read_table
 from stemhouse.llm.tokens import ID, tokenizer_file
 from stemhouse.llm.toxicity import score_toxicity, train_toxicity
-from stemhouse.llm.url_filter import ListedRule, judge_urls, mine_block_rules
+from stemhouse.llm.url_filter import ListedRule, judge_urls, longest_fitting, mine_block_rules
+from stemhouse.llm.url_parts import url_host, url_path
 from stemhouse.llm.warc import read_archives, write_archives
 from stemhouse.storage.scratch import Scratch
 
@@ -69,13 +70,17 @@ def archived_captures(spark: SparkSession, sf_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by the listed rules or else by mined ones.
 
-    A page takes the labels of its id, and is bad if they call it toxic or of low quality.
+    Rules are mined from the pages whose id has labels. One is bad if those call it toxic or of low
+    quality, or if the list blocks it.
     """
     scratch = Scratch.for_session(spark)
     pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
     bad = F.max((F.col("quality") == 0) | (F.col("toxic") > 0)).alias("bad")
     labels = read_table(spark, sf_dir, "labels").groupBy(F.col("doc_id").alias("page_id")).agg(bad)
-    mined = mine_block_rules(pages.distinct().join(labels, "page_id"), scratch)
+    listed = longest_fitting(LISTED_RULES, url_host("url"), url_path("url"))["verdict"]
+    labelled = pages.distinct().join(labels, "page_id")
+    labelled = labelled.withColumn("bad", F.col("bad") | listed.eqNullSafe("block"))
+    mined = mine_block_rules(labelled, scratch)
     return judge_urls(pages, LISTED_RULES, mined, scratch).drop("url")
 
 

@@ -40,11 +40,24 @@ def url_tokens(url: Column | str) -> Column:
     return F.array_distinct(F.concat(*(tagged(part, text) for part, text in parts.items())))
 
 
+def longest_fitting(listed: Sequence[ListedRule], host: Column, path: Column) -> Column:
+    """The `rule` and `verdict` of the longest listed rule that fits, or null if none does."""
+    longest_first = sorted(listed, key=lambda rule: (-len(rule.host + rule.path), -len(rule.host)))
+    outcomes = (
+        F.when(
+            ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
+            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+        )
+        for rule in longest_first
+    )
+    return F.coalesce(*outcomes, F.lit(None).cast("struct<rule:string,verdict:string>"))
+
+
 def mine_block_rules(
     labelled: DataFrame,
     scratch: Scratch,
     min_support: float = 0.005,
-    min_urls: int = 5,
+    min_urls: int = 10,
     min_confidence: float = 0.8,
     basket_size: int = 6,
 ) -> DataFrame:
@@ -126,7 +139,7 @@ def judge_urls(
     return (
         pages.join(hits.as_join_side(), F.col("url") == F.col(url), "left")
         .withColumns({"host": url_host("url"), "path": url_path("url")})
-        .withColumn(fitting, _longest_fitting(listed, F.col("host"), F.col("path")))
+        .withColumn(fitting, longest_fitting(listed, F.col("host"), F.col("path")))
         .withColumns(verdicts)
         .drop(url, hit, fitting)
     )
@@ -137,15 +150,3 @@ def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     # Unlike explode, the outer form adds no filter that would compute the tokens a second time.
     postings = rows.withColumn("token", F.explode_outer("tokens"))
     return postings.join(rules, "token").where(F.size(F.array_except("items", "tokens")) == 0)
-
-
-def _longest_fitting(listed: Sequence[ListedRule], host: Column, path: Column) -> Column:
-    longest_first = sorted(listed, key=lambda rule: (-len(rule.host + rule.path), -len(rule.host)))
-    outcomes = (
-        F.when(
-            ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in longest_first
-    )
-    return F.coalesce(*outcomes, F.lit(None).cast("struct<rule:string,verdict:string>"))

@@ -68,7 +68,7 @@ def test_rules_match_brute_force_on_noisy_labels(spark, scratch):
         if sum(flags) >= 5 and sum(flags) / len(flags) >= 0.7:
             confident[items] = sum(flags)
     minimal = {a: n for a, n in confident.items() if not any(set(b) < set(a) for b in confident)}
-    mined = mine_block_rules(labelled, scratch, min_confidence=0.7).collect()
+    mined = mine_block_rules(labelled, scratch, min_urls=5, min_confidence=0.7).collect()
     assert minimal and {tuple(row["items"]): row.support for row in mined} == minimal
 
 
