@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ from stemhouse.storage.scratch import Held, Scratch
 
 send_with_tasks(__name__)
 
+# Of the commonest label.
 ROWS_PER_CELL = 32
 SAMPLES_PER_CENTROID = 8
 # The slacks to choose from. The last exceeds any squared distance within the index.
@@ -96,7 +98,8 @@ def _find_links(nodes: Held, search: Search, scratch: Scratch) -> DataFrame:
         return no_rows(nodes.rows.sparkSession, FINDINGS)
     sample = bounded_sample(nodes, search.sample_size, "label", "embedding").toArrow()
     units = _unit_vectors(sample["embedding"].combine_chunks())
-    wanted = math.ceil(math.sqrt(nodes.count / ROWS_PER_CELL))
+    top_share = pc.max(sample["label"].value_counts().field("counts")).as_py() / len(sample)
+    wanted = math.ceil(math.sqrt(top_share * nodes.count / ROWS_PER_CELL))
     centroids = min(wanted, math.ceil(len(units) / SAMPLES_PER_CENTROID))
     index = MultiIndex.fit(units, centroids, resolution=2 - 2 * search.threshold)
     slack = max(
@@ -152,7 +155,11 @@ def _slack_at_threshold(index: MultiIndex, units: np.ndarray, search: Search) ->
     sideways = others - units * (others * units).sum(axis=1, keepdims=True)
     sideways /= np.maximum(np.linalg.norm(sideways, axis=1, keepdims=True), 1e-12)
     turned = search.threshold * units + math.sqrt(1 - search.threshold**2) * sideways
-    return _slack_for(_slack_counts(index, units, turned), search.recall)
+    counts = 0
+    for rows in np.array_split(np.arange(len(units)), math.ceil(len(units) / ROWS_AT_ONCE)):
+        pairs = np.diag_indices(len(rows))
+        counts += _slack_counts(index.slack_needed(units[rows], turned[rows], pairs))
+    return _slack_for(counts, search.recall)
 
 
 def _slack_of_true_pairs(
@@ -177,16 +184,12 @@ def _audit(
             linked = asked @ units.T >= threshold
             linked &= np.array(queries["label"])[:, None] == labels
             linked &= np.array(queries["node"])[:, None] != nodes
-            for query in np.flatnonzero(linked.any(axis=1)):
-                partners = units[linked[query]]
-                counts += _slack_counts(index, np.broadcast_to(asked[query], partners.shape), partners)
+            counts += _slack_counts(index.slack_needed(asked, units, np.nonzero(linked)))
     yield pa.record_batch({"slack_no": np.flatnonzero(counts), "pairs": counts[counts > 0]})
 
 
-def _slack_counts(index: MultiIndex, vectors: np.ndarray, partners: np.ndarray) -> np.ndarray:
-    """For each of `SLACKS`, how many of the pairs it is the least to bring together."""
-    blocks = (slice(at, at + ROWS_AT_ONCE) for at in range(0, len(vectors), ROWS_AT_ONCE))
-    needed = np.concatenate([index.slack_needed(vectors[rows], partners[rows]) for rows in blocks])
+def _slack_counts(needed: np.ndarray) -> np.ndarray:
+    """For each of `SLACKS`, how many pairs it is the least to bring together."""
     return np.bincount(np.searchsorted(SLACKS, needed), minlength=len(SLACKS))
 
 

@@ -37,14 +37,13 @@ class MultiIndex:
         first, second = np.array_split(vectors, 2, axis=1)
         return _detours(first, self.first), _detours(second, self.second)
 
-    def slack_needed(self, vectors: np.ndarray, partners: np.ndarray) -> np.ndarray:
-        """For each pair, the least slack with which the one of the lower home visits the other."""
-        sides = [self.detours(vectors), self.detours(partners)]
-        homes = [(first.argmin(axis=1), second.argmin(axis=1)) for first, second in sides]
-        rows = np.arange(len(vectors))
-        there, back = (
-            first[rows, i] + second[rows, j] for (first, second), (i, j) in zip(sides, homes[::-1])
-        )
+    def slack_needed(
+        self, vectors: np.ndarray, partners: np.ndarray, pairs: tuple[np.ndarray, np.ndarray]
+    ) -> np.ndarray:
+        """For each pair of row numbers, the least slack by which the lower home visits the higher."""
+        sides = [(*self.detours(vectors), pairs[0]), (*self.detours(partners), pairs[1])]
+        homes = [(a.argmin(axis=1)[rows], b.argmin(axis=1)[rows]) for a, b, rows in sides]
+        there, back = (a[rows, i] + b[rows, j] for (a, b, rows), (i, j) in zip(sides, homes[::-1]))
         return np.where(self._cell(*homes[0]) < self._cell(*homes[1]), there, back)
 
     def visit(self, vectors: np.ndarray, slack: float) -> tuple[np.ndarray, np.ndarray]:
