@@ -74,28 +74,20 @@ def pack_pieces(pieces: DataFrame, scratch: Scratch, sequence_length: int = 2048
     Only `length` decides the plan. Pieces of one length are taken by `doc_id` and `start`, and
     those that tie on these too take their places in any order.
     """
-    held = scratch.hold(pieces, shortest=F.min("length"), longest=F.max("length"))
-    if held.count and not 0 < held.metrics["shortest"] <= held.metrics["longest"] <= sequence_length:
+    number = unused_name(pieces, "piece_no")
+    held = scratch.hold(
+        pieces.drop("sequence_id", "offset").withColumn(number, F.monotonically_increasing_id())
+    ).rows
+    histogram = dict(held.groupBy("length").count().collect())
+    if not set(histogram) <= set(range(1, sequence_length + 1)):
         raise ValueError(f"pieces must have from 1 to {sequence_length} tokens")
-    plan = plan_packs(dict(held.rows.groupBy("length").count().collect()), sequence_length)
 
-    rank, block, place = (unused_name(pieces, name) for name in ("rank", "block", "place"))
-    ranked = number_rows(held.rows, rank, [F.desc("length"), "doc_id", "start"], scratch, after=-1)
-    # Blocks of ranks make the range lookup an equi-join, with at most two rows per placement.
-    width = max(math.ceil(held.count / max(len(plan), 1)), 1)
-    columns = np.array(plan, np.int64).reshape(-1, len(Placement._fields)).T
-    places = pieces.sparkSession.createDataFrame(pa.table(list(columns), Placement._fields)).select(
-        F.expr(f"explode(sequence(first_rank div {width}, (first_rank + count - 1) div {width}))"),
-        F.struct(*Placement._fields),
-    )
-    nth = F.col(rank) - F.col(place)["first_rank"]
-    found = (F.expr(f"{rank} div {width}") == F.col(block)) & (nth >= 0)
-    placed = ranked.rows.join(
-        F.broadcast(places.toDF(block, place)), found & (nth < F.col(place)["count"])
-    )
-    return placed.withColumns(
-        {"sequence_id": F.col(place)["first_sequence"] + nth, "offset": F.col(place)["offset"]}
-    ).drop(rank, block, place)
+    # Only a few numbers per piece are ranked. Its ids move once, in the last join.
+    order = [F.desc("length"), "doc_id", "start"]
+    slim = held.select("length", "doc_id", "start", number)
+    ranked = number_rows(slim, "rank", order, scratch, after=-1).rows
+    placed = _with_places(ranked, plan_packs(histogram, sequence_length))
+    return held.join(placed.select(number, "sequence_id", "offset"), number).drop(number)
 
 
 def assemble_sequences(packed: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -139,3 +131,19 @@ def plan_packs(histogram: Mapping[int, int], sequence_length: int) -> list[Place
             if count < packs:
                 heappush(patterns, (used, first + count, packs - count))
     return plan
+
+
+def _with_places(ranked: DataFrame, plan: list[Placement]) -> DataFrame:
+    """Add the `sequence_id` and `offset` that the plan gives each `rank`."""
+    # Blocks of ranks make the range lookup an equi-join, with at most two rows per placement.
+    width = math.ceil(sum(place.count for place in plan) / len(plan)) if plan else 1
+    columns = np.array(plan, np.int64).reshape(-1, len(Placement._fields)).T
+    blocks = F.expr(f"sequence(first_rank div {width}, (first_rank + count - 1) div {width})")
+    places = ranked.sparkSession.createDataFrame(pa.table(list(columns), Placement._fields))
+    nth = F.col("rank") - F.col("first_rank")
+    return (
+        ranked.withColumn("block", F.expr(f"rank div {width}"))
+        .join(F.broadcast(places.withColumn("block", F.explode(blocks))), "block")
+        .where((nth >= 0) & (nth < F.col("count")))
+        .withColumn("sequence_id", F.col("first_sequence") + nth)
+    )

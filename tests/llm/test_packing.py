@@ -53,7 +53,13 @@ def test_the_histogram_plan_equals_placing_pieces_one_by_one(seed):
 
 
 def test_the_plan_does_not_grow_with_the_corpus():
-    assert len(plan_packs({5: 10**12, 3: 10**12, 1: 7}, 8)) == 3
+    small, huge = (plan_packs({5: count, 3: count, 1: 7}, 8) for count in (10, 10**12))
+    assert len(small) == len(huge) == 9
+
+
+def test_one_very_common_length_still_fills_its_sequences():
+    plan = plan_packs({2: 4000}, 8)
+    assert max(place.first_sequence + place.count for place in plan) == 1000
 
 
 def test_odd_rows_are_packed_and_assembled_without_loss(spark, scratch):
@@ -61,10 +67,10 @@ def test_odd_rows_are_packed_and_assembled_without_loss(spark, scratch):
     texts = [*ODD_TEXTS, prose(random, 5000), *(prose(random, size) for size in range(60))]
     rows = [*enumerate(texts), (3, "one"), (3, "one"), (None, "nameless")]
     pieces = cut_pieces(documents_of(spark, rows, "start"), tokenizer_file(TRAINING_TOKENIZER), 64)
-    packed = pack_pieces(with_clashes(pieces, "rank", "place", "tie", "offset"), scratch, 64)
+    packed = pack_pieces(with_clashes(pieces, "rank", "piece_no", "tie", "offset"), scratch, 64)
     assert_same_rows(packed.select(pieces.columns), pieces_by_library(rows, 64))
     assert max(sequence_lengths(packed.collect())) == 64
-    assert_same_rows(packed.select("rank", "place", "tie").distinct(), [("own",) * 3])
+    assert_same_rows(packed.select("rank", "piece_no", "tie").distinct(), [("own",) * 3])
 
     expected = defaultdict(bytes)
     for piece in packed.orderBy("offset").collect():
