@@ -94,7 +94,7 @@ def read_text_as_cells(spark: SparkSession, folder: str, width: int) -> DataFram
 def workbooks_to_csv(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Convert every good workbook to delimited text, and return the cells that the text holds."""
     sources = Sources(spark, data_dir)
-    warehouse = Warehouse.for_sources(sources, root)
+    warehouse = Warehouse(spark, root)
     books = read_good_files(sources, read_specs(), warehouse, "conversion")
     folder = warehouse.path("exports/workbooks")
     rows = rows_once_per_file(books, unanimous=False)
@@ -107,6 +107,6 @@ def delimited_round_trip(
 ) -> DataFrame:
     """Export a table as delimited text, and return what the text reads back as."""
     sources = Sources(spark, data_dir)
-    folder = Warehouse.for_sources(sources, root).path(f"exports/{table}")
+    folder = Warehouse(spark, root).path(f"exports/{table}")
     write_delimited(sources[table], folder)
     return read_delimited(spark, folder, sources[table].schema)

@@ -90,7 +90,7 @@ def schema_of(fields: Sequence[Field]) -> StructType:
 def infer_feed_schemas(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Infer each feed's columns from all its workbooks, and create an empty table for each."""
     sources, specs = Sources(spark, data_dir), read_specs()
-    warehouse = Warehouse.for_sources(sources, root)
+    warehouse = Warehouse(spark, root)
     books = read_good_files(sources, specs, warehouse, "inference")
     profile = Scratch.for_session(spark).hold(profile_headers(books)).rows
 

@@ -68,7 +68,7 @@ def variety_season_clusters(
     clustered = with_cluster(profiles, clusters)
 
     mean_profile = F.array(*(F.avg(F.element_at("profile", month)) for month in MONTHS))
-    table = Warehouse.for_sources(sources, root).table("season_clusters", CLUSTERS)
+    table = Warehouse(spark, root).table("season_clusters", CLUSTERS)
     table.reload(
         clustered.groupBy("cluster_id").agg(
             F.count("*").alias("varieties"), mean_profile.alias("mean_profile")

@@ -89,7 +89,7 @@ def iso_calendar_corrections(
 ) -> DataFrame:
     """Store a correct ISO calendar, and list the dates the supplied one lacks or gets wrong."""
     sources = Sources(spark, data_dir)
-    table = Warehouse.for_sources(sources, root).table("dim_calendar", SCHEMAS["week_calendar"])
+    table = Warehouse(spark, root).table("dim_calendar", SCHEMAS["week_calendar"])
     table.reload(generate_iso_calendar(spark, *searched_years(as_of)))
 
     week = F.struct(*WEEK_COLUMNS)

@@ -102,7 +102,7 @@ def estimate_fact_refresh(
 ) -> DataFrame:
     """Build the estimate fact from every dated forecast, refresh it later, and return it."""
     sources = Sources(spark, data_dir)
-    warehouse = Warehouse.for_sources(sources, root)
+    warehouse = Warehouse(spark, root)
     dated = having(sources["daily_estimates"], "production_date")
     warehouse.fact_estimate.reload(estimate_rows(dated, sources, built_at))
     refresh_estimates(sources, warehouse, as_of)
@@ -120,7 +120,7 @@ def projection_fact_refresh(
 ) -> DataFrame:
     """Refresh the projection fact once per (run time, start date), and return it as stored."""
     sources = Sources(spark, data_dir)
-    warehouse = Warehouse.for_sources(sources, root)
+    warehouse = Warehouse(spark, root)
     for as_of, start in runs:
         refresh_projections(sources, warehouse, as_of, start)
     return warehouse.fact_projection.read()

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from datetime import date, datetime
+from functools import partial
 from itertools import pairwise
 from logging import getLogger
 
@@ -33,7 +34,7 @@ def append_with_row_ids(
     """Append movements in batches, with dense row ids that continue from load to load."""
     sources = Sources(spark, data_dir)
     schema = f"row_id bigint, {SCHEMAS['movements']}"
-    table = Warehouse.for_sources(sources, root).insert_only("numbered_movements", schema)
+    table = Warehouse(spark, root).insert_only("numbered_movements", schema)
     for batch in arrival_batches(sources["movements"], cuts):
         table.append_numbered(batch, "row_id", order=["movement_id"])
     return table.read().drop("load_no")
@@ -51,9 +52,9 @@ def delete_movement_slice(
     onwards go, and then everything worked before 2020.
     """
     sources = Sources(spark, data_dir)
-    warehouse = Warehouse.for_sources(sources, root)
-    layout = by_date("work_date", warehouse.grain)
-    table = warehouse.table("movements", SCHEMAS["movements"], layout)
+    warehouse = Warehouse(spark, root)
+    layout = partial(by_date, "work_date")
+    table = warehouse.periodic_table("movements", SCHEMAS["movements"], layout)
     table.reload(sources["movements"])
     if deletes is None:
         deletes = [

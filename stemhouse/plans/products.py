@@ -133,7 +133,7 @@ def product_dimension_load(
 ) -> DataFrame:
     """Flatten the variety catalogue into the product dimension, and return it as stored."""
     sources = Sources(spark, data_dir)
-    warehouse = Warehouse.for_sources(sources, root)
+    warehouse = Warehouse(spark, root)
     load_products(sources, warehouse)
     return warehouse.dim_product.read().drop("load_no")
 

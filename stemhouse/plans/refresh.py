@@ -156,7 +156,7 @@ def warehouse_refresh(
 ) -> DataFrame:
     """Run all table loads in two sittings, the second resuming the first; return control totals."""
     sources = Sources(spark, data_dir)
-    warehouse = Warehouse.for_sources(sources, root)
+    warehouse = Warehouse(spark, root)
     refresh_warehouse(sources, warehouse, as_of, ALL_JOBS[:stop_after])
     refresh_warehouse(sources, warehouse, as_of)
     return control_totals(warehouse)

@@ -18,7 +18,7 @@ def soil_tension_vs_production(
 ) -> DataFrame:
     """Each farm's weekly soil tension beside its stems in the same and the following week."""
     sources, spec = Sources(spark, data_dir), standard_feed("TENSIOMETRIA")
-    books = read_good_files(sources, [spec], Warehouse.for_sources(sources, root), "soil_report")
+    books = read_good_files(sources, [spec], Warehouse(spark, root), "soil_report")
     readings = having(typed_rows(books, spec), "reading_date", "farm", "tension_kpa").select(
         "farm", week_start(F.col("reading_date")).alias("week_start"), "tension_kpa"
     )

@@ -39,6 +39,9 @@ class InsertOnlyTable:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.location.uri)
 
+    def count(self) -> int:
+        return self.read().count()
+
     def append(self, batch: DataFrame, load_no: int | None = None) -> int:
         """Add the batch, unless it is empty, and return its row count.
 

@@ -1,6 +1,6 @@
 """How the rows of a table are filed into partitions, the unit that a change rewrites."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
 
@@ -8,9 +8,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stemhouse.functions.dates import date_key
+from stemhouse.operators.shape import quoted
 
 NULL_PARTITION = -1
-GIB = 1 << 30
+KEY_BUCKETS = 64
+# Lines of other years and weeks share the null partition, so that slips of the pen add no folders.
+FILED_YEARS, FILED_WEEKS = (2000, 2099), (1, 53)
 
 
 class Grain(Enum):
@@ -20,34 +23,26 @@ class Grain(Enum):
     DAY = "day"
     HOUR = "hour"
 
-    @classmethod
-    def fitting(cls, source_bytes: int) -> "Grain":
-        """The finest grain at which a year or two of data still fills whole Parquet files."""
-        if source_bytes < 32 * GIB:
-            return cls.MONTH
-        return cls.DAY if source_bytes < 1024 * GIB else cls.HOUR
-
 
 @dataclass(frozen=True)
 class Layout:
     """A partition column `name`, whose number `rule` derives from the table's `columns`.
 
-    A rule over one column never decreases as the column grows, so a range of values is a range
-    of partitions. A `coarse` layout has a few dozen partitions at most.
+    A rule over periods never decreases as time goes on, so a range of values is a range
+    of partitions. Rows for which the rule gives null have a partition of their own.
     """
 
     name: str
     columns: tuple[str, ...]
     rule: Callable[..., Column]
-    coarse: bool = False
 
     def partition_of(self, *values: Column) -> Column:
         """The partition of the given values, or of the current row if none are given."""
-        number = self.rule(*(values or map(F.col, self.columns)))
+        number = self.rule(*(values or (F.col(quoted(name)) for name in self.columns)))
         return F.coalesce(number.cast("bigint"), F.lit(NULL_PARTITION))
 
 
-WHOLE = Layout("by_nothing", (), lambda: F.lit(0), coarse=True)
+WHOLE = Layout("by_nothing", (), lambda: F.lit(0))
 
 
 def by_time(column: str, grain: Grain) -> Layout:
@@ -66,12 +61,23 @@ def by_date(column: str, grain: Grain) -> Layout:
 def by_date_key(column: str, grain: Grain) -> Layout:
     """Partition on a `yyyyMMdd` column, by day at the finest."""
     if grain is Grain.MONTH:
-        return Layout("by_month", (column,), lambda key: F.floor(key / 100), coarse=True)
+        return Layout("by_month", (column,), lambda key: F.floor(key / 100))
     return Layout("by_day", (column,), lambda key: key)
 
 
 def by_week(year: str, week: str, grain: Grain) -> Layout:
-    """Partition weekly lines: by year where facts go by month, otherwise by week."""
+    """Partition weekly lines: by year at the monthly grain, otherwise by week."""
+
+    def filed(number: Column, bounds: tuple[int, int]) -> Column:
+        return F.when(number.between(*bounds), number)
+
     if grain is Grain.MONTH:
-        return Layout("by_year", (year,), lambda number: number, coarse=True)
-    return Layout("by_week", (year, week), lambda y, w: y.cast("bigint") * 100 + w)
+        return Layout("by_year", (year,), lambda y: filed(y, FILED_YEARS))
+    return Layout(
+        "by_week", (year, week), lambda y, w: filed(y, FILED_YEARS) * 100 + filed(w, FILED_WEEKS)
+    )
+
+
+def by_key(keys: Sequence[str]) -> Layout:
+    """Partition on a hash of the key, for a table that has no period."""
+    return Layout("by_key", tuple(keys), lambda *parts: F.pmod(F.xxhash64(*parts), KEY_BUCKETS))

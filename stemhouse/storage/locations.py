@@ -1,5 +1,7 @@
 """Folder listings and marker files, on any file system that Spark itself can reach."""
 
+import re
+
 from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
@@ -35,6 +37,15 @@ class Location:
         joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
         return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
+    def holds(self, glob: str) -> bool:
+        """Whether any path below this folder matches the pattern."""
+        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.uri)
+        pattern = self._java("org.apache.hadoop.fs.Path")(f"{literal}/{glob}")
+        return bool(self._files.globStatus(pattern))
+
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def numbered(self, column: str) -> set[int]:
         """The numbers of the partition folders `column=<number>` inside this folder."""
         prefix = f"{column}="

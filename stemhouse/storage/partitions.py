@@ -7,6 +7,7 @@ marked ready; if publishing it is interrupted, the next change starts by publish
 
 import json
 from collections.abc import Collection, Sequence
+from math import inf
 from secrets import randbits
 from uuid import uuid4
 
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from stemhouse.operators.shape import conform, no_rows
 from stemhouse.session import run_concurrently
-from stemhouse.storage.layouts import Layout
+from stemhouse.storage.layouts import NULL_PARTITION, Layout
 from stemhouse.storage.locations import Location
 from stemhouse.storage.scratch import Held, Scratch
 
@@ -25,6 +26,14 @@ STAGING = "_staging"
 READY, DONE = "ready.json", "done.json"
 
 
+def write_partitions(rows: DataFrame, uri: str, mode: str, *columns: str) -> None:
+    """Append to or overwrite just the partitions that the rows fall into."""
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    # Under the default attempt id, this job would also commit the tasks of a killed one.
+    writer = writer.option("mapreduce.job.application.attempt.id", randbits(31))
+    writer.parquet(uri, mode=mode, partitionBy=list(columns))
+
+
 class Partitions:
     """The `<layout>=<number>` folders of one table, which any Parquet reader can read."""
 
@@ -48,12 +57,12 @@ class Partitions:
             self.publish(change)
         return self.stored()
 
-    def read_all(self, first: int | None = None) -> DataFrame:
-        """All rows, or at least those from partition `first` on.
+    def read_all(self, first: float = -inf, last: float = inf) -> DataFrame:
+        """All rows, or at least those of partitions `first` through `last` and of the null one.
 
         Reading never writes: an interrupted change only shows as if it had been finished.
         """
-        stored = {number for number in self.stored() if first is None or number >= first}
+        stored = {n for n in self.stored() if first <= n <= last or n == NULL_PARTITION}
         if change := self._interrupted_change():
             staged, replaced = self._open(change)
             return self.read(stored - replaced).unionByName(staged)
@@ -70,28 +79,26 @@ class Partitions:
     def write(self, rows: DataFrame, mode: str) -> tuple[int, set[int]]:
         """Write rows into their partitions, and return their count and those partitions.
 
-        With few partitions every task writes into each, which needs no shuffle. With many that
-        would give tiny files, so rows are rebalanced first; a hot partition still gets many tasks.
+        Rows are rebalanced first, so that files are not tiny; a hot partition gets many tasks.
         """
         name, seen = self.layout.name, Observation()
         rows = conform(rows, self.schema).withColumn(name, self.layout.partition_of())
-        if not self.layout.coarse:
-            rows = rows.hint("rebalance", name)
+        rows = rows.hint("rebalance", name)
         rows = rows.observe(seen, F.count("*").alias("count"), F.collect_set(name).alias("numbers"))
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        # Under the default attempt id, this job would also commit the tasks of a killed one.
-        writer = writer.option("mapreduce.job.application.attempt.id", randbits(31))
-        writer.parquet(self.location.uri, mode=mode, partitionBy=name)
+        write_partitions(rows, self.location.uri, mode, name)
         figures = seen.get
         return figures["count"], set(figures["numbers"])
 
     def empty(self, numbers: Collection[int]) -> None:
-        """Make partitions hold no rows. Dynamic overwrite cannot, as it skips such a partition."""
+        """Leave partitions without data files. Dynamic overwrite cannot, as it skips them."""
 
         def write_nothing(number: int) -> None:
-            no_rows(self.spark, self.schema).write.parquet(self._folder(number), mode="overwrite")
+            # Unlike a plain write, a partitioned one makes no file for no rows.
+            writer = no_rows(self.spark, "a int, b int").write.partitionBy("a").mode("overwrite")
+            writer.option("partitionOverwriteMode", "static").parquet(self._folder(number))
 
-        run_concurrently(self.spark, write_nothing, numbers)
+        filled = (n for n in numbers if self.location.holds(f"{self.layout.name}={n}/[^_.]*"))
+        run_concurrently(self.spark, write_nothing, filled)
 
     def publish(self, change: Location) -> None:
         """Copy a ready change into the table. Doing so twice does no harm."""

@@ -52,7 +52,7 @@ class Scratch(Location):
     def for_session(cls, spark: SparkSession) -> "Scratch":
         """Scratch space that backs a returned DataFrame, and so lasts until Spark shuts down."""
         scratch = cls(spark)
-        scratch._files.mkdirs(scratch._path)
+        scratch.make_folder()
         scratch._files.deleteOnExit(scratch._path)
         return scratch
 

@@ -1,6 +1,6 @@
 """Parquet tables in which slices and keys are replaced by rewriting their partitions."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +9,13 @@ from pyspark.sql.types import StructType
 from stemhouse.operators.changes import all_of, delete_where
 from stemhouse.operators.joins import anti_join, semi_join
 from stemhouse.operators.shape import as_schema, conform
-from stemhouse.storage.layouts import NULL_PARTITION, WHOLE, Layout
+from stemhouse.storage.layouts import WHOLE, Layout
 from stemhouse.storage.partitions import STAGING, Change, Partitions
 from stemhouse.storage.scratch import Scratch
 
+# The lowest and highest value that some columns have in the rows looked for.
+Bounds = Mapping[str, tuple[int, int]]
+
 
 class Table:
     """A refreshable table, with one writer at a time.
@@ -35,11 +38,17 @@ class Table:
         """The stored rows; none if the table is missing."""
         return self.partitions.read_all()
 
+    def settled(self) -> DataFrame:
+        """The stored rows, for a writer whose batch depends on them."""
+        return self.partitions.read(self.partitions.settle())
+
+    def count(self) -> int:
+        return self.read().count()
+
     def read_from(self, column: str, low: Column) -> DataFrame:
         """The rows whose `column` is at least `low`. The layout's own column prunes partitions."""
-        is_layout = self.layout.columns == (column,)
-        first = self._partitions_of([low])[0] if is_layout else None
-        return self.partitions.read_all(first).where(F.col(column) >= low)
+        first = self._partitions_of([low]) if self.layout.columns == (column,) else ()
+        return self.partitions.read_all(*first).where(F.col(column) >= low)
 
     def neighbours(self, batch: DataFrame) -> DataFrame:
         """The stored rows of the partitions that the batch falls into."""
@@ -53,8 +62,9 @@ class Table:
         parent = self.location.uri.rpartition("/")[0]
         with Scratch(self.spark, f"{parent}/{STAGING}") as scratch:
             draft = Table(self.spark, f"{scratch.uri}/table", self.schema, self.layout)
-            if rows is None or not draft.append(rows):
-                draft.partitions.empty([NULL_PARTITION])
+            draft.location.make_folder()
+            if rows is not None:
+                draft.append(rows)
             draft.location.rename(self.location)
 
     def append(self, batch: DataFrame) -> int:
@@ -80,7 +90,7 @@ class Table:
         """
         (column,) = map(F.col, self.layout.columns)
         inside = column >= low if high is None else column.between(low, high)
-        ends = self._partitions_of([low] if high is None else [low, high])
+        ends = self._partitions_of([low]) if high is None else self._partitions_of([low], [high])
         with Change(self.partitions) as change:
             replaced = {n for n in change.stored if n >= ends[0] and (high is None or n <= ends[1])}
             if not replaced:
@@ -90,10 +100,15 @@ class Table:
                 change.commit(replaced)
             return count
 
-    def replace_where(self, batch: DataFrame, conditions: Sequence[Column]) -> int:
-        """Replace the rows that meet all conditions."""
+    def replace_where(
+        self, batch: DataFrame, conditions: Sequence[Column], within: Bounds | None = None
+    ) -> int:
+        """Replace the rows that meet all conditions.
+
+        If those are known to lie `within` bounds on the layout's columns, no others are searched.
+        """
         with Change(self.partitions) as change:
-            replaced = self.partitions.count_rows(self.read().where(all_of(conditions)))
+            replaced = self._matches(conditions, within)
             if not replaced:
                 return self.append(batch)
             if count := change.stage(batch).count:
@@ -120,20 +135,23 @@ class Table:
             return new.count
 
     def update_where(
-        self, conditions: Sequence[Column], update: Callable[[DataFrame], DataFrame]
+        self,
+        conditions: Sequence[Column],
+        update: Callable[[DataFrame], DataFrame],
+        within: Bounds | None = None,
     ) -> int:
         """Pass the rows that meet all conditions through `update`; return how many there were."""
         with Change(self.partitions) as change:
-            if matches := self.partitions.count_rows(self.read().where(all_of(conditions))):
+            if matches := self._matches(conditions, within):
                 stored = self.partitions.read(matches)
                 updated = conform(update(stored.where(all_of(conditions))), self.schema)
                 change.stage(delete_where(stored, conditions).unionByName(updated))
                 change.commit(matches)
             return sum(matches.values())
 
-    def delete_where(self, conditions: Sequence[Column]) -> int:
+    def delete_where(self, conditions: Sequence[Column], within: Bounds | None = None) -> int:
         """Delete the rows that meet all conditions; return how many there were."""
-        return self.update_where(conditions, lambda doomed: doomed.limit(0))
+        return self.update_where(conditions, lambda doomed: doomed.limit(0), within)
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
         """Rewrite the partitions that the batch falls into as `combine(their rows, batch)`.
@@ -152,7 +170,13 @@ class Table:
                     self.append(merged)
             return held.count
 
-    def _partitions_of(self, constants: Sequence[Column]) -> tuple[int, ...]:
-        """The partitions of constant values, which the optimizer works out without a job."""
-        one_row = self.spark.sql("VALUES (0)")
-        return one_row.select(*map(self.layout.partition_of, constants)).first()
+    def _matches(self, conditions: Sequence[Column], within: Bounds | None) -> dict[int, int]:
+        """How many rows meet all conditions, by partition."""
+        corners = zip(*(map(F.lit, within[name]) for name in self.layout.columns)) if within else ()
+        searched = self.partitions.read_all(*self._partitions_of(*corners))
+        return self.partitions.count_rows(searched.where(all_of(conditions)))
+
+    def _partitions_of(self, *rows: Sequence[Column]) -> tuple[int, ...]:
+        """The partitions of rows of constants, which the optimizer works out without a job."""
+        numbers = (self.layout.partition_of(*constants) for constants in rows)
+        return self.spark.sql("VALUES (0)").select(*numbers).first() if rows else ()

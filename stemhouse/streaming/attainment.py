@@ -1,5 +1,7 @@
 """Following live how far each farm has come towards the day's estimate."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +28,8 @@ ATTAINMENT = (
 
 def attainment_table(warehouse: Warehouse) -> Table:
     """Progress per farm and day. `last_arrival` and `batch_id` say how far a row has been taken."""
-    return warehouse.table("estimate_attainment", ATTAINMENT, by_date("work_date", warehouse.grain))
+    layout = partial(by_date, "work_date")
+    return warehouse.periodic_table("estimate_attainment", ATTAINMENT, layout)
 
 
 def advance(

@@ -1,5 +1,7 @@
 """Landing each movement exactly once, though the source delivers some twice."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,8 +14,8 @@ from stemhouse.warehouse import Warehouse
 
 
 def landed_table(warehouse: Warehouse) -> Table:
-    layout = by_time("arrived_ts", warehouse.grain)
-    return warehouse.table("landed_movements", SCHEMAS["movements"], layout)
+    layout = partial(by_time, "arrived_ts")
+    return warehouse.periodic_table("landed_movements", SCHEMAS["movements"], layout)
 
 
 def land_movements(movements: DataFrame, table: Table) -> int:

@@ -1,9 +1,12 @@
 """The tables of the warehouse: their columns, and how each is partitioned."""
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from stemhouse.sources.tables import BUDGET_LINE, SCHEMAS, Sources
+from stemhouse.sources.tables import BUDGET_LINE, SCHEMAS
 from stemhouse.storage import layouts
 from stemhouse.storage.dimension import Dimension
 from stemhouse.storage.insert_only import InsertOnlyTable
@@ -12,6 +15,8 @@ from stemhouse.storage.locations import Location
 from stemhouse.storage.scratch import Scratch
 from stemhouse.storage.table import Table
 
+GRAIN_SETTING = "spark.stemhouse.grain"
+
 FACT_PRODUCTION = (
     "date_key int, hour int, movement_type_id string, stems bigint, movement_kind string, "
     "grade_id bigint, postharvest_id bigint, variety_id bigint, company_id bigint, geo_id bigint, "
@@ -38,24 +43,17 @@ DIM_PRODUCT = (
 
 
 class Warehouse:
-    """One folder per table under `root`.
+    """One folder per table under `root`. Without a root, the warehouse lasts for the session.
 
-    `grain` sets the partition size of a new warehouse. An existing one keeps the grain it has.
+    A new table's partitions cover the period that the Spark setting `spark.stemhouse.grain.<table>`
+    names, or else `grain`, or else `spark.stemhouse.grain`, or else a month. A stored table keeps
+    the partitions that it has.
     """
 
-    def __init__(self, spark: SparkSession, root: str, grain: Grain = Grain.DAY):
+    def __init__(self, spark: SparkSession, root: str | None = None, grain: Grain | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/")
-        setting = Location(spark, self.path("_grain"))
-        if not setting.exists():
-            setting.write_text(grain.value)
-        self.grain = Grain(setting.read_text())
-
-    @classmethod
-    def for_sources(cls, sources: Sources, root: str | None = None) -> "Warehouse":
-        """A warehouse whose grain suits the sources. Without `root`, it lasts for the session."""
-        root = root or Scratch.for_session(sources.spark).uri
-        return cls(sources.spark, root, Grain.fitting(sources.size("movements")))
+        self.root = str(root or Scratch.for_session(spark).uri).rstrip("/")
+        self.grain = grain or Grain(spark.conf.get(GRAIN_SETTING, Grain.MONTH.value))
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -63,17 +61,28 @@ class Warehouse:
     def table(self, name: str, schema: StructType | str, layout: Layout = WHOLE) -> Table:
         return Table(self.spark, self.path(name), schema, layout)
 
+    def periodic_table(
+        self, name: str, schema: StructType | str, layout_at: Callable[[Grain], Layout]
+    ) -> Table:
+        """A table that is partitioned by time, at its own grain."""
+        grain = Grain(self.spark.conf.get(f"{GRAIN_SETTING}.{name}", self.grain.value))
+        return self._as_stored(name, schema, [layout_at(each) for each in (grain, *Grain)])
+
     def hourly_table(self, name: str, schema: StructType | str) -> Table:
         """A table of totals per `system_hour`."""
-        return self.table(name, schema, layouts.by_time("system_hour", self.grain))
+        return self.periodic_table(name, schema, partial(layouts.by_time, "system_hour"))
 
     def daily_table(self, name: str, schema: StructType | str) -> Table:
         """A table of figures per `date_key`."""
-        return self.table(name, schema, layouts.by_date_key("date_key", self.grain))
+        return self.periodic_table(name, schema, partial(layouts.by_date_key, "date_key"))
 
     def weekly_table(self, name: str, schema: StructType | str) -> Table:
         """A table of lines per `iso_year` and `iso_week`."""
-        return self.table(name, schema, layouts.by_week("iso_year", "iso_week", self.grain))
+        return self.periodic_table(name, schema, partial(layouts.by_week, "iso_year", "iso_week"))
+
+    def keyed_table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> Table:
+        """A table without a period, whose rows are replaced by key."""
+        return self._as_stored(name, schema, [layouts.by_key(keys), WHOLE])
 
     def insert_only(self, name: str, schema: StructType | str) -> InsertOnlyTable:
         return InsertOnlyTable(self.spark, self.path(name), schema)
@@ -110,3 +119,10 @@ class Warehouse:
     def budget_staging(self) -> Table:
         """Budget lines from workbooks and elsewhere; `source` is the file a line came from."""
         return self.weekly_table("budget_staging", f"{SCHEMAS['budget_staging']}, source string")
+
+    def _as_stored(self, name: str, schema: StructType | str, choices: Sequence[Layout]) -> Table:
+        """The table in the layout that its folders have, or in the first if it has none."""
+        folders = Location(self.spark, self.path(name)).names()
+        filed_by = {folder.partition("=")[0] for folder in folders}
+        stored = (layout for layout in choices if layout.name in filed_by)
+        return self.table(name, schema, next(stored, choices[0]))
