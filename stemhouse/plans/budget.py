@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from stemhouse.conventions import DEFAULT_RUN_TIME, PLACEHOLDER_DATE, SYSTEM_ORIGIN
 from stemhouse.functions.dates import parse_timestamp
+from stemhouse.operators.joins import anti_join
 from stemhouse.operators.shape import conform, with_constants
+from stemhouse.plans.budget_extract import computed_extract
 from stemhouse.plans.calendar import searched_years, week_middles
 from stemhouse.sources.tables import Sources
-from stemhouse.storage.table import Table
+from stemhouse.storage.layouts import FILED_WEEKS
+from stemhouse.storage.table import Bounds, Table
 from stemhouse.warehouse import FACT_BUDGET, Warehouse
 
 # A new batch supersedes everything sent before for the same values of these columns.
@@ -50,13 +53,29 @@ def refresh_budget(
         raise BadDatesError(f"cannot read the projected date {example.projected_date!r}")
 
     quarantine = warehouse.budget_quarantine
-    quarantined = quarantine.replace_where(with_constants(bad, run_ts=as_of), [this_year])
-    loaded = warehouse.fact_budget.replace_where(budget_rows(extract, as_of), [this_year])
+    quarantined = replace_year(quarantine, with_constants(bad, run_ts=as_of), as_of.year)
+    loaded = replace_year(warehouse.fact_budget, budget_rows(extract, as_of), as_of.year)
     if loaded and not quarantined:
-        quarantine.delete_where([this_year])
+        quarantine.delete_where([this_year], _weeks_of(as_of.year))
     return loaded
 
 
+def refresh_computed_budget(sources: Sources, warehouse: Warehouse, as_of: datetime) -> int:
+    """Replace the run's year in the budget fact with its production so far and then projections."""
+    extract = computed_extract(sources, as_of, (as_of.year, as_of.year))
+    batch = with_constants(extract, origin=SYSTEM_ORIGIN, run_ts=as_of)
+    return replace_year(warehouse.fact_budget, batch, as_of.year)
+
+
+def replace_year(table: Table, batch: DataFrame, year: int) -> int:
+    """Replace one year of a weekly table, opening only that year's partitions."""
+    return table.replace_where(batch, [F.col("iso_year") == year], _weeks_of(year))
+
+
+def _weeks_of(year: int) -> Bounds:
+    return {"iso_year": (year, year), "iso_week": FILED_WEEKS}
+
+
 def with_week_dates(lines: DataFrame, calendar: DataFrame, as_of: datetime) -> DataFrame:
     """Date each line by the middle of its week. A week that does not exist gives nulls."""
     weeks = week_middles(calendar, *searched_years(as_of))
@@ -76,12 +95,29 @@ def resolve_staged_dates(sources: Sources, warehouse: Warehouse, as_of: datetime
 
 
 def open_staging(sources: Sources, warehouse: Warehouse) -> Table:
-    """The warehouse's staging table. On first use it takes over the lines staged before."""
+    """The warehouse's staging table. On first use it takes over the lines staged before.
+
+    Keys that workbooks have filled by then keep their lines, as if they had been loaded afterwards.
+    """
     staging = warehouse.budget_staging
-    staging.create(sources["budget_staging"])
+    adopted = staging.location / "_adopted"
+    if not adopted.exists():
+        history = sources["budget_staging"]
+        if staging.location.exists():
+            staging.replace_by_key(anti_join(history, staging.settled(), BUDGET_KEY), BUDGET_KEY)
+        else:
+            staging.create(history)
+        adopted.write_text("")
     return staging
 
 
+def _with_staged_budget(sources: Sources, root: str | None) -> Warehouse:
+    """A warehouse whose budget fact, if it has none yet, starts from the staged lines."""
+    warehouse = Warehouse(sources.spark, root)
+    warehouse.fact_budget.create(sources["budget_staging"].withColumnRenamed("run_date", "run_ts"))
+    return warehouse
+
+
 def budget_fact_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -91,18 +127,27 @@ def budget_fact_refresh(
 ) -> DataFrame:
     """Replace this year in a budget fact that starts from the staged lines, and return it."""
     sources = Sources(spark, data_dir)
-    warehouse = Warehouse.for_sources(sources, root)
-    warehouse.fact_budget.create(sources["budget_staging"].withColumnRenamed("run_date", "run_ts"))
+    warehouse = _with_staged_budget(sources, root)
     refresh_budget(sources, warehouse, as_of, strict)
     return warehouse.fact_budget.read()
 
 
+def computed_budget_fact(
+    spark: SparkSession, data_dir: str, root: str | None = None, as_of: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Fill this year of the budget fact from movements and projections, and return the fact."""
+    sources = Sources(spark, data_dir)
+    warehouse = _with_staged_budget(sources, root)
+    refresh_computed_budget(sources, warehouse, as_of)
+    return warehouse.fact_budget.read()
+
+
 def resolve_budget_dates(
     spark: SparkSession, data_dir: str, root: str | None = None, as_of: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Replace placeholder dates in the staging table with mid-week dates, and return it."""
     sources = Sources(spark, data_dir)
-    warehouse = Warehouse.for_sources(sources, root)
+    warehouse = Warehouse(spark, root)
     staging = open_staging(sources, warehouse)
     resolve_staged_dates(sources, warehouse, as_of)
     return staging.read().drop("source")
@@ -117,7 +162,7 @@ def replace_budget_by_key(
 ) -> DataFrame:
     """Merge the planning system's whole extract into the staging table by key, and return it."""
     sources = Sources(spark, data_dir)
-    staging = open_staging(sources, Warehouse.for_sources(sources, root))
+    staging = open_staging(sources, Warehouse(spark, root))
     batch = with_constants(
         sources["budget_results"],
         projected_date=PLACEHOLDER_DATE,

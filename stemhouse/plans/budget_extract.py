@@ -23,13 +23,17 @@ def budget_procedure(
     as_of: datetime = DEFAULT_RUN_TIME,
     years: tuple[int, int] = BUDGET_YEARS,
 ) -> DataFrame:
+    """The budget extract of all budgeted years, as `computed_extract` describes it."""
+    return computed_extract(Sources(spark, data_dir), as_of, years)
+
+
+def computed_extract(sources: Sources, as_of: datetime, years: tuple[int, int]) -> DataFrame:
     """Set projection against gross production per week, farm and product, as of the run's week.
 
     Weeks before the run's are closed: their `stems` are what was produced, and `gap` and
     `attainment` compare that with the projection. From the run's week on, `stems` is the projection
     and production does not count yet. Unknown farms and products stay in, under a null name.
     """
-    sources = Sources(spark, data_dir)
     first_day = datetime.fromisocalendar(years[0], 1, 1).date()
     last_day = datetime.fromisocalendar(years[1] + 1, 1, 1).date() - timedelta(days=1)
     open_week = monday_of(as_of)
@@ -39,7 +43,8 @@ def budget_procedure(
             week_start(F.col(day)).alias("week"), "farm_id", "variety_id", F.col(stems).alias(name)
         )
 
-    produced = production_of(sources["movements"]).where(F.col("work_date") < open_week)
+    counted = F.when(F.col("work_date") < open_week, F.col("stems"))
+    produced = production_of(sources["movements"]).withColumn("stems", counted)
     by_variety = totals_side_by_side(
         ["week", "farm_id", "variety_id"],
         weekly(sources["daily_estimates"], "production_date", "projection", "projected_stems"),

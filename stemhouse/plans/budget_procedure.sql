@@ -2,9 +2,9 @@ WITH days AS (
     SELECT production_date AS day, farm_id, variety_id, projection AS projected, 0 AS produced
     FROM daily_estimates
     UNION ALL
-    SELECT work_date, farm_id, variety_id, 0, stems
+    SELECT work_date, farm_id, variety_id, 0, if(work_date < DATE '2021-02-01', stems, 0)
     FROM movements
-    WHERE movement_type_id IN ('EP', 'RI', 'AP') AND work_date < DATE '2021-02-01'
+    WHERE movement_type_id IN ('EP', 'RI', 'AP')
 ), weeks AS (
     SELECT date_trunc('week', day)::DATE + 3 AS thursday, farm_name AS farm, product,
            coalesce(sum(projected), 0)::BIGINT AS projected_stems,
