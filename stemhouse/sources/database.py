@@ -1,9 +1,9 @@
 """Relational databases over JDBC: parallel reads, and loads that commit as a single change."""
 
 import os
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from uuid import uuid4
 
@@ -17,6 +17,9 @@ from stemhouse.operators.shape import conform, no_rows, quoted
 from stemhouse.storage.scratch import Held, Scratch
 
 INSERT_BATCH_ROWS = 10_000
+# Some drivers would otherwise fetch ten rows at a time, and others the whole result at once.
+READ_OPTIONS = {"fetchsize": "10000"}
+LONGEST_TEXT_KEY = 4000
 STAGING_ATTEMPTS = 3
 # No log file in the working folder, and large pages and rare checkpoints for faster bulk inserts.
 STAND_IN_SETTINGS = {
@@ -87,32 +90,33 @@ class Database:
 
     def append(self, table: str, batch: DataFrame) -> int:
         """Add the batch."""
-        return self._load(table, batch, lambda staging: [])
+        return self._load(table, batch, [])
 
     def reload(self, table: str, batch: DataFrame) -> int:
         """Put the batch in place of everything the table holds."""
-        return self._load(table, batch, lambda staging: [f"DELETE FROM {table}"])
+        return self._load(table, batch, [f"DELETE FROM {table}"])
 
     def replace_where(self, table: str, batch: DataFrame, predicates: Sequence[str]) -> int:
         """Replace the rows that meet all predicates, which are SQL in the database's dialect."""
-        delete = _delete_statement(table, predicates)
-        return self._load(table, batch, lambda staging: [delete])
+        return self._load(table, batch, [_delete_statement(table, predicates)])
 
     def replace_by_key(self, table: str, batch: DataFrame, keys: Sequence[str]) -> int:
-        """Replace the rows of the batch's keys. Null equals null; text follows the collation."""
+        """Replace the rows of the batch's keys. Null equals null, and trailing spaces count.
 
-        def same(key: str) -> str:
-            old, new = (f"{side}.{self._identifier(key)}" for side in (table, "incoming"))
-            if self.url.startswith("jdbc:derby:") and (key, "string") in self.scan(table).dtypes:
-                # Spark stores text as CLOB there, which that database cannot compare.
-                old, new = (f"CAST({side} AS VARCHAR(32672))" for side in (old, new))
-            return f"({old} = {new} OR {old} IS NULL AND {new} IS NULL)"
-
-        def delete(staging: str) -> list[str]:
-            matches = f"SELECT 1 FROM {staging} incoming WHERE {' AND '.join(map(same, keys))}"
-            return [_delete_statement(table, [f"EXISTS ({matches})"])]
-
-        return self._load(table, batch, delete)
+        The distinct keys are staged and matched by plain equality, which the database can hash or
+        index. That takes one statement for each pattern of nulls among them.
+        """
+        with Scratch(self.spark) as scratch, self._staging_table(table) as staging:
+            held = scratch.hold(batch)
+            if not held.count:
+                return 0
+            self.create(table, batch.schema)
+            distinct = conform(held.rows, self.scan(table, keys).schema).distinct()
+            deletes = [
+                self._delete_matches(table, staging, distinct.dtypes, nulls)
+                for nulls in self._stage_keys(staging, distinct, scratch)
+            ]
+            return self._swap_in(table, held, deletes)
 
     def delete_where(self, table: str, predicates: Sequence[str]) -> int:
         """Delete the rows that meet all predicates; return how many there were."""
@@ -126,6 +130,20 @@ class Database:
         """The predicate `column >= value` in the database's dialect."""
         return f"{self._identifier(column)} >= {_literal(value)}"
 
+    def at_most(self, column: str, value: int | datetime) -> str:
+        """The predicate `column <= value` in the database's dialect."""
+        return f"{self._identifier(column)} <= {_literal(value)}"
+
+    def count(self, table: str) -> int:
+        """The table's rows, as the database counts them."""
+        return int(self.query(f"SELECT COUNT(*) AS figure FROM {table}").first()[0])
+
+    def highest(self, table: str, column: str, predicates: Sequence[str] = ()) -> int | None:
+        """A column's highest value in the rows that meet all predicates, found by the database."""
+        rows = f"{table} WHERE {_all_of(predicates)}" if predicates else table
+        found = self.query(f"SELECT MAX({self._identifier(column)}) AS figure FROM {rows}")
+        return found.first()[0]
+
     def execute(self, *statements: str) -> list[int]:
         """Run statements as one transaction; return the rows that each changed."""
         with self._connection() as connection:
@@ -144,41 +162,90 @@ class Database:
         writer = rows.write.format("jdbc").options(**tuning | self.options)
         writer.options(url=self.url, dbtable=table).mode(mode).save()
 
-    def _load(self, table: str, batch: DataFrame, deletes: Callable[[str], list[str]]) -> int:
-        """Create the table if it is missing, stage the batch, then swap it in with one transaction.
-
-        A failure at any point leaves the old rows in place, and so does an empty batch. Columns
-        that the batch lacks get the table's defaults.
-        """
+    def _load(self, table: str, batch: DataFrame, deletes: Sequence[str]) -> int:
+        """Create the table if it is missing, and swap the batch in unless it is empty."""
         with Scratch(self.spark) as scratch:
             held = scratch.hold(batch)
             if not held.count:
                 return 0
             self.create(table, batch.schema)
-            rows = conform(held.rows, self.scan(table).schema)
-            schema, dot, _ = table.rpartition(".")
-            staging = f"{schema}{dot}staging_{uuid4().hex[:16]}"
-            given = {name.lower() for name in batch.columns}
-            columns = ", ".join(self._identifier(c) for c in rows.columns if c.lower() in given)
+            return self._swap_in(table, held, deletes)
+
+    def _swap_in(self, table: str, batch: Held, deletes: Sequence[str]) -> int:
+        """Stage the batch, then run the deletes and insert it in one transaction.
+
+        A failure at any point leaves the old rows in place. Columns that the batch lacks get the
+        table's defaults.
+        """
+        rows = conform(batch.rows, self.scan(table).schema)
+        given = {name.lower() for name in batch.rows.columns}
+        columns = ", ".join(self._identifier(c) for c in rows.columns if c.lower() in given)
+        with self._staging_table(table) as staging:
+            self._stage(staging, Held(rows, batch.count))
             insert = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
-            try:
-                self._stage(staging, Held(rows, held.count))
-                self.execute(*deletes(staging), insert)
-            finally:
-                with suppress(Py4JJavaError):
-                    self.execute(f"DROP TABLE {staging}")
-            return held.count
+            self.execute(*deletes, insert)
+        return batch.count
+
+    def _stage_keys(self, staging: str, keys: DataFrame, scratch: Scratch) -> list[int]:
+        """Stage keys as columns `key_<n>` and the bit mask `nulls`; return the masks that occur."""
+        keys = keys.toDF(*(f"key_{no}" for no in range(len(keys.columns))))
+        texts = [name for name, kind in keys.dtypes if kind == "string"]
+        nulls = sum(F.isnull(name).cast("int") * 2**no for no, name in enumerate(keys.columns))
+        held = scratch.hold(
+            keys.withColumn("nulls", nulls).fillna(""),
+            longest=F.max(F.array_max(F.array(F.lit(0), *map(F.octet_length, texts)))),
+            masks=F.collect_set("nulls"),
+        )
+        if held.metrics["longest"] >= LONGEST_TEXT_KEY:
+            raise ValueError(f"text in a key must be shorter than {LONGEST_TEXT_KEY} bytes")
+        types = ", ".join(f"{name} VARCHAR({LONGEST_TEXT_KEY})" for name in texts)
+        comparable = {"createTableColumnTypes": types} if texts else {}
+        replace(self, options={**self.options, **comparable})._stage(staging, held)
+        return held.metrics["masks"]
+
+    def _delete_matches(
+        self, table: str, staging: str, keys: Sequence[tuple[str, str]], nulls: int
+    ) -> str:
+        """The statement that deletes the rows of the staged keys with one mask of nulls."""
+        stored, matches = [], [f"incoming.{self.equals('nulls', nulls)}"]
+        for no, (key, kind) in enumerate(keys):
+            old = f"{table}.{self._identifier(key)}"
+            new = f"incoming.{self._identifier(f'key_{no}')}"
+            if nulls >> no & 1:
+                stored.append(f"{old} IS NULL")
+            elif kind != "string":
+                matches.append(f"{old} = {new}")
+            elif self.url.startswith("jdbc:derby:"):
+                # Spark stores text as CLOB there, which that database cannot compare.
+                matches.append(f"CAST({old} AS VARCHAR({LONGEST_TEXT_KEY})) = {new}")
+                matches.append(f"LENGTH({old}) = LENGTH({new})")
+            else:
+                matches.append(f"{old} = {new}")
+                matches.append(f"{{fn CONCAT({old}, '.')}} = {{fn CONCAT({new}, '.')}}")
+        staged = f"EXISTS (SELECT 1 FROM {staging} incoming WHERE {_all_of(matches)})"
+        return _delete_statement(table, [*stored, staged])
+
+    @contextmanager
+    def _staging_table(self, beside: str) -> Iterator[str]:
+        """A new table name in the same schema. The table is dropped at the end of the block."""
+        schema, dot, _ = beside.rpartition(".")
+        staging = f"{schema}{dot}staging_{uuid4().hex[:16]}"
+        try:
+            yield staging
+        finally:
+            with suppress(Py4JJavaError):
+                self.execute(f"DROP TABLE {staging}")
 
     def _stage(self, staging: str, batch: Held) -> None:
         """Fill the staging table, anew if a task that had already committed was run again."""
         for _ in range(STAGING_ATTEMPTS):
             self.bulk_insert(staging, batch.rows, mode="overwrite")
-            if self.query(f"SELECT COUNT(*) AS staged FROM {staging}").first()[0] == batch.count:
+            if self.count(staging) == batch.count:
                 return
         raise RuntimeError(f"could not stage exactly {batch.count} rows")
 
     def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(**self.options, url=self.url)
+        return self.spark.read.format("jdbc").options(**READ_OPTIONS | self.options, url=self.url)
 
     def _identifier(self, column: str) -> str:
         dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
@@ -201,10 +268,14 @@ def _literal(value: int | datetime) -> str:
     return f"{{ts '{value}'}}" if isinstance(value, datetime) else str(int(value))
 
 
-def _delete_statement(table: str, predicates: Sequence[str]) -> str:
+def _all_of(predicates: Sequence[str]) -> str:
     if not predicates:
         raise ValueError("at least one predicate is needed")
-    return f"DELETE FROM {table} WHERE " + " AND ".join(f"({sql})" for sql in predicates)
+    return " AND ".join(f"({sql})" for sql in predicates)
+
+
+def _delete_statement(table: str, predicates: Sequence[str]) -> str:
+    return f"DELETE FROM {table} WHERE {_all_of(predicates)}"
 
 
 @dataclass(frozen=True)
@@ -220,6 +291,16 @@ class DatabaseTable:
         self.database.create(self.name, self.schema)
         return conform(self.database.scan(self.name), self.schema)
 
+    def count(self) -> int:
+        self.database.create(self.name, self.schema)
+        return self.database.count(self.name)
+
+    def highest(self, column: str, before_load: int | None = None) -> int:
+        """A column's highest value, 0 if there is none, in all loads or in those before one."""
+        self.database.create(self.name, self.schema)
+        earlier = [self.database.at_most("load_no", before_load - 1)] if before_load else []
+        return int(self.database.highest(self.name, column, earlier) or 0)
+
     def reload(self, batch: DataFrame) -> int:
         return self.database.reload(self.name, conform(batch, self.schema))
 

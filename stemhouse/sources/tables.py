@@ -1,8 +1,12 @@
 """The source tables of the warehouse, and their declared schemas."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stemhouse.operators.shape import conform
+from stemhouse.sources.database import Database
 from stemhouse.storage.locations import Location
 
 BUDGET_LINE = (
@@ -46,26 +50,38 @@ SCHEMAS = {
     ),
 }
 
+# The columns by which large tables are read from a database in parallel.
+SPLIT_COLUMNS = {
+    "movements": "movement_id",
+    "daily_estimates": "production_date",
+    "budget_staging": "iso_week",
+    "budget_results": "iso_week",
+    "farms": "farm_id",
+    "geography": "geo_id",
+    "varieties": "variety_id",
+    "drop_files": "delivery_id",
+}
+
 
 class Sources:
     """The tables `<folder>/<name>.parquet`, each one file or a folder of files.
 
-    A table that lives elsewhere, such as in a database or a catalog, is passed by its name:
-    `Sources(spark, folder, farms=database.scan("farms"))`.
+    A table that lives elsewhere is passed by its name, as a DataFrame or as the database that has
+    it under that name: `Sources(spark, folder, farms=spark.table("farms"), movements=database)`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **tables: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, **tables: DataFrame | Database):
         if unknown := set(tables) - set(SCHEMAS):
             raise ValueError(f"unknown source tables: {sorted(unknown)}")
         self.spark = spark
         self.folder = str(folder)
         self._given = tables
-        self._tables = dict(tables)
+        self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table. Its files are listed once, so all steps of a run see the same rows."""
         if name not in self._tables:
-            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+            self._tables[name] = self._open(name)
         return self._tables[name]
 
     def reopened(self) -> "Sources":
@@ -83,5 +99,14 @@ class Sources:
         """The bytes that the table takes in the folder."""
         return Location(self.spark, self._path(name)).size()
 
+    def _open(self, name: str) -> DataFrame:
+        given = self._given.get(name)
+        if given is None:
+            return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        if isinstance(given, Database):
+            wall_clock = replace(given, options={**given.options, "preferTimestampNTZ": "true"})
+            return conform(wall_clock.scan(name, split_on=SPLIT_COLUMNS.get(name)), SCHEMAS[name])
+        return given
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -1,6 +1,7 @@
 """JDBC reads and loads, against a database embedded in the test's own process."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 from datetime import date
 from unittest.mock import patch
 
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 from stemhouse.cli import main
 from stemhouse.feeds.loader import load_feeds
 from stemhouse.feeds.specs import parse_specs
-from stemhouse.plans.relational import daily_farm_production
+from stemhouse.plans.movement_copy import MovementCopy
+from stemhouse.plans.production import rebuild_production
+from stemhouse.plans.relational import daily_farm_production, projected_crops, publish_table
 from stemhouse.sources.database import Database, database_or_stand_in
 from stemhouse.sources.folders import DropFolder
 from tests.builders import at, drop_file, frame, movement, workbook
@@ -51,6 +54,40 @@ def test_loads_write_by_column_name_and_leave_no_staging_table(spark, database):
     assert_same_rows(tables, [("LINES",)])
 
 
+def test_keys_match_exactly_whatever_their_nulls_and_spaces(spark, database):
+    padded = "a" + " " * 40_000 + "b"
+    database.append("lines", frame(spark, LINES, (2020, padded, 6), (None, None, 7)))
+    batch = [(2020, "a", 11), (2021, "a ", 12), (None, "a", 13), (None, None, 14), (None, None, 14)]
+    database.replace_by_key("lines", frame(spark, LINES, *batch), ["year", "farm name"])
+    assert sorted(row.stems for row in database.scan("lines").collect()) == [
+        *(2, 3, 4, 6),
+        *(stems for _, _, stems in batch),
+    ]
+    with pytest.raises(ValueError, match="must be shorter"):
+        database.replace_by_key("lines", frame(spark, LINES, (1, "x" * 4000, 1)), ["farm name"])
+
+
+def test_projected_crops_are_distinct_and_inside_the_window(database, sources):
+    days = [date(2019, 12, 31), date(2020, 1, 1), date(2021, 4, 4), date(2021, 4, 5), None]
+    rows = [{"production_date": day, "farm_id": no, "projection": 1} for no, day in enumerate(days)]
+    rows += [rows[1], rows[1] | {"farm_id": 9, "projection": 0}]
+    database.bulk_insert("daily_estimates", sources(daily_estimates=rows)["daily_estimates"])
+    assert_same_rows(projected_crops(database), [(1, None, None), (2, None, None)])
+
+
+def test_the_command_line_reads_sources_from_a_database(database, sources, warehouse, monkeypatch):
+    monkeypatch.setenv("OPS_URL", database.url)
+    rows = [movement(f"2021-01-2{no}T10:00", 5, movement_id=no) for no in (5, 6)]
+    typed = replace(database, options={"createTableColumnTypes": "movement_type_id VARCHAR(9)"})
+    typed.bulk_insert("movements", sources(movements=rows)["movements"])
+    options = ["--sources", sources().folder, "--warehouse", warehouse.root]
+    for command in ("sync", "budget"):
+        main([command, *options, "--as-of", "2021-02-04", "--from-database", "movements=OPS"])
+    copied = MovementCopy(warehouse).read().select("system_ts")
+    assert_same_rows(copied, [(row["system_ts"],) for row in rows])
+    assert_same_rows(warehouse.fact_budget.read()["iso_week", "stems"], [(4, 10)])
+
+
 def test_an_identity_column_is_left_to_the_database(spark, database):
     database.execute('CREATE TABLE t ("id" INT GENERATED ALWAYS AS IDENTITY, "stems" INT)')
     database.append("t", frame(spark, "stems int", (7,), (7,)))
@@ -81,7 +118,7 @@ def test_a_task_that_commits_twice_doubles_nothing(spark, database):
 
 
 def test_totals_from_the_database_are_enriched_outside_it(database, sources):
-    kinds = ["EP", "EP ", "ep", None]
+    kinds = ["EP", "EP ", "ep", None, "EP" + " " * 5000 + "x"]
     tables = sources(
         movements=[movement("2021-02-04", 5, movement_type_id=kind) for kind in kinds],
         farms=[(1, "La Loma", 7)],
@@ -125,6 +162,25 @@ def test_a_fact_is_published_whole_or_from_an_hour_on(spark, database, warehouse
     )
 
 
+def test_a_published_slice_finds_its_ids_in_published_dimensions(database, sources, warehouse):
+    def rebuild(brand: str) -> None:
+        tables = sources(movements=[movement(f"2021-02-04T1{h}:30", brand=brand) for h in range(4)])
+        rebuild_production(tables, warehouse, at("2021-02-05"), tables["movements"])
+
+    rebuild("old")
+    publish_table(warehouse, "fact_production", database)
+    rebuild("new")
+    for _ in range(2):
+        hours = at("2021-02-04T11:00"), at("2021-02-04T12:00")
+        assert publish_table(warehouse, "fact_production", database, *hours) == 2
+    published = (
+        database.scan("fact_production")
+        .join(database.scan("dim_brand"), "brand_id")
+        .join(database.scan("dim_cut_type"), "cut_type_id")
+    )
+    assert_same_rows(published["hour", "brand"], [*enumerate(["old", "new", "new", "old"], 10)])
+
+
 def test_credentials_come_from_the_environment_and_are_never_shown(spark, monkeypatch):
     # Address and password are made up for the test.
     monkeypatch.setenv("SALES_URL", "jdbc:example://db.invalid/sales")
