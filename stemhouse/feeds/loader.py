@@ -20,7 +20,7 @@ from stemhouse.operators.changes import newest_per_key
 from stemhouse.operators.numbering import highest, number_rows
 from stemhouse.session import run_concurrently
 from stemhouse.sources.database import Database, DatabaseTable
-from stemhouse.sources.folders import DropFolder
+from stemhouse.sources.folders import DropFolder, FilesChanged
 from stemhouse.sources.workbooks import Counts, Workbooks
 from stemhouse.storage.insert_only import LOAD_NO, InsertOnlyTable
 from stemhouse.storage.scratch import Scratch
@@ -34,6 +34,7 @@ Target = Table | InsertOnlyTable | DatabaseTable
 # Which of two files is newer, and the order in which rows are numbered.
 FILE_AGE = ("modified_ts", "delivery_id", "source")
 ROW_ORDER = ("source", "sheet", "row_no")
+READ_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,8 @@ def target_schema(spec: FeedSpec) -> StructType:
 def feed_table(spec: FeedSpec, warehouse: Warehouse, database: Database | None = None) -> Target:
     """The feed's table: in the database if one is given, otherwise in the warehouse.
 
-    There, a table keyed by week is partitioned by it, so that a load rewrites only its own weeks.
+    There, a keyed table is partitioned by week if the key has one and else by a hash of the key,
+    so that a load rewrites only the partitions of its own keys.
     """
     schema = target_schema(replace(spec, fields=settled_fields(spec, warehouse)))
     if database:
@@ -72,6 +74,8 @@ def feed_table(spec: FeedSpec, warehouse: Warehouse, database: Database | None =
         return warehouse.insert_only(spec.target, schema)
     if {"iso_year", "iso_week"} <= set(spec.keys):
         return warehouse.weekly_table(spec.target, schema)
+    if spec.keys:
+        return warehouse.keyed_table(spec.target, schema, spec.keys)
     return warehouse.table(spec.target, schema)
 
 
@@ -99,9 +103,8 @@ def load_feed(
     """
     ledger = Ledger(warehouse, spec.target)
     keeps_ledger = spec.take_once or spec.mode == "append"
-    files = feed_files(folder, [spec])
     with Scratch(warehouse.spark) as scratch:
-        books = read_feeds(folder, [spec], scratch, ledger.unseen(files) if keeps_ledger else files)
+        books = _read_steadily(spec, folder, ledger if keeps_ledger else None, scratch)
         record_rejects(books, warehouse, spec.target)
         spec = replace(spec, fields=settled_fields(spec, warehouse, books))
         if spec.fields and books.counts.files:
@@ -113,24 +116,47 @@ def load_feed(
         return books.counts
 
 
+def _read_steadily(
+    spec: FeedSpec, folder: DropFolder, ledger: Ledger | None, scratch: Scratch
+) -> Workbooks:
+    """List and read the feed, and again if a file is saved meanwhile. In the end that fails."""
+
+    def read() -> Workbooks:
+        files = feed_files(folder, [spec])
+        return read_feeds(folder, [spec], scratch, ledger.unseen(files) if ledger else files)
+
+    for _ in range(READ_ATTEMPTS - 1):
+        try:
+            return read()
+        except FilesChanged as change:
+            log.warning("%s; reading feed %s again", change, spec.name)
+    return read()
+
+
 def _write(rows: DataFrame, spec: FeedSpec, table: Target, load_no: int, scratch: Scratch) -> None:
-    def numbered(batch: DataFrame, after: Column | int) -> DataFrame:
+    def numbered(batch: DataFrame) -> DataFrame:
         if not spec.row_ids:
             return batch
-        return number_rows(batch, "row_id", ROW_ORDER, scratch, after).rows
-
-    def last_id(stored: DataFrame) -> Column | int:
-        return highest(stored, "row_id") if spec.row_ids else 0
+        return number_rows(batch, "row_id", ROW_ORDER, scratch, _last_id(spec, table, load_no)).rows
 
     match spec.mode:
         case "reload":
-            table.reload(numbered(rows, 0))
+            table.reload(numbered(rows))
         case "replace_by_key":
-            newest = newest_per_key(rows, spec.keys, FILE_AGE)
-            table.replace_by_key(numbered(newest, last_id(table.read())), spec.keys)
+            table.replace_by_key(numbered(newest_per_key(rows, spec.keys, FILE_AGE)), spec.keys)
         case "append":
-            committed = table.read().where(F.col(LOAD_NO) < load_no)
-            table.put(numbered(rows, last_id(committed)), load_no)
+            table.put(numbered(rows), load_no)
+
+
+def _last_id(spec: FeedSpec, table: Target, load_no: int) -> Column | int:
+    """The row id after which a load numbers its rows. An earlier attempt's do not count."""
+    if spec.mode == "reload":
+        return 0
+    before_load = load_no if spec.mode == "append" else None
+    if isinstance(table, DatabaseTable):
+        return table.highest("row_id", before_load)
+    stored = table.read()
+    return highest(stored.where(F.col(LOAD_NO) < before_load) if before_load else stored, "row_id")
 
 
 def load_feeds(
@@ -146,7 +172,7 @@ def load_feeds(
         try:
             counts = load_feed(spec, folder, warehouse, as_of, database)
             has_columns = bool(settled_fields(spec, warehouse))
-            stored = feed_table(spec, warehouse, database).read().count() if has_columns else 0
+            stored = feed_table(spec, warehouse, database).count() if has_columns else 0
         except Exception:
             log.exception("feed %s failed", spec.name)
             return LoadReport(spec.name)

@@ -31,7 +31,7 @@ VERSION = ("file_path", "modified_ts", "size_bytes")
 
 def current_folder(sources: Sources, specs: Sequence[FeedSpec]) -> DropFolder:
     """The feeds' drop folders as they stand now, restored from the delivery archive."""
-    return restore_folder(sources["drop_files"], *{spec.files.folder for spec in specs})
+    return restore_folder(sources["drop_files"], *(spec.files for spec in specs))
 
 
 def feed_files(folder: DropFolder, specs: Sequence[FeedSpec]) -> DataFrame:
@@ -101,15 +101,14 @@ def discover_feed_files(
 ) -> DataFrame:
     """List the files that belong to each folder feed, without opening any."""
     feeds = feeds or {spec.name: spec.files for spec in read_specs() if not spec.files.name}
-    folders = {files.folder for files in feeds.values()}
-    folder = restore_folder(Sources(spark, data_dir)["drop_files"], *folders)
+    folder = restore_folder(Sources(spark, data_dir)["drop_files"], *feeds.values())
     return folder.files(feeds).drop("delivery_id")
 
 
 def reject_bad_workbooks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Validate the workbooks of all feeds, and return the stored table of those that fail."""
     sources, specs = Sources(spark, data_dir), read_specs()
-    table = rejects_table(Warehouse.for_sources(sources, root), "validation")
+    table = rejects_table(Warehouse(spark, root), "validation")
     with Scratch(spark) as scratch:
         books = read_feeds(current_folder(sources, specs), specs, scratch, with_rows=False)
         if not table.reload(books.rejects):
@@ -130,7 +129,7 @@ def read_workbook_sheets(
     """
     sources, budget = Sources(spark, data_dir), standard_feed("ppt_")
     spec = replace(budget, sheets=tuple(sheets), fields=tuple(fields or budget.fields))
-    books = read_good_files(sources, [spec], Warehouse.for_sources(sources, root), "sheets")
+    books = read_good_files(sources, [spec], Warehouse(spark, root), "sheets")
     misfits = (cell_text(f.header).isNotNull() & f.value().isNull() for f in spec.fields)
     bad_cells = sum(misfit.cast("int") for misfit in misfits).alias("bad_cells")
     return typed_rows(books, spec, bad_cells).drop("feed", "modified_ts", "delivery_id")
@@ -139,6 +138,6 @@ def read_workbook_sheets(
 def stack_planning_feeds(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stack the three planning feeds by what their columns mean, however the headers are spelt."""
     sources, specs = Sources(spark, data_dir), [standard_feed(name) for name in PLANNING_FEEDS]
-    books = read_good_files(sources, specs, Warehouse.for_sources(sources, root), "planning")
+    books = read_good_files(sources, specs, Warehouse(spark, root), "planning")
     stacked = stack(typed_rows(books, spec) for spec in specs)
     return stacked.drop("sheet", "modified_ts", "delivery_id")

@@ -4,6 +4,10 @@ import os
 import posixpath
 from collections.abc import Iterator, Sequence
 from datetime import datetime
+from errno import EEXIST, EISDIR, ENAMETOOLONG, ENOTDIR
+from functools import partial, reduce
+from logging import getLogger
+from operator import or_
 
 import pyarrow as pa
 from pyarrow import fs
@@ -12,13 +16,17 @@ from pyspark.sql import functions as F
 
 from stemhouse.functions.dates import wall_clock
 from stemhouse.session import send_with_tasks
-from stemhouse.sources.folders import DropFolder, open_root
+from stemhouse.sources.folders import DropFolder, FileSet, open_root
 from stemhouse.storage.scratch import Scratch
 
+log = getLogger(__name__)
 send_with_tasks(__name__)
 
 # An empty, `.` or `..` step would let a delivery's path escape or alias the root.
 UNSAFE_PATH = r"(\A|/)\.{0,2}(/|\z)|\x00"
+# The errors that a path itself causes. Any other, such as a full disk, fails the job.
+PATH_ERRORS = (EEXIST, EISDIR, ENAMETOOLONG, ENOTDIR)
+UNRESTORED = "file_path string, problem string"
 
 
 def current_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -27,13 +35,16 @@ def current_deliveries(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy("file_path").agg(newest).select("file_path", "newest.*")
 
 
-def restore_folder(deliveries: DataFrame, *folders: str) -> DropFolder:
-    """Lay out each path's newest delivery as a real file, for all folders or just those named."""
-    return next(restore_folder_at(deliveries, [None], *folders))
+def restore_folder(deliveries: DataFrame, *wanted: FileSet) -> DropFolder:
+    """Lay out the newest delivery of each path in the wanted sets as a real file.
+
+    Those whose path cannot be a file are listed with their `problem` in the folder `_unrestored`.
+    """
+    return next(restore_folder_at(deliveries, [None], *wanted))
 
 
 def restore_folder_at(
-    deliveries: DataFrame, moments: Sequence[datetime | None], *folders: str
+    deliveries: DataFrame, moments: Sequence[datetime | None], *wanted: FileSet
 ) -> Iterator[DropFolder]:
     """Step one folder tree through rising moments, each time as it stood just before then."""
     spark = deliveries.sparkSession
@@ -41,32 +52,48 @@ def restore_folder_at(
     uri = root.escaped_uri()
     keeps_times = uri.startswith("file:")
 
-    deliveries = deliveries.where(~F.col("file_path").rlike(UNSAFE_PATH))
-    if folders and all(folders):
-        tops = [folder.partition("/")[0] for folder in folders]
-        deliveries = deliveries.where(F.substring_index("file_path", "/", 1).isin(tops))
-    unwritten = deliveries
-    for moment in moments:
+    deliveries = deliveries.where(reduce(or_, (each.holds(F.col("file_path")) for each in wanted)))
+    unwritten = deliveries.withColumn("is_unsafe", F.col("file_path").rlike(UNSAFE_PATH))
+    for step, moment in enumerate(moments):
         delivered = F.col("modified_ts") < wall_clock(moment) if moment else F.lit(True)
         current = current_deliveries(deliveries.where(delivered))
         changed = unwritten.where(delivered).join(current, "delivery_id", "left_semi")
-        changed.mapInArrow(lambda batches: _write_files(uri, batches), "files bigint").count()
-        unwritten = deliveries.where(~delivered)
+        report = f"_unrestored/step={step}"
+        failed = root.hold(changed.mapInArrow(partial(_write_files, uri), UNRESTORED), report)
+        if failed.count:
+            log.warning("%d files cannot be restored; see %s/%s", failed.count, root.uri, report)
+        unwritten = unwritten.where(~delivered)
         yield DropFolder(spark, root.uri, current.drop("modified_ts") if keeps_times else current)
 
 
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each file under a draft name first, so that a retried task leaves no torn file."""
     store, root = open_root(uri)
-    draft = f"{root}/.draft-{os.urandom(16).hex()}"
     for batch in batches:
-        names = batch["file_path"].to_pylist()
+        names, unsafe = batch["file_path"].to_pylist(), batch["is_unsafe"].to_pylist()
         times = batch["modified_ts"].cast("int64").to_pylist()
-        for name, content, micros in zip(names, batch["file_bytes"], times):
-            with store.open_output_stream(draft, compression=None) as stream:
-                stream.write(content.as_buffer())
-            if isinstance(store, fs.LocalFileSystem):
-                os.utime(draft, ns=(micros * 1000, micros * 1000))
-            store.create_dir(posixpath.dirname(f"{root}/{name}"))
-            store.move(draft, f"{root}/{name}")
-        yield pa.record_batch({"files": [batch.num_rows]})
+        for name, is_unsafe, content, micros in zip(names, unsafe, batch["file_bytes"], times):
+            if is_unsafe:
+                problem = "the path could lead outside its folder"
+            else:
+                problem = _write_file(store, root, name, content.as_buffer(), micros)
+            if problem:
+                yield pa.record_batch({"file_path": [name], "problem": [problem]})
+
+
+def _write_file(
+    store: fs.FileSystem, root: str, name: str, content: pa.Buffer, micros: int
+) -> str | None:
+    """Write under a draft name first, so that a retry leaves no torn file. Return any problem."""
+    draft = f"{root}/.draft-{os.urandom(16).hex()}"
+    with store.open_output_stream(draft, compression=None) as stream:
+        stream.write(content)
+    if isinstance(store, fs.LocalFileSystem):
+        os.utime(draft, ns=(micros * 1000, micros * 1000))
+    try:
+        store.create_dir(posixpath.dirname(f"{root}/{name}"))
+        store.move(draft, f"{root}/{name}")
+    except OSError as error:
+        if error.errno not in PATH_ERRORS:
+            raise
+        return os.strerror(error.errno)
+    return None

@@ -8,7 +8,9 @@ it, and would hide a workbook whose name starts with an underscore.
 import posixpath
 import re
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from fnmatch import translate
 from itertools import batched
 
 import pyarrow as pa
@@ -27,18 +29,26 @@ FILE_COLUMNS = ("feed", "file_path", "size_bytes", "modified_ts", "delivery_id")
 NAMES_PER_BATCH = 50_000
 
 
+class FilesChanged(OSError):
+    """A file went or was saved again between being listed and being read."""
+
+    def __init__(self, file_path: str):
+        super().__init__(f"{file_path} changed while it was being read")
+
+
 @dataclass(frozen=True)
 class FileSet:
     """The files directly in `folder` whose name holds `fragment` and ends in `extension`.
 
-    With `name`, it is just the file of that name. Matching is literal and case matters. The lock
-    files that a spreadsheet program leaves beside an open workbook never match.
+    With `name`, it is just the file of that name. Matching is literal, except for `glob`, and case
+    matters. The lock files that a spreadsheet program leaves beside an open workbook never match.
     """
 
     folder: str
     fragment: str = ""
     extension: str = ".xlsx"
     name: str | None = None
+    glob: str = "*"
 
     @property
     def place(self) -> str:
@@ -56,6 +66,7 @@ class FileSet:
             & (file_path == F.concat(F.lit(prefix), name))
             & name.contains(self.fragment)
             & name.endswith(self.extension)
+            & name.rlike(rf"\A{translate(self.glob)}")
             & ~name.startswith(LOCK_FILE_PREFIX)
         )
 
@@ -71,6 +82,20 @@ def open_root(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
 
 
+@contextmanager
+def open_listed(store: fs.FileSystem, root: str, file: Mapping) -> Iterator[pa.NativeFile]:
+    """Open a listed file inside a task. It must have its listed size, and not change meanwhile."""
+    path = f"{root}/{file['file_path']}"
+    before = store.get_file_info(path)
+    if before.size != file["size_bytes"]:
+        raise FilesChanged(file["file_path"])
+    with store.open_input_file(path) as stream:
+        yield stream
+    after = store.get_file_info(path)
+    if (after.size, after.mtime_ns) != (before.size, before.mtime_ns):
+        raise FilesChanged(file["file_path"])
+
+
 class DropFolder:
     """A folder tree that every executor can reach.
 

@@ -1,13 +1,12 @@
 """Many workbooks as one table.
 
-Tasks unpack the files into rows of untyped cells, once, and everything after that is Spark. Small
-files are spread over the tasks, and the rows of a large file are shared out among several.
+Tasks unpack the files into rows of untyped cells, once, and everything after that is Spark. One
+task streams one file, whose sheets the format limits to about a million rows.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import batched
-from logging import getLogger
 from math import ceil
 from typing import NamedTuple
 
@@ -20,11 +19,10 @@ from pyspark.sql.types import StructType
 from stemhouse.functions.measures import total
 from stemhouse.operators.shape import no_rows
 from stemhouse.session import send_with_tasks
-from stemhouse.sources.folders import FILE_COLUMNS, DropFolder, open_root
+from stemhouse.sources.folders import FILE_COLUMNS, DropFolder, FilesChanged, open_listed, open_root
 from stemhouse.sources.xlsx import UnreadableWorkbook, Workbook
 from stemhouse.storage.scratch import Scratch
 
-log = getLogger(__name__)
 send_with_tasks(__name__)
 
 # A data row has a `row_no`. Each file also gives one record without: its verdict and its headers.
@@ -32,9 +30,7 @@ RECORD = (
     "sheet string, row_no int, cells map<string, struct<text: string, kind: string>>, "
     "date1904 boolean, reason string, message string"
 )
-# Every task that shares a file has to unpack all of it, so more shares than this gain nothing.
-MAX_SHARES = 16
-BYTES_PER_SHARE = 1 << 19
+CHANGED = "changed"
 BYTES_PER_TASK = 32 << 20
 RECORDS_PER_BATCH = 10_000
 
@@ -94,7 +90,8 @@ def read_workbooks(
     """Unpack the given `sheets` of each feed's `files`. No bad file fails the read.
 
     Files are opened in `folder` or, without one, taken from their `file_bytes` column. A delivery
-    that is listed twice is read once. Turn `with_rows` off to only validate the files.
+    that is listed twice is read once. Turn `with_rows` off to only validate the files. If any file
+    went or changed since it was listed, `FilesChanged` is raised, as the rows would be incomplete.
     """
     size = total("size_bytes")
     if folder:
@@ -114,58 +111,48 @@ def read_workbooks(
         records = (
             file | record
             for file, content in _contents(batches, uri)
-            for record in _records(file, content, sheets[file["feed"]], with_rows)
+            for record in _records(content, sheets[file["feed"]], with_rows)
         )
         for some in batched(records, RECORDS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    work = _shared_out(files, total_size, MAX_SHARES if with_rows else 1)
+    tasks = max(scratch.spark.sparkContext.defaultParallelism, ceil(total_size / BYTES_PER_TASK))
+    delivery = ["file_path", "delivery_id"]
+    work = files.repartition(tasks, *delivery).dropDuplicates([*delivery, "feed"])
     held = scratch.hold(
-        work.mapInArrow(unpack, schema), rows=F.count("row_no"), bad=F.count("reason")
+        work.mapInArrow(unpack, schema),
+        rows=F.count("row_no"),
+        bad=F.count("reason"),
+        changed=F.min(F.when(F.col("reason") == CHANGED, F.col("file_path"))),
     )
+    if changed := held.metrics["changed"]:
+        raise FilesChanged(changed)
     rows, bad = held.metrics["rows"], held.metrics["bad"]
-    counts = Counts(held.count - rows - bad, bad, rows)
-    if folder and counts.files < count:
-        log.warning("%d files changed while being read and were skipped", count - counts.files)
-    return Workbooks(held.rows, counts)
-
-
-def _shared_out(files: DataFrame, total_size: int, most_shares: int) -> DataFrame:
-    """One row per file and `share` of its rows, spread over enough tasks to use the cluster."""
-    shares = F.least(F.floor(F.col("size_bytes") / BYTES_PER_SHARE) + 1, F.lit(most_shares))
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    unit = ["file_path", "delivery_id", "share"]
-    return (
-        files.withColumn("shares", shares)
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .repartition(max(cores, ceil(total_size / BYTES_PER_TASK)), *unit)
-        .dropDuplicates([*unit, "feed"])
-    )
+    return Workbooks(held.rows, Counts(held.count - rows - bad, bad, rows))
 
 
-def _contents(batches: Iterator[pa.RecordBatch], uri: str | None) -> Iterator[tuple[dict, bytes]]:
-    """Each file with its bytes. One that went or grew since the listing waits for the next run."""
+def _contents(
+    batches: Iterator[pa.RecordBatch], uri: str | None
+) -> Iterator[tuple[dict, bytes | None]]:
+    """Each file with its bytes, or with None if it is no longer as it was listed."""
     store, root = open_root(uri) if uri else (None, None)
     for file in (file for batch in batches for file in batch.to_pylist()):
         if store is None:
             yield file, file.pop("file_bytes")
             continue
         try:
-            with store.open_input_file(f"{root}/{file['file_path']}") as stream:
+            with open_listed(store, root, file) as stream:
                 content = stream.read()
-        except FileNotFoundError:
+        except FilesChanged:
             content = None
-        if content is not None and len(content) == file["size_bytes"]:
-            yield file, content
-        elif file["shares"] > 1:
-            # Other tasks may already have their shares, and half a file must never be loaded.
-            raise OSError(f"{file['file_path']} changed while it was being read")
+        yield file, content
 
 
-def _records(
-    file: dict, content: bytes, sheets: Sequence[Sheet], with_rows: bool
-) -> Iterator[dict]:
-    """One share of a file's data rows. The first share also reports the verdict."""
+def _records(content: bytes | None, sheets: Sequence[Sheet], with_rows: bool) -> Iterator[dict]:
+    """A file's verdict, and then its data rows."""
+    if content is None:
+        yield {"reason": CHANGED}
+        return
     try:
         book = Workbook(content)
         headers = {s: book.headers(s.name, s.header_row) for s in sheets if s.name in book.sheets}
@@ -173,12 +160,11 @@ def _records(
     except UnreadableWorkbook as error:
         fault = {"reason": "unreadable", "message": str(error)}
 
-    if file["share"] == 0:
-        yield fault or {"cells": {name: None for names in headers.values() for name in names}}
+    yield fault or {"cells": {name: None for names in headers.values() for name in names}}
     if fault or not with_rows:
         return
     for sheet, columns in headers.items():
-        for row_no, cells in book.rows(sheet.name, file["share"], file["shares"]):
+        for row_no, cells in book.rows(sheet.name):
             if row_no > sheet.header_row:
                 yield {
                     "sheet": sheet.name,

@@ -5,8 +5,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
-from functools import lru_cache
-from xml.etree.ElementTree import Element, fromstring
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 from xml.parsers import expat
 
 from stemhouse.session import send_with_tasks
@@ -21,9 +20,7 @@ DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 55), 57, 5
 FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 DATE_FIELDS = re.compile(r"d|y|mmm", re.IGNORECASE)
 
-NUMBERED_ROW = re.compile(rb'<(?:\w+:)?row r="')
-END_OF_ROWS = re.compile(rb"</(?:\w+:)?sheetData>")
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 14
 
 
 class UnreadableWorkbook(ValueError):
@@ -36,30 +33,26 @@ class Workbook:
     def __init__(self, content: bytes):
         try:
             self._archive = zipfile.ZipFile(io.BytesIO(content))
-            # A sheet is checked, searched for headers and then read: unpack it once for all three.
-            self._read, self._tree = lru_cache(1)(self._archive.read), lru_cache(1)(fromstring)
             self._load()
         except MemoryError:
             raise
         except Exception as error:
             raise UnreadableWorkbook(f"{type(error).__name__}: {error}") from error
 
-    def rows(self, sheet: str, share: int = 0, shares: int = 1) -> Iterator[tuple[int, dict]]:
-        """Yield (row number, cells by column number) for one share of the non-blank rows."""
-        for piece in _pieces(self._read(self.sheets[sheet]), share, shares):
-            root = self._tree(piece)
-            namespace = root.tag[: root.tag.find("}") + 1]
-            row_no = 0
-            for row in root.iter(f"{namespace}row"):
-                row_no = _number(row.get("r")) or row_no + 1
-                cells, column = {}, 0
-                for cell in row.findall(f"{namespace}c"):
-                    column = _column_number(cell.get("r", "")) or column + 1
-                    text, kind = self._content(cell, namespace)
-                    if text:
-                        cells[column] = (text, kind)
-                if cells:
-                    yield row_no, cells
+    def rows(self, sheet: str) -> Iterator[tuple[int, dict]]:
+        """Yield (row number, cells by column number) for the non-blank rows."""
+        row_no = 0
+        for row in self._row_elements(self.sheets[sheet]):
+            namespace = row.tag.removesuffix("row")
+            row_no = _number(row.get("r")) or row_no + 1
+            cells, column = {}, 0
+            for cell in row.findall(f"{namespace}c"):
+                column = _column_number(cell.get("r", "")) or column + 1
+                text, kind = self._content(cell, namespace)
+                if text:
+                    cells[column] = (text, kind)
+            if cells:
+                yield row_no, cells
 
     def headers(self, sheet: str, header_row: int) -> dict[str, int]:
         """The column number of each header; of equal headers the leftmost counts."""
@@ -87,7 +80,21 @@ class Workbook:
             # Macro modules are listed as sheets too, without a link.
             if link := next((value for key, value in sheet.items() if key.endswith("}id")), ""):
                 self.sheets[sheet.get("name")] = path = links[link][1]
-                expat.ParserCreate(namespace_separator="}").Parse(self._read(path), True)
+                with self._archive.open(path) as xml:
+                    expat.ParserCreate(namespace_separator="}").ParseFile(xml)
+
+    def _row_elements(self, path: str) -> Iterator[Element]:
+        """Unzip and parse a sheet piece by piece, letting go of each row once it is complete."""
+        builder = TreeBuilder()
+        document, parser, rows = builder.start("document", {}), XMLParser(target=builder), []
+        with self._archive.open(path) as xml:
+            while piece := xml.read(PIECE_BYTES):
+                parser.feed(piece)
+                rows = next(document.iterfind("*/{*}sheetData"), rows)
+                yield from rows[:-1]
+                del rows[:-1]
+        parser.close()
+        yield from document.iterfind("*/{*}sheetData/*")
 
     def _parse(self, path: str) -> Element:
         return fromstring(self._archive.read(path))
@@ -121,21 +128,6 @@ class Workbook:
         return "", "error"
 
 
-def _pieces(xml: bytes, share: int, shares: int) -> Iterator[bytes]:
-    """Cut a long sheet at row starts into small documents, which bounds the memory of a parse."""
-    closing = END_OF_ROWS.search(xml) if len(xml) > PIECE_BYTES else None
-    starts, position, end = [], 0, closing.start() if closing else 0
-    while row := NUMBERED_ROW.search(xml, position, end):
-        starts.append(row.start())
-        position = row.start() + PIECE_BYTES
-    # A comment or CDATA section could hide a false row start, and earlier rows would repeat.
-    if len(starts) < 2 or b"<!" in xml or not xml[: starts[0]].rstrip().endswith(b"sheetData>"):
-        yield from [xml][share::shares]
-        return
-    for start, stop in list(zip(starts, [*starts[1:], end]))[share::shares]:
-        yield xml[: starts[0]] + xml[start:stop] + xml[end:]
-
-
 def _joined_runs(item: Element) -> str:
     """The text of a plain or rich string, without its phonetic hints."""
     parts = (part for child in item for part in (child if child.tag.endswith("}r") else [child]))

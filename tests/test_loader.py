@@ -1,13 +1,15 @@
 """Load specs, and how a feed's load behaves across runs, stops and failures."""
 
 import json
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
+from stemhouse.feeds import loader
 from stemhouse.feeds.ledger import Ledger, land_new_files, landing_table
 from stemhouse.feeds.loader import feed_table, load_feed, load_feeds
-from stemhouse.feeds.reading import rejects_table
+from stemhouse.feeds.reading import feed_files, rejects_table
 from stemhouse.feeds.specs import SpecError, parse_specs, standard_feed
 from stemhouse.feeds.standard import run_load_specs
 from stemhouse.sources.folders import DropFolder
@@ -51,14 +53,16 @@ def test_all_specs_are_checked_before_any_write(spark, odd_dir, tmp_path):
     assert not (tmp_path / "warehouse").exists()
 
 
-def test_a_keyed_load_and_its_rejects_are_the_same_after_a_rerun(folder, warehouse, tmp_path):
-    spec = standard_feed("ppt_")
+@pytest.mark.parametrize(("take_once", "reread"), [(False, (2, 1, 4)), (True, (0, 0, 0))])
+def test_a_keyed_load_and_its_rejects_are_the_same_after_a_rerun(
+    folder, warehouse, tmp_path, take_once, reread
+):
+    spec = replace(standard_feed("ppt_"), take_once=take_once)
     older = budget_book((2021, 5, "A", 1), (2021, 6, "A", 2))
     drop_file(tmp_path, "planning/ppt_z.xlsx", older, "2021-01-01")
     drop_file(tmp_path, "planning/ppt_a.xlsx", budget_book(*[(2021, 5, "A", 7)] * 2), "2021-01-02")
     drop_file(tmp_path, "planning/ppt_bad.xlsx", workbook({"Base": [["idYear"], [2021]]}))
-    for _ in range(2):
-        assert load_feed(spec, folder, warehouse, NOW) == (2, 1, 4)
+    assert [load_feed(spec, folder, warehouse, NOW) for _ in range(2)] == [(2, 1, 4), reread]
     stored = warehouse.budget_staging.read().select("stems", "origin", "projected_date", "run_date")
     assert_same_rows(stored, [(n, "Usuario", date(1990, 1, 1), NOW.date()) for n in (2, 7, 7)])
     (reject,) = rejects_table(warehouse, spec.target).read().collect()
@@ -75,6 +79,42 @@ def test_a_reload_without_rows_keeps_the_table(folder, warehouse, tmp_path):
     assert data_files(warehouse.path(spec.target)) == before != set()
 
 
+@pytest.mark.parametrize(("saves", "outcome", "rows"), [(1, "loaded", 3), (9, "failed", 2)])
+def test_a_file_saved_during_a_reload_costs_no_stored_row(
+    folder, warehouse, tmp_path, scratch, monkeypatch, saves, outcome, rows
+):
+    spec, sizes = standard_feed("TENSIOMETRIA"), iter(range(2, 2 + saves))
+
+    def save(name: str, size: int) -> None:
+        content = workbook({"Base": [["Finca"], *[[name]] * size]})
+        drop_file(tmp_path, f"reports/TENSIOMETRIA {name}.xlsx", content)
+
+    def list_then_save(*arguments):
+        listing = scratch.hold(feed_files(*arguments)).rows
+        if size := next(sizes, None):
+            save("b", size)
+        return listing
+
+    save("a", 1)
+    save("b", 1)
+    load_feed(spec, folder, warehouse, NOW)
+    monkeypatch.setattr(loader, "feed_files", list_then_save)
+    assert load_feeds([spec], folder, warehouse, NOW)[0].outcome == outcome
+    assert feed_table(spec, warehouse).count() == rows
+
+
+def test_a_feed_keyed_without_a_week_rewrites_only_its_own_partitions(folder, warehouse, tmp_path):
+    keyed = {"mode": "replace_by_key", "keys": ["stems"], "fields": STEMS}
+    (spec,) = parse_specs([MINIMAL | keyed])
+    drop_file(tmp_path, "in/a.xlsx", budget_book(*((0, 0, "", n) for n in range(20))))
+    load_feed(spec, folder, warehouse, NOW)
+    before = data_files(warehouse.path(spec.target))
+    drop_file(tmp_path, "in/a.xlsx", budget_book((0, 0, "", 7)), "2021-01-02")
+    load_feed(spec, folder, warehouse, NOW)
+    assert len(before) > 10 and len(before - data_files(warehouse.path(spec.target))) == 1
+    assert feed_table(spec, warehouse).count() == 20
+
+
 def test_an_append_stopped_before_the_ledger_is_not_doubled(folder, warehouse, tmp_path):
     (spec,) = parse_specs([MINIMAL | {"fields": STEMS, "row_ids": True}])
     drop_file(tmp_path, "in/a.xlsx", budget_book((0, 0, "", 10), (0, 0, "", 20)))

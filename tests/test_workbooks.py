@@ -1,14 +1,14 @@
-"""Unpacking workbooks: the ways a file can store a cell, and sharing out large files."""
+"""Unpacking workbooks: the ways a file can store a cell, and files that are large or change."""
 
+import tracemalloc
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from stemhouse.feeds.specs import Field
 from stemhouse.sources import xlsx
 from stemhouse.sources.deliveries import restore_folder
-from stemhouse.sources.folders import DropFolder, FileSet
+from stemhouse.sources.folders import DropFolder, FilesChanged, FileSet
 from stemhouse.sources.tables import SCHEMAS
 from stemhouse.sources.workbooks import Sheet, read_workbooks
 from tests.builders import MAIN, Xml, at, drop_file, frame, workbook, zipped
@@ -25,6 +25,11 @@ def read_folder(spark, root, scratch, files=None):
     return read_workbooks(files, {"all": [Sheet("Base")]}, scratch, folder)
 
 
+def unrestored(folder: DropFolder):
+    report = folder.spark.read.parquet(f"{folder.location.uri}/_unrestored/step=0")
+    return report.select("file_path")
+
+
 def test_text_is_the_same_however_it_is_stored():
     runs = '<r><rPr><b/></rPr><t xml:space="preserve"> A &amp; </t></r><r><t>ñ</t></r>'
     hint = '<rPh sb="0" eb="1"><t>hint</t></rPh>'
@@ -77,24 +82,32 @@ def test_a_broken_file_is_unreadable_before_any_row_is_read(fault):
 
 
 @pytest.mark.parametrize("opening", ["", '<!-- <row r="0"> -->', "<row><c><v>0</v></c></row>"])
-def test_shares_of_a_sheet_add_up_to_the_whole(monkeypatch, opening):
-    two_rows = '<row r="{0}"><c><v>{0}</v></c></row><row><c><v>0</v></c></row>'
+def test_a_sheet_reads_the_same_in_pieces_of_any_size(monkeypatch, opening):
+    two_rows = '<row spans="1:1" r="{0}"><c><v>{0}</v></c></row><row><c><v>0</v></c></row>'
     rows = "".join(map(two_rows.format, range(2, 90, 3)))
     book = xlsx.Workbook(workbook({"Base": opening + rows}))
     whole = list(book.rows("Base"))
-    monkeypatch.setattr(xlsx, "PIECE_BYTES", 100)
-    shares = [list(book.rows("Base", share, 3)) for share in range(3)]
-    assert sorted(sum(shares, [])) == whole
-    assert all(shares) == (not opening)
+    assert whole[-2:] == [(89, {1: ("89", "number")}), (90, {1: ("0", "number")})]
+    for size in (1, 7, 100):
+        monkeypatch.setattr(xlsx, "PIECE_BYTES", size)
+        assert list(book.rows("Base")) == whole
+
 
+def test_a_long_sheet_is_never_held_whole():
+    content = workbook({"Base": "<!-- note -->" + "<row><c><v>1</v></c></row>" * 60_000})
+    tracemalloc.start()
+    row_count = sum(1 for _ in xlsx.Workbook(content).rows("Base"))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert row_count == 60_000 and peak < len(content) / 2
 
-def test_a_large_file_is_read_whole_by_several_tasks(spark, tmp_path, scratch):
+
+def test_a_large_file_is_read_whole(spark, tmp_path, scratch):
     drop_file(tmp_path, "large.xlsx", workbook({"Base": [["n"], *([n] for n in range(2, 60_001))]}))
     books = read_folder(spark, tmp_path, scratch)
     assert books.counts == (1, 0, 59_999)
     numbers = books.rows.select("row_no", Field("n", "n", "int").value())
     assert_same_rows(numbers, [(n, n) for n in range(2, 60_001)])
-    assert books.rows.select(F.input_file_name()).distinct().count() > 1
 
 
 def test_dates_and_times_are_read_in_both_date_systems(spark, tmp_path, scratch):
@@ -108,19 +121,12 @@ def test_dates_and_times_are_read_in_both_date_systems(spark, tmp_path, scratch)
     assert_same_rows(values, [(date(2024, 1, 1), at("2024-01-01T18:00"))] * 3 + [(None, None)] * 2)
 
 
-def test_a_file_that_grows_after_the_listing_waits_for_the_next_run(spark, tmp_path, scratch):
-    content = workbook({"Base": [["n"], [1]]})
-    drop_file(tmp_path, "uploading.xlsx", content[:100])
-    listing = scratch.hold(DropFolder(spark, tmp_path).files({"all": FileSet("")})).rows
-    drop_file(tmp_path, "uploading.xlsx", content)
-    assert read_folder(spark, tmp_path, scratch, listing).counts == (0, 0, 0)
-
-
-def test_a_shared_file_that_changes_fails_the_read(spark, tmp_path, scratch):
-    drop_file(tmp_path, "large.xlsx", bytes(1 << 20))
+@pytest.mark.parametrize("size", [100, 1 << 20])
+def test_a_file_that_changes_after_the_listing_fails_the_read(spark, tmp_path, scratch, size):
+    drop_file(tmp_path, "uploading.xlsx", bytes(size))
     listing = scratch.hold(DropFolder(spark, tmp_path).files({"all": FileSet("")})).rows
-    drop_file(tmp_path, "large.xlsx", b"")
-    with pytest.raises(Exception, match="changed while it was being read"):
+    drop_file(tmp_path, "uploading.xlsx", workbook({"Base": [["n"], [1]]}))
+    with pytest.raises(FilesChanged, match="uploading.xlsx changed while it was being read"):
         read_folder(spark, tmp_path, scratch, listing)
 
 
@@ -138,6 +144,17 @@ def test_a_delivery_cannot_be_restored_outside_its_root(spark, tmp_path):
     escape = "a/" + "../" * 20 + str(tmp_path / "escaped.xlsx").lstrip("/")
     paths = [escape, str(tmp_path / "absolute.xlsx"), "a/./b.xlsx", "a/..b.xlsx"]
     rows = ((n, path, at("2020-01-01"), b"") for n, path in enumerate(paths))
-    folder = restore_folder(frame(spark, SCHEMAS["drop_files"], *rows))
+    wanted = [FileSet("a"), *(FileSet("", name=path) for path in paths)]
+    folder = restore_folder(frame(spark, SCHEMAS["drop_files"], *rows), *wanted)
     assert_same_rows(folder.files({"a": FileSet("a")}).select("file_path"), [("a/..b.xlsx",)])
     assert not list(tmp_path.iterdir())
+    assert_same_rows(unrestored(folder), [(path,) for path in paths[:3]])
+
+
+def test_no_path_stops_a_restore_and_wanted_ones_are_reported(spark):
+    too_long = f"a/{'ñ' * 130}.xlsx"
+    paths = ["a/fine.xlsx", too_long, f"a/{'ñ' * 130}.txt", "a/old", "a/old/y.txt", "a/fine.xlsx/b"]
+    rows = ((n, path, at("2020-01-01"), b"") for n, path in enumerate(paths))
+    folder = restore_folder(frame(spark, SCHEMAS["drop_files"], *rows), FileSet("a"))
+    assert_same_rows(folder.files({"a": FileSet("a")}).select("file_path"), [("a/fine.xlsx",)])
+    assert_same_rows(unrestored(folder), [(too_long,)])
