@@ -1,16 +1,21 @@
 """Appending folders of delimited bulk files to a table, with a quarantine for bad records."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stemhouse.sources.delimited import read_records
+from stemhouse.conventions import DEFAULT_RUN_TIME
+from stemhouse.feeds.ledger import Ledger
 from stemhouse.sources.deliveries import restore_folder
-from stemhouse.sources.folders import DropFolder
+from stemhouse.sources.folders import DropFolder, FileSet
+from stemhouse.sources.records import read_records
 from stemhouse.sources.tables import Sources
 from stemhouse.storage.insert_only import InsertOnlyTable
 from stemhouse.storage.scratch import Scratch
 from stemhouse.warehouse import Warehouse
 
+BULK_BUDGET_FILES = FileSet("bulk", extension=".txt", glob="ts_budget_*")
 # The fields of a budget bulk file, in their order on the line.
 BULK_BUDGET_FIELDS = (
     "iso_year int, iso_week int, farm string, month_id int, product string, stems bigint, "
@@ -26,35 +31,41 @@ def quarantine_table(warehouse: Warehouse, target: str) -> InsertOnlyTable:
 
 
 def load_bulk_files(
-    drop: DropFolder, folder: str, glob: str, fields: str, warehouse: Warehouse, target: str
+    drop: DropFolder,
+    files: FileSet,
+    fields: str,
+    warehouse: Warehouse,
+    target: str,
+    as_of: datetime,
 ) -> InsertOnlyTable:
-    """Append the sound records of the matching files to `target` as one load; return the table."""
+    """Append the sound records of new files to `target` as one load, and return the table.
+
+    A ledger remembers the versions of files taken, so running it again adds nothing.
+    """
     table = warehouse.insert_only(target, f"{fields}, source string")
-    files = drop.location / folder
-    if not files.exists():
-        return table
-    records = read_records(drop.spark, files.uri, glob, fields)
-    is_malformed = F.col("problem").isNotNull()
-    records = records.withColumns(
-        {
-            "source": F.concat(F.lit(f"{folder}/"), "file_name"),
-            "record": F.when(is_malformed, F.col("record")),
-        }
-    )
+    ledger = Ledger(warehouse, target)
     with Scratch(drop.spark) as scratch:
-        parsed = scratch.hold(records).rows
-        load_no = table.next_load_no()
+        unseen = scratch.hold(ledger.unseen(drop.files({target: files})))
+        if not unseen.count:
+            return table
+        is_malformed = F.col("problem").isNotNull()
+        added = {"source": F.col("file_path"), "record": F.when(is_malformed, F.col("record"))}
+        parsed = scratch.hold(read_records(drop, unseen.rows, fields).withColumns(added)).rows
+        sound, load_no = parsed.where(~is_malformed), ledger.next_load_no()
         quarantine_table(warehouse, target).put(parsed.where(is_malformed), load_no)
-        table.put(parsed.where(~is_malformed), load_no)
+        table.put(sound, load_no)
+        ledger.record_loaded(unseen.rows, sound, as_of)
     return table
 
 
-def bulk_load_delimited(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def bulk_load_delimited(
+    spark: SparkSession, data_dir: str, root: str | None = None, as_of: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
     """Append the budget bulk files to their table, and return it."""
     sources = Sources(spark, data_dir)
-    warehouse = Warehouse.for_sources(sources, root)
-    drop = restore_folder(sources["drop_files"], "bulk")
+    warehouse = Warehouse(spark, root)
+    drop = restore_folder(sources["drop_files"], BULK_BUDGET_FILES)
     table = load_bulk_files(
-        drop, "bulk", "ts_budget_*.txt", BULK_BUDGET_FIELDS, warehouse, "bulk_budget"
+        drop, BULK_BUDGET_FILES, BULK_BUDGET_FIELDS, warehouse, "bulk_budget", as_of
     )
     return table.read().drop("load_no")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stemhouse.feeds.reading import VERSION, feed_files, read_feeds, record_rejects
 from stemhouse.feeds.specs import FeedSpec, read_specs
+from stemhouse.operators.shape import with_constants
 from stemhouse.sources.deliveries import restore_folder_at
 from stemhouse.sources.folders import DropFolder
 from stemhouse.sources.tables import Sources
@@ -52,6 +53,12 @@ class Ledger:
         )
         self.table.append(entries)
 
+    def record_loaded(self, files: DataFrame, rows: DataFrame, as_of: datetime) -> None:
+        """Enter listed files as loaded, each with its number of the `rows`."""
+        counts = rows.groupBy("file_path").agg(F.count("*").alias("row_count"))
+        entries = files.join(counts, "file_path", "left").fillna({"row_count": 0})
+        self.table.append(with_constants(entries, poll_date=as_of.date(), outcome="loaded"))
+
 
 def rows_once_per_file(books: Workbooks, unanimous: bool) -> DataFrame:
     """The data rows, once each even if a file's name puts it in several feeds.
@@ -101,8 +108,8 @@ def ingest_files_once(
 ) -> DataFrame:
     """Poll the drop folders as they stood at several times, and return the final ledger."""
     sources, specs = Sources(spark, data_dir), read_specs()
-    warehouse = Warehouse.for_sources(sources, root)
-    folders = restore_folder_at(sources["drop_files"], polls, *{s.files.folder for s in specs})
+    warehouse = Warehouse(spark, root)
+    folders = restore_folder_at(sources["drop_files"], polls, *(spec.files for spec in specs))
     for as_of, folder in zip(polls, folders):
         land_new_files(folder, specs, warehouse, as_of)
     return Ledger(warehouse, "landing").table.read().drop("load_no")

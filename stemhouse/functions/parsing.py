@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 
 from stemhouse.functions.dates import parse_date, parse_timestamp
 
-# Groups: integer digits, fraction digits, exponent. Four exponent digits exceed every type.
-NUMBER = r"\A[+-]?(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?0*\d{1,4}))?\z"
+# Groups: integer digits, fraction digits, exponent.
+NUMBER = r"\A[+-]?(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?\z"
 PLAIN_INTEGER = r"\A[+-]?\d+\z"
 
 
@@ -18,7 +18,7 @@ def parse_whole(text: Column) -> Column:
     number = F.trim(text)
     integer, fraction, exponent = (F.regexp_extract(number, NUMBER, group) for group in (1, 2, 3))
     significant = F.length(F.rtrim(F.concat(integer, fraction), F.lit("0")))
-    before_point = F.length(integer) + F.coalesce(exponent.try_cast("int"), F.lit(0))
+    before_point = F.length(integer) + F.coalesce(exponent.try_cast("double"), F.lit(0))
     # Digits are counted, not compared after a cast, which would swallow a very small fraction.
     is_whole = significant <= F.greatest(before_point, F.lit(0))
     return F.when(number.rlike(PLAIN_INTEGER), number.try_cast("bigint")).when(
@@ -29,12 +29,12 @@ def parse_whole(text: Column) -> Column:
 def parse_number(text: Column, data_type: T.FractionalType) -> Column:
     """A finite double, or a decimal with halves taken away from zero."""
     number = F.trim(text)
-    value = number.try_cast(data_type)
+    value, size = number.try_cast(data_type), F.abs(number.try_cast("double"))
     if isinstance(data_type, T.DecimalType):
-        # Spark takes a zero with a large exponent for an overflow.
-        value = F.coalesce(value, F.when(number.try_cast("double") == 0, 0).cast(data_type))
+        # Extreme exponents are settled by size, since a cast would expand them digit by digit.
+        value = F.when(size < 1e-40, F.lit(0).cast(data_type)).when(size < 1e40, value)
     else:
-        value = F.when(F.abs(value) <= sys.float_info.max, value)
+        value = F.when(size <= sys.float_info.max, value)
     return F.when(number.rlike(NUMBER), value)
 
 

@@ -1,5 +1,7 @@
 """Delimited text keeps every value exactly."""
 
+import csv
+import io
 from datetime import date
 
 import pytest
@@ -7,9 +9,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from stemhouse.feeds.bulk import load_bulk_files, quarantine_table
+from stemhouse.feeds.ledger import Ledger
 from stemhouse.sources.delimited import read_delimited, write_delimited
-from stemhouse.sources.folders import DropFolder
-from tests.builders import at, drop_file, frame
+from stemhouse.sources.folders import DropFolder, FileSet
+from stemhouse.sources.records import read_records
+from tests.builders import at, drop_file, frame, stopped_at
 from tests.compare import assert_same_rows
 
 TEXT = st.none() | st.text(' \t\r\n;"\\#\x00\ufeffa0ñ🌹', max_size=5) | st.just("NULL")
@@ -46,13 +50,63 @@ def test_a_null_that_would_be_an_empty_line_is_refused(spark, tmp_path):
         write_delimited(frame(spark, "a string", ("x",), (None,)), str(tmp_path))
 
 
-def test_each_bulk_load_appends_and_says_why_a_record_is_quarantined(spark, tmp_path, warehouse):
-    # The second and third records are malformed on purpose.
-    drop_file(tmp_path, "bulk/a.txt", b"n;name\r\n1;x\r\ntwo;y\r\n3\r\n")
+@pytest.fixture
+def load(spark, tmp_path, warehouse):
+    """Loads `bulk/*.txt`, and returns the whole table."""
+    drop, files = DropFolder(spark, tmp_path), FileSet("bulk", extension=".txt")
+    arguments = (drop, files, "n int, name string", warehouse, "names", at("2021-02-04"))
+    return lambda: load_bulk_files(*arguments).read()
+
+
+def test_a_bulk_load_says_why_a_record_is_quarantined(load, tmp_path, warehouse):
+    # All records but the first are malformed on purpose.
+    wide = ";" * 21_000
+    drop_file(tmp_path, "bulk/a.txt", f'n;name\r\n1;x\r\ntwo;y\r\n3\r\n{wide}\n4;"open\n'.encode())
+    assert_same_rows(load(), [(1, "x", "bulk/a.txt", 1)])
+    assert_same_rows(
+        quarantine_table(warehouse, "names").read().select("record", "problem"),
+        [
+            ("two;y", "n is no int"),
+            ("3", "not exactly 2 fields"),
+            (wide, "not exactly 2 fields"),
+            ('4;"open\n', "a quote is never closed"),
+        ],
+    )
+
+
+def test_only_files_directly_in_the_folder_load_whatever_their_names(load, tmp_path):
+    for number, name in enumerate(["10:30 [ñ]+%20.txt", "_b.txt", "year=2020/c.txt"]):
+        drop_file(tmp_path, f"bulk/{name}", b"n;name\n%d;x" % number)
+    assert_same_rows(load()["n", "source"], [(0, "bulk/10:30 [ñ]+%20.txt"), (1, "bulk/_b.txt")])
+
+
+def test_text_is_kept_exactly_and_the_header_may_follow_empty_lines(load, tmp_path, warehouse):
+    lines = ['1;"x\r"', '2;"\r"\r', '3;5" stem\r', "", '4;""', "5; a\rb ", '"6";"a"";\r\n\r\nb"']
+    drop_file(tmp_path, "bulk/a.txt", "\n".join(["\ufeff\r", "", "n;name", *lines]).encode())
+    drop_file(tmp_path, "bulk/empty.txt", b"")
+    names = ["x\r", "\r", '5" stem', None, " a\rb ", 'a";\r\n\r\nb']
+    assert_same_rows(load()["n", "name"], list(enumerate(names, start=1)))
+    assert quarantine_table(warehouse, "names").read().isEmpty()
+
+
+def test_repeated_and_stopped_bulk_loads_take_each_file_once(load, tmp_path):
+    drop_file(tmp_path, "bulk/a.txt", b"n;name\n1;x\n")
+    load()
     drop_file(tmp_path, "bulk/b.txt", b"n;name\n4;z\n")
-    for glob in ("a.txt", "b.txt", "none*"):
-        drop = DropFolder(spark, tmp_path)
-        table = load_bulk_files(drop, "bulk", glob, "n int, name string", warehouse, "names")
-    assert_same_rows(table.read(), [(1, "x", "bulk/a.txt", 1), (4, "z", "bulk/b.txt", 2)])
-    problems = quarantine_table(warehouse, "names").read().select("record", "problem")
-    assert_same_rows(problems, [('"two";"y"', "n is no int"), ("3", "not exactly 2 fields")])
+    with stopped_at(Ledger, "record_loaded"):
+        load()
+    for _ in range(2):
+        assert_same_rows(load(), [(1, "x", "bulk/a.txt", 1), (4, "z", "bulk/b.txt", 2)])
+
+
+@pytest.mark.parametrize("block_bytes", [3, 64])
+def test_a_file_is_split_among_tasks_even_inside_quotes(spark, tmp_path, block_bytes):
+    rows = [(first or None, f"{second}\n;{first}") for first in AWKWARD for second in AWKWARD]
+    text = io.StringIO()
+    csv.writer(text, delimiter=";").writerows([(), (), (), ("a", "long\nheader"), *rows])
+    drop_file(tmp_path, "a.txt", text.getvalue().encode())
+    folder = DropFolder(spark, tmp_path)
+    files = folder.files({"all": FileSet("", extension=".txt")})
+    records = read_records(folder, files, "a string, b string", block_bytes)
+    assert_same_rows(records["a", "b", "problem"], [(*row, None) for row in rows])
+    assert records.selectExpr("spark_partition_id()").distinct().count() > 1

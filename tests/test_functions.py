@@ -31,9 +31,11 @@ PARSED = {
     "int": {" +3 ": 3, "3.0": 3, "3.": 3, "1.2E+3": 1200, "1200e-2": 12, "-0.0e-5": 0, "007": 7}
     | nulls("", "3.5", "2147483648", "\t3", "3\n", "1 000", "٣", ".", "1e", "0x10", "1e-9999"),
     "bigint": {"9223372036854775807": 2**63 - 1, "-9223372036854775808.0": -(2**63), "0e99": 0}
+    | {"0e10000": 0, "0e-99999999999": 0, "1" + "0" * 10_000 + "e-10000": 1}
     | nulls("9223372036854775808", "1e19", "3." + "0" * 40 + "1", "1e999999999999"),
     "decimal(18,2)": {"2.345": Decimal("2.35"), "-2.345": Decimal("-2.35"), ".5e1": Decimal(5)}
-    | nulls("1e16", "1,5", "NaN"),
+    | {"7e-999999999": Decimal(0)}
+    | nulls("1e16", "1e999999999", "1,5", "NaN"),
     "double": {" 1.5e-3": 0.0015, "5": 5.0} | nulls("1e999", "Infinity", "NaN", "1d", "1f"),
     "boolean": {"TRUE": True, "FALSE": False} | nulls("true", "1", "TRUE "),
     "date": {"2020-02-29": date(2020, 2, 29)} | nulls("2021-02-29", "2021-2-4", "2021-02-04 10:00"),
