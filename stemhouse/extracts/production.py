@@ -196,9 +196,11 @@ def production_fact_preview(
 ) -> DataFrame:
     """The rows that a backfill into a new warehouse would store, without touching any warehouse."""
     sources, scratch = Sources(spark, data_dir), Scratch.for_session(spark)
-    produced = production.hourly_production(sources["movements"])
+    pairs = production.key_pairs(sources["movements"], scratch)
     members = {column: sources.code_list(column) for column in production.GROWING_COLUMNS}
     for column, listed in members.items():
-        members[column] = listed.unionByName(new_members(produced, listed, column, scratch).rows)
-    rows = production.with_fact_keys(production.hourly_totals(produced), sources, members)
+        unlisted = new_members(pairs.labels, listed, column, scratch)
+        members[column] = listed.unionByName(unlisted.rows)
+    totals = production.hourly_totals(sources["movements"])
+    rows = production.with_fact_keys(totals, pairs, sources, members)
     return conform(with_constants(rows, run_ts=as_of), FACT_PRODUCTION)

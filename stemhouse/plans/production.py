@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime, time, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from stemhouse.warehouse import Warehouse
 
 LOOKBACK = timedelta(minutes=10)
 GROWING_COLUMNS = ("cut_type", "brand")
+PLACE_COLUMNS = ("farm_id", "block_id")
 HOURLY_GROUP_SCHEMA = (
     "system_hour timestamp_ntz, work_date date, movement_type_id string, movement_kind string, "
     "postharvest_id bigint, block_id bigint, farm_id bigint, variety_id bigint, grade_id bigint, "
@@ -27,6 +29,13 @@ HOURLY_GROUP_SCHEMA = (
 HOURLY_GROUP = tuple(field.split()[0] for field in HOURLY_GROUP_SCHEMA.split(","))
 
 
+class KeyPairs(NamedTuple):
+    """The distinct pairs of farm and block, and of cut type and brand, in some movements."""
+
+    places: DataFrame
+    labels: DataFrame
+
+
 def lookback_start(as_of: datetime) -> datetime:
     """Where a refresh starts: the hour of ten minutes ago, or all of yesterday after midnight."""
     earlier = as_of - LOOKBACK
@@ -44,7 +53,7 @@ def keyed_in_since(movements: DataFrame, start: datetime) -> DataFrame:
     """The movements keyed in at or after `start`.
 
     Spark cannot skip Parquet row groups by a `timestamp_ntz`. A large source should therefore be
-    partitioned by `system_date`, the date of `system_ts`; then only the window's folders are read.
+    partitioned by `system_date`, as `MovementCopy` is; then only the window's folders are read.
     """
     if "system_date" in movements.columns:
         movements = movements.where(F.col("system_date") >= start.date())
@@ -79,37 +88,56 @@ def grow_production_dimensions(
     return dict(run_concurrently(sources.spark, grow, GROWING_COLUMNS))
 
 
+def key_pairs(movements: DataFrame, scratch: Scratch) -> KeyPairs:
+    """Find both kinds of pairs in one narrow scan."""
+    sets = [PLACE_COLUMNS, GROWING_COLUMNS]
+    grouped = hourly_production(movements).groupingSets(sets, *PLACE_COLUMNS, *GROWING_COLUMNS)
+    pairs = scratch.hold(grouped.agg((F.grouping("brand") == 1).alias("is_place"))).rows
+    return KeyPairs(
+        pairs.where("is_place").select(*PLACE_COLUMNS),
+        pairs.where("NOT is_place").select(*GROWING_COLUMNS),
+    )
+
+
 def with_fact_keys(
-    totals: DataFrame, sources: Sources, members: Mapping[str, DataFrame]
+    totals: DataFrame, pairs: KeyPairs, sources: Sources, members: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Add date and hour keys, the farm's company, the block's geography and the members' ids."""
-    keyed = (
-        with_company(totals, sources)
-        .transform(lookup_join, latest_geography(sources, "block_id"), ["block_id"])
+    """Add date and hour keys, the farm's company, the block's geography and the members' ids.
+
+    The four lookups are made for the distinct pairs, so that the totals are joined only twice.
+    """
+    geography = latest_geography(sources, "block_id")
+    places = lookup_join(with_company(pairs.places, sources), geography, ["block_id"])
+    labels = pairs.labels
+    for column, dimension in members.items():
+        labels = with_member_id(labels, dimension, column)
+    return (
+        lookup_join(totals, places, PLACE_COLUMNS)
+        .transform(lookup_join, labels, GROWING_COLUMNS)
         .withColumns({"date_key": date_key(F.col("work_date")), "hour": F.hour("system_hour")})
     )
-    for column, dimension in members.items():
-        keyed = with_member_id(keyed, dimension, column)
-    return keyed
 
 
-def production_batch(
-    movements: DataFrame, sources: Sources, warehouse: Warehouse, as_of: datetime
+def keyed_totals(
+    movements: DataFrame, sources: Sources, warehouse: Warehouse, scratch: Scratch
 ) -> DataFrame:
-    """The fact rows for some movements.
+    """The hourly totals of some movements, with the keys of the fact.
 
     The dimensions are stored before this returns, so no fact row can point at a missing member.
     They grow from a narrow scan of their own, which costs less than keeping the totals.
     """
-    members = grow_production_dimensions(hourly_production(movements), sources, warehouse)
-    return with_constants(with_fact_keys(hourly_totals(movements), sources, members), run_ts=as_of)
+    pairs = key_pairs(movements, scratch)
+    members = grow_production_dimensions(pairs.labels, sources, warehouse)
+    return with_fact_keys(hourly_totals(movements), pairs, sources, members)
 
 
 def rebuild_production(
     sources: Sources, warehouse: Warehouse, as_of: datetime, movements: DataFrame
 ) -> int:
     """Replace the whole fact with the totals of `movements`."""
-    return warehouse.fact_production.reload(production_batch(movements, sources, warehouse, as_of))
+    with Scratch(sources.spark) as scratch:
+        batch = with_constants(keyed_totals(movements, sources, warehouse, scratch), run_ts=as_of)
+        return warehouse.fact_production.reload(batch)
 
 
 def refresh_production(
@@ -127,7 +155,7 @@ def refresh_production(
         recent = scratch.hold(production_of(window).drop("movement_id", "arrived_ts"))
         if not recent.count:
             return 0
-        batch = production_batch(recent.rows, sources, warehouse, as_of)
+        batch = with_constants(keyed_totals(recent.rows, sources, warehouse, scratch), run_ts=as_of)
         return warehouse.fact_production.replace_range(batch, wall_clock(first_hour))
 
 
@@ -139,7 +167,7 @@ def production_fact_backfill(
 ) -> DataFrame:
     """Build the hourly production fact from all movements, and return it as stored."""
     sources = Sources(spark, data_dir)
-    warehouse = Warehouse.for_sources(sources, root)
+    warehouse = Warehouse(spark, root)
     rebuild_production(sources, warehouse, as_of, sources["movements"])
     return warehouse.fact_production.read()
 
@@ -157,7 +185,7 @@ def production_fact_refresh(
 ) -> DataFrame:
     """Build the production fact at one time, refresh its lookback at later ones, and return it."""
     sources = Sources(spark, data_dir)
-    warehouse = Warehouse.for_sources(sources, root)
+    warehouse = Warehouse(spark, root)
     rebuild_production(sources, warehouse, built_at, visible_at(sources["movements"], built_at))
     for as_of in refreshed_at:
         refresh_production(sources, warehouse, as_of)
@@ -172,7 +200,7 @@ def grow_dimensions(
 ) -> DataFrame:
     """Grow the cut type and brand dimensions batch after batch, and return both."""
     sources = Sources(spark, data_dir)
-    warehouse = Warehouse.for_sources(sources, root)
+    warehouse = Warehouse(spark, root)
     batches = arrival_batches(production_of(sources["movements"]), cuts)
     for batch_no, batch in enumerate(batches, start=1):
         grow_production_dimensions(batch, sources, warehouse, batch_no)

@@ -13,7 +13,7 @@ from stemhouse.operators.joins import anti_join
 from stemhouse.operators.members import with_member_id
 from stemhouse.plans.budget_extract import budget_procedure
 from stemhouse.plans.forecasts import estimate_rows
-from stemhouse.plans.production import refresh_production
+from stemhouse.plans.production import keyed_totals, refresh_production
 from stemhouse.reports import budgets, forecasts, production
 from stemhouse.sources.tables import Sources
 from tests.builders import at, movement, write_table
@@ -61,6 +61,14 @@ def test_nothing_is_broadcast_without_a_size_check(spark, configure, query):
     assert "Broadcast" not in plan_of(query(spark, data_folder("sf0.001")))
 
 
+def test_the_production_totals_are_scanned_once_and_joined_twice(spark, warehouse, scratch):
+    tables = Sources(spark, data_folder("sf0.001"))
+    plan = plan_of(keyed_totals(tables["movements"], tables, warehouse, scratch))
+    assert len(scans_of("movements", plan)) == 1
+    joined = [step for step in plan.split("\n\n") if re.search(r"Input.*stems.*_right_key_0", step)]
+    assert len(joined) == 2
+
+
 def test_a_large_batch_is_not_broadcast_for_compressing_well(spark, scratch):
     stored = spark.range(10**9)
     for size, is_broadcast in ((1_000, True), (1_000_000, False)):
