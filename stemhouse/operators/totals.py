@@ -44,3 +44,28 @@ def running_totals(
         .select(*keys, order, F.sum("_step").over(so_far).alias("running_total"))
         .where(F.col(order).isNotNull())
     )
+
+
+def add_batch(
+    stored: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    sums: Sequence[str],
+    latest: Sequence[str] = (),
+) -> DataFrame:
+    """Add a batch's `sums` to the stored groups, except to those that already include that batch.
+
+    Both sides have a `batch_id`, which for a stored group is that of the last batch added to it.
+    The `latest` columns come from the later side.
+    """
+    before = {f"stored_{name}": F.col(name) for name in (*sums, "batch_id")}
+    is_included = F.max("stored_batch_id") >= F.max("batch_id")
+    return (
+        stack([stored.withColumns(before), batch])
+        .groupBy(*keys)
+        .agg(
+            *(F.when(is_included, F.sum(f"stored_{n}")).otherwise(F.sum(n)).alias(n) for n in sums),
+            *(F.max_by(name, "batch_id").alias(name) for name in latest),
+            F.max("batch_id").alias("batch_id"),
+        )
+    )

@@ -1,14 +1,20 @@
-"""Hourly stem totals kept current in Spark's state store, with bounded lateness."""
+"""Hourly stem totals kept current from a stream, with bounded lateness.
+
+The stored totals are the only state: a batch is totalled on its own and added to the partitions
+it touches. Nothing is held in memory between batches, and since no watermark closes an hour, a
+punctual movement counts even if its file turns up out of order.
+"""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stemhouse.functions.dates import as_instant
+from stemhouse.operators.totals import add_batch
 from stemhouse.plans.production import HOURLY_GROUP, HOURLY_GROUP_SCHEMA, hourly_production
-from stemhouse.sources.tables import Sources
+from stemhouse.sources.tables import SCHEMAS, Sources
 from stemhouse.storage.table import Table
 from stemhouse.streaming.runner import StreamContext, replay
 from stemhouse.warehouse import Warehouse
@@ -18,49 +24,37 @@ ALLOWED_LATENESS = timedelta(hours=25)
 
 
 def hourly_table(warehouse: Warehouse) -> Table:
-    schema = f"{HOURLY_GROUP_SCHEMA}, row_count bigint, stems bigint"
+    """The totals; `batch_id` is the last batch that added to a row."""
+    schema = f"{HOURLY_GROUP_SCHEMA}, row_count bigint, stems bigint, batch_id bigint"
     return warehouse.hourly_table("hourly_totals", schema)
 
 
-def with_safe_watermark(movements: DataFrame) -> DataFrame:
-    """Add a watermarked `event_time` that a scanner with a fast clock cannot push forward.
-
-    Rows keyed in "after" they arrived go through a branch of their own. Spark takes the lowest
-    watermark of all branches, so they count, but only plausible rows close an hour.
-    """
-    delay = f"{ALLOWED_LATENESS.total_seconds():.0f} seconds"
-    timed = movements.withColumn("event_time", as_instant(F.col("system_ts")))
-    is_plausible = F.col("event_time") <= as_instant(F.col("arrived_ts"))
-    plausible = timed.where(is_plausible).withWatermark("event_time", delay)
-    return plausible.unionByName(timed.withWatermark("event_time", delay).where(~is_plausible))
-
-
-def start_hourly_rollup(movements: DataFrame, context: StreamContext) -> list[StreamingQuery]:
-    """Maintain `hourly_totals` from movements in arrival order; late ones go to `late_movements`.
-
-    Each batch emits the full totals of the groups it changed, so replacing by the whole group key
-    is safe to replay and leaves the hour's other groups alone.
-    """
-    table = hourly_table(context.warehouse)
-    production = hourly_production(movements)
-    is_late = F.col("arrived_ts") > F.col("system_ts") + ALLOWED_LATENESS
+def apply_movements(movements: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
+    """Put each production movement into the totals or the late table. A replay changes nothing."""
+    production = hourly_production(movements).persist()
+    is_late = (F.col("arrived_ts") > F.col("system_ts") + ALLOWED_LATENESS).eqNullSafe(True)
     totals = (
-        with_safe_watermark(production.where(~is_late))
-        .groupBy(F.window("event_time", "1 hour"), *HOURLY_GROUP)
+        production.where(~is_late)
+        .groupBy(*HOURLY_GROUP)
         .agg(F.count("*").alias("row_count"), F.sum("stems").alias("stems"))
-        .drop("window")
+        .withColumn("batch_id", F.lit(batch_id))
     )
-    return [
-        context.writer(totals, "hourly_totals")
-        .outputMode("update")
-        .foreachBatch(lambda changed, _: table.replace_by_key(changed, HOURLY_GROUP))
-        .start(),
-        context.writer(production.where(is_late).drop("system_hour"), "late_movements")
-        .format("parquet")
-        .start(context.warehouse.path("late_movements")),
-    ]
+    try:
+        late_table = warehouse.insert_only("late_movements", SCHEMAS["movements"])
+        late_table.put(production.where(is_late), load_no=batch_id)
+        add = partial(add_batch, keys=HOURLY_GROUP, sums=["row_count", "stems"])
+        hourly_table(warehouse).merge(totals, add)
+    finally:
+        production.unpersist()
+
+
+def start_hourly_rollup(movements: DataFrame, context: StreamContext) -> list[StreamingQuery]:
+    """Maintain `hourly_totals` from a stream of movements; late ones go to `late_movements`."""
+    writer, warehouse = context.writer(movements, "hourly_totals"), context.warehouse
+    return [writer.foreachBatch(lambda rows, no: apply_movements(rows, no, warehouse)).start()]
 
 
 def stream_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the movements into hourly totals, accepting rows up to 25 hours late; return them."""
-    return hourly_table(replay(start_hourly_rollup, Sources(spark, data_dir), "movements")).read()
+    warehouse = replay(start_hourly_rollup, Sources(spark, data_dir), "movements")
+    return hourly_table(warehouse).read().drop("batch_id")

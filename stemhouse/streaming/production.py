@@ -4,19 +4,16 @@ Unbounded lateness would make a state store grow for ever. So the fact itself is
 is totalled on its own and added to the few partitions that it touches.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stemhouse.plans.production import (
-    HOURLY_GROUP,
-    HOURLY_GROUP_SCHEMA,
-    grow_production_dimensions,
-    hourly_production,
-    hourly_totals,
-    with_fact_keys,
-)
+from stemhouse.operators.totals import add_batch
+from stemhouse.plans.production import HOURLY_GROUP, HOURLY_GROUP_SCHEMA, keyed_totals
 from stemhouse.sources.tables import Sources
+from stemhouse.storage.scratch import Scratch
 from stemhouse.storage.table import Table
 from stemhouse.streaming.runner import StreamContext, replay
 from stemhouse.warehouse import Warehouse
@@ -30,27 +27,13 @@ def live_fact_table(warehouse: Warehouse) -> Table:
     return warehouse.hourly_table("fact_production_live", f"{HOURLY_GROUP_SCHEMA}, {counters}")
 
 
-def add_totals(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add a batch's stems to the stored groups, except to those that already include that batch."""
-    rows = stored.withColumns({"stored_stems": F.col("stems"), "stored_batch": F.col("batch_id")})
-    is_included = F.max("stored_batch") >= F.max("batch_id")
-    return (
-        rows.unionByName(batch, allowMissingColumns=True)
-        .groupBy(*HOURLY_GROUP)
-        .agg(
-            F.when(is_included, F.sum("stored_stems")).otherwise(F.sum("stems")).alias("stems"),
-            *(F.max_by(name, "batch_id").alias(name) for name in FACT_KEYS),
-            F.max("batch_id").alias("batch_id"),
-        )
-    )
-
-
 def apply_movements(movements: DataFrame, batch_id: int, context: StreamContext) -> None:
     """Store a batch's new dimension members, then its totals. A replay changes nothing."""
     sources, warehouse = context.sources.reopened(), context.warehouse
-    members = grow_production_dimensions(hourly_production(movements), sources, warehouse)
-    totals = with_fact_keys(hourly_totals(movements), sources, members).drop("date_key", "hour")
-    live_fact_table(warehouse).merge(totals.withColumn("batch_id", F.lit(batch_id)), add_totals)
+    add = partial(add_batch, keys=HOURLY_GROUP, sums=["stems"], latest=FACT_KEYS)
+    with Scratch(warehouse.spark) as scratch:
+        totals = keyed_totals(movements, sources, warehouse, scratch).drop("date_key", "hour")
+        live_fact_table(warehouse).merge(totals.withColumn("batch_id", F.lit(batch_id)), add)
 
 
 def start_production_fact(movements: DataFrame, context: StreamContext) -> list[StreamingQuery]:

@@ -1,22 +1,22 @@
 """Starting streams, and replaying a table's history through them."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stemhouse.functions.dates import as_instant
-from stemhouse.session import overridden
 from stemhouse.sources.tables import SCHEMAS, Sources
 from stemhouse.storage.scratch import SPLITTABLE, Scratch
 from stemhouse.warehouse import Warehouse
 
 # The column that tells when a row of each streamable table became readable.
 ARRIVAL_COLUMNS = {"movements": "arrived_ts", "drop_files": "modified_ts"}
-REPLAY_BATCHES = 3
-BYTES_PER_STATE_STORE = 16 << 20
+BATCH_BYTES = 32 << 30
+FEWEST_REPLAY_BATCHES = 3
 
 
 @dataclass(frozen=True)
@@ -24,14 +24,12 @@ class StreamContext:
     """What a streaming job works with.
 
     With an `interval`, such as `"1 minute"`, it keeps running; without, it takes what has arrived
-    and stops. `settings` are Spark settings for this job alone. Checkpoints lie in the warehouse,
-    because tables and checkpoints only fit together.
+    and stops. Checkpoints lie in the warehouse, because tables and checkpoints only fit together.
     """
 
     sources: Sources
     warehouse: Warehouse
     interval: str | None = None
-    settings: Mapping[str, object] = field(default_factory=dict)
 
     def writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
         """A stream writer with this job's trigger and the checkpoint `name`."""
@@ -43,16 +41,22 @@ class StreamContext:
 StreamJob = Callable[[DataFrame, StreamContext], Sequence[StreamingQuery]]
 
 
-def read_inbox(spark: SparkSession, table: str, folder: str) -> DataFrame:
-    """The Parquet files that turn up at or below a folder, as a stream with the table's schema."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True)
+def read_inbox(
+    spark: SparkSession, table: str, folder: str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
+    """The Parquet files that turn up at or below a folder, as a stream with the table's schema.
+
+    A backlog is worked off, oldest files first, in batches of at most `batch_bytes`.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def run_stream(job: StreamJob, rows: DataFrame, context: StreamContext) -> None:
     """Start a job and wait for it. If one of its queries fails, the others are stopped too."""
-    # A streaming query copies the session's settings when it starts.
-    with overridden(rows.sparkSession, context.settings):
-        queries = job(rows, context)
+    queries = job(rows, context)
     try:
         while not all([query.awaitTermination(1) for query in queries]):
             continue
@@ -62,36 +66,26 @@ def run_stream(job: StreamJob, rows: DataFrame, context: StreamContext) -> None:
 
 
 def replay(
-    job: StreamJob, sources: Sources, table: str, batches: int = REPLAY_BATCHES
+    job: StreamJob, sources: Sources, table: str, batch_bytes: int = BATCH_BYTES
 ) -> Warehouse:
     """Run a table through a job in arrival order, into a warehouse that lasts for the session.
 
-    The batches are about equal in size. The job stops after each one and restarts from its
-    checkpoint for the next, as it would under a scheduler.
+    The table is cut into three or more batches of about equal size, up to `batch_bytes`. The job
+    stops after each one and restarts from its checkpoint for the next, as under a scheduler.
     """
     spark, rows = sources.spark, sources[table]
-    settings = _replay_settings(spark, sources.size(table))
-    context = StreamContext(sources, Warehouse.for_sources(sources), settings=settings)
-    arrival = F.unix_seconds(as_instant(F.col(ARRIVAL_COLUMNS[table])))
-    shares = [batch / batches for batch in range(1, batches)]
-    cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
-    batch_no = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
+    context = StreamContext(sources, Warehouse(spark))
+    batches = max(FEWEST_REPLAY_BATCHES, ceil(sources.size(table) / batch_bytes))
+    rows = rows.withColumn("batch", F.unix_seconds(as_instant(F.col(ARRIVAL_COLUMNS[table]))))
+    cuts = rows.approxQuantile("batch", [no / batches for no in range(1, batches)], 0.03 / batches)
+    passed = F.filter(F.lit(cuts).cast("array<double>"), lambda cut: F.col("batch") > cut)
 
     with Scratch(spark) as scratch:
         pending, inbox = scratch / "pending", scratch / "inbox"
-        batched = rows.withColumn("batch", batch_no)
+        batched = rows.withColumn("batch", F.size(passed))
         batched.write.options(**SPLITTABLE).partitionBy("batch").parquet(pending.uri)
         for batch in sorted(pending.numbered("batch")):
             (pending / f"batch={batch}").rename(inbox / str(batch))
-            run_stream(job, read_inbox(spark, table, inbox.uri), context)
+            # Its files are not in arrival order among themselves, so a batch is not cut further.
+            run_stream(job, read_inbox(spark, table, inbox.uri, batch_bytes=None), context)
     return context.warehouse
-
-
-def _replay_settings(spark: SparkSession, table_bytes: int) -> dict[str, object]:
-    """Each shuffle partition is a state store that every batch commits, so fit them to the data."""
-    stores = max(spark.sparkContext.defaultParallelism, table_bytes // BYTES_PER_STATE_STORE)
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return {
-        "spark.sql.shuffle.partitions": min(stores, configured),
-        "spark.sql.streaming.noDataMicroBatches.enabled": False,
-    }

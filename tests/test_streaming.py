@@ -56,13 +56,35 @@ def test_hourly_totals_take_rows_up_to_the_limit_despite_a_fast_clock(spark, del
     deliver(job, movement("2021-02-02T11:59:59", 4))
     on_the_limit = movement("2021-02-01T10:59:59", 8, late=limit)
     too_late = movement("2021-02-01T10:59:59", 16, late=limit + timedelta(microseconds=1))
-    deliver_twice(deliver, "replace_by_key", job, on_the_limit, too_late)
+    deliver_twice(deliver, "merge", job, on_the_limit, too_late)
 
     totals = hourly.hourly_table(warehouse).read().select("farm_id", "row_count", "stems")
     assert_same_rows(totals, [(1, 2, 9), (2, 1, 2), (1, 1, 4), (1, 1, 100)])
     assert_same_rows(spark.read.parquet(warehouse.path("late_movements")).select("stems"), [(16,)])
 
 
+def test_a_punctual_row_counts_even_if_its_file_comes_out_of_order(deliver, warehouse):
+    for day in (1, 20, 21, 1):
+        deliver(hourly.start_hourly_rollup, movement(f"2021-02-{day:02}T10:00", day))
+    totals = hourly.hourly_table(warehouse).read().select("row_count", "stems")
+    assert_same_rows(totals, [(2, 2), (1, 20), (1, 21)])
+
+
+@pytest.mark.parametrize(("batch_bytes", "batches"), [(1, 7), (1 << 30, 1)])
+def test_a_backlog_gives_the_same_totals_in_few_and_many_batches(
+    spark, odd_dir, warehouse, tmp_path, batch_bytes, batches
+):
+    rows = source_table(odd_dir, "movements")
+    for number in range(7):
+        write_table(tmp_path / f"inbox/{number}.parquet", "movements", rows[number::7])
+    inbox = read_inbox(spark, "movements", str(tmp_path / "inbox"), batch_bytes)
+    run_stream(hourly.start_hourly_rollup, inbox, StreamContext(Sources(spark, odd_dir), warehouse))
+    totals = hourly.hourly_table(warehouse).read()
+    assert totals.select("batch_id").distinct().count() == batches
+    expected = run_sql(sql_definition(hourly.stream_hourly_rollup), odd_dir)
+    assert_same_rows(totals.drop("batch_id"), expected)
+
+
 def test_a_replayed_batch_changes_neither_totals_nor_ids(deliver, warehouse):
     job = production.start_production_fact
     uncounted = movement("2021-02-01T11:00", None, brand="B")
