@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from stemhouse.conventions import DEFAULT_RUN_TIME
 from stemhouse.feeds.loader import feed_table, load_feed, load_feeds, report_table
-from stemhouse.feeds.reading import current_folder
+from stemhouse.feeds.reading import PLANNING_FEEDS, current_folder
 from stemhouse.feeds.specs import FeedSpec, read_specs, standard_feed
 from stemhouse.functions.measures import total
 from stemhouse.operators.shape import stack
 from stemhouse.plans.budget import open_staging, resolve_staged_dates
 from stemhouse.session import run_concurrently
 from stemhouse.sources.deliveries import restore_folder_at
+from stemhouse.sources.folders import DropFolder
 from stemhouse.sources.tables import Sources
 from stemhouse.warehouse import Warehouse
 
@@ -36,6 +37,36 @@ def load_current_files(
     return run_concurrently(sources.spark, load, specs)
 
 
+def refresh_planning(
+    folder: DropFolder, sources: Sources, warehouse: Warehouse, as_of: datetime
+) -> None:
+    """Load the new workbooks of all three planning feeds, then date the new budget lines."""
+    open_staging(sources, warehouse)
+    specs = map(standard_feed, PLANNING_FEEDS)
+    run_concurrently(sources.spark, lambda spec: load_feed(spec, folder, warehouse, as_of), specs)
+    resolve_staged_dates(sources, warehouse, as_of)
+
+
+def planning_feeds_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    runs: Sequence[datetime] = (datetime(2020, 6, 1), datetime(2021, 2, 4), datetime(2021, 2, 5)),
+) -> DataFrame:
+    """Refresh the planning feeds as the folder stood at several times, and return their tables."""
+    sources, warehouse = Sources(spark, data_dir), Warehouse(spark, root)
+    specs = [standard_feed(name) for name in PLANNING_FEEDS]
+    folders = restore_folder_at(sources["drop_files"], runs, *(spec.files for spec in specs))
+    for as_of, folder in zip(runs, folders):
+        refresh_planning(folder, sources, warehouse, as_of)
+    lines = stack(
+        feed_table(spec, warehouse).read().select(F.lit(spec.name).alias("feed"), "*")
+        for spec in specs
+    )
+    stamps = ("projected_date", "origin", "run_date", "source")
+    return lines.select(*lines.drop("extra_cells", *stamps).columns, *stamps)
+
+
 def run_load_specs(
     spark: SparkSession,
     data_dir: str,
@@ -46,7 +77,7 @@ def run_load_specs(
     """Check a JSON file of load specs, run every feed in it, and report what each did."""
     specs = read_specs(specs_path)
     sources = Sources(spark, data_dir)
-    warehouse = Warehouse.for_sources(sources, root)
+    warehouse = Warehouse(spark, root)
     return report_table(spark, load_feeds(specs, current_folder(sources, specs), warehouse, as_of))
 
 
@@ -55,7 +86,7 @@ def load_budget_workbooks(
 ) -> DataFrame:
     """Load the budget workbooks over what users sent before, and return the staging table."""
     sources = Sources(spark, data_dir)
-    warehouse = Warehouse.for_sources(sources, root)
+    warehouse = Warehouse(spark, root)
     open_staging(sources, warehouse)
     return load_current_files(sources, warehouse, ["ppt_"], [as_of])[0]
 
@@ -68,8 +99,8 @@ def load_cor_workbooks(
 ) -> DataFrame:
     """Load the plan corrections that are new at each run, replacing by key; return their table."""
     sources, spec = Sources(spark, data_dir), standard_feed("cor_")
-    warehouse = Warehouse.for_sources(sources, root)
-    folders = restore_folder_at(sources["drop_files"], runs, spec.files.folder)
+    warehouse = Warehouse(spark, root)
+    folders = restore_folder_at(sources["drop_files"], runs, spec.files)
     for as_of, folder in zip(runs, folders):
         load_feed(spec, folder, warehouse, as_of)
     return feed_table(spec, warehouse).read()
@@ -80,7 +111,7 @@ def load_nof_workbooks(
 ) -> DataFrame:
     """Load the expected losses by key, keeping the columns that users added; return their table."""
     sources = Sources(spark, data_dir)
-    return load_current_files(sources, Warehouse.for_sources(sources, root), ["nof_"], [as_of])[0]
+    return load_current_files(sources, Warehouse(spark, root), ["nof_"], [as_of])[0]
 
 
 def load_report_workbooks(
@@ -91,7 +122,7 @@ def load_report_workbooks(
 ) -> DataFrame:
     """Reload the two stem length tables, each from its one workbook, and return both."""
     sources, names = Sources(spark, data_dir), ["metodo_1", "metodo_2"]
-    tables = load_current_files(sources, Warehouse.for_sources(sources, root), names, runs)
+    tables = load_current_files(sources, Warehouse(spark, root), names, runs)
     labelled = (rows.select(F.lit(name).alias("feed"), "*") for name, rows in zip(names, tables))
     return stack(labelled).drop("source")
 
@@ -104,7 +135,7 @@ def load_tensiometer_workbooks(
 ) -> DataFrame:
     """Reload the soil tension table from its whole folder, with dense row ids, and return it."""
     sources = Sources(spark, data_dir)
-    warehouse = Warehouse.for_sources(sources, root)
+    warehouse = Warehouse(spark, root)
     return load_current_files(sources, warehouse, ["TENSIOMETRIA"], runs)[0]
 
 
@@ -113,7 +144,7 @@ def budget_workbooks_to_monthly_plan(
 ) -> DataFrame:
     """Load the budget workbooks, resolve their dates, and total the plan per farm and month."""
     sources = Sources(spark, data_dir)
-    warehouse = Warehouse.for_sources(sources, root)
+    warehouse = Warehouse(spark, root)
     staging = open_staging(sources, warehouse)
     load_current_files(sources, warehouse, ["ppt_"], [as_of])
     resolve_staged_dates(sources, warehouse, as_of)

@@ -4,16 +4,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stemhouse.conventions import USER_ORIGIN
-from stemhouse.feeds.reading import VERSION, read_deliveries, typed_rows
+from stemhouse.feeds.loader import FILE_AGE
+from stemhouse.feeds.reading import (
+    PLANNING_FEEDS,
+    VERSION,
+    read_deliveries,
+    read_good_files,
+    typed_rows,
+)
 from stemhouse.feeds.specs import standard_feed
 from stemhouse.functions.dates import iso_year
 from stemhouse.functions.measures import ratio, total
+from stemhouse.operators.changes import newest_per_key
 from stemhouse.operators.joins import anti_join, lookup_join
 from stemhouse.operators.shape import stack
 from stemhouse.operators.totals import totals_side_by_side
 from stemhouse.plans.lookups import having, weekly_farm_stems
 from stemhouse.sources.tables import Sources
 from stemhouse.storage.scratch import Scratch
+from stemhouse.warehouse import Warehouse
 
 FARM_WEEK = ("iso_year", "iso_week", "farm")
 
@@ -64,6 +73,31 @@ def user_vs_system_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.groupBy(*FARM_WEEK).agg(*sums).withColumn("verdict", verdict)
 
 
+def net_weekly_plan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The plan in force per week, farm and product: budget plus approved corrections, less losses.
+
+    Within each feed, the newest file that has a farm's week supplies all of that week's products.
+    """
+    sources, specs = Sources(spark, data_dir), [standard_feed(name) for name in PLANNING_FEEDS]
+    books = read_good_files(sources, specs, Warehouse(spark, root), "net_plan")
+    lines = stack(typed_rows(books, spec) for spec in specs)
+    is_budget, is_correction, is_loss = (F.col("feed") == name for name in PLANNING_FEEDS)
+    is_approved = F.col("approved").eqNullSafe(True)
+    parts = {
+        "budget_stems": is_budget,
+        "correction_stems": is_correction & is_approved,
+        "unapproved_stems": is_correction & ~is_approved,
+        "loss_stems": is_loss,
+    }
+    stems = {name: total(F.when(counts, F.col("stems"))) for name, counts in parts.items()}
+    stems["net_stems"] = stems["budget_stems"] + stems["correction_stems"] - stems["loss_stems"]
+    return (
+        newest_per_key(lines, ["feed", *FARM_WEEK], FILE_AGE)
+        .groupBy(*FARM_WEEK, "product")
+        .agg(*(stems[name].alias(name) for name in stems), F.max(is_budget).alias("budgeted"))
+    )
+
+
 def budget_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each farm's weekly budget changed from workbook to workbook.
 

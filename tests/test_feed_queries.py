@@ -102,12 +102,51 @@ def test_streamed_workbooks_leave_each_key_its_newest_delivery(spark, data_dir):
     assert_same_rows(stream_workbook_ingest(spark, data_dir), expected)
 
 
-def test_monthly_plan_totals_the_resolved_staging_table(spark, data_dir):
-    weeks = {}
+def week_middles(data_dir: str, year: int) -> dict[tuple, tuple]:
+    weeks, searched = {}, range(year - 10, year + 11)
     for day in sorted(plain.table(data_dir, "week_calendar"), key=lambda d: d["calendar_date"]):
         is_middle = day["calendar_type"] == "ISO" and day["calendar_date"] == day["week_mid"]
-        if is_middle and day["iso_year"] in range(2011, 2032) and day["iso_week"] is not None:
+        if is_middle and day["iso_year"] in searched and day["iso_week"] is not None:
             weeks.setdefault((day["iso_year"], day["iso_week"]), (day["week_mid"], day["month_id"]))
+    return weeks
+
+
+def test_planning_feeds_are_loaded_once_and_dated_run_after_run(spark, data_dir):
+    names = {
+        "ppt_": "iso_year iso_week month_id farm product stems amount remark".split(),
+        "cor_": "iso_year iso_week farm product stems approved".split(),
+        "nof_": "iso_year iso_week farm product stems cause".split(),
+    }
+    taken, stored = set(), defaultdict(list)
+    for line in plain.table(data_dir, "budget_staging"):
+        stored["ppt_", *map(line.get, ("origin", "iso_year", "iso_week", "farm"))].append(line)
+    for run in map(at, ("2020-06-01", "2021-02-04", "2021-02-05")):
+        files = [file for file in plain.current(data_dir, run) if file.version not in taken]
+        taken |= {file.version for file in files}
+        for feed, columns in names.items():
+            stamps = {"origin": "Usuario", "run_date": run.date()}
+            stamps["projected_date"] = PLACEHOLDER if feed == "ppt_" else None
+            for key, rows in plain.newest_rows(files, feed).items():
+                stored[feed, "Usuario", *key] = [
+                    dict(zip(columns, plain.values(cells, feed)), source=file.file_path, **stamps)
+                    for file, cells in rows
+                ]
+        weeks = week_middles(data_dir, run.year)
+        for line in (line for lines in stored.values() for line in lines):
+            if line["projected_date"] == PLACEHOLDER:
+                week = weeks.get((line["iso_year"], line["iso_week"]), (None, None))
+                line["projected_date"], line["month_id"] = week
+
+    columns = names["ppt_"] + "approved cause projected_date origin run_date source".split()
+    refreshed = standard.planning_feeds_refresh(spark, data_dir)
+    assert refreshed.columns == ["feed", *columns]
+    assert_same_rows(
+        refreshed, [(key[0], *map(line.get, columns)) for key in stored for line in stored[key]]
+    )
+
+
+def test_monthly_plan_totals_the_resolved_staging_table(spark, data_dir):
+    weeks = week_middles(data_dir, TODAY.year)
     months = defaultdict(list)
     for line in staging_after(data_dir, plain.current(data_dir), TODAY):
         year, week, month, farm, _, stems, amount, _, day, origin, *_ = line
