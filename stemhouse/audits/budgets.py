@@ -1,18 +1,20 @@
 """Budget lines that cannot be set against production: unknown farms and impossible weeks."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stemhouse.conventions import DEFAULT_RUN_TIME
 from stemhouse.functions.measures import total
 from stemhouse.functions.spelling import plain_form
 from stemhouse.operators.joins import anti_join, lookup_join
 from stemhouse.operators.shape import stack, with_constants
+from stemhouse.plans.calendar import searched_years, week_middles
 from stemhouse.plans.lookups import having
 from stemhouse.sources.tables import Sources
 
 BUDGET_TABLES = ("budget_staging", "budget_results")
-# Years outside this range are typing slips, such as 21 or 2201 for 2021.
-PLAUSIBLE_YEARS = (2000, 2099)
 
 
 def _budget_lines(sources: Sources) -> DataFrame:
@@ -49,19 +51,29 @@ def unknown_budget_farms(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def impossible_budget_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the years and weeks in budgets that no ISO calendar has, and so get no date."""
+def impossible_budget_weeks(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """List the years and weeks in budgets that date resolution at `as_of` can give no date.
+
+    The `problem` is the first that applies: `incomplete`, `no_such_week` in any ISO calendar,
+    `year_not_searched` at that run time, or `not_in_calendar` as it was supplied.
+    """
+    sources, years = Sources(spark, data_dir), searched_years(as_of)
     year, week = F.col("iso_year"), F.col("iso_week")
-    # 28 December always lies in its year's last ISO week.
-    last_week = F.weekofyear(F.make_date(year, F.lit(12), F.lit(28)))
+    # 28 December always lies in its year's last ISO week, and calendars repeat every 400 years.
+    last_week = F.weekofyear(F.make_date(2000 + F.pmod(year, 400), F.lit(12), F.lit(28)))
     problem = (
         F.when(year.isNull() | week.isNull(), "incomplete")
-        .when(~year.between(*PLAUSIBLE_YEARS), "implausible_year")
         .when(~week.between(1, last_week), "no_such_week")
+        .when(~year.between(*years), "year_not_searched")
+        .otherwise("not_in_calendar")
     )
     return (
-        _budget_lines(Sources(spark, data_dir))
+        _budget_lines(sources)
         .groupBy("table_name", "iso_year", "iso_week")
         .agg(problem.alias("problem"), *_affected())
-        .transform(having, "problem")
+        .join(week_middles(sources["week_calendar"], *years), ["iso_year", "iso_week"], "left")
+        .where(F.col("week_mid").isNull())
+        .select("table_name", "iso_year", "iso_week", "problem", "line_count", "stems")
     )

@@ -25,10 +25,10 @@ def repeated_movement_stems(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def estimate_gaps(spark: SparkSession, data_dir: str, longest_gap: int = 6) -> DataFrame:
+def estimate_gaps(spark: SparkSession, data_dir: str, season_break: int = 28) -> DataFrame:
     """Find the days missing from a farm's run of daily estimates for a variety.
 
-    A pause of more than `longest_gap` days is taken for the end of a season, not for a gap.
+    Every gap is listed. One of `season_break` days or more is flagged as `maybe_season_break`.
     """
     series = ["farm_id", "variety_id"]
     day = F.col("production_date")
@@ -43,5 +43,6 @@ def estimate_gaps(spark: SparkSession, data_dir: str, longest_gap: int = 6) -> D
             F.date_sub(next_day, 1).alias("last_missing"),
             (F.datediff(next_day, day) - 1).alias("missing_days"),
         )
-        .where(F.col("missing_days").between(1, longest_gap))
+        .where(F.col("missing_days") > 0)
+        .withColumn("maybe_season_break", F.col("missing_days") >= season_break)
     )

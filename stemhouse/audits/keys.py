@@ -68,7 +68,7 @@ def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         return parent.select(F.lit(key_no).alias("key_no"), F.col(key.child_column).alias("id"))
 
     children = stack(map(child_values, dict.fromkeys(key.child_table for key in FOREIGN_KEYS)))
-    parents = stack(parent_values(key_no, key) for key_no, key in numbered)
+    parents = stack(parent_values(key_no, key) for key_no, key in numbered).distinct()
     labels = (
         F.lit([getattr(key, label) for key in FOREIGN_KEYS])[F.col("key_no")].alias(label)
         for label in ("child_table", "child_column", "parent_table")

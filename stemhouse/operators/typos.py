@@ -1,6 +1,6 @@
 """Linking words that are one typing slip apart, without comparing pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stemhouse.operators.joins import lookup_join
@@ -15,19 +15,42 @@ def one_edit_links(words: DataFrame, min_length: int = 0) -> DataFrame:
     linking each word to the first of its pattern is enough, and the links grow with the text rather
     than with the square of a pattern's words. Only ids and digests are shuffled.
     """
-    word, slot = F.col("word"), F.col("slot")
-    # Slot -1 is the word itself, even slots are its gaps, and odd slots are its letters.
-    last_slot = F.when(F.length(word) >= min_length, 2 * F.length(word)).otherwise(-1)
-    kept = F.shiftright(slot, 1)
-    rest = F.substr(word, F.shiftright(slot + 1, 1) + 1)
-    pattern = F.unhex(F.md5(F.concat(kept, F.lit(":"), F.left(word, kept), rest)))
-    filed = (
-        words.toDF("id", "word")
-        .repartition(words.sparkSession.sparkContext.defaultParallelism, "id")
-        .withColumn("slot", F.explode(F.sequence(F.lit(-1), last_slot)))
-        .select("id", pattern.alias("pattern"))
-    )
-    shared = filed.groupBy("pattern").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    filed = _patterns(words.toDF("id", "word").dropna(), min_length)
+    shared = filed.groupBy("a", "b").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     firsts = shared.where(F.col("first") < F.col("last")).drop("last")
-    links = lookup_join(filed, firsts, ["pattern"]).select("id", "first")
+    links = lookup_join(filed, firsts, ["a", "b"]).select("id", "first")
     return links.where(F.col("id") != F.col("first"))
+
+
+def _patterns(words: DataFrame, min_length: int) -> DataFrame:
+    """Each word's `id` beside the digests (a, b) of itself and its patterns, in linear time.
+
+    A pattern's digest is the exclusive or of its letters' hashes, numbered from the left up to the
+    wildcard and from the right after it. So all digests come from two running totals.
+    """
+    word, place, letter = F.col("word"), F.col("place"), F.col("letter")
+    # The word itself takes the place after its last letter, which also stands for the final gap.
+    letters = F.when(F.length(word) >= min_length, F.regexp_extract_all(word, F.lit("(?s)."), 0))
+    places = words.repartition(words.sparkSession.sparkContext.defaultParallelism, "id").select(
+        "id",
+        F.when(F.length(word) >= min_length, F.length(word)).alias("length"),
+        F.posexplode(F.array_append(F.coalesce(letters, F.array()), word)).alias("place", "letter"),
+    )
+    is_letter = place < F.col("length")
+    so_far = Window.partitionBy("id").orderBy(place).rowsBetween(Window.unboundedPreceding, 0)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def digests(seed: int) -> tuple[Column, Column]:
+        left = F.xxhash64(F.lit(seed), place, letter)
+        right = F.xxhash64(F.lit(seed), place - F.col("length") - 1, letter)
+        left, right = (F.when(is_letter, side).otherwise(0) for side in (left, right))
+        before = F.bit_xor(left).over(so_far).bitwiseXOR(left)
+        after = F.bit_xor(right).over(so_far).bitwiseXOR(F.bit_xor(right).over(whole))
+        on_letter = before.bitwiseXOR(after)
+        own = F.when(is_letter, on_letter).otherwise(F.xxhash64(F.lit(seed), letter))
+        return own, on_letter.bitwiseXOR(right)
+
+    own, in_gap = (F.struct(a.alias("a"), b.alias("b")) for a, b in zip(digests(1), digests(2)))
+    patterns = F.array(own, F.when(F.col("length").isNotNull(), in_gap))
+    filed = places.withColumn("both", patterns).select("id", F.explode("both").alias("pattern"))
+    return filed.where(F.col("pattern").isNotNull()).select("id", "pattern.*")

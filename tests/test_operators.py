@@ -93,3 +93,10 @@ def test_typo_links_connect_exactly_the_words_one_edit_apart(spark):
     links = [(words[first], words[second]) for first, second in linked_ids]
     assert all(one_edit_apart(*link) for link in links)
     assert groups_of(links) == groups_of(p for p in combinations(words, 2) if one_edit_apart(*p))
+
+
+def test_very_long_words_are_linked_too(spark):
+    word = "".join(Random(4).choices("abc", k=100_000))
+    words = [word, word[:50_000] + word[50_001:], f"x{word[1:-1]}x"]
+    links = one_edit_links(frame(spark, "n int, w string", *enumerate(words)))
+    assert set(links.collect()) == {(1, 0)}

@@ -1,4 +1,4 @@
-"""Every query that has a SQL definition, against that definition as DuckDB evaluates it."""
+"""Every warehouse query that has a SQL definition, against that as DuckDB evaluates it."""
 
 import inspect
 import pkgutil
@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pytest
 
-import stemhouse
 from stemhouse.definitions import sql_definition
 from stemhouse.extracts.catalogue import flat_catalogue
 from stemhouse.extracts.production import production_fact_preview
@@ -15,7 +14,15 @@ from stemhouse.plans.production import production_fact_backfill
 from stemhouse.plans.products import product_dimension_load
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 
-MODULES = [import_module(m.name) for m in pkgutil.walk_packages(stemhouse.__path__, "stemhouse.")]
+PACKAGES = [
+    import_module(f"stemhouse.{name}")
+    for name in ("audits", "extracts", "feeds", "models", "plans", "reports", "streaming")
+]
+MODULES = [
+    import_module(module.name)
+    for package in PACKAGES
+    for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+]
 DEFINED = {
     name: function
     for module in MODULES
@@ -25,7 +32,8 @@ DEFINED = {
 
 
 def test_no_sql_file_has_lost_its_query():
-    assert {file.stem for file in Path(stemhouse.__path__[0]).rglob("*.sql")} <= set(DEFINED)
+    files = (file for package in PACKAGES for file in Path(package.__path__[0]).glob("*.sql"))
+    assert {file.stem for file in files} <= set(DEFINED)
 
 
 @pytest.mark.parametrize("name", DEFINED)
