@@ -1,8 +1,9 @@
 """Predicting a week's harvest from the forecasts that farms make for it.
 
 Each forecast is biased in its own way, and each farm has a bias of its own. The model is a blend of
-the four forecasts with the least absolute error, times a correction per farm and another per farm
-and variety. Training is a few aggregations, and only some twenty sums at a time are collected.
+the four forecasts with the least absolute error, times corrections per farm and per farm's variety.
+Which corrections to make, and how cautiously, is decided on the last weeks of the training period.
+Training is a few aggregations, and only some twenty sums at a time are collected.
 """
 
 from collections.abc import Sequence
@@ -19,6 +20,7 @@ from stemhouse.functions.measures import ratio, total
 from stemhouse.operators.joins import lookup_join
 from stemhouse.operators.totals import totals_side_by_side
 from stemhouse.plans.lookups import having, production_of
+from stemhouse.session import run_concurrently
 from stemhouse.sources.tables import Sources
 from stemhouse.storage.scratch import Scratch
 from stemhouse.warehouse import Warehouse
@@ -28,18 +30,35 @@ log = getLogger(__name__)
 CASE = ("farm_id", "variety_id", "week_start")
 FORECASTS = ("estimate", "estimate_1", "estimate_2", "projection")
 REWEIGHTING_PASSES = 3
-CORRECTION_LEVELS = (("farm_id",), ("farm_id", "variety_id"))
-# A farm or crop with this many cases gets half of its own correction; a new one gets none.
-CASES_FOR_HALF_TRUST = 10
+VALIDATION_WEEKS = 8
+FARM, CROP = ("farm_id",), ("farm_id", "variety_id")
 # Errors below this many stems weigh alike, so that an exact fit cannot take all the weight.
 ERROR_FLOOR = 10.0
 # No case counts for more than this many typical ones, however often its rows were repeated.
 MAX_INFLUENCE = 10
-# A harvest of more than this many times the prediction is taken for a typing slip.
-MAX_MISS = 2.0
 SCORES = "cases bigint, model_error double, estimate_error double"
 
 
+@dataclass(frozen=True)
+class Form:
+    """How a blend is corrected: per which `levels` of keys in turn, and how cautiously.
+
+    A key with `half_trust` cases gets half of its own correction, and a new one gets none. A
+    harvest of more than `max_miss` times the prediction is taken for a typing slip.
+    """
+
+    levels: tuple[tuple[str, ...], ...] = ()
+    half_trust: int = 10
+    max_miss: float = 2.0
+
+
+FORMS = [Form()] + [
+    Form(levels, *caution)
+    for levels in ((FARM,), (CROP,), (FARM, CROP))
+    for caution in ((30, 1.5), (10, 2.0), (3, 4.0))
+]
+
+
 @dataclass(frozen=True)
 class HarvestModel:
     """One weight per forecast, and tables of a correcting `factor` by their other columns."""
@@ -73,8 +92,29 @@ def weekly_cases(sources: Sources) -> DataFrame:
     ).where(F.col("forecast_rows") > 0)
 
 
-def train(cases: DataFrame, scratch: Scratch) -> HarvestModel:
-    """Fit the blend by iteratively reweighted least squares, then the corrections in turn."""
+def choose_form(cases: DataFrame, first_held_out: date) -> Form:
+    """The form that, fitted on the earlier cases, errs least on the later; the first of equals."""
+    is_earlier = F.col("week_start") < first_held_out
+    fitted, held_out = cases.where(is_earlier), cases.where(~is_earlier)
+    blend = _fit_blend(fitted)
+    error = total(F.abs(F.col("predicted_stems") - F.col("actual_stems")))
+
+    def error_of(form: Form) -> int:
+        with Scratch(cases.sparkSession) as scratch:
+            model = _corrected(blend, fitted, form, scratch)
+            return round(model.predict(held_out).agg(error).first()[0])
+
+    errors = run_concurrently(cases.sparkSession, error_of, FORMS)
+    return FORMS[errors.index(min(errors))]
+
+
+def train(cases: DataFrame, scratch: Scratch, form: Form = Form()) -> HarvestModel:
+    """Fit the blend, then the form's corrections in turn."""
+    return _corrected(_fit_blend(cases), cases, form, scratch)
+
+
+def _fit_blend(cases: DataFrame) -> HarvestModel:
+    """Iteratively reweighted least squares."""
     floor = F.lit(ERROR_FLOOR)
     size = F.greatest(floor, *(F.abs(name) for name in (*FORECASTS, "actual_stems")))
     typical_size = cases.agg(F.exp(F.avg(F.log(size)))).first()[0] or ERROR_FLOOR
@@ -85,20 +125,19 @@ def train(cases: DataFrame, scratch: Scratch) -> HarvestModel:
     for _ in range(REWEIGHTING_PASSES):
         weights = _least_squares(cases, influence / error_size, weights)
         error_size = F.greatest(floor, F.abs(F.col("actual_stems") - _blend(weights)))
-
-    model = HarvestModel(weights.tolist())
-    for keys in CORRECTION_LEVELS:
-        factors = scratch.hold(_typical_miss(model.predict(cases), keys)).rows
-        model = HarvestModel(model.weights, [*model.corrections, factors])
-    return model
+    return HarvestModel(weights.tolist())
 
 
-def _typical_miss(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the `factor` from prediction to harvest, drawn towards 1 where cases are few."""
+def _corrected(model: HarvestModel, cases: DataFrame, form: Form, scratch: Scratch) -> HarvestModel:
+    """Add each key's `factor` from prediction to harvest, drawn towards 1 where cases are few."""
     miss = ratio(F.col("actual_stems"), F.col("predicted_stems"))
-    bounded = F.when(miss < 0, 0.0).when(miss > MAX_MISS, MAX_MISS).otherwise(miss)
-    trust = F.count(miss) / (F.count(miss) + CASES_FOR_HALF_TRUST)
-    return predictions.groupBy(*keys).agg((1 + trust * (F.avg(bounded) - 1)).alias("factor"))
+    bounded = F.when(miss < 0, 0.0).when(miss > form.max_miss, form.max_miss).otherwise(miss)
+    trust = F.count(miss) / (F.count(miss) + form.half_trust)
+    factor = (1 + trust * (F.avg(bounded) - 1)).alias("factor")
+    for keys in form.levels:
+        factors = scratch.hold(model.predict(cases).groupBy(*keys).agg(factor)).rows
+        model = HarvestModel(model.weights, [*model.corrections, factors])
+    return model
 
 
 def _blend(weights: Sequence[float]) -> Column:
@@ -141,13 +180,15 @@ def learned_weekly_harvest(
     week = F.col("week_start")
     cases = weekly_cases(sources).where(week < first_week + timedelta(weeks=weeks))
     cases = scratch.hold(cases).rows
+    training = cases.where(week < first_week)
+    form = choose_form(training, first_week - timedelta(weeks=VALIDATION_WEEKS))
     predictions = (
-        train(cases.where(week < first_week), scratch)
+        train(training, scratch, form)
         .predict(cases.where(week >= first_week))
         .withColumnRenamed("estimate", "estimated_stems")
         .select(*CASE, "estimated_stems", "actual_stems", "predicted_stems")
     )
-    scores = Warehouse.for_sources(sources, root).table("harvest_model_scores", SCORES)
+    scores = Warehouse(spark, root).table("harvest_model_scores", SCORES)
     scores.reload(score(predictions))
-    log.info("harvest model: %s", scores.read().first().asDict())
+    log.info("harvest model of %s: %s", form, scores.read().first().asDict())
     return predictions

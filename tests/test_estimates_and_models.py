@@ -116,6 +116,21 @@ def test_one_forecast_repeated_endlessly_does_not_mislead_the_model(spark, scrat
     assert misled.weights == pytest.approx(sound.weights, abs=0.05)
 
 
+@pytest.mark.parametrize(("later_share", "is_corrected"), [(1, True), (0, False)])
+def test_a_correction_is_chosen_only_if_it_holds_on_later_weeks(spark, later_share, is_corrected):
+    first_held_out = date(2020, 6, 1)
+    cases = spark.createDataFrame(
+        [
+            (farm, 1, first_held_out + timedelta(weeks=week), 1000, 0, 0, 0)
+            + (1000 + bias * (1 if week < 0 else later_share),)
+            for farm, bias in enumerate((-300, 0, 300))
+            for week in range(-20, 4)
+        ],
+        [*harvest.CASE, *harvest.FORECASTS, "actual_stems"],
+    )
+    assert bool(harvest.choose_form(cases, first_held_out).levels) == is_corrected
+
+
 def test_harvests_of_the_predicted_weeks_do_not_reach_the_model(spark, odd_dir, sources):
     earlier = [row for row in produced(odd_dir) if row["work_date"] < date(2020, 12, 7)]
     blind = sources(movements=earlier[::-1], daily_estimates=table(odd_dir, "daily_estimates"))
