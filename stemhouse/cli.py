@@ -4,26 +4,34 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stemhouse.feeds.loader import load_feeds
 from stemhouse.feeds.specs import SpecError, read_specs
-from stemhouse.plans.production import rebuild_production, refresh_production, visible_at
+from stemhouse.feeds.standard import refresh_planning
+from stemhouse.plans.budget import refresh_computed_budget
+from stemhouse.plans.movement_copy import MovementCopy
+from stemhouse.plans.production import (
+    lookback_start,
+    rebuild_production,
+    refresh_production,
+    visible_at,
+)
 from stemhouse.plans.refresh import ALL_JOBS, PROJECTION_START, control_totals, refresh_warehouse
 from stemhouse.plans.relational import publish_table
 from stemhouse.session import build_session
 from stemhouse.sources.database import Database
 from stemhouse.sources.folders import DropFolder
-from stemhouse.sources.tables import Sources
+from stemhouse.sources.tables import SCHEMAS, Sources
 from stemhouse.storage.locations import Location
 from stemhouse.streaming.attainment import start_attainment
 from stemhouse.streaming.hourly import start_hourly_rollup
 from stemhouse.streaming.landing import start_landing
 from stemhouse.streaming.production import start_production_fact
-from stemhouse.streaming.runner import StreamContext, read_inbox, run_stream
+from stemhouse.streaming.runner import BATCH_BYTES, StreamContext, read_inbox, run_stream
 from stemhouse.streaming.workbooks import start_workbook_ingest
 from stemhouse.warehouse import Warehouse
 
@@ -39,7 +47,7 @@ STREAMS = {
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Refresh the facts and dimensions. Repeat with the same --as-of to resume a stopped run."""
-    sources, warehouse = _open(spark, args)
+    sources, warehouse = _open(spark, args, lookback_start(args.as_of).date())
     written = refresh_warehouse(
         sources, warehouse, args.as_of, args.jobs, not args.redo, args.projections_from.date()
     )
@@ -62,6 +70,28 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def sync(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Add newly arrived movements to the day-by-day copy that --from-copy reads."""
+    sources, warehouse = _open(spark, args)
+    gains = MovementCopy(warehouse).sync(sources["movements"], args.as_of)
+    for day, row_count in gains.orderBy("system_date").toLocalIterator():
+        print(f"{day or 'undated'}: {row_count} rows added")
+    return 0
+
+
+def budget(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Fill this year of the budget fact from movements and projections."""
+    print(f"fact_budget: {refresh_computed_budget(*_open(spark, args), args.as_of)} rows written")
+    return 0
+
+
+def planning(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load the new workbooks of the three planning feeds, and date the new budget lines."""
+    folder = DropFolder(spark, _existing(spark, args.drop))
+    refresh_planning(folder, *_open(spark, args), args.as_of)
+    return 0
+
+
 def load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load the workbook feeds from their drop folders, into the warehouse or a --database."""
     folder = DropFolder(spark, _existing(spark, args.drop))
@@ -77,11 +107,12 @@ def load(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Copy warehouse tables to a relational database, whole or --since a time."""
+    """Copy warehouse tables to a relational database, whole or --since and --until a time."""
     warehouse = Warehouse(spark, _existing(spark, args.warehouse))
     database = Database.from_environment(spark, args.database)
     for name in args.tables:
-        print(f"{name}: {publish_table(warehouse, name, database, args.since)} rows published")
+        published = publish_table(warehouse, name, database, args.since, args.until)
+        print(f"{name}: {published} rows published")
     return 0
 
 
@@ -89,7 +120,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a streaming job on the Parquet files that turn up in an inbox."""
     job, table = STREAMS[args.job]
     context = StreamContext(*_open(spark, args), interval=args.every)
-    run_stream(job, read_inbox(spark, table, args.inbox), context)
+    run_stream(job, read_inbox(spark, table, args.inbox, args.batch_bytes), context)
     return 0
 
 
@@ -111,6 +142,14 @@ def build_parser() -> argparse.ArgumentParser:
         "--sources": {"required": True, "help": "folder of the source tables"},
         "--warehouse": {"required": True, "help": "folder of the target tables"},
         "--as-of": {"type": _time, "default": datetime.now(), "help": "run time; by default now"},
+        "--from-database": {
+            "type": _database_source,
+            "nargs": "+",
+            "default": [],
+            "metavar": "TABLE=PREFIX",
+            "help": "read source tables from the database that PREFIX_URL names",
+        },
+        "--from-copy": {"action": "store_true", "help": "read movements from the copy of `sync`"},
     }
     connection = {
         "type": _connection,
@@ -120,7 +159,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(run: Callable, *options: str) -> argparse.ArgumentParser:
         added = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
+        added.set_defaults(run=run, from_copy=False)
         for option in options:
             added.add_argument(option, **shared[option])
         return added
@@ -134,6 +173,12 @@ def build_parser() -> argparse.ArgumentParser:
     add = command(backfill, *shared).add_argument
     add("--since", type=_time)
 
+    command(sync, "--sources", "--warehouse", "--as-of", "--from-database")
+    command(budget, *shared)
+
+    add = command(planning, "--sources", "--warehouse", "--as-of", "--from-database").add_argument
+    add("--drop", required=True, help="root of the drop folders")
+
     add = command(load, "--warehouse", "--as-of").add_argument
     add("--drop", required=True, help="root of the drop folders")
     add("--specs", type=_specs, help="JSON file of load specs; by default the standard feeds")
@@ -143,11 +188,13 @@ def build_parser() -> argparse.ArgumentParser:
     add("tables", nargs="+", choices=ALL_JOBS)
     add("--database", required=True, **connection)
     add("--since", type=_time)
+    add("--until", type=_time)
 
-    add = command(stream, "--sources", "--warehouse").add_argument
+    add = command(stream, "--sources", "--warehouse", "--from-database").add_argument
     add("job", choices=STREAMS)
     add("--inbox", required=True, help="folder in which new Parquet files turn up")
     add("--every", help="keep running at this interval, such as '1 minute'")
+    add("--batch-bytes", type=int, default=BATCH_BYTES, help="the most input that one batch takes")
 
     add = command(query, "--sources").add_argument
     add("name", type=_query, help="such as reports.production.production_rollup")
@@ -155,9 +202,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[Sources, Warehouse]:
-    sources = Sources(spark, _existing(spark, args.sources))
-    return sources, Warehouse.for_sources(sources, args.warehouse)
+def _open(
+    spark: SparkSession, args: argparse.Namespace, first_day: date | None = None
+) -> tuple[Sources, Warehouse]:
+    """The sources and the warehouse. Of the movements' copy, days before `first_day` stay shut."""
+    warehouse = Warehouse(spark, args.warehouse)
+    given = {name: Database.from_environment(spark, prefix) for name, prefix in args.from_database}
+    if args.from_copy:
+        copy = MovementCopy(warehouse)
+        _existing(spark, copy.location.uri)
+        given["movements"] = copy.read(first_day)
+    return Sources(spark, _existing(spark, args.sources), **given), warehouse
 
 
 def _existing(spark: SparkSession, folder: str) -> str:
@@ -183,6 +238,13 @@ def _connection(prefix: str) -> str:
     return prefix
 
 
+def _database_source(text: str) -> tuple[str, str]:
+    table, _, prefix = text.partition("=")
+    if table not in SCHEMAS:
+        raise argparse.ArgumentTypeError(f"no source table is named {table}")
+    return table, _connection(prefix)
+
+
 def _specs(path: str) -> list:
     try:
         return read_specs(path)

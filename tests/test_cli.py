@@ -1,30 +1,67 @@
 """The command line, from arguments to stored tables."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from stemhouse.cli import main
 from stemhouse.streaming.landing import landed_table
-from tests.builders import budget_book, drop_file, movement, write_table
+from tests.builders import budget_book, data_files, drop_file, movement, write_table
 from tests.compare import assert_same_rows
 
+NOW = "2021-02-04 14:05"
+
 
 def run(*arguments: str | Path) -> int:
     return main([str(argument) for argument in arguments])
 
 
-def test_workbooks_are_loaded_and_then_dated(odd_dir, warehouse, tmp_path, capsys):
+@pytest.mark.parametrize(
+    "order", ["load refresh", "refresh load refresh load", "planning planning"]
+)
+def test_workbooks_and_history_end_the_same_in_any_order(sources, warehouse, tmp_path, order):
+    week = {"iso_year": 2021, "iso_week": 5}
+    middle = dict.fromkeys(["calendar_date", "week_mid"], date(2021, 2, 4))
+    line = week | {"origin": "Usuario", "stems": 1, "projected_date": date(1990, 1, 1)}
+    tables = sources(
+        budget_staging=[line | {"farm": "A"}, line | {"farm": "OLD"}],
+        week_calendar=[week | middle | {"calendar_type": "ISO", "month_id": 2}],
+    )
+    drop_file(tmp_path, "drop/planning/ppt_a.xlsx", budget_book((2021, 5, "A", 7)))
+    options = {
+        "load": ("--drop", tmp_path / "drop"),
+        "refresh": ("--sources", tables.folder, "--redo", "--jobs", "budget_staging"),
+        "planning": ("--sources", tables.folder, "--drop", tmp_path / "drop"),
+    }
+    for name in order.split():
+        assert run(name, *options[name], "--warehouse", warehouse.root, "--as-of", NOW) == 0
+    dated = warehouse.budget_staging.read()["farm", "stems", "projected_date", "month_id"]
+    assert_same_rows(dated, [("A", 7, date(2021, 2, 4), 2), ("OLD", 1, date(2021, 2, 4), 2)])
+
+
+def test_a_second_run_says_that_it_had_nothing_to_do(odd_dir, warehouse, tmp_path, capsys):
     drop_file(tmp_path, "drop/planning/ppt_a.xlsx", budget_book((2021, 5, "New farm", 7)))
-    common = ("--warehouse", warehouse.root, "--as-of", "2021-02-04 14:05")
-    assert run("load", "--drop", tmp_path / "drop", *common) == 0
+    common = ("--warehouse", warehouse.root, "--as-of", NOW)
     for _ in range(2):
+        assert run("load", "--drop", tmp_path / "drop", *common) == 0
         assert run("refresh", "--sources", odd_dir, "--jobs", "budget_staging", *common) == 0
-
     printed = capsys.readouterr().out
-    assert "ppt_: loaded; 1 good" in printed and "budget_staging: already done" in printed
-    dated = warehouse.budget_staging.read().selectExpr("farm", "string(projected_date)", "month_id")
-    assert_same_rows(dated, [("New farm", "2021-02-04", 2)])
+    assert "ppt_: loaded; 1 good" in printed and "ppt_: loaded; 0 good" in printed
+    assert "budget_staging: already done" in printed
+
+
+def test_a_refresh_can_read_the_synced_copy(sources, warehouse, capsys):
+    tables = sources(movements=[movement("2021-02-01T10:00"), movement("2021-02-04T14:00", 5)])
+    common = ("--warehouse", warehouse.root, "--as-of", NOW)
+    run("sync", "--sources", tables.folder, *common)
+    assert capsys.readouterr().out == "2021-02-01: 1 rows added\n2021-02-04: 1 rows added\n"
+    for file in data_files(warehouse.path("movement_copy/system_date=2021-02-01")):
+        # Not Parquet, on purpose: opening it would fail the refresh.
+        file.write_text("not to be read")
+    from_copy = ("--sources", sources().folder, "--from-copy")
+    run("refresh", *from_copy, "--jobs", "fact_production", *common)
+    assert_same_rows(warehouse.fact_production.read().select("stems"), [(5,)])
 
 
 def test_backfill_stream_and_query(spark, sources, warehouse, tmp_path):
@@ -43,6 +80,7 @@ def test_backfill_stream_and_query(spark, sources, warehouse, tmp_path):
     [
         ("query reports.nothing --sources in", "no query is named"),
         ("refresh --sources in --warehouse out --as-of 2021-02-04T14:05Z", "without a zone"),
+        ("sync --sources in --warehouse out --from-database sales=BI", "no source table"),
         ("load --drop in --warehouse out --specs absent.json", "absent.json"),
     ],
 )
