@@ -29,7 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the quality rules, calibrated per language on these documents."""
+    """Drop the documents that fail the quality rules, calibrated per language on this input."""
     labels = read_table(spark, sf_dir, "labels")
     judged = judge_quality(with_measures(_shielded(docs)), labels, Scratch.for_session(spark))
     return _restored(judged.where("kept"), docs)

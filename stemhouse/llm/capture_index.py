@@ -2,7 +2,7 @@
 
 The task that reads an archive sorts its captures and writes them as a run. Spark then cuts the key
 space into ranges of a bounded size, and each range's task merges its slices of all runs with a
-loser tree. Sort keys are unique, so even one URL's history is spread over as many tasks as it needs.
+loser tree. Sort keys are unique, so even one URL's history is spread over many tasks.
 """
 
 import math
@@ -53,7 +53,8 @@ def capture_histories(
             yield from entries.drop([key, place]).take(order).to_batches()
 
     cores = records.sparkSession.sparkContext.defaultParallelism
-    ranges = runs.rows.repartitionByRange(max(math.ceil(runs.count / captures_per_merge), cores), key)
+    merges = max(math.ceil(runs.count / captures_per_merge), cores)
+    ranges = runs.rows.repartitionByRange(merges, key)
     merged = ranges.mapInArrow(merge, ranges.drop(key, place).schema)
     index = number_ranges(merged, "index_no", scratch).rows
 

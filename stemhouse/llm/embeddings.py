@@ -150,7 +150,7 @@ def _unit_vectors(embeddings: pa.Array, dimensions: int | None = None) -> np.nda
 
 
 def _slack_at_threshold(index: MultiIndex, units: np.ndarray, search: Search) -> float:
-    """The slack for the hardest links: each sampled vector turned to the threshold, towards another."""
+    """The slack for the hardest links: each sampled vector turned as far as the threshold."""
     others = np.roll(units, 1, axis=0)
     sideways = others - units * (others * units).sum(axis=1, keepdims=True)
     sideways /= np.maximum(np.linalg.norm(sideways, axis=1, keepdims=True), 1e-12)

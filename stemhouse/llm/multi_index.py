@@ -40,7 +40,7 @@ class MultiIndex:
     def slack_needed(
         self, vectors: np.ndarray, partners: np.ndarray, pairs: tuple[np.ndarray, np.ndarray]
     ) -> np.ndarray:
-        """For each pair of row numbers, the least slack by which the lower home visits the higher."""
+        """For each pair of rows, the least slack by which the lower home visits the higher."""
         sides = [(*self.detours(vectors), pairs[0]), (*self.detours(partners), pairs[1])]
         homes = [(a.argmin(axis=1)[rows], b.argmin(axis=1)[rows]) for a, b, rows in sides]
         there, back = (a[rows, i] + b[rows, j] for (a, b, rows), (i, j) in zip(sides, homes[::-1]))

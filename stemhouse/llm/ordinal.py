@@ -39,7 +39,7 @@ class OrdinalModel:
     def fit(
         cls, rows: SparseRows, grades: np.ndarray, features: int, top_grade: int, penalty: float
     ) -> Self:
-        """Maximise the likelihood of grades 0 to `top_grade`, less `penalty` times the weights' sum.
+        """Maximise the likelihood of grades 0 to `top_grade`, with an L1 `penalty` on weights.
 
         Adam's steps are projected so that the thresholds stay in order and no weight is negative:
         a feature can only add to the score, and most end at exactly zero.

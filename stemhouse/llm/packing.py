@@ -37,7 +37,7 @@ class Placement(NamedTuple):
 def cut_pieces(
     documents: DataFrame, tokenizer_path: str, sequence_length: int = 2048, end_id: int = 1
 ) -> DataFrame:
-    """Tokenize each `text`, add `end_id`, and cut off pieces of a whole sequence while it is longer.
+    """Tokenize each `text`, add `end_id`, and cut it after every `sequence_length` tokens.
 
     One row per piece: `doc_id`, `start`, `length`, `doc_tokens` and its `ids`. A null or empty text
     is one piece holding `end_id`, and a repeated row is cut again. Other columns are ignored.
@@ -90,7 +90,9 @@ def pack_pieces(pieces: DataFrame, scratch: Scratch, sequence_length: int = 2048
     return held.join(placed.select(number, "sequence_id", "offset"), number).drop(number)
 
 
-def assemble_sequences(packed: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    packed: DataFrame, sequence_length: int = 2048, pad_id: int = 0
+) -> DataFrame:
     """One row per `sequence_id`: its padded `ids`, and the `offsets` at which its pieces start."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))

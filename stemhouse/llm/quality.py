@@ -198,7 +198,8 @@ def _repeated_words(all_words: Column) -> Column:
 
     def covered(ordered: Column) -> Column:
         twins = F.filter(
-            F.sequence(F.lit(1), count - 1), lambda i: ordered[i]["words"] == ordered[i - 1]["words"]
+            F.sequence(F.lit(1), count - 1),
+            lambda i: ordered[i]["words"] == ordered[i - 1]["words"],
         )
         places = F.transform(
             twins,

@@ -36,9 +36,9 @@ LISTED_RULES = (
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's measures, and whether the rules keep it at its language's tolerance."""
-    measured = with_measures(read_table(spark, sf_dir, "documents").select("doc_id", "lang", "text"))
-    labels = read_table(spark, sf_dir, "labels")
-    judged = judge_quality(measured.drop("text"), labels, Scratch.for_session(spark))
+    documents, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    measured = with_measures(documents.select("doc_id", "lang", "text")).drop("text")
+    judged = judge_quality(measured, labels, Scratch.for_session(spark))
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *measures, "base_failed", "kept", "excess", "tolerance")
 
@@ -111,7 +111,7 @@ def shard_places(spark: SparkSession, sf_dir: str, shards: int = 8) -> DataFrame
 def token_round_trips(
     spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Each document's number of word-level BPE tokens, and digests of them and of their decoding."""
+    """Each document's number of BPE tokens, and digests of them and of their decoding."""
     documents = read_table(spark, sf_dir, "documents")
     return round_trip(documents, tokenizer_file(WORD_TOKENIZER, tokenizer_dir)).select(
         "doc_id",
@@ -123,7 +123,8 @@ def token_round_trips(
 
 def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each vector's links at cosine 0.98 or more within its label, and its group."""
-    return near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"), Scratch.for_session(spark))
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return near_duplicate_vectors(vectors, Scratch.for_session(spark))
 
 
 def toxicity_grades(spark: SparkSession, sf_dir: str) -> DataFrame:

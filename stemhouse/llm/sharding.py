@@ -87,5 +87,5 @@ def deal(numbered: Held, shards: int, seed: int = 0) -> DataFrame:
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write a new folder with Parquet files under `shard=<n>`; each holds a range of slots in order."""
+    """Write a new folder of Parquet files under `shard=<n>`, each a range of slots in order."""
     sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)

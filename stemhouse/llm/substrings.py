@@ -86,11 +86,11 @@ def _shared_stretches(texts: DataFrame, window: int, scratch: Scratch) -> Held:
             .where(F.col("uses") > 1)
             .drop("uses")
         )
-        stretch = F.struct("first", "count", F.when(F.col("mixed"), F.col("anchor")).alias("anchor"))
+        if_doubtful = F.when(F.col("mixed"), F.col("anchor")).alias("anchor")
         return scratch.hold(
             stretches.rows.join(anchors.as_join_side(), "anchor")
             .groupBy("key")
-            .agg(F.collect_set(stretch).alias("stretches"))
+            .agg(F.collect_set(F.struct("first", "count", if_doubtful)).alias("stretches"))
         )
 
 

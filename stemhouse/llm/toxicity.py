@@ -1,8 +1,8 @@
 """Grading the toxicity of documents by ordinal regression on their terms.
 
 A *term* is a lower-cased run of letters, or a stem of one, so that unseen forms of a word count
-too. A term's *rate* is its count over the square root of the text's length: an abusive passage still
-shows in a long text, while stray words do not add up.
+too. A term's *rate* is its count over the square root of the text's length: an abusive passage
+still shows in a long text, while stray words do not add up.
 
 Spark samples the labelled documents, finds the terms that go with toxicity and extracts their
 rates; only that sparse matrix is fitted locally. Scoring is one pass without a shuffle.
@@ -137,7 +137,7 @@ def _telling_terms(examples: DataFrame, max_terms: int, scratch: Scratch) -> lis
 
 
 def _features(examples: DataFrame, terms: list[str]) -> tuple[SparseRows, np.ndarray]:
-    """The examples' feature matrix and grades, in an order that their partitioning cannot change."""
+    """The examples' feature matrix and grades, in an order that partitioning cannot change."""
 
     @F.arrow_udf("array<struct<term:long,rate:double>>")
     def rates(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -146,8 +146,8 @@ def _features(examples: DataFrame, terms: list[str]) -> tuple[SparseRows, np.nda
             entries = pa.StructArray.from_arrays([found.column, found.value], ["term", "rate"])
             yield pa.ListArray.from_arrays(found.row.searchsorted(range(found.count + 1)), entries)
 
-    matrix = examples.select("grade", rates("text").alias("rates"), F.xxhash64("text").alias("order"))
-    table = matrix.toArrow().sort_by("order")
+    matrix = examples.withColumns({"rates": rates("text"), "order": F.xxhash64("text")})
+    table = matrix.drop("text").toArrow().sort_by("order")
     entries = table["rates"].combine_chunks()
     row, _ = unroll(entries.value_lengths().to_numpy())
     column, value = (part.to_numpy() for part in entries.flatten().flatten())
@@ -157,7 +157,7 @@ def _features(examples: DataFrame, terms: list[str]) -> tuple[SparseRows, np.nda
 def _graded(
     rows: SparseRows, flags: np.ndarray, features: int, top_grade: int, penalty: float
 ) -> np.ndarray:
-    """Grades for yes-or-no labels: quantiles of the rate of terms, weighted by a fit to the flags."""
+    """Grades for yes-or-no labels: quantiles of the rates, weighted by a fit to the flags."""
     flags = flags.clip(0, 1)
     rates = rows.dot(OrdinalModel.fit(rows, flags, features, 1, penalty).weights)
     steps = np.quantile(rates[flags > 0], np.arange(1, top_grade) / top_grade)

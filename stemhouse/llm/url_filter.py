@@ -46,11 +46,11 @@ def longest_fitting(listed: Sequence[ListedRule], host: Column, path: Column) ->
     outcomes = (
         F.when(
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(F.lit(rule.host + rule.path), F.lit(rule.verdict)),
         )
         for rule in longest_first
     )
-    return F.coalesce(*outcomes, F.lit(None).cast("struct<rule:string,verdict:string>"))
+    return F.coalesce(*outcomes, F.lit(None)).cast("struct<rule:string,verdict:string>")
 
 
 def mine_block_rules(

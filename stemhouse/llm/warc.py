@@ -90,7 +90,7 @@ def write_archives(
 def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
     """The response and revisit records of every `archive`, with the columns of `RECORD`.
 
-    `payload_bytes` and `payload_digest` (SHA-1 in hex) describe the full payload, also for revisits.
+    `payload_bytes` and `payload_digest` (SHA-1 in hex) are of the full payload, even for revisits.
     A response's are measured, and one that contradicts its header is an error. With `payloads`,
     responses have their `payload` too.
     """
@@ -120,7 +120,8 @@ def _write(
                 size += archive.write(record)
                 if size >= archive_bytes:
                     break
-        yield pa.record_batch({"archive": [f"{folder}/{name}"], "records": [count], "bytes": [size]})
+        written = {"archive": f"{folder}/{name}", "records": count, "bytes": size}
+        yield pa.RecordBatch.from_pylist([written])
 
 
 def _info_record(name: str) -> bytes:
@@ -150,7 +151,8 @@ def _capture_record(capture: dict, payload: bytes, original: dict | None) -> byt
             "WARC-Refers-To-Date",
             "Refers-To-Page-ID",
         )
-        headers |= {"WARC-Profile": SAME_PAYLOAD, **dict(zip(referred, _identity(digest, **original)))}
+        headers["WARC-Profile"] = SAME_PAYLOAD
+        headers.update(zip(referred, _identity(digest, **original)))
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
     return pack_record(headers, with_headers("HTTP/1.1 200 OK", http, b"" if original else payload))
 

@@ -53,7 +53,8 @@ def test_a_cloud_of_near_copies_is_tiled_without_losing_or_doubling_a_link(spark
     labels = np.arange(900) % 2
     links = true_links(points, labels)
     first = {no: min(group) for group in groups_of(np.argwhere(links).tolist()) for no in group}
-    expected = [(no, links[no].sum(), first.get(no, no), first.get(no, no) == no) for no in range(900)]
+    names = [first.get(no, no) for no in range(900)]
+    expected = [(no, links[no].sum(), name, name == no) for no, name in enumerate(names)]
     assert_same_rows(search(spark, scratch, points, labels, block_rows=20), expected)
 
 
@@ -63,7 +64,8 @@ def test_odd_vectors(spark, scratch):
     expected = [(no, 0, no, True) for no in range(12)]
     rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0], 2)]
     expected += [(no, 0, no, True) for no in (20, 21, 22)]
-    rows += [(30, [1.0, 0.0], 1), (30, [1.0, -0.0], 1), (31, [3e38, 1e37], 1), (None, [1e-40, 0.0], 1)]
+    rows += [(30, [1.0, 0.0], 1), (30, [1.0, -0.0], 1)]
+    rows += [(31, [3e38, 1e37], 1), (None, [1e-40, 0.0], 1)]
     expected += [(30, 3, 30, True), (30, 3, 30, True), (31, 3, 30, False), (None, 3, 30, False)]
     rows += [(40, [1.0, 0.0, 0.0], 1), (41, [1.0, 0.0, 0.1], 1), (42, [1.0, 0.0, 9.0], 1)]
     expected += [(40, 1, 40, True), (41, 1, 40, False), (42, 0, 42, True)]

@@ -40,7 +40,8 @@ def tolerances(spark, scratch, trials: list[tuple]) -> dict:
 def test_measures_match_brute_force_and_are_native(spark):
     random = Random(1)
     half = prose(random, 25)
-    texts = [*ODD_TEXTS, "a b c a b c", "a a a", "a a a a", "l 1\n \nl 1\n \nl 1\r\n#|<", "a b\na b"]
+    texts = [*ODD_TEXTS, "a b c a b c", "a a a", "a a a a"]
+    texts += ["l 1\n \nl 1\n \nl 1\r\n#|<", "a b\na b"]
     texts += [prose(random, size) for size in (49, 50, 30_000)]
     texts += [f"{half} {prose(random, size)} {half}" for size in (49, 50)]
     measured = with_measures(documents_of(spark, enumerate(texts), "n_words", "record"))
@@ -81,7 +82,8 @@ def test_odd_rows_are_all_judged(spark, scratch):
     documents = documents_of(spark, rows, "stratum", "chosen", "kept", "tolerance")
     documents = documents.withColumn("lang", F.when(F.col("doc_id") < 0, "unlabelled"))
     labels = spark.createDataFrame(
-        [*((no, 1) for no in range(101)), (100, 0), (None, 1), (5, None)], "doc_id long, quality int"
+        [*((no, 1) for no in range(101)), (100, 0), (None, 1), (5, None)],
+        "doc_id long, quality int",
     )
     judged = judge_quality(with_measures(documents), labels, scratch)
     expected = [(doc_id, doc_id in range(-1, 100), "own", "own") for doc_id, _ in rows]

@@ -56,7 +56,8 @@ def test_without_anything_to_learn_all_is_clean(spark, labels):
 
 
 def test_held_out_accuracy(spark):
-    documents, labels = (read_table(spark, data_folder("sf0.1"), t) for t in ("documents", "labels"))
+    folder = data_folder("sf0.1")
+    documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     held_out = F.col("doc_id") % 4 == 0
     scored = score_toxicity(documents, train_toxicity(documents, labels.where(~held_out)))
     truth = labels.where(held_out).selectExpr("doc_id", "toxic AS label")

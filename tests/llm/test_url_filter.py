@@ -63,7 +63,8 @@ def test_rules_match_brute_force_on_noisy_labels(spark, scratch):
     labelled = spark.createDataFrame(noisy, LABELLED)
     examples = labelled.select(url_tokens("url"), "bad").collect()
     confident = {}
-    for items in {c for own, _ in examples for n in range(6) for c in combinations(sorted(own), n + 1)}:
+    subsets = (combinations(sorted(own), size) for own, _ in examples for size in range(1, 7))
+    for items in set().union(*subsets):
         flags = [bad for own, bad in examples if set(items) <= set(own)]
         if sum(flags) >= 5 and sum(flags) / len(flags) >= 0.7:
             confident[items] = sum(flags)

@@ -91,7 +91,7 @@ def test_histories_are_ordered_across_runs_and_merges(spark, scratch):
         for no in range(600)
     ]
     pages = spark.createDataFrame(
-        [(no, f"http://a.org/{path}", "", datetime(y, 1, 1, tzinfo=UTC)) for path, y, no in captures],
+        [(no, f"http://a.org/{p}", "", datetime(y, 1, 1, tzinfo=UTC)) for p, y, no in captures],
         f"{PAGES}, seen timestamp",
     )
     records = read_archives(write_archives(pages, scratch.uri, scratch, captured="seen"))
