@@ -89,6 +89,10 @@ class Partitions:
         figures = seen.get
         return figures["count"], set(figures["numbers"])
 
+    def write_columns(self) -> None:
+        """Give a new table without rows a file from which any reader can learn its columns."""
+        no_rows(self.spark, self.schema).write.parquet(self._folder(NULL_PARTITION))
+
     def empty(self, numbers: Collection[int]) -> None:
         """Leave partitions without data files. Dynamic overwrite cannot, as it skips them."""
 

@@ -62,9 +62,8 @@ class Table:
         parent = self.location.uri.rpartition("/")[0]
         with Scratch(self.spark, f"{parent}/{STAGING}") as scratch:
             draft = Table(self.spark, f"{scratch.uri}/table", self.schema, self.layout)
-            draft.location.make_folder()
-            if rows is not None:
-                draft.append(rows)
+            if rows is None or not draft.append(rows):
+                draft.partitions.write_columns()
             draft.location.rename(self.location)
 
     def append(self, batch: DataFrame) -> int:
