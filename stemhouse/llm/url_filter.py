@@ -58,7 +58,7 @@ def mine_block_rules(
     scratch: Scratch,
     min_support: float = 0.005,
     min_urls: int = 10,
-    min_confidence: float = 0.8,
+    min_confidence: float = 0.9,
     basket_size: int = 6,
 ) -> DataFrame:
     """Block rules from rows of `url` and boolean `bad`: `items`, `support`, `confidence`, `token`.
