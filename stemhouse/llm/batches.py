@@ -29,7 +29,7 @@ def text_chunks(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
 
 
 def as_bytes(texts: pa.Array) -> list[bytes | None]:
-    return texts.cast(pa.large_binary()).to_pylist()
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

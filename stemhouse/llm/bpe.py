@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from stemhouse.llm.batches import chunk_slices, flat_bytes, text_chunks
+from stemhouse.llm.batches import as_bytes, chunk_slices, flat_bytes, text_chunks
 from stemhouse.llm.columns import with_fields
 from stemhouse.llm.merges import NONE, MergeTable
 from stemhouse.llm.tokens import ID, SegmentMemo, pack_ids, share_tokenizer
@@ -136,4 +136,4 @@ class Codec:
         if (letters == NONE).any():
             raise ValueError("the tokenizer is not byte-level")
         tokens, word_offsets = self._merges.encode(letters, offsets)
-        return pack_ids(tokens, word_offsets[first_words]).to_pylist()
+        return as_bytes(pack_ids(tokens, word_offsets[first_words]))

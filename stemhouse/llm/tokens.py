@@ -5,8 +5,11 @@ that `numpy.frombuffer` and training loaders read.
 """
 
 import os
+import struct
 from collections.abc import Callable
+from itertools import batched
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +23,18 @@ from stemhouse.session import send_with_tasks
 send_with_tasks(__name__)
 
 ID = np.dtype("<u4")
+TEXTS_PER_CALL = 256
 MEMO_BYTES = 96 << 20
 MEMO_ENTRY_BYTES = 120
 # Made-up text with every kind of boundary between segments.
-PROBE = " It's  12 o'clock.\n\n\tCafé   <|endoftext|> (été)\r\nend  "
+PROBE = " It's  12 o'clock.\n\n\tCafé   <|endoftext|> (été)\r\nand,so...end  "
 
-# By byte: whether it is ASCII white space, and whether any white-space character ends in it.
-_IS_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
-_ENDS_SPACE = np.isin(
-    np.arange(256), [char.encode()[-1] for char in map(chr, range(0x3001)) if char.isspace()]
-)
+# Whether a segment may end between two bytes: before ASCII white space unless the first could end
+# white space too, and between an ASCII letter and a full stop or comma.
+_SPACE_ENDS = [char.encode()[-1] for char in map(chr, range(0x3001)) if char.isspace()]
+_IS_CUT = np.zeros((256, 256), bool)
+_IS_CUT[:, list(b" \t\n\v\f\r")] = ~np.isin(np.arange(256), _SPACE_ENDS)[:, None]
+_IS_CUT[np.ix_(list(ascii_letters.encode()), list(b".,"))] = True
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -54,9 +59,12 @@ def library_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
     tokenizer.no_padding()
 
     def encode(texts: list[str]) -> list[bytes]:
-        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
-        return pack_ids(ids.values.to_numpy(), ids.offsets.to_numpy()).to_pylist()
+        # Small batches keep the library's bulky result objects few, and in the processor's cache.
+        return [
+            struct.pack(f"<{len(encoding)}I", *encoding.ids)
+            for some in batched(texts, TEXTS_PER_CALL)
+            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        ]
 
     return encode
 
@@ -67,7 +75,7 @@ def pack_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 class SegmentMemo:
-    """Encodes texts by their segments: a word with the white space before it.
+    """Encodes texts by their segments: a word with the white space before it, or its full stop.
 
     Most segments recur, so only those not seen lately are handed to `encode_segments`.
     """
@@ -79,9 +87,9 @@ class SegmentMemo:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
-        blanks = np.flatnonzero(_IS_BLANK[data])
+        marks = np.flatnonzero(data <= ord("."))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[blanks[~_ENDS_SPACE[data[blanks - 1]]]] = is_cut[offsets] = True
+        is_cut[marks[_IS_CUT[data[marks - 1], data[marks]]]] = is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
 
         segments = cut_bytes(data, cuts).view(pa.string()).dictionary_encode()
@@ -93,8 +101,12 @@ class SegmentMemo:
         if self._size > MEMO_BYTES:
             self._known, self._size = {}, 0
         segments = distinct.to_numpy(zero_copy_only=False).tolist()
-        if new := [segment for segment in segments if segment not in self._known]:
+        found = list(map(self._known.get, segments))
+        if missing := [place for place, ids in enumerate(found) if ids is None]:
+            new = [segments[place] for place in missing]
             encoded = self._encode_segments(new)
             self._known.update(zip(new, encoded))
             self._size += sum(map(len, new + encoded)) + MEMO_ENTRY_BYTES * len(new)
-        return list(map(self._known.get, segments))
+            for place, ids in zip(missing, encoded):
+                found[place] = ids
+        return found
