@@ -35,12 +35,12 @@ class Symbols(NamedTuple):
         return Symbols(*(column[places] for column in self))
 
 
-def window_anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each window over the named words, its anchor's name and a number for that occurrence.
+def window_anchors(words: np.ndarray, window: int) -> tuple[Symbols, np.ndarray]:
+    """Symbols over the named words and, for each window, which of them is its anchor.
 
-    Equal windows get the same name wherever they stand, and never the same occurrence.
+    Equal windows, wherever they stand, have an equal symbol with equal support at the same offset.
     """
-    rare_length = max(window // 4, 2)
+    rare_length = max(window // 6, 2)
     made = Symbols(*map(np.concatenate, zip(*_recompress(words, window, rare_length))))
     count = len(words) - window + 1
     first, last = np.maximum(made.high - window, 0), np.minimum(made.low, count - 1)
@@ -51,8 +51,7 @@ def window_anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarr
     length = np.minimum(made.end - made.start, rare_length).astype(np.int64)
     merit = length * (window + 1) - (made.high - made.low)
     best = _range_maxima(merit << 32 | np.arange(len(merit)), first[usable], last[usable], count)
-    occurrence = best & 0xFFFFFFFF
-    return made.name[occurrence], occurrence
+    return made, best & 0xFFFFFFFF
 
 
 def _recompress(words: np.ndarray, window: int, final_length: int) -> Iterator[Symbols]:

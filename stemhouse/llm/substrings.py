@@ -152,21 +152,23 @@ def _stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Re
     for chunk, words in _chunks(batches):
         for slab in range(0, len(words.names) - window + 1, WINDOWS_AT_ONCE):
             names = words.names[slab : slab + WINDOWS_AT_ONCE + window - 1]
-            anchor, occurrence = window_anchors(names, window)
-            start = slab + np.arange(len(anchor))
+            symbols, occurrence = window_anchors(names, window)
+            start = slab + np.arange(len(occurrence))
             row = np.searchsorted(words.offsets, start, side="right") - 1
             within_text = start + window <= words.offsets[row + 1]
 
             heads = run_starts(occurrence, row, within_text)
-            count = np.diff(heads, append=len(anchor))[within_text[heads]]
+            count = np.diff(heads, append=len(occurrence))[within_text[heads]]
             heads = heads[within_text[heads]]
-            start, row = start[heads], row[heads]
+            start, row, anchors = start[heads], row[heads], symbols.pick(occurrence[heads])
+            # With its support, an anchor is less likely to be shared through a common phrase.
+            support = words.content(slab + anchors.low, slab + anchors.high)
             yield pa.record_batch(
                 {
                     "key": chunk["key"].take(row),
                     "first": (start - words.offsets[row]).astype(np.int32),
                     "count": count.astype(np.int32),
-                    "anchor": anchor[heads].view(np.int64),
+                    "anchor": anchors.name.view(np.int64) ^ support,
                     "content": words.content(start, start + count + window - 1),
                 }
             )

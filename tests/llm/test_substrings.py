@@ -33,20 +33,20 @@ def assert_like_brute_force(spark, scratch, rows: list[tuple], window: int) -> N
 
 @pytest.mark.parametrize("alphabet", [1, 2, 3, 10, 1000])
 @pytest.mark.parametrize("window", [1, 2, 7, 35])
-def test_equal_windows_have_one_anchor_at_separate_occurrences(alphabet, window):
+def test_equal_windows_have_the_same_anchor_at_the_same_offset(alphabet, window):
     random = Random(alphabet * window)
     words = [random.randrange(alphabet) for _ in range(200)]
     for _ in range(300):
         start = random.randrange(len(words))
         words += words[start : start + random.randint(1, 60)] * random.choice([1, 1, 3])
         words += [random.randrange(alphabet)] * random.choice([0, 1, 2, 40])
-    names, occurrences = window_anchors(mix(np.array(words, np.uint64)), window)
+    symbols, occurrences = window_anchors(mix(np.array(words, np.uint64)), window)
     starts_of = defaultdict(list)
-    for start in range(len(names)):
+    for start in range(len(occurrences)):
         starts_of[tuple(words[start : start + window])].append(start)
     for starts in starts_of.values():
-        assert len(set(names[starts])) == 1
-        assert len(set(occurrences[starts])) == len(starts)
+        name, *places = symbols.pick(occurrences[starts])
+        assert len(set(zip(name, *(place - starts for place in places)))) == 1
 
 
 def test_anchors_are_far_fewer_than_windows():
