@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from logging import getLogger
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from stemhouse.operators.shape import no_rows
 from stemhouse.session import send_with_tasks
 from stemhouse.storage.scratch import Held, Scratch
 
+log = getLogger(__name__)
 send_with_tasks(__name__)
 
 # Of the commonest label.
@@ -63,22 +65,25 @@ def near_duplicate_vectors(
     nothing. Repeated rows link with each other, a null id names no group, and other columns are
     ignored.
     """
-    rows = vectors.select("vec_id", "label", "embedding")
+    # Equal rows are told by a 128-bit digest, so that only the search has to move vectors.
+    digest = F.struct(*(F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in "ab"))
+    rows = vectors.select("vec_id", "label", "embedding", digest.alias("digest"))
     comparable = F.coalesce(F.col("label").isNotNull() & _has_direction(), F.lit(False))
-    nodes = scratch.hold(
-        rows.where(comparable)
-        .groupBy("label", "embedding")
-        .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
     with Scratch(vectors.sparkSession) as working:
+        nodes = working.hold(
+            rows.where(comparable)
+            .groupBy("label", "embedding")
+            .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+            .withColumn("node", F.monotonically_increasing_id())
+        )
         found = _find_links(nodes, search, working)
-        links = found.select("node", "linked_to")
         counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-        groups = scratch.hold(name_groups(nodes.rows, links, working).join(counts, "node", "left"))
+        slim = nodes.rows.select("node", "first_id", "copies", digest.alias("digest"))
+        named = name_groups(slim, found.select("node", "linked_to"), working)
+        groups = scratch.hold(named.join(counts, "node", "left"))
 
     n_links = (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    linked = rows.where(comparable).join(groups.as_join_side(), ["label", "embedding"])
+    linked = rows.where(comparable).join(groups.as_join_side(), "digest")
     alone = rows.where(~comparable).select("vec_id", F.lit(0), "vec_id")
     return (
         linked.select("vec_id", n_links, "component_id")
@@ -102,10 +107,13 @@ def _find_links(nodes: Held, search: Search, scratch: Scratch) -> DataFrame:
     wanted = math.ceil(math.sqrt(top_share * nodes.count / ROWS_PER_CELL))
     centroids = min(wanted, math.ceil(len(units) / SAMPLES_PER_CENTROID))
     index = MultiIndex.fit(units, centroids, resolution=2 - 2 * search.threshold)
-    slack = max(
-        _slack_at_threshold(index, units, search),
-        _slack_of_true_pairs(index, sample[: search.audit_queries], nodes.rows, search),
+    true_pairs = _true_pairs(index, sample[: search.audit_queries], nodes.rows, search.threshold)
+    slack_no = max(
+        np.searchsorted(np.cumsum(pairs), search.recall * pairs.sum())
+        for pairs in (true_pairs, _hardest_pairs(index, units, search.threshold))
     )
+    slack, reached = SLACKS[slack_no], true_pairs[: slack_no + 1].sum()
+    log.info("the search reaches %d of %d links found by brute force", reached, true_pairs.sum())
 
     @F.arrow_udf("array<long>")
     def cells(embeddings: pa.Array) -> pa.Array:
@@ -113,8 +121,11 @@ def _find_links(nodes: Held, search: Search, scratch: Scratch) -> DataFrame:
         blocks = (embeddings.slice(start, ROWS_AT_ONCE) for start in starts)
         return pa.concat_arrays([_home_and_higher_cells(index, slack, block) for block in blocks])
 
-    visitors = scratch.hold(nodes.rows.withColumn("cells", cells("embedding"))).rows
-    visits = visitors.select(
+    visitors = scratch.hold(
+        nodes.rows.withColumn("cells", cells("embedding")), cells=F.avg(F.size("cells"))
+    )
+    log.info("a vector visits %.1f cells on average", visitors.metrics["cells"])
+    visits = visitors.rows.select(
         "node", "copies", "label", "embedding", F.posexplode("cells").alias("step", "cell")
     )
     crowded = scratch.hold(
@@ -149,27 +160,27 @@ def _unit_vectors(embeddings: pa.Array, dimensions: int | None = None) -> np.nda
     return units
 
 
-def _slack_at_threshold(index: MultiIndex, units: np.ndarray, search: Search) -> float:
-    """The slack for the hardest links: each sampled vector turned as far as the threshold."""
+def _hardest_pairs(index: MultiIndex, units: np.ndarray, threshold: float) -> np.ndarray:
+    """`_slack_counts` of each sampled vector with itself turned as far as the threshold."""
     others = np.roll(units, 1, axis=0)
     sideways = others - units * (others * units).sum(axis=1, keepdims=True)
     sideways /= np.maximum(np.linalg.norm(sideways, axis=1, keepdims=True), 1e-12)
-    turned = search.threshold * units + math.sqrt(1 - search.threshold**2) * sideways
+    turned = threshold * units + math.sqrt(1 - threshold**2) * sideways
     counts = 0
     for rows in np.array_split(np.arange(len(units)), math.ceil(len(units) / ROWS_AT_ONCE)):
         pairs = np.diag_indices(len(rows))
         counts += _slack_counts(index.slack_needed(units[rows], turned[rows], pairs))
-    return _slack_for(counts, search.recall)
+    return counts
 
 
-def _slack_of_true_pairs(
-    index: MultiIndex, queries: pa.Table, nodes: DataFrame, search: Search
-) -> float:
-    """The slack that reaches the recall on the queries' links, as brute force finds them."""
-    audit = partial(_audit, index=index, queries=queries.to_pydict(), threshold=search.threshold)
+def _true_pairs(
+    index: MultiIndex, queries: pa.Table, nodes: DataFrame, threshold: float
+) -> np.ndarray:
+    """`_slack_counts` of the queries' links, which brute force finds among all nodes."""
+    audit = partial(_audit, index=index, queries=queries.to_pydict(), threshold=threshold)
     totals = nodes.mapInArrow(audit, "slack_no long, pairs long").groupBy("slack_no").sum("pairs")
     counts = dict(totals.collect())
-    return _slack_for(np.array([counts.get(no, 0) for no in range(len(SLACKS))]), search.recall)
+    return np.array([counts.get(no, 0) for no in range(len(SLACKS))])
 
 
 def _audit(
@@ -193,10 +204,6 @@ def _slack_counts(needed: np.ndarray) -> np.ndarray:
     return np.bincount(np.searchsorted(SLACKS, needed), minlength=len(SLACKS))
 
 
-def _slack_for(counts: np.ndarray, recall: float) -> float:
-    return SLACKS[np.searchsorted(np.cumsum(counts), recall * counts.sum())]
-
-
 def _home_and_higher_cells(index: MultiIndex, slack: float, embeddings: pa.Array) -> pa.Array:
     rows, cells = index.visit(_unit_vectors(embeddings, index.dimensions), slack)
     wanted = cells >= cells[: len(embeddings)][rows]
