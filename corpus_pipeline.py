@@ -13,7 +13,7 @@ from stemhouse.llm.quality import judge_quality, with_measures
 from stemhouse.llm.queries import TRAINING_TOKENIZER
 from stemhouse.llm.simhash import drop_near_duplicates
 from stemhouse.llm.substrings import remove_repeated_passages
-from stemhouse.llm.tables import read_table
+from stemhouse.llm.tables import read_documents, read_table
 from stemhouse.llm.tokens import tokenizer_file
 from stemhouse.llm.toxicity import score_toxicity, train_toxicity
 from stemhouse.storage.scratch import Scratch
@@ -23,8 +23,8 @@ READ_BY_OPERATORS = ("doc_id", "text", "lang")
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the corpus's labelled ones finds toxic."""
-    labelled = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
-    scored = score_toxicity(_shielded(docs), train_toxicity(*labelled))
+    model = train_toxicity(read_documents(spark, sf_dir), read_table(spark, sf_dir, "labels"))
+    scored = score_toxicity(_shielded(docs), model)
     return _restored(scored.where(~F.col("toxic")), docs)
 
 
@@ -64,7 +64,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written as Parquet and reread by the next."""
     results = Scratch.for_session(spark)
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = results.hold(stage(spark, docs, sf_dir), name).rows
     return docs

@@ -16,7 +16,7 @@ from stemhouse.llm.quality import judge_quality, with_measures
 from stemhouse.llm.sharding import assign_shards
 from stemhouse.llm.simhash import near_duplicate_groups
 from stemhouse.llm.substrings import remove_repeated_passages
-from stemhouse.llm.tables import read_table
+from stemhouse.llm.tables import read_documents, read_table
 from stemhouse.llm.tokens import ID, tokenizer_file
 from stemhouse.llm.toxicity import score_toxicity, train_toxicity
 from stemhouse.llm.url_filter import ListedRule, judge_urls, longest_fitting, mine_block_rules
@@ -36,7 +36,7 @@ LISTED_RULES = (
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's measures, and whether the rules keep it at its language's tolerance."""
-    documents, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    documents, labels = read_documents(spark, sf_dir), read_table(spark, sf_dir, "labels")
     measured = with_measures(documents.select("doc_id", "lang", "text")).drop("text")
     judged = judge_quality(measured, labels, Scratch.for_session(spark))
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -45,7 +45,7 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words each document loses to repeated 35-word windows, and a digest of the rest."""
-    documents = read_table(spark, sf_dir, "documents")
+    documents = read_documents(spark, sf_dir)
     kept = F.sha2(F.concat_ws(" ", words("text")), 256).alias("kept_sha256")
     cleaned = remove_repeated_passages(documents, Scratch.for_session(spark), window=35)
     return cleaned.select("doc_id", "n_words", "n_removed", kept)
@@ -53,7 +53,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and its group of near duplicates within two bits."""
-    documents, scratch = read_table(spark, sf_dir, "documents"), Scratch.for_session(spark)
+    documents, scratch = read_documents(spark, sf_dir), Scratch.for_session(spark)
     groups = near_duplicate_groups(documents, scratch, shingle_words=3, max_distance=2)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
@@ -86,7 +86,7 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 2,048 tokens."""
-    documents = read_table(spark, sf_dir, "documents")
+    documents = read_documents(spark, sf_dir)
     pieces = cut_pieces(documents, tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir))
     checksum = F.crc32("ids").alias("ids_crc32")
     digests = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
@@ -99,7 +99,7 @@ def shard_places(spark: SparkSession, sf_dir: str, shards: int = 8) -> DataFrame
     Shards are balanced by `rows`, so another shard would deal all anew: there is no `grown_shard`.
     """
     text = or_empty("text").cast("binary")
-    digests = read_table(spark, sf_dir, "documents").select(
+    digests = read_documents(spark, sf_dir).select(
         "doc_id", (F.length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")
     )
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
@@ -112,7 +112,7 @@ def token_round_trips(
     spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of BPE tokens, and digests of them and of their decoding."""
-    documents = read_table(spark, sf_dir, "documents")
+    documents = read_documents(spark, sf_dir)
     return round_trip(documents, tokenizer_file(WORD_TOKENIZER, tokenizer_dir)).select(
         "doc_id",
         F.expr(f"length(ids) div {ID.itemsize}").alias("n_tokens"),
@@ -129,6 +129,6 @@ def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def toxicity_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's expected severity and grade, and whether it is toxic or kept."""
-    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    documents = read_documents(spark, sf_dir).select("doc_id", "text")
     model = train_toxicity(documents, read_table(spark, sf_dir, "labels"))
     return score_toxicity(documents, model).drop("text").withColumn("kept", ~F.col("toxic"))

@@ -10,7 +10,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stemhouse.storage.locations import Location
+
+BYTES_PER_CORE = 4 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `<folder>/<name>.parquet`, which is one file or a folder of files."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents, dealt out over all cores if their files are too small for Spark to split."""
+    documents, cores = read_table(spark, folder, "documents"), spark.sparkContext.defaultParallelism
+    is_small = Location(spark, f"{folder}/documents.parquet").size() < cores * BYTES_PER_CORE
+    return documents.repartition(cores) if is_small else documents
