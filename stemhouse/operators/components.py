@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from stemhouse.operators.joins import lookup_join
 from stemhouse.storage.scratch import Scratch
 
+# Under unchanged priorities a star collapses in two passes. New ones would only halve it each time.
+PASSES_PER_DRAW = 3
+
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Give each `node` that is linked to another one a `component`: some node of its group.
@@ -21,7 +24,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     remaining = scratch.hold(_distinct_links(links.toDF("a", "b")))
     passes: list[DataFrame] = []
     while remaining.count:
-        merged = scratch.hold(_merge_neighbours(remaining.rows, seed=len(passes))).as_join_side()
+        seed = len(passes) // PASSES_PER_DRAW
+        merged = scratch.hold(_merge_neighbours(remaining.rows, seed)).as_join_side()
         remaining = scratch.hold(
             _distinct_links(_relabel(_relabel(remaining.rows, "a", merged), "b", merged))
         )

@@ -2,6 +2,7 @@
 
 from itertools import accumulate, combinations, product
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from stemhouse.operators.numbering import number_rows
 from stemhouse.operators.shape import conform, drop_columns_like
 from stemhouse.operators.totals import running_totals
 from stemhouse.operators.typos import one_edit_links
+from stemhouse.storage.scratch import Scratch
 from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.plain_groups import groups_of, one_edit_apart
@@ -86,6 +88,13 @@ def test_components_of_a_chain_a_star_and_scattered_links(spark, scratch):
     assert by_label == groups_of(links)
 
 
+def test_a_large_star_collapses_in_two_passes(spark, scratch):
+    star = spark.range(1, 50_000).withColumn("centre", F.lit(0).cast("long"))
+    with patch.object(Scratch, "hold", autospec=True, side_effect=Scratch.hold) as hold:
+        assert connected_components(star, scratch).select("component").distinct().count() == 1
+    assert hold.call_count <= 6
+
+
 def test_typo_links_connect_exactly_the_words_one_edit_apart(spark):
     spellings = ["".join(letters) for size in range(7) for letters in product("1:🌹", repeat=size)]
     words = Random(3).sample(spellings, 150)
