@@ -31,7 +31,7 @@ def flips(bits: int, most: int) -> np.ndarray:
 
 def _remainders(words: np.ndarray) -> np.ndarray:
     for bit in reversed(range(CHECK_BITS, WORD_BITS)):
-        words = words ^ (words >> bit & 1) * (GENERATOR << bit - CHECK_BITS)
+        words = words ^ (words >> bit & 1) * (GENERATOR << (bit - CHECK_BITS))
     return words
 
 
@@ -41,7 +41,7 @@ _ERRORS_BY_SYNDROME = flips(WORD_BITS, 3)[np.argsort(_remainders(flips(WORD_BITS
 
 def decode(words: np.ndarray) -> np.ndarray:
     """The index of the codeword nearest to each 23-bit word."""
-    syndromes = _CHECKS_BY_INDEX[words >> CHECK_BITS] ^ words & (1 << CHECK_BITS) - 1
+    syndromes = _CHECKS_BY_INDEX[words >> CHECK_BITS] ^ (words % 2**CHECK_BITS)
     return (words ^ _ERRORS_BY_SYNDROME[syndromes]) >> CHECK_BITS
 
 
@@ -56,7 +56,7 @@ def fuzzy_keys(prints: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarr
     for way_no, errors in enumerate(way for way in ways if sum(way) == max_distance):
         rows, keys = np.arange(len(prints)), np.full(len(prints), way_no, np.uint64)
         for (shift, width), wrong_bits in zip(SEGMENTS, errors):
-            parts, wanted = _segment_keys(prints >> shift & (1 << width) - 1, width, wrong_bits)
+            parts, wanted = _segment_keys((prints >> shift) % 2**width, width, wrong_bits)
             key_no, part_no = np.nonzero(wanted[rows])
             rows = rows[key_no]
             keys = mix(keys[key_no]) ^ parts[rows, part_no]

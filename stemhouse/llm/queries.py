@@ -58,10 +58,13 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def archived_captures(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each page as read back from WARC archives, with its place in the merged capture index."""
-    scratch = Scratch.for_session(spark)
-    archives = write_archives(read_table(spark, sf_dir, "pages"), scratch.uri, scratch)
+def archived_captures(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Each page as read back from WARC archives, with its place in the merged capture index.
+
+    Unless they are given a `folder`, the archives last for the session.
+    """
+    pages, scratch = read_table(spark, sf_dir, "pages"), Scratch.for_session(spark)
+    archives = write_archives(pages, folder or f"{scratch.uri}/archives", scratch)
     index = capture_histories(read_archives(archives, payloads=False), scratch)
     record = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
     return index.select(*record, "url_key", "index_no", "capture_no", "n_captures")

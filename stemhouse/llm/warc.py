@@ -16,7 +16,6 @@ from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -25,6 +24,7 @@ from stemhouse.llm.batches import chunk_slices
 from stemhouse.llm.columns import or_empty
 from stemhouse.llm.warc_records import pack_record, split_headers, unpack_records, with_headers
 from stemhouse.session import send_with_tasks
+from stemhouse.sources.folders import open_root
 from stemhouse.storage.locations import Location
 from stemhouse.storage.scratch import Scratch
 
@@ -110,7 +110,7 @@ def _write(
 ) -> Iterator[pa.RecordBatch]:
     chunks = (batch[rows] for batch in batches for rows in chunk_slices(batch["payload"]))
     records = (_capture_record(**row) for chunk in chunks for row in chunk.to_pylist())
-    files, base = FileSystem.from_uri(folder)
+    files, base = open_root(folder)
     for first in records:
         name = f"{uuid4().hex}.warc.gz"
         files.create_dir(base)
@@ -168,7 +168,7 @@ def _date(moment: datetime) -> str:
 
 
 def _read(path: str) -> Iterator[dict]:
-    files, name = FileSystem.from_uri(path)
+    files, name = open_root(path)
     with files.open_input_stream(name, None, buffer_size=1 << 20) as archive:
         for offset, length, headers, block in unpack_records(archive):
             if headers["warc-type"] in ("response", "revisit"):
