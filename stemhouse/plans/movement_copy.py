@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stemhouse.functions.dates import wall_clock
+from stemhouse.operators.joins import semi_join
 from stemhouse.operators.shape import conform, no_rows
 from stemhouse.sources.tables import SCHEMAS, Sources
+from stemhouse.storage.insert_only import LOAD_NO
 from stemhouse.storage.locations import Location
 from stemhouse.storage.partitions import write_partitions
 from stemhouse.storage.scratch import Scratch
@@ -24,8 +26,8 @@ GAINS = "system_date date, row_count bigint, last_arrival timestamp_ntz"
 class MovementCopy:
     """Parquet under `movement_copy/system_date=<day>/run_no=<n>`, with one writer at a time.
 
-    Stored rows are never rewritten. A run counts once its report is in `movement_copy_runs`; until
-    then readers ignore its rows, and the next run takes its number and overwrites them.
+    Stored rows are never rewritten. A folder counts once its run has reported it in
+    `movement_copy_runs`. After a stop, the next run takes the same number and writes it anew.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -42,7 +44,7 @@ class MovementCopy:
             return no_rows(self.spark, COPY)
         reader = self.spark.read.schema(COPY).option("basePath", self.location.uri)
         rows = reader.parquet(*(f"{self.location.uri}/{day}" for day in days))
-        return rows.where(F.col("run_no") < self.runs.next_load_no())
+        return semi_join(rows, self.runs.read(), {"system_date": "system_date", "run_no": LOAD_NO})
 
     def sync(self, movements: DataFrame, as_of: datetime | None = None) -> DataFrame:
         """Copy what has arrived since the last run, and up to `as_of` if that is given.
@@ -60,7 +62,7 @@ class MovementCopy:
                 F.count("*").alias("row_count"), F.max(arrived).alias("last_arrival")
             )
             self.runs.put(gains, run_no)
-        return self.runs.read().where(F.col("load_no") == run_no).select("system_date", "row_count")
+        return self.runs.read().where(F.col(LOAD_NO) == run_no).select("system_date", "row_count")
 
     def _uncopied(self, movements: DataFrame) -> DataFrame:
         """Rows that arrived after the last one copied, or at that moment but too late for it."""
