@@ -6,6 +6,8 @@
 3. Every node visits its nearest cells. A pair meets once at most: in the higher of its two homes.
 4. Cosines are verified cell by cell. A crowded cell is cut into tiles, and a tile passes on link
    counts and a spanning forest, never its pairs.
+5. Nodes within half the linking angle of a crowd's centre are its *core*. They all link with each
+   other, so they are counted and not compared.
 """
 
 import math
@@ -36,6 +38,7 @@ ROWS_PER_CELL = 32
 SAMPLES_PER_CENTROID = 8
 # The slacks to choose from. The last exceeds any squared distance within the index.
 SLACKS = np.r_[0, np.geomspace(1e-4, 16, 127)]
+CELL = ["label", "length", "cell"]
 FINDINGS = "node long, n_links long, linked_to long"
 
 
@@ -53,6 +56,10 @@ class Search:
     audit_queries: int = 500
     block_rows: int = 512
 
+    def __post_init__(self) -> None:
+        if not (0 < self.threshold <= 1 and 0 < self.recall <= 1):
+            raise ValueError("threshold and recall must be above 0 and at most 1")
+
 
 def near_duplicate_vectors(
     vectors: DataFrame, scratch: Scratch, search: Search = Search()
@@ -98,52 +105,106 @@ def _has_direction() -> Column:
 
 
 def _find_links(nodes: Held, search: Search, scratch: Scratch) -> DataFrame:
-    """Rows of `FINDINGS`: a node's links in one tile, and some node that they connect it to."""
+    """Rows of `FINDINGS`: a node's links in one tile or core, and a node that those lead to."""
     if not nodes.count:
         return no_rows(nodes.rows.sparkSession, FINDINGS)
+    index, slack = _calibrated_index(nodes, search)
+
+    @F.arrow_udf("array<long>")
+    def cells(embeddings: pa.Array) -> pa.Array:
+        starts = range(0, len(embeddings), ROWS_AT_ONCE)
+        blocks = (embeddings.slice(start, ROWS_AT_ONCE) for start in starts)
+        return pa.concat_arrays([_home_and_higher_cells(index, slack, block) for block in blocks])
+
+    routed = nodes.rows.withColumns({"cells": cells("embedding"), "length": F.size("embedding")})
+    visits = (
+        _with_cores(scratch.hold(routed).rows, search, scratch)
+        .select("*", F.posexplode("cells").alias("step", "cell"))
+        .withColumn("in_core", F.col("in_core") & (F.col("step") == 0))
+        .drop("cells", "first_id")
+    )
+    in_core = F.col("in_core")
+    crowds = scratch.hold(
+        visits.groupBy(CELL)
+        .agg(
+            F.ceil(F.count_if(~in_core) / search.block_rows).alias("blocks"),
+            F.ceil(F.count_if(in_core) / search.block_rows).alias("core_blocks"),
+            F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
+            F.min(F.when(in_core, F.col("node"))).alias("core_node"),
+        )
+        .where((F.col("blocks") > 1) | (F.col("core_blocks") > 0))
+    )
+    uncrowded = {"blocks": 1, "core_blocks": 0}
+    placed = visits.join(crowds.as_join_side(), CELL, "left").fillna(uncrowded)
+    counted = placed.where(in_core).selectExpr("node", "core_copies - copies", "core_node")
+    tiles = _in_tiles(placed).select(*visits.columns, "block", "other", "tile")
+    compared = tiles.groupBy(*CELL, "tile").applyInArrow(
+        lambda tile: _verify(tile, search.threshold), FINDINGS
+    )
+    return scratch.hold(compared.union(counted)).rows
+
+
+def _calibrated_index(nodes: Held, search: Search) -> tuple[MultiIndex, float]:
+    """The index, and the least slack that reaches the recall on true and on borderline pairs."""
     sample = bounded_sample(nodes, search.sample_size, "label", "embedding").toArrow()
     units = _unit_vectors(sample["embedding"].combine_chunks())
     top_share = pc.max(sample["label"].value_counts().field("counts")).as_py() / len(sample)
     wanted = math.ceil(math.sqrt(top_share * nodes.count / ROWS_PER_CELL))
     centroids = min(wanted, math.ceil(len(units) / SAMPLES_PER_CENTROID))
     index = MultiIndex.fit(units, centroids, resolution=2 - 2 * search.threshold)
+
     true_pairs = _true_pairs(index, sample[: search.audit_queries], nodes.rows, search.threshold)
     slack_no = max(
         np.searchsorted(np.cumsum(pairs), search.recall * pairs.sum())
         for pairs in (true_pairs, _hardest_pairs(index, units, search.threshold))
     )
-    slack, reached = SLACKS[slack_no], true_pairs[: slack_no + 1].sum()
+    reached = true_pairs[: slack_no + 1].sum()
     log.info("the search reaches %d of %d links found by brute force", reached, true_pairs.sum())
+    return index, SLACKS[slack_no]
+
+
+def _with_cores(nodes: DataFrame, search: Search, scratch: Scratch) -> DataFrame:
+    """Add whether each node is `in_core` of its home cell. Only crowded homes have a core."""
+    at_home = nodes.withColumn("cell", F.col("cells")[0])
+    crowded = scratch.hold(at_home.groupBy(CELL).count().where(F.col("count") > search.block_rows))
+    if not crowded.count:
+        return nodes.withColumn("in_core", F.lit(False))
+    centres = scratch.hold(
+        at_home.join(crowded.as_join_side(), CELL)
+        .select(*CELL, F.posexplode("embedding").alias("axis", "part"))
+        .groupBy(*CELL, "axis")
+        .agg(F.avg("part").alias("part"))
+        .groupBy(CELL)
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "part")))["part"].alias("centre"))
+    )
 
-    @F.arrow_udf("array<long>")
-    def cells(embeddings: pa.Array) -> pa.Array:
-        starts = range(0, len(embeddings), ROWS_AT_ONCE)
-        blocks = (embeddings.slice(start, ROWS_AT_ONCE) for start in starts)
-        return pa.concat_arrays([_home_and_higher_cells(index, slack, block) for block in blocks])
+    def dot(left: str, right: str) -> Column:
+        products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
+        return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
 
-    visitors = scratch.hold(
-        nodes.rows.withColumn("cells", cells("embedding")), cells=F.avg(F.size("cells"))
-    )
-    log.info("a vector visits %.1f cells on average", visitors.metrics["cells"])
-    visits = visitors.rows.select(
-        "node", "copies", "label", "embedding", F.posexplode("cells").alias("step", "cell")
-    )
-    crowded = scratch.hold(
-        visits.groupBy("label", "cell")
-        .agg(F.ceil(F.count("*") / search.block_rows).alias("blocks"))
-        .where(F.col("blocks") > 1)
-    )
-    blocks = F.coalesce("blocks", F.lit(1))
-    tiles = (
-        visits.join(crowded.as_join_side(), ["label", "cell"], "left")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    lengths = F.sqrt(dot("embedding", "embedding") * dot("centre", "centre"))
+    # The margin leaves pairs that rounding could decide to the exact comparison.
+    half_angle = math.sqrt((1 + search.threshold) / 2) + 1e-9
+    in_core = F.try_divide(dot("embedding", "centre"), lengths).between(half_angle, 2)
+    joined = at_home.join(centres.as_join_side(), CELL, "left")
+    marked = joined.select(*nodes.columns, in_core.eqNullSafe(True).alias("in_core"))
+    return scratch.hold(marked).rows
+
+
+def _in_tiles(visits: DataFrame) -> DataFrame:
+    """Deal a cell's visitors into blocks, and copy each into the `tile` with every `other` block.
+
+    The core's blocks have negative numbers, and get no tiles with each other.
+    """
+    draw, in_core = F.xxhash64("node"), F.col("in_core")
+    block = F.when(in_core, -1 - F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, "blocks"))
+    lowest = F.when(in_core, 0).otherwise(-F.col("core_blocks"))
+    others = F.when(F.col("blocks") > 0, F.sequence(lowest, F.col("blocks") - 1))
+    return (
+        visits.withColumn("block", block)
+        .withColumn("other", F.explode(others))
         .withColumn("tile", F.sort_array(F.array("block", "other")))
-        .withColumn("length", F.size("embedding"))
-        .groupBy("label", "length", "cell", "tile")
     )
-    found = tiles.applyInArrow(lambda tile: _verify(tile, search.threshold), FINDINGS)
-    return scratch.hold(found).rows
 
 
 def _unit_vectors(embeddings: pa.Array, dimensions: int | None = None) -> np.ndarray:

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from stemhouse.llm import embeddings
 from stemhouse.llm.embeddings import Search, near_duplicate_vectors
 from stemhouse.llm.multi_index import MultiIndex
 from tests.compare import assert_same_rows
@@ -48,8 +49,9 @@ def test_recall_against_brute_force_at_the_threshold(spark, scratch, recall):
     assert n_links.sum() >= (recall - 0.01) * expected.sum()
 
 
-def test_a_cloud_of_near_copies_is_tiled_without_losing_or_doubling_a_link(spark, scratch):
-    points = np.r_[with_near_copies(3, 1, 300, 0.13), with_near_copies(4, 200, 3, 0.02)]
+@pytest.mark.parametrize("noise", [0.01, 0.11, 0.15], ids=["all core", "half core", "no core"])
+def test_a_cloud_of_near_copies_neither_loses_nor_doubles_a_link(spark, scratch, noise):
+    points = np.r_[with_near_copies(3, 1, 300, noise), with_near_copies(4, 200, 3, 0.02)]
     labels = np.arange(900) % 2
     links = true_links(points, labels)
     first = {no: min(group) for group in groups_of(np.argwhere(links).tolist()) for no in group}
@@ -58,6 +60,12 @@ def test_a_cloud_of_near_copies_is_tiled_without_losing_or_doubling_a_link(spark
     assert_same_rows(search(spark, scratch, points, labels, block_rows=20), expected)
 
 
+def test_a_tight_cloud_is_counted_without_comparing(spark, scratch, monkeypatch):
+    monkeypatch.setattr(embeddings, "_verify", None)
+    found = search(spark, scratch, with_near_copies(5, 1, 2000, 0.01), np.zeros(2000, int))
+    assert {(row.n_links, row.component_id) for row in found} == {(1999, 0)}
+
+
 def test_odd_vectors(spark, scratch):
     lonely = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(no, vector, 1) for no, vector in enumerate(lonely * 2)]
