@@ -79,8 +79,9 @@ def drop_near_duplicates(
         .groupBy("component")
         .agg(F.min(precedence)["key"].alias(key))
     )
-    distinct = documents.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(keepers, key, "left_semi").drop(key)
+    # With equal key types and an inner join, the join reuses the de-duplication's shuffle.
+    keyed = documents.withColumn(key, document_key().cast(keepers.schema[key].dataType))
+    return keyed.dropDuplicates([key]).join(keepers.select(key), key).drop(key)
 
 
 def link_fingerprints(

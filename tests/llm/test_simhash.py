@@ -1,3 +1,4 @@
+import re
 from collections import defaultdict
 from itertools import combinations
 from random import Random
@@ -10,7 +11,7 @@ from stemhouse.llm.golay import decode, flips, fuzzy_keys
 from stemhouse.llm.queries import simhash_groups
 from stemhouse.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from stemhouse.llm.tables import read_table
-from tests.compare import assert_same_rows, data_folder
+from tests.compare import assert_same_rows, data_folder, plan_of
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, split_words
 from tests.plain_groups import groups_of
 
@@ -79,6 +80,12 @@ def test_exactly_one_row_of_each_group_stays(spark, scratch):
     assert_same_rows(kept, [(*row, "own") for row in expected])
 
 
+def test_texts_are_shuffled_once(spark, scratch, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(drop_near_duplicates(documents_of(spark, [(1, "a")]), scratch))
+    assert len(re.findall(r"\) Exchange\nInput.*(text|first)#", plan)) == 1
+
+
 def test_the_report_matches_brute_force(spark):
     folder = data_folder("sf0.01")
     expected = by_brute_force(read_table(spark, folder, "documents")["doc_id", "text"].collect())
