@@ -17,7 +17,7 @@ from stemhouse.operators.shape import conform, no_rows, quoted
 from stemhouse.storage.scratch import Held, Scratch
 
 INSERT_BATCH_ROWS = 10_000
-# Some drivers would otherwise fetch ten rows at a time, and others the whole result at once.
+# Some databases would otherwise send ten rows at a time, and others the whole result at once.
 READ_OPTIONS = {"fetchsize": "10000"}
 LONGEST_TEXT_KEY = 4000
 STAGING_ATTEMPTS = 3
