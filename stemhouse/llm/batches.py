@@ -1,4 +1,4 @@
-"""Array helpers for the code that runs inside tasks."""
+"""Bounded batches of texts, and array helpers for the code that runs inside tasks."""
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
@@ -6,12 +6,25 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from stemhouse.session import send_with_tasks
 
 send_with_tasks(__name__)
 
 CHUNK_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send tasks about a chunk of texts at a time, unless the session sets a size.
+
+    A batch is held twice outside the executor's heap and again in Python, and by default may have
+    64 MB. The setting has to stay, as Spark reads it only when a result is computed.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        # A batch ends with the text that takes it over the limit, and should still be one chunk.
+        spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES * 15 // 16)
 
 
 def chunk_slices(texts: pa.Array) -> list[slice]:

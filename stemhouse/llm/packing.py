@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stemhouse.llm.batches import chunk_slices, flat_bytes, unroll
+from stemhouse.llm.batches import chunk_slices, flat_bytes, limit_batches, unroll
 from stemhouse.llm.tokens import ID, SegmentMemo, library_encoder, pack_ids, share_tokenizer
 from stemhouse.operators.numbering import number_rows
 from stemhouse.operators.shape import unused_name
@@ -42,6 +42,7 @@ def cut_pieces(
     One row per piece: `doc_id`, `start`, `length`, `doc_tokens` and its `ids`. A null or empty text
     is one piece holding `end_id`, and a repeated row is cut again. Other columns are ignored.
     """
+    limit_batches(documents.sparkSession)
     definition = share_tokenizer(documents.sparkSession, tokenizer_path)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stemhouse.llm.batches import as_bytes, lowest_connected, run_starts, text_chunks
+from stemhouse.llm.batches import as_bytes, limit_batches, lowest_connected, run_starts, text_chunks
 from stemhouse.llm.columns import document_key
 from stemhouse.llm.golay import flips, fuzzy_keys
 from stemhouse.llm.groups import name_groups
@@ -109,6 +109,7 @@ def link_fingerprints(
 def _grouped(
     documents: DataFrame, scratch: Scratch, shingle_words: int, max_distance: int
 ) -> DataFrame:
+    limit_batches(documents.sparkSession)
     prints = scratch.hold(
         documents.select(document_key().alias("key"), simhash("text", shingle_words).alias("node"))
     ).rows

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stemhouse.llm.batches import as_bytes, chunk_slices, run_starts, unroll
+from stemhouse.llm.batches import as_bytes, chunk_slices, limit_batches, run_starts, unroll
 from stemhouse.llm.columns import document_key, with_fields
 from stemhouse.llm.recompression import window_anchors
 from stemhouse.operators.shape import unused_name
@@ -52,6 +52,7 @@ def remove_repeated_passages(documents: DataFrame, scratch: Scratch, window: int
     if not 1 <= window <= 10_000:
         raise ValueError("a window must have between 1 and 10,000 words")
     spark = documents.sparkSession
+    limit_batches(spark)
     texts = documents.select(document_key().alias("key"), "text")
     with overridden(spark, FREE_SHUFFLES), Scratch(spark) as working:
         shared = _shared_stretches(texts, window, working)

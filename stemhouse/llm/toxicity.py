@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stemhouse.llm.batches import chunk_slices, run_starts, text_chunks, unroll
+from stemhouse.llm.batches import chunk_slices, limit_batches, run_starts, text_chunks, unroll
 from stemhouse.llm.columns import bounded_sample, with_fields
 from stemhouse.llm.ordinal import OrdinalModel, SparseRows
 from stemhouse.session import send_with_tasks
@@ -56,6 +56,7 @@ def train_toxicity(
     Null labels, ids and texts take no part. Each distinct text counts once, with its highest
     label. Unless both clean and toxic texts remain, the model finds everything clean.
     """
+    limit_batches(documents.sparkSession)
     with Scratch(documents.sparkSession) as scratch:
         examples = _examples(documents, labels, sample_size, scratch)
         if not 0 < examples.metrics["toxic"] < examples.count:
@@ -79,6 +80,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, cutoff: float = 0
     grade above 0, and a document is `toxic` if that exceeds `cutoff`. Every row is returned, equal
     texts score alike, and null scores like an empty text.
     """
+    limit_batches(documents.sparkSession)
 
     @F.arrow_udf(SCORES)
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
