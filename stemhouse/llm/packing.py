@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stemhouse.llm.batches import chunk_slices, flat_bytes, limit_batches, unroll
-from stemhouse.llm.tokens import ID, SegmentMemo, library_encoder, pack_ids, share_tokenizer
+from stemhouse.llm.tokens import ID, SegmentMemo, pack_ids, segment_encoder, share_tokenizer
 from stemhouse.operators.numbering import number_rows
 from stemhouse.operators.shape import unused_name
 from stemhouse.session import send_with_tasks
@@ -46,7 +46,7 @@ def cut_pieces(
     definition = share_tokenizer(documents.sparkSession, tokenizer_path)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = SegmentMemo(library_encoder(definition.value))
+        memo = SegmentMemo(segment_encoder(definition.value))
         for chunk in (batch[rows] for batch in batches for rows in chunk_slices(batch["text"])):
             data, offsets = flat_bytes(memo.encode(chunk["text"].fill_null("")))
             ids = np.insert(data.view(ID), offsets[1:] // ID.itemsize, end_id)

@@ -7,7 +7,8 @@ that `numpy.frombuffer` and training loaders read.
 import os
 import struct
 from collections.abc import Callable
-from itertools import batched
+from functools import partial
+from itertools import batched, compress
 from pathlib import Path
 from string import ascii_letters
 
@@ -17,13 +18,14 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from stemhouse.llm.batches import cut_bytes, flat_bytes
+from stemhouse.llm.batches import as_bytes, cut_bytes, flat_bytes
 from stemhouse.session import send_with_tasks
 
 send_with_tasks(__name__)
 
 ID = np.dtype("<u4")
 TEXTS_PER_CALL = 256
+WORDS_PER_CALL = 128
 MEMO_BYTES = 96 << 20
 MEMO_ENTRY_BYTES = 120
 # Made-up text with every kind of boundary between segments.
@@ -53,20 +55,53 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
 
 def library_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
     """Encoding by the tokenizers library, without added tokens, truncation or padding."""
+    return partial(_encode_texts, _load_tokenizer(definition))
+
+
+def segment_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
+    """`library_encoder` for many short segments, where the cost of each text would dominate.
+
+    Segments that are a space and letters are encoded joined, and their ids are parted again by the
+    bytes that each token stands for. A tokenizer that does not spell out bytes gets them singly.
+    """
+    tokenizer = _load_tokenizer(definition)
+    encode, vocabulary = partial(_encode_texts, tokenizer), tokenizer.get_vocab()
+    widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    widths[list(vocabulary.values())] = list(map(len, vocabulary))
+    spells_bytes = widths[np.frombuffer(*encode([PROBE]), ID)].sum() == len(PROBE.encode())
+    if tokenizer.normalizer is not None or not spells_bytes:
+        return encode
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        joined = (encode(["".join(some)])[0] for some in batched(words, WORDS_PER_CALL))
+        ids = np.frombuffer(b"".join(joined), ID)
+        _, offsets = flat_bytes(pa.array(words, pa.string()))
+        return as_bytes(pack_ids(ids, np.cumsum(widths[ids]).searchsorted(offsets, side="right")))
+
+    def encode_segments(segments: list[str]) -> list[bytes]:
+        is_word = [segment[:1] == " " and segment[1:].isalpha() for segment in segments]
+        words = iter(encode_words(list(compress(segments, is_word))))
+        others = iter(encode([segment for segment, word in zip(segments, is_word) if not word]))
+        return [next(words if word else others) for word in is_word]
+
+    return encode_segments
+
+
+def _load_tokenizer(definition: str) -> Tokenizer:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    return tokenizer
 
-    def encode(texts: list[str]) -> list[bytes]:
-        # Small batches keep the library's bulky result objects few, and in the processor's cache.
-        return [
-            struct.pack(f"<{len(encoding)}I", *encoding.ids)
-            for some in batched(texts, TEXTS_PER_CALL)
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
 
-    return encode
+def _encode_texts(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+    # Small batches keep the library's bulky result objects few, and in the processor's cache.
+    return [
+        struct.pack(f"<{len(encoding)}I", *encoding.ids)
+        for some in batched(texts, TEXTS_PER_CALL)
+        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)
+    ]
 
 
 def pack_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
