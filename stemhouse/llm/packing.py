@@ -44,9 +44,13 @@ def cut_pieces(
     """
     limit_batches(documents.sparkSession)
     definition = share_tokenizer(documents.sparkSession, tokenizer_path)
+    # A worker keeps its own copy of a broadcast from task to task, and so starts with a warm memo.
+    of_worker = documents.sparkSession.sparkContext.broadcast({})
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = SegmentMemo(segment_encoder(definition.value))
+        if not of_worker.value:
+            of_worker.value["memo"] = SegmentMemo(segment_encoder(definition.value))
+        memo = of_worker.value["memo"]
         for chunk in (batch[rows] for batch in batches for rows in chunk_slices(batch["text"])):
             data, offsets = flat_bytes(memo.encode(chunk["text"].fill_null("")))
             ids = np.insert(data.view(ID), offsets[1:] // ID.itemsize, end_id)

@@ -112,13 +112,17 @@ def pack_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
 class SegmentMemo:
     """Encodes texts by their segments: a word with the white space before it, or its full stop.
 
-    Most segments recur, so only those not seen lately are handed to `encode_segments`.
+    Most segments recur, so only those not seen lately are handed to `encode_segments`. Common
+    ones turn up early, so a memo that outgrows `max_bytes` keeps its first two thirds.
     """
 
-    def __init__(self, encode_segments: Callable[[list[str]], list[bytes]]):
+    def __init__(
+        self, encode_segments: Callable[[list[str]], list[bytes]], max_bytes: int = MEMO_BYTES
+    ):
         self._encode_segments = encode_segments
+        self._max_bytes = max_bytes
         self._known: dict[str, bytes] = {}
-        self._size = 0
+        self._size = self._kept_size = self._kept_count = 0
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
@@ -133,8 +137,12 @@ class SegmentMemo:
         return cut_bytes(ids, bounds[np.searchsorted(cuts, offsets)])
 
     def _look_up(self, distinct: pa.Array) -> list[bytes]:
-        if self._size > MEMO_BYTES:
-            self._known, self._size = {}, 0
+        if 3 * self._size <= 2 * self._max_bytes:
+            self._kept_count, self._kept_size = len(self._known), self._size
+        elif self._size > self._max_bytes:
+            for _ in range(len(self._known) - self._kept_count):
+                self._known.popitem()
+            self._size = self._kept_size
         segments = distinct.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self._known.get, segments))
         if missing := [place for place, ids in enumerate(found) if ids is None]:

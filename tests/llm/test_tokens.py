@@ -25,3 +25,16 @@ def encoders(request):
 def test_joined_segments_get_the_ids_of_the_whole_text(encoders, texts):
     by_segment, whole = encoders
     assert SegmentMemo(by_segment).encode(pa.array(texts)).to_pylist() == whole(texts)
+
+
+def test_a_full_memo_keeps_its_early_segments_and_forgets_the_rest():
+    asked = []
+
+    def spell(segments):
+        asked.append(segments)
+        return [segment.encode() for segment in segments]
+
+    memo = SegmentMemo(spell, max_bytes=500)
+    for text in (" a b", " c d e f", " a b c"):
+        assert memo.encode(pa.array([text])).to_pylist() == [text.encode()]
+    assert asked == [[" a", " b"], [" c", " d", " e", " f"], [" c"]]
