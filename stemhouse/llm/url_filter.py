@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stemhouse.llm.url_parts import url_host, url_path, url_query
 from stemhouse.operators.shape import no_rows, unused_name
-from stemhouse.storage.scratch import Scratch
+from stemhouse.storage.scratch import Held, Scratch
 
 RULE_SCHEMA = "token string, items array<string>, support long, confidence double"
 
@@ -59,7 +59,6 @@ def mine_block_rules(
     min_support: float = 0.005,
     min_urls: int = 10,
     min_confidence: float = 0.9,
-    basket_size: int = 6,
 ) -> DataFrame:
     """Block rules from rows of `url` and boolean `bad`: `items`, `support`, `confidence`, `token`.
 
@@ -67,8 +66,10 @@ def mine_block_rules(
     of all bad ones. At least `min_confidence` of the labelled URLs that have them are bad, and no
     shorter rule is part of it. A URL counts once, as bad if any row says so; nulls are no labels.
 
-    Combinations are proposed from each bad URL's `basket_size` most telling tokens, which bounds
-    them by 2^`basket_size` / `min_support`. They are then counted over all tokens of all labels.
+    Every such rule is found. The search skips only what cannot change them: a token that is a rule
+    by itself, or that all good URLs have, is part of no longer rule, and tokens that occur in the
+    same URLs are searched as one. Its time follows the number of frequent combinations of the
+    rest, which can double with each such token that enough bad URLs share.
     """
     distinct = labelled.select("url", "bad").dropna().groupBy("url").agg(F.max("bad").alias("bad"))
     held = scratch.hold(distinct.withColumn("tokens", url_tokens("url")), bad=F.count_if("bad"))
@@ -76,41 +77,36 @@ def mine_block_rules(
     if held.metrics["bad"] < needed:
         return no_rows(labelled.sparkSession, RULE_SCHEMA)
 
-    evidence = (
-        F.count_if("bad").alias("support"),
-        F.avg(F.col("bad").cast("double")).alias("confidence"),
-    )
     postings = examples.select("url", "bad", F.explode("tokens").alias("token"))
+    # 128 bits stand for a token's set of URLs, which can be too large to list in one row.
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "url")) for seed in range(2)))
     frequent = scratch.hold(
-        postings.groupBy("token").agg(*evidence).where(F.col("support") >= needed)
+        postings.groupBy("token")
+        .agg(F.count_if("bad").alias("support"), F.count("*").alias("urls"), digest.alias("digest"))
+        .where(F.col("support") >= needed)
+        .withColumn("confidence", F.col("support") / F.col("urls"))
+    ).rows
+    is_rule = F.col("confidence") >= min_confidence
+    rules = frequent.where(is_rule).select(
+        "token", F.array("token").alias("items"), "support", "confidence"
+    )
+    in_all_good = F.col("urls") - F.col("support") == held.count - held.metrics["bad"]
+    groups = scratch.hold(
+        frequent.where(~is_rule & ~in_all_good)
+        .groupBy("support", "urls", "digest")
+        .agg(F.min("token").alias("token"), F.collect_list("token").alias("members"))
     ).as_join_side()
-    most_telling = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)
     baskets = scratch.hold(
-        postings.where("bad")
-        .join(frequent, "token")
-        .groupBy("url")
-        .agg(F.slice(most_telling, 1, basket_size)["token"].alias("items"))
-    )
-    if baskets.count < needed:
-        return no_rows(labelled.sparkSession, RULE_SCHEMA)
-
-    itemsets = FPGrowth(minSupport=(needed - 0.5) / baskets.count).fit(baskets.rows).freqItemsets
-    rarity = F.struct(F.col("support") / F.col("confidence"), "token")
-    candidates = scratch.hold(
-        itemsets.select(F.sort_array("items").alias("items"), F.explode("items").alias("token"))
-        .join(frequent, "token")
-        .groupBy("items")
-        .agg(F.min(rarity)["token"].alias("token"))
+        postings.join(groups.select("token"), "token")
+        .groupBy("url", "bad")
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        .where(F.size("tokens") > 1),
+        bad=F.count_if("bad"),
     )
-    confident = scratch.hold(
-        _matches(examples, candidates.as_join_side())
-        .groupBy("token", "items")
-        .agg(*evidence)
-        .where(F.col("confidence") >= min_confidence)
-    ).rows
-    extensions = _matches(confident.select(F.col("items").alias("tokens")), confident)
-    redundant = extensions.where(F.size("items") < F.size("tokens")).select("tokens").toDF("items")
-    return scratch.hold(confident.join(redundant, "items", "left_anti")).rows
+    if baskets.metrics["bad"] >= needed:
+        combined = _shortest_combinations(baskets, groups, needed, min_confidence, scratch)
+        rules = rules.unionByName(_spelled_out(combined, groups, scratch))
+    return scratch.hold(rules).rows
 
 
 def judge_urls(
@@ -145,6 +141,50 @@ def judge_urls(
     )
 
 
+def _shortest_combinations(
+    baskets: Held, groups: DataFrame, needed: int, min_confidence: float, scratch: Scratch
+) -> DataFrame:
+    """The frequent and confident sets of two or more tokens that have no other such set in them."""
+    growth = FPGrowth(itemsCol="tokens", minSupport=(needed - 0.5) / baskets.metrics["bad"])
+    itemsets = growth.fit(baskets.rows.where("bad")).freqItemsets.where(F.size("items") > 1)
+    candidates = scratch.hold(
+        itemsets.select(F.sort_array("items").alias("items"), F.explode("items").alias("token"))
+        .join(groups, "token")
+        .groupBy("items")
+        .agg(F.min(F.struct("urls", "token"))["token"].alias("token"))
+    )
+    tallies = baskets.rows.groupBy("tokens").agg(
+        F.count_if("bad").alias("bad"), F.count("*").alias("urls")
+    )
+    confident = scratch.hold(
+        _matches(tallies, candidates.as_join_side())
+        .groupBy("token", "items")
+        .agg(F.sum("bad").alias("support"), (F.sum("bad") / F.sum("urls")).alias("confidence"))
+        .where(F.col("confidence") >= min_confidence)
+    )
+    longer = confident.rows.select(F.col("items").alias("tokens"))
+    extensions = _matches(longer, confident.as_join_side())
+    redundant = extensions.where(F.size("items") < F.size("tokens")).select("tokens").toDF("items")
+    return confident.rows.join(redundant, "items", "left_anti")
+
+
+def _spelled_out(rules: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each rule once for every way to take one of the `members` of each item's group."""
+    rarest_first = F.sort_array(F.collect_list(F.struct("urls", "token", "members")))["members"]
+    choices = scratch.hold(
+        rules.withColumn("token", F.explode("items"))
+        .join(groups.select("token", "urls", "members"), "token")
+        .groupBy("items", "support", "confidence")
+        .agg(rarest_first.alias("choices")),
+        longest=F.max(F.size("items")),
+    )
+    spelled, places = choices.rows, [f"item_{no}" for no in range(choices.metrics["longest"] or 1)]
+    for no, place in enumerate(places):
+        spelled = spelled.withColumn(place, F.explode_outer(F.get("choices", no)))
+    items = F.sort_array(F.array_compact(F.array(*places))).alias("items")
+    return spelled.select(F.col(places[0]).alias("token"), items, "support", "confidence")
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row beside every rule whose items are all among the row's `tokens`."""
     # Unlike explode, the outer form adds no filter that would compute the tokens a second time.

@@ -1,5 +1,6 @@
 """All hosts here are made up."""
 
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -77,4 +78,56 @@ def test_very_long_urls_that_share_many_tokens_stay_cheap(spark, scratch):
     shared = "/".join(first + second for first in "abcdefghij" for second in "klmnopqrst")
     labelled = [(f"http://spam.example/{shared}/{no}", True) for no in range(20)]
     labelled += [(f"http://fine.example/{no}", False) for no in range(20)]
-    assert mine_block_rules(spark.createDataFrame(labelled, LABELLED), scratch).count() == 6
+    mined = mine_block_rules(spark.createDataFrame(labelled, LABELLED), scratch)
+    expected = [["host:spam"], *([f"path:{word}"] for word in shared.split("/"))]
+    assert sorted(row["items"] for row in mined.collect()) == expected
+
+
+def test_tokens_that_always_come_together_each_get_their_rules(spark, scratch):
+    left, right = ([side + a + b for a in "abcde" for b in "fghijklm"] for side in "lr")
+    paths = [(left + right, True), (left, False), (right, False)]
+    labelled = [
+        (f"http://a.example/{'/'.join(own)}/{no}", bad) for own, bad in paths for no in range(20)
+    ]
+    mined = mine_block_rules(spark.createDataFrame(labelled, LABELLED), scratch)
+    expected = [([f"path:{a}", f"path:{b}"], 20, 1.0) for a in left for b in right]
+    assert sorted(map(tuple, mined["items", "support", "confidence"].collect())) == expected
+    unseen = [("http://b.example/lch/rdk", True), ("http://b.example/lch/ldk", False)]
+    judged = judge_urls(spark.createDataFrame(unseen, LABELLED), [], mined, scratch)
+    assert_same_rows(judged.selectExpr("url", "verdict = 'block'"), unseen)
+
+
+def test_rules_match_brute_force_on_urls_with_many_frequent_tokens(spark, scratch):
+    random, urls = Random(4), []
+    for no in range(300):
+        words = [word for word in [*"abcdefg", "h/i", "j/k"] if random.random() < 0.7]
+        host = random.choice(["casino", "free", "free", "news", "news"])
+        bad = host == "casino" or {"a", "h/i", "j/k"} <= {*words} or {"free", "b"} <= {host, *words}
+        url = f"http://{host}.example/{'/'.join(words)}/{no}"
+        urls.append((url, bad != (random.random() < 0.05)))
+    labelled = spark.createDataFrame(urls, LABELLED)
+    seen, support = Counter(), Counter()
+    for own, bad in labelled.select(url_tokens("url"), "bad").collect():
+        subsets = [part for no in range(len(own)) for part in combinations(sorted(own), no + 1)]
+        seen.update(subsets)
+        support.update(subsets if bad else [])
+    minimal = []
+    for items in sorted(support, key=len):
+        confidence = support[items] / seen[items]
+        qualifies = support[items] >= 10 and confidence >= 0.9
+        if qualifies and not any(set(shorter) < set(items) for shorter, *_ in minimal):
+            minimal.append((list(items), support[items], confidence))
+    assert {len(items) for items, *_ in minimal} == {1, 2, 3, 5}
+    mined = mine_block_rules(labelled, scratch).collect()
+    assert sorted((row["items"], row.support, row.confidence) for row in mined) == sorted(minimal)
+    assert all(row.token in row["items"] for row in mined)
+
+
+def test_a_rule_is_as_long_as_it_has_to_be(spark, scratch):
+    words = "abcdefghi"
+    paths = [(words, True), *((words.replace(word, ""), False) for word in words)]
+    labelled = [
+        (f"http://x.example/{'/'.join(own)}/{no}", bad) for own, bad in paths for no in range(10)
+    ]
+    mined = mine_block_rules(spark.createDataFrame(labelled, LABELLED), scratch)
+    assert [row["items"] for row in mined.collect()] == [[f"path:{word}" for word in words]]
