@@ -45,7 +45,6 @@ def train_toxicity(
     labels: DataFrame,
     top_grade: int = 3,
     sample_size: int = 20_000,
-    max_terms: int = 5_000,
     penalty: float = 0.1,
 ) -> ToxicityModel:
     """Fit grades from 0, clean, to `top_grade` on at most `sample_size` labelled documents.
@@ -53,6 +52,9 @@ def train_toxicity(
     `labels` has `doc_id` and the grade `toxic`. If it is only ever 0 or 1, the flagged documents
     are first ranked by their rate of toxic terms and dealt evenly over the grades above 0.
 
+    Every term of the sample that meets `MIN_LIFT` and `MIN_EVIDENCE` is fitted, however many there
+    are. The model keeps those to which the L1 `penalty` leaves a weight.
+
     Null labels, ids and texts take no part. Each distinct text counts once, with its highest
     label. Unless both clean and toxic texts remain, the model finds everything clean.
     """
@@ -61,7 +63,7 @@ def train_toxicity(
         examples = _examples(documents, labels, sample_size, scratch)
         if not 0 < examples.metrics["toxic"] < examples.count:
             return ToxicityModel([], OrdinalModel(np.zeros(0), np.full(top_grade, np.inf)))
-        terms = _telling_terms(examples.rows, max_terms, scratch)
+        terms = _telling_terms(examples.rows, scratch)
         rows, grades = _features(examples.rows, terms)
 
     if grades.max() == 1:
@@ -116,8 +118,8 @@ def _examples(documents: DataFrame, labels: DataFrame, size: int, scratch: Scrat
     return scratch.hold(bounded_sample(held, size, "text"), toxic=F.count_if(F.col("grade") > 0))
 
 
-def _telling_terms(examples: DataFrame, max_terms: int, scratch: Scratch) -> list[str]:
-    """The terms most surely tied to toxic texts, by a likelihood-ratio test of their counts."""
+def _telling_terms(examples: DataFrame, scratch: Scratch) -> list[str]:
+    """All terms that a likelihood-ratio test of their counts ties to toxic texts, surest first."""
     toxic, clean = F.col("toxic"), F.col("clean")
     counts = scratch.hold(
         examples.mapInArrow(_count_terms, "term string, toxic double, clean double")
@@ -135,7 +137,7 @@ def _telling_terms(examples: DataFrame, max_terms: int, scratch: Scratch) -> lis
     telling = counts.rows.where(
         (toxic / share >= MIN_LIFT * clean / (1 - share)) & (evidence >= MIN_EVIDENCE)
     )
-    return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(max_terms).collect()]
+    return [row.term for row in telling.orderBy(evidence.desc(), "term").collect()]
 
 
 def _features(examples: DataFrame, terms: list[str]) -> tuple[SparseRows, np.ndarray]:

@@ -1,3 +1,4 @@
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -48,6 +49,20 @@ def test_grades_are_learnt_from_grades_or_from_flags(spark, highest_label):
     assert {row.record for row in scored} == {"own"}
 
 
+def test_the_rarest_words_of_a_large_abusive_vocabulary_count(spark):
+    # Made-up insults, for the test only: 1,000 words of six terms each, the last 100 rarer.
+    insults = ["".join(start) + "ozzle" for start in product("bdfgjkqvxz", repeat=3)]
+    abusive = [" ".join([word] * 5) for word in insults]
+    toxic, harmless = abusive * 5 + abusive[:900], "perfectly harmless sentence about gardening"
+    texts = [f"{text} {no}" for no, text in enumerate(toxic + [harmless] * len(toxic))]
+    labels = spark.createDataFrame([(no, int(no < len(toxic))) for no in range(len(texts))], LABELS)
+    model = train_toxicity(documents_of(spark, enumerate(texts)), labels)
+
+    scored = score_toxicity(documents_of(spark, enumerate([*abusive, harmless])), model)
+    assert [row.text for row in scored.where("NOT toxic").collect()] == [harmless]
+    assert len(model.terms) == 6 * len(insults)
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)], [(0, 1), (1, 1)], [(2, 0), (3, 1)]])
 def test_without_anything_to_learn_all_is_clean(spark, labels):
     documents = documents_of(spark, enumerate(["some words", "other words", "", "12"]))
